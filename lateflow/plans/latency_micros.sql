@@ -1,0 +1 @@
+(epoch_us(ingest_ts) - epoch_us(event_ts))
