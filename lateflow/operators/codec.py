@@ -1,6 +1,7 @@
 """Orders to and from JSON. These work alike on batch and streaming DataFrames."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +17,19 @@ def decode_messages(messages: DataFrame, schema: StructType = ORDER_SCHEMA) -> D
 
     No payload raises an error: one that is not a JSON object gives a row of nulls.
     """
-    return _decode(messages, utf8_text("payload"), schema)
+    parsed, decoded = _decoder(schema)
+    return messages.withColumn("_order", parsed).select("*", decoded).drop("_order")
 
 
-def decode_documents(
-    files: DataFrame, schema: StructType = ORDER_SCHEMA, *, keep_empty: bool = False
-) -> DataFrame:
+def decode_documents(files: DataFrame, schema: StructType = ORDER_SCHEMA, *, keep_empty: bool = False) -> DataFrame:
     """Turn the ``content`` of each file into one row per order, numbered by ``record_no`` from 1.
 
     An unreadable or empty file gives no row, or with ``keep_empty`` one whose number is null.
     """
-    numbered = files.select(
-        *(name for name in files.columns if name != "content"),
-        F.posexplode_outer(object_texts(utf8_text("content"))).alias("record_no", "_text"),
-    ).withColumn("record_no", F.col("record_no") + 1)
+    numbered = files.select("*", _splitter()).withColumn("record_no", F.col("record_no") + 1)
     if not keep_empty:
         numbered = numbered.where(F.col("record_no").isNotNull())
-    return _decode(numbered, F.col("_text"), schema).drop("_text", "is_object")
+    return decode_messages(numbered, schema).drop("content", "payload", "is_object")
 
 
 def order_json(fields: Sequence[str] = ORDER_FIELDS) -> Column:
@@ -46,15 +43,19 @@ def encode_orders(orders: DataFrame) -> DataFrame:
     return canonical.select(order_json().cast("binary").alias("payload"))
 
 
-def _decode(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
-    order = F.col("_order")
-    decoded = F.struct(
-        *(order[name].alias(name) for name in schema.names),
-        *(parse_time_text(order[name]).alias(ts) for ts, name in TIME_TEXT_OF.items() if name in schema.names),
-        order.isNotNull().alias("is_object"),
-    )
-    # Filters are not pushed through a generator. Through a projection they would be, and each
-    # would parse the JSON once more.
-    return rows.withColumn("_order", parse_object(text, schema)).select(
-        *rows.columns, F.inline(F.array(decoded))
-    )
+# These two expressions take thousands of calls into the JVM to build, so each is built only once.
+@cache
+def _splitter() -> Column:
+    return F.posexplode_outer(object_texts(utf8_text("content"))).alias("record_no", "payload")
+
+
+@cache
+def _decoder(schema: StructType) -> tuple[Column, Column]:
+    """The parse of ``payload``, and a generator of columns from its result ``_order``.
+
+    Filters are not pushed through a generator. Through a projection they would be, and each
+    would parse the JSON once more.
+    """
+    times = [parse_time_text(f"_order.{text}").alias(ts) for ts, text in TIME_TEXT_OF.items() if text in schema.names]
+    decoded = F.struct("_order.*", *times, F.col("_order").isNotNull().alias("is_object"))
+    return parse_object(utf8_text("payload"), schema), F.inline(F.array(decoded))
