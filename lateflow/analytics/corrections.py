@@ -12,8 +12,8 @@ from lateflow.functions.latency import fractional_latency
 from lateflow.functions.times import utc_date
 from lateflow.operators.layout import having
 from lateflow.operators.running import max_before, min_after, sum_before, time_slice, with_running
-from lateflow.operators.skew import hot_key_test, prefilter
-from lateflow.operators.upsert import INSERTED, UPDATED, has_action, with_stored_rows
+from lateflow.operators.skew import hot_key_test
+from lateflow.operators.upsert import INSERTED, UPDATED, has_action, keyed, keyless, with_stored_rows
 from lateflow.schema import CORRECTED_COLUMNS
 from lateflow.sources.scratch import materialize
 from lateflow.sources.tables import MERGE, WRITE
@@ -50,7 +50,7 @@ def strict_conflicts(stored: DataFrame, staged: DataFrame) -> DataFrame:
     For an order that exists by then the update is ambiguous; a new order would be inserted twice.
     """
     repeated = (
-        having(staged, "order_id")
+        keyed(staged)
         .groupBy("run_id", "order_id")
         .agg(
             F.count("*").alias("record_count"),
@@ -77,20 +77,15 @@ def stale_overwrites(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """
     runs = _runs_of_order()
     applied = (
-        having(staged, "order_id")
+        keyed(staged)
         .groupBy("run_id", "order_id")
         .agg(F.max(F.struct("ingest_ts", "record_id")).alias("record"))
         .select("run_id", "order_id", "record.*")
         .withColumn("newest_staged", F.max("ingest_ts").over(runs.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("is_final", F.lead("run_id").over(runs).isNull())
     )
-    newest_stored = (
-        prefilter(having(stored, "order_id"), staged, "order_id")
-        .groupBy("order_id")
-        .agg(F.max("ingest_ts").alias("newest_stored"))
-    )
     return (
-        applied.join(newest_stored, "order_id", "left")
+        with_stored_rows(applied, stored, F.max("ingest_ts").alias("newest_stored"), ids=staged)
         .withColumn("newest_known_ts", F.greatest("newest_stored", "newest_staged"))
         .where(F.col("ingest_ts") < F.col("newest_known_ts"))
         .select("record_id", "run_id", "order_id", "ingest_ts", "newest_known_ts", "is_final")
@@ -105,22 +100,22 @@ def history_of_runs(stored: DataFrame, staged: DataFrame, run_log: DataFrame) ->
     """
     stored_rows, is_first = F.col("stored_rows"), F.col("is_first")
     ids_by_run = (
-        having(staged, "order_id")
+        keyed(staged)
         .select("run_id", "order_id")
         .distinct()
         .withColumn("is_first", F.row_number().over(_runs_of_order()) == 1)
     )
-    keyed = with_stored_rows(ids_by_run, stored, ids=staged).select(
+    with_id = with_stored_rows(ids_by_run, stored, ids=staged).select(
         "run_id",
         F.when(stored_rows > 0, stored_rows).when(is_first, 0).otherwise(1).alias("updated"),
         ((stored_rows == 0) & is_first).cast("long").alias("inserted"),
     )
-    keyless = staged.where(F.col("order_id").isNull()).select("run_id", F.lit(0), F.lit(1))
+    without_id = keyless(staged).select("run_id", F.lit(0), F.lit(1))
     first_write = stored.agg(F.count("*").alias("rows")).select(F.lit(None), F.lit(0), "rows")
 
     in_turn = Window.orderBy(F.asc_nulls_first("run_id"))
     return (
-        keyed.union(keyless)
+        with_id.union(without_id)
         .union(first_write)
         .groupBy("run_id")
         .agg(F.sum("updated").alias("rows_updated"), F.sum("inserted").alias("rows_inserted"))

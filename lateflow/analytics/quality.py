@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from lateflow.functions.json_text import field_types, object_texts, utf8_text
+from lateflow.functions.json_text import member_name, member_type, object_members, object_texts, utf8_text
 from lateflow.functions.measures import MEASURE_COLUMNS, sum_or_zero
 from lateflow.functions.times import HOUR, floor_time
 from lateflow.operators.layout import having
@@ -24,10 +24,11 @@ def field_usage(messages: DataFrame, files: DataFrame) -> DataFrame:
         F.lit("topic").alias("origin"), F.col("broker_ts").alias("seen"), utf8_text("payload").alias("text")
     )
     landed = files.where(is_input_file()).select(F.lit("landing"), "modified_ts", F.explode(object_texts(F.col("content"))))
+    member = F.col("member")
     return (
         on_topic.union(landed)
-        .select("origin", "seen", F.inline(field_types(F.col("text"))))
-        .groupBy("origin", "field_name", "json_type")
+        .select("origin", "seen", F.explode(object_members(F.col("text"))).alias("member"))
+        .groupBy("origin", member_name(member).alias("field_name"), member_type(member).alias("json_type"))
         .agg(F.count("*").alias("object_count"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
         .withColumn("in_schema", F.col("field_name").isin(*ORDER_FIELDS))
     )

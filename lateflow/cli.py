@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from lateflow.jobs import backfill
 from lateflow.jobs.monitor import refresh_monitor
 from lateflow.jobs.recovery import replay_topic
+from lateflow.plans.catalog import all_plans
 from lateflow.session import build_session
 from lateflow.sources.order_table import OrderTable
 from lateflow.sources.tables import Commit
@@ -34,6 +35,9 @@ _OPTIONS = {
     "catch-up": dict(action="store_true", help="process what has arrived, then end"),
     "strict": dict(action="store_true", help="fail if an order id has several records"),
     "every-seconds": dict(type=float, help="keep refreshing at this interval"),
+    "plan": dict(required=True, choices=sorted(all_plans()), metavar="PLAN", help="one of: %(choices)s"),
+    "data": dict(required=True, help="the dataset folder"),
+    "output": dict(help="a new folder for the result as Parquet"),
 }
 
 
@@ -65,10 +69,10 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def cycle(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge, validate and archive. Schedule this every ten minutes."""
-    report = backfill.run_cycle(spark, args.landing, args.table, args.archive, strict=args.strict)
-    _print_backfill(report.backfill)
-    print(report.validation)
-    print(f"Archived the files of {len(report.archived)} merge(s)")
+    outcome = backfill.run_cycle(spark, args.landing, args.table, args.archive, strict=args.strict)
+    _print_backfill(outcome.backfill)
+    print(outcome.validation)
+    print(f"Archived the files of {len(outcome.archived)} merge(s)")
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,6 +104,15 @@ def recover(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_commits([replay_topic(open_topic(spark, args.topic), OrderTable(spark, args.table))])
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made plan over a dataset folder, and show or store its result."""
+    result = all_plans()[args.plan](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str]] = {
     consume: ("topic", "tables", "checkpoints", "start", "echo-seconds", "catch-up"),
     route: ("source", "topic", "landing", "checkpoints", "catch-up"),
@@ -111,6 +124,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str
     history: ("table",),
     compact: ("table",),
     recover: ("topic", "table"),
+    report: ("plan", "data", "output"),
 }
 
 
@@ -130,14 +144,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(build_session(f"lateflow {args.command.__name__}"), args)
 
 
-def _print_backfill(report: backfill.BackfillReport | None) -> None:
-    if report is None:
+def _print_backfill(merged: backfill.BackfillReport | None) -> None:
+    if merged is None:
         print("No new file waits")
         return
-    print(f"Merged {report.records} record(s) from {report.files} file(s), such as:")
-    for record in report.preview:
+    print(f"Merged {merged.records} record(s) from {merged.files} file(s), such as:")
+    for record in merged.preview:
         print(f"  {record.asDict()}")
-    _print_commits(report.recent_commits)
+    _print_commits(merged.recent_commits)
 
 
 def _print_commits(commits: Iterable[Commit]) -> None:

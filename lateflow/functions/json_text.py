@@ -73,32 +73,36 @@ def object_texts(document: Column) -> Column:
     )
 
 
-def field_types(text: Column) -> Column:
-    """``(field_name, json_type)`` for each top-level field of one JSON object, else null.
+def object_members(text: Column) -> Column:
+    """The top-level members of one JSON object, for :func:`member_name` and :func:`member_type`.
 
-    A name that occurs twice counts once, with its last value.
+    A name that occurs twice counts once, with its last value. Any other text gives null.
     """
 
-    def last_of_each_name(entries: Column) -> Column:
-        names = entries["key"]
-        unique = F.filter(entries, lambda entry, i: F.array_position(names, entry["key"]) == i + 1)
+    def last_of_each_name(members: Column) -> Column:
+        names, entries = F.map_keys(members), F.map_entries(members)
+        unique = F.filter(F.reverse(entries), lambda entry, i: F.array_position(F.reverse(names), entry["key"]) == i + 1)
         return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(unique)
 
-    def describe(entry: Column) -> Column:
-        value = entry["value"]
-        json_type = (
-            F.when(value.isNull(), "null")
-            .when(value.startswith("s"), "string")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .otherwise("number")
-        )
-        name = F.substr(entry["key"], F.lit(2))
-        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+    return _bind(_parse_value(_tag_strings(text), MapType(StringType(), StringType())), last_of_each_name)
 
-    fields = _parse_value(_tag_strings(text), MapType(StringType(), StringType()))
-    return F.transform(_bind(F.reverse(F.map_entries(fields)), last_of_each_name), describe)
+
+def member_name(member: Column) -> Column:
+    """The name of one of :func:`object_members`."""
+    return F.substr(member["key"], F.lit(2))
+
+
+def member_type(member: Column) -> Column:
+    """The JSON type of one of :func:`object_members`."""
+    value = member["value"]
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith("s"), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
 
 
 def utf8_text(data: Column | str) -> Column:
@@ -113,23 +117,24 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _parse_array(text: Column, element: DataType) -> Column:
     """The elements of a JSON array; null on any error of syntax or type."""
-    schema = (
-        StructType()
-        .add("values", ArrayType(element))
-        .add("complete", BooleanType())
-        .add("error", StringType())
-    )
-    envelope = F.concat(F.lit('{"values":'), text, F.lit(',"complete":true}'))
-    return _bind(
-        F.from_json(envelope, schema, _OPTIONS),
-        lambda parsed: F.when(parsed["complete"] & parsed["error"].isNull(), parsed["values"]),
-    )
+    return _parse_enveloped(('{"values":', ',"complete":true}'), text, element, lambda values: values)
 
 
 def _parse_value(text: Column, data_type: DataType) -> Column:
     """Exactly one JSON value; null on any error of syntax or type."""
-    values = _parse_array(F.concat(F.lit("["), text, F.lit("]")), data_type)
-    return _bind(values, lambda found: F.when(F.size(found) == 1, found[0]))
+    envelope = ('{"values":[', '],"complete":true}')
+    return _parse_enveloped(envelope, text, data_type, lambda values: F.when(F.size(values) == 1, values[0]))
+
+
+def _parse_enveloped(
+    envelope: tuple[str, str], text: Column, element: DataType, use: Callable[[Column], Column]
+) -> Column:
+    schema = StructType().add("values", ArrayType(element)).add("complete", BooleanType()).add("error", StringType())
+    before, after = map(F.lit, envelope)
+    return _bind(
+        F.from_json(F.concat(before, text, after), schema, _OPTIONS),
+        lambda parsed: F.when(parsed["complete"] & parsed["error"].isNull(), use(parsed["values"])),
+    )
 
 
 def _typed_field(value: Column, data_type: DataType) -> Column:

@@ -21,9 +21,9 @@ def fractional_latency(ingest_ts: Column | str = "ingest_ts") -> Column:
     return latency_micros(ingest_ts) / micros(MINUTE)
 
 
-def whole_second_latency(ingest_ts: Column | str = "ingest_ts") -> Column:
+def whole_second_latency(ingest_ts: Column | str = "ingest_ts", event_ts: Column | str = "event_ts") -> Column:
     """Latency in minutes, both times first floored to seconds: the stored ``latency_minutes``."""
-    return (slot(ingest_ts, SECOND) - slot("event_ts", SECOND)) / 60
+    return (slot(ingest_ts, SECOND) - slot(event_ts, SECOND)) / 60
 
 
 def measured_late(allowance: timedelta = WATERMARK_DELAY) -> Column:

@@ -10,8 +10,10 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# A date, alone or with a time of day, which may carry a fraction and a zone.
-_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?\z"
+# The parts of ISO 8601 time text.
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME_OF_DAY = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -82,11 +84,12 @@ def parse_time_text(text: Column | str) -> Column:
     Spark's cast alone is too lenient. It reads ``2025`` as a year and ``10:30`` as today.
     """
     trimmed = F.trim(text)
-    has_zone = trimmed.endswith("Z") | F.substring(trimmed, -len("+HH:MM"), 1).isin("+", "-")
-    missing_part = (
-        F.when(F.length(trimmed) == len("YYYY-MM-DD"), "T00:00:00Z").when(has_zone, "").otherwise("Z")
+    with_zone = (
+        F.when(trimmed.rlike(rf"^{_DATE}{_TIME_OF_DAY}\z"), F.concat(trimmed, F.lit("Z")))
+        .when(trimmed.rlike(rf"^{_DATE}{_TIME_OF_DAY}{_ZONE}\z"), trimmed)
+        .when(trimmed.rlike(rf"^{_DATE}\z"), F.concat(trimmed, F.lit("T00:00:00Z")))
     )
-    return F.when(trimmed.rlike(_TIME_TEXT), F.concat(trimmed, missing_part).try_cast("timestamp"))
+    return with_zone.try_cast("timestamp")
 
 
 def format_time_text(ts: Column | str) -> Column:

@@ -10,24 +10,23 @@ from lateflow.sources.order_table import OrderTable
 from lateflow.sources.tables import Commit
 from lateflow.sources.topics import Topic
 
-_VERSION_KEY = ("order_id", "ingest_ts")
-
 
 def missing_versions(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """For each version of an order (id and ``ingest_ts``) that is not stored, its first message.
 
     Messages without an order id cannot be recognised and are left out.
     """
-    details = [name for name in ORDER_COLUMNS if name not in _VERSION_KEY]
-    replayed = (
+    # In a struct null equals null, and the join can reuse the partitioning of both aggregations.
+    version = F.struct("order_id", "ingest_ts").alias("version")
+    details = [name for name in ORDER_COLUMNS if name not in ("order_id", "ingest_ts")]
+    return (
         having(decode_messages(messages), "order_id")
-        .groupBy(*_VERSION_KEY)
+        .groupBy(version)
         .agg(F.min(F.struct("broker_ts", "message_id", *details)).alias("first"))
-        .select(*_VERSION_KEY, "first.*")
+        .join(having(stored, "order_id").select(version).distinct(), "version", "left_anti")
+        .select("version.*", "first.*")
+        .select("message_id", *ORDER_COLUMNS)
     )
-    known = having(stored, "order_id").select(*_VERSION_KEY).distinct().toDF("known_id", "known_ts")
-    is_known = (F.col("order_id") == F.col("known_id")) & F.col("ingest_ts").eqNullSafe(F.col("known_ts"))
-    return replayed.join(known, is_known, "left_anti").select("message_id", *ORDER_COLUMNS)
 
 
 def replay_topic(topic: Topic, table: OrderTable) -> Commit:

@@ -1,8 +1,10 @@
 """Bring order rows of any layout, old or new, to the current one."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampNTZType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from lateflow.functions.latency import whole_second_latency
 from lateflow.functions.times import from_wall_clock, parse_time_text
@@ -15,7 +17,19 @@ def conform(rows: DataFrame) -> DataFrame:
     Columns match by name. Missing timestamps are read from the time texts and a missing latency
     is computed; any other missing column is null. Timestamps without a zone are taken as UTC.
     """
-    found = {field.name: field.dataType for field in rows.schema}
+    if rows.dtypes[: len(TABLE_SCHEMA)] == [(f.name, f.dataType.simpleString()) for f in TABLE_SCHEMA]:
+        return rows
+    return rows.select(*_conformed_columns(rows.schema))
+
+
+def having(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan."""
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
+@cache
+def _conformed_columns(layout: StructType) -> list[Column]:
+    found = {field.name: field.dataType for field in layout}
 
     def column(field: StructField) -> Column:
         if found.get(field.name) == TimestampNTZType():
@@ -26,14 +40,8 @@ def conform(rows: DataFrame) -> DataFrame:
             return parse_time_text(TIME_TEXT_OF[field.name])
         return F.lit(None).cast(field.dataType)
 
-    typed = rows.withColumns({f.name: column(f) for f in TABLE_SCHEMA if found.get(f.name) != f.dataType})
+    columns = {field.name: column(field) for field in TABLE_SCHEMA}
     if "latency_minutes" not in found:
-        typed = typed.withColumn("latency_minutes", whole_second_latency())
-    return typed.select(*TABLE_SCHEMA.names, *(name for name in found if name not in TABLE_SCHEMA.names))
-
-
-def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan."""
-    for name in columns:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
+        columns["latency_minutes"] = whole_second_latency(columns["ingest_ts"], columns["event_ts"])
+    own = [F.col(f"`{name}`") for name in found if name not in columns]
+    return [*(value.alias(name) for name, value in columns.items()), *own]

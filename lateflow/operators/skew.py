@@ -19,12 +19,19 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 50
 _MOST_HOT_KEYS = 2_000
 _LEAST_SALTS = 256
+# 2^27 bits in all. With ten million keys in them, about one other key in a hundred gets through.
+_FILTER_WORDS = 1 << 21
+_BROADCASTS_WORTH_A_FILTER = 100
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``, which for a scan goes by the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -88,9 +95,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Shed rows whose ``key`` is not in ``wanted``, if that can be done without a shuffle.
+    """Shed, without shuffling them, most rows whose ``key`` is not in ``wanted``. All others stay.
 
-    This only thins the input of an aggregation whose result is then joined to ``wanted``.
+    This thins a large table before an exact join with a batch. Few keys are broadcast as they are.
+    More are summed up in a Bloom filter of fixed size, if the table is large enough to repay it.
     """
     wanted_keys = wanted.select(key)
-    return rows.join(F.broadcast(wanted_keys), key, "left_semi") if fits_broadcast(wanted_keys) else rows
+    if fits_broadcast(wanted_keys):
+        return rows.join(F.broadcast(wanted_keys), key, "left_semi")
+    if estimated_bytes(rows) <= _BROADCASTS_WORTH_A_FILTER * _broadcast_limit(rows):
+        return rows
+
+    # The low bits of a key's hash choose a word of the filter, and the high ones four bits in it.
+    digest = f"xxhash64(`{key}`)"
+    word = F.expr(f"pmod({digest}, {_FILTER_WORDS})")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52, 58)))
+    words = wanted_keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -27,12 +27,12 @@ def latest_records(records: DataFrame, tie_break: Sequence[str]) -> DataFrame:
     ranking = ["ingest_ts", *tie_break]
     carried = [name for name in records.columns if name not in ("order_id", *ranking)]
     winners = (
-        having(records, "order_id")
+        keyed(records)
         .groupBy("order_id")
         .agg(F.max(F.struct(*ranking, *carried)).alias("_winner"), F.count("*").alias("copies"))
         .select("order_id", "_winner.*", "copies")
     )
-    return _keyless(records).withColumn("copies", F.lit(1).cast("long")).unionByName(winners)
+    return keyless(records).withColumn("copies", F.lit(1).cast("long")).unionByName(winners)
 
 
 def fold_runs(records: DataFrame, run: str, tie_break: Sequence[str]) -> DataFrame:
@@ -45,24 +45,26 @@ def fold_runs(records: DataFrame, run: str, tie_break: Sequence[str]) -> DataFra
     first = F.max_by(F.struct(*FIXED_COLUMNS), F.struct(F.bitwise_not(run), *within_run))
     last = F.max_by(F.struct(run, *CORRECTED_COLUMNS), F.struct(run, *within_run))
     folded = (
-        having(records, "order_id")
+        keyed(records)
         .groupBy("order_id")
         .agg(first.alias("_first"), last.alias("_last"))
         .select("order_id", "_first.*", "_last.*")
     )
-    return _keyless(records).select(*ORDER_COLUMNS, run).unionByName(folded)
+    return keyless(records).select(*ORDER_COLUMNS, run).unionByName(folded)
 
 
-def with_stored_rows(records: DataFrame, stored: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """Add ``stored_rows``, the number of stored rows with each record's id.
+def with_stored_rows(
+    records: DataFrame, stored: DataFrame, *summaries: Column, ids: DataFrame | None = None
+) -> DataFrame:
+    """Add ``stored_rows``, the number of stored rows with each record's id, and any ``summaries`` of them.
 
     Apart from null, an id must not be frequent in ``records``. ``ids`` may name a DataFrame that
     holds the same order ids and is cheaper to compute.
     """
     candidates = prefilter(having(stored, "order_id"), records if ids is None else ids, "order_id")
-    counts = candidates.groupBy("order_id").agg(F.count("*").alias("stored_rows"))
+    counts = candidates.groupBy("order_id").agg(F.count("*").alias("stored_rows"), *summaries)
     counted = having(records, "order_id").join(counts, "order_id", "left")
-    return counted.unionByName(_keyless(records), allowMissingColumns=True).fillna({"stored_rows": 0})
+    return counted.unionByName(keyless(records), allowMissingColumns=True).fillna({"stored_rows": 0})
 
 
 def merge_images(stored: DataFrame, records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -103,5 +105,15 @@ def has_action(*actions: str) -> Column:
     return F.col("merge_action").isin(*actions)
 
 
-def _keyless(records: DataFrame) -> DataFrame:
-    return records.where(F.col("order_id").isNull())
+def keyed(records: DataFrame) -> DataFrame:
+    """The records with an order id.
+
+    Here and in :func:`keyless` the id is restated so that the optimizer knows whether it is null.
+    When their union is split by id again, it then drops a branch instead of scanning it in vain.
+    """
+    return having(records, "order_id").withColumn("order_id", F.coalesce("order_id", F.lit("")))
+
+
+def keyless(records: DataFrame) -> DataFrame:
+    """The records without an order id."""
+    return records.where("order_id IS NULL").withColumn("order_id", F.lit(None).cast("string"))

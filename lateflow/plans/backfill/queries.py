@@ -11,7 +11,7 @@ from lateflow.jobs import backfill
 from lateflow.jobs.monitor import refresh_monitor
 from lateflow.plans.results import in_utc
 from lateflow.plans.workspace import Workspace
-from lateflow.sources.datasets import load, load_stream
+from lateflow.sources.datasets import load, load_for_parsing, load_stream
 from lateflow.streaming.consumer import start_raw_ingest
 from lateflow.streaming.replay import equal_spans
 
@@ -79,7 +79,7 @@ def concurrent_stream_and_backfill(spark: SparkSession, data_dir: str) -> DataFr
 
     def stream() -> None:
         replay = work.replay()
-        replay.feed([start_raw_ingest(replay.topic.stream(), work.table_dir, work.checkpoint_dir)])
+        replay.feed([start_raw_ingest(replay.stream(), work.table_dir, work.checkpoint_dir)])
 
     def cycles() -> None:
         span = equal_spans(files, "modified_ts", _CONCURRENT_CYCLES)
@@ -112,13 +112,13 @@ def landing_records_read(spark: SparkSession, data_dir: str) -> DataFrame:
 @in_utc
 def landing_file_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """What landed each day: files that are ready, empty, unreadable or ignored."""
-    return landing.census(load(spark, data_dir, "landing_files"))
+    return landing.census(load_for_parsing(spark, data_dir, "landing_files"))
 
 
 def topic_landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order flagged late has landed, and where each landed order came from."""
-    inputs = (load(spark, data_dir, name) for name in ("order_messages", "landing_files", "raw_orders"))
-    return landing.reconcile_with_topic(*inputs)
+    messages, files = (load_for_parsing(spark, data_dir, name) for name in ("order_messages", "landing_files"))
+    return landing.reconcile_with_topic(messages, files, load(spark, data_dir, "raw_orders"))
 
 
 @in_utc

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lateflow.analytics import corrections
 from lateflow.jobs.backfill import REPORT_LENGTH
 from lateflow.jobs.restate import restate_touched_groups, restatement_report
+from lateflow.operators.skew import prefilter
 from lateflow.operators.upsert import fold_runs, latest_records, merge_images, upsert
 from lateflow.operators.windows import WINDOW_KEYS, window_revenue
 from lateflow.plans.results import in_utc
@@ -44,7 +45,8 @@ def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one merge of all late records really changes, with values before and after."""
     stored, staged = _inputs(spark, data_dir)
-    return corrections.change_feed(merge_images(stored, latest_records(staged, _TIE_BREAK), carry=["record_id"]))
+    touched = prefilter(stored, staged, "order_id")
+    return corrections.change_feed(merge_images(touched, latest_records(staged, _TIE_BREAK), carry=["record_id"]))
 
 
 def backfill_daily_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from lateflow.operators.codec import decode_messages, encode_orders
 from lateflow.plans.results import in_utc
 from lateflow.plans.workspace import Workspace
 from lateflow.schema import ORDER_COLUMNS, ORDER_FIELDS, ORDER_SCHEMA
-from lateflow.sources.datasets import input_path, load, load_stream
+from lateflow.sources.datasets import input_path, load, load_for_parsing, load_stream
 from lateflow.sources.scratch import scratch_folder
 from lateflow.sources.topics import FolderTopic, RecordedTopic
 from lateflow.streaming import consumer, routing
@@ -63,7 +63,7 @@ def stream_window_free_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aggregate as one uninterrupted run, whose batches end wherever the arrivals happen to be."""
     work = Workspace(spark, data_dir)
     replay = work.replay(equal_spans(load(spark, data_dir, "order_messages"), "broker_ts", _FREE_RUNNING_BATCHES))
-    replay.feed([consumer.start_window_revenue(replay.topic.stream(), work.output_dir, work.checkpoint_dir)])
+    replay.feed([consumer.start_window_revenue(replay.stream(), work.output_dir, work.checkpoint_dir)])
     return work.output()
 
 
@@ -78,7 +78,7 @@ def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def start() -> StreamingQuery:
-        messages = replay.topic.stream("latest", work.checkpoint_dir)
+        messages = replay.stream("latest", work.checkpoint_dir)
         return consumer.start_raw_ingest(messages, work.table_dir, work.checkpoint_dir)
 
     replay.deliver(through=before_start)
@@ -95,7 +95,7 @@ def stream_added_field(spark: SparkSession, data_dir: str) -> DataFrame:
     day, _, last_day = _broker_days(spark, data_dir)
     replay = work.replay((day == last_day).cast("int"))
     for delivery, schema in enumerate([ORDER_SCHEMA, StructType(list(ORDER_SCHEMA)).add("channel", "string")]):
-        ingest = consumer.start_raw_ingest(replay.topic.stream(), work.table_dir, work.checkpoint_dir, schema=schema)
+        ingest = consumer.start_raw_ingest(replay.stream(), work.table_dir, work.checkpoint_dir, schema=schema)
         replay.feed([ingest], through=delivery)
     return work.table.read().select("message_id", "order_id", "amount", "event_ts", "channel")
 
@@ -105,7 +105,7 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read and dropped, watermark, backlog and throughput for each batch of each consumer output."""
     work = Workspace(spark, data_dir)
     replay = work.replay()
-    outputs = consumer.start_consumer(tracked(replay.topic.stream()), work.root, work.checkpoint_dir, echo_every=None)
+    outputs = consumer.start_consumer(tracked(replay.stream()), work.root, work.checkpoint_dir, echo_every=None)
     progress = ProgressLog(outputs)
     replay.feed(outputs.values(), after_each=progress.poll)
     return progress.report(replay.topic.read())
@@ -152,7 +152,7 @@ def topic_replay_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 @in_utc
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store usable messages as orders and the rest in a quarantine, and list the rest with the reason."""
-    screened = screen_messages(load(spark, data_dir, "order_messages"), scratch_folder(spark))
+    screened = screen_messages(load_for_parsing(spark, data_dir, "order_messages"), scratch_folder(spark))
     return screened.rejected.select("message_id", "broker_ts", "reason", "order_id")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lateflow.analytics import incidents, latency, models, watermarks
 from lateflow.plans.results import in_utc
-from lateflow.sources.datasets import load
+from lateflow.sources.datasets import load, load_for_parsing
 
 
 @in_utc
@@ -76,7 +76,7 @@ def ingest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of event-time order messages arrive, per topic partition and day."""
-    return incidents.topic_disorder(load(spark, data_dir, "order_messages"))
+    return incidents.topic_disorder(load_for_parsing(spark, data_dir, "order_messages"))
 
 
 @in_utc

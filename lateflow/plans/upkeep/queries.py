@@ -7,7 +7,7 @@ from lateflow.analytics import quality
 from lateflow.functions.times import DAY, slot
 from lateflow.plans.results import in_utc
 from lateflow.schema import ORDER_COLUMNS
-from lateflow.sources.datasets import load
+from lateflow.sources.datasets import load, load_for_parsing
 from lateflow.sources.order_table import OrderTable
 from lateflow.sources.scratch import scratch_folder, store
 
@@ -62,4 +62,5 @@ def unknown_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @in_utc
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields and types that senders really use."""
-    return quality.field_usage(load(spark, data_dir, "order_messages"), load(spark, data_dir, "landing_files"))
+    messages, files = (load_for_parsing(spark, data_dir, name) for name in ("order_messages", "landing_files"))
+    return quality.field_usage(messages, files)

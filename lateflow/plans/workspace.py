@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lateflow.functions.times import slot
-from lateflow.sources.datasets import input_path, load
+from lateflow.sources.datasets import input_path, load, load_for_parsing
 from lateflow.sources.landing import LandingFolder
 from lateflow.sources.order_table import OrderTable
 from lateflow.sources.scratch import scratch_folder
@@ -35,7 +35,7 @@ class Workspace:
 
     def with_landed_files(self) -> "Workspace":
         """Fill the landing folder with the dataset's ``landing_files``."""
-        self.landing.restore(load(self.spark, self.data_dir, "landing_files"))
+        self.landing.restore(load_for_parsing(self.spark, self.data_dir, "landing_files"))
         return self
 
     def replay(self, delivery: Column | None = None) -> Replay:

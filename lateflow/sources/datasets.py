@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
+from lateflow.operators.skew import estimated_bytes
 from lateflow.schema import MESSAGE_SCHEMA, ORDER_COLUMNS, TABLE_SCHEMA
 from lateflow.sources.paths import Location, SharedPath
 
+_LEAST_SPLIT_BYTES = 4 << 20
+_LEAST_BYTES_WORTH_A_TASK = 256 << 10
+
 _STORED_ORDER = [TABLE_SCHEMA[name] for name in ORDER_COLUMNS]
 
 # Inputs of a fixed layout. Parquet timestamps without a zone are read as UTC instants.
@@ -39,9 +43,27 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input that holds JSON, spread over all cores even if it is one small file."""
+    rows = load(spark, data_dir, name)
+    return spread_small_input(rows, estimated_bytes(rows))
+
+
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input as a stream whose first micro-batch holds all of it."""
-    return stream_parquet(spark, input_path(data_dir, name), SCHEMAS[name])
+    """Read an input that holds JSON as a stream whose first micro-batch has all of it."""
+    stream = stream_parquet(spark, input_path(data_dir, name), SCHEMAS[name])
+    return spread_small_input(stream, estimated_bytes(load(spark, data_dir, name)))
+
+
+def spread_small_input(rows: DataFrame, file_bytes: int) -> DataFrame:
+    """Shuffle an input by its unique first column if Spark would not split it among the cores.
+
+    Parsing JSON costs far more than this shuffle. A large input is split anyway and is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, file_bytes // _LEAST_BYTES_WORTH_A_TASK)
+    splits = file_bytes // _LEAST_SPLIT_BYTES + 1
+    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
 
 
 def stream_parquet(spark: SparkSession, path: Location, schema: StructType) -> DataFrame:

@@ -4,10 +4,11 @@ A merge costs a scan of the table's ids and a write the size of the late batch;
 stored row. Readers apply the stored corrections with one join, until a compaction folds them in.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import nullcontext
-from datetime import date
-from functools import reduce
+from datetime import date, timedelta
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from lateflow.functions.latency import whole_second_latency
 from lateflow.functions.measures import sum_or_zero
 from lateflow.functions.times import utc_date
 from lateflow.operators.layout import conform
-from lateflow.operators.skew import lookup_join
+from lateflow.operators.skew import fits_broadcast, lookup_join
 from lateflow.operators.upsert import INSERTED, KEPT, UPDATED, latest_records, with_stored_rows
 from lateflow.schema import CORRECTED_COLUMNS, ORDER_COLUMNS, TABLE_SCHEMA
 from lateflow.sources.datasets import read_utc_parquet
@@ -36,6 +37,8 @@ from lateflow.sources.tables import (
     write_observed,
 )
 
+ANNOTATIONS = ("event_date", "data_file", "merge_action")
+
 # Kept with each merged record: how many rows it matched, and the last version that it saw.
 _MERGE_FIELDS = (StructField("stored_rows", LongType()), StructField("applies_through", LongType()))
 
@@ -87,18 +90,26 @@ class OrderTable(VersionedTable):
         greatest by ``tie_break``; a ``strict`` merge refuses such input instead. Rows that are
         appended while the merge runs count as arriving after it.
         """
+        extra = [name for name in tie_break if name not in ORDER_COLUMNS]
         with nullcontext(transaction) if transaction else self.transaction() as change:
-            stored = self.read_uncorrected(change.read_version)
-            applied = with_stored_rows(latest_records(records, tie_break), stored, ids=records)
-            rows = conform(applied.select(*ORDER_COLUMNS, "copies", "stored_rows"))
+            day = F.unix_date("event_date")
+            applied = with_stored_rows(
+                latest_records(records.select(*ORDER_COLUMNS, *extra), tie_break).drop(*extra),
+                self.read_uncorrected(change.read_version),
+                F.min(day).alias("first_day"),
+                F.max(day).alias("last_day"),
+                ids=records,
+            )
             metrics = write_observed(
-                rows.withColumn("applies_through", F.lit(change.read_version).cast("long")),
+                conform(applied).withColumn("applies_through", F.lit(change.read_version).cast("long")),
                 change.folder,
                 {
                     "records": sum_or_zero("copies"),
                     "repeated_ids": F.count_if(F.col("copies") > 1),
                     "rows_updated": sum_or_zero("stored_rows"),
                     "rows_inserted": F.count_if(F.col("stored_rows") == 0),
+                    "first_updated_day": F.min("first_day"),
+                    "last_updated_day": F.max("last_day"),
                 },
             )
             if strict and metrics["repeated_ids"]:
@@ -120,12 +131,11 @@ class OrderTable(VersionedTable):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The orders as of one version, by default the newest. A missing table is empty."""
-        return self.read_annotated(version).drop("event_date", "data_file", "merge_action")
+        return self.read_annotated(version).drop(*ANNOTATIONS)
 
     def read_date(self, event_date: date | None) -> DataFrame:
         """The orders of one UTC event date. Of a compacted table only that date's files are read."""
-        rows = self.read_annotated().where(F.col("event_date").eqNullSafe(event_date))
-        return rows.drop("event_date", "data_file", "merge_action")
+        return self.read_annotated().where(F.col("event_date").eqNullSafe(event_date)).drop(*ANNOTATIONS)
 
     def read_annotated(self, version: int | None = None) -> DataFrame:
         """:meth:`read` with each row's ``event_date``, its ``data_file``, and its ``merge_action``.
@@ -134,73 +144,91 @@ class OrderTable(VersionedTable):
         """
         version = self.latest_version() if version is None else version
         rows = self.read_uncorrected(version)
-        merges = [commit for commit in self.live_commits(version) if commit.metrics.get("rows_updated")]
+        commits = self.live_commits(version)
+        merges = [commit for commit in commits if commit.metrics.get("rows_updated")]
         if not merges:
             return rows.drop(VERSION)
-
-        correction = F.col("_correction")
-        corrections = (
-            self.merged_records(merges)
-            .where(F.col("stored_rows") > 0)
-            .select("order_id", F.struct("applies_through", *CORRECTED_COLUMNS).alias("_correction"))
-        )
+        correction = F.struct("applies_through", *CORRECTED_COLUMNS).alias("_correction")
+        corrections = self.merged_records(merges).where("stored_rows > 0").select("order_id", correction)
         if len(merges) > 1:
-            corrections = corrections.groupBy("order_id").agg(F.max(correction).alias("_correction"))
-        applies = correction["applies_through"] >= F.col(VERSION)
-        corrected = {
-            **{name: correction[name] for name in CORRECTED_COLUMNS},
-            "latency_minutes": whole_second_latency(correction["ingest_ts"]),
-            "merge_action": F.lit(UPDATED),
-        }
-        return (
-            lookup_join(rows, corrections, ["order_id"])
-            .withColumns({name: F.when(applies, new).otherwise(F.col(name)) for name, new in corrected.items()})
-            .drop(VERSION, "_correction")
-        )
+            corrections = corrections.groupBy("order_id").agg(F.max("_correction").alias("_correction"))
 
-    def merged_records(self, merges: Sequence[Commit]) -> DataFrame:
-        """The records that these merges applied, with the number of ``stored_rows`` that each matched."""
-        return self.scan(merges, StructType([*TABLE_SCHEMA, *_MERGE_FIELDS]))
+        def corrected(part: DataFrame) -> DataFrame:
+            return lookup_join(part, corrections, ["order_id"]).withColumns(_corrected()).drop(VERSION, "_correction")
 
-    def count_data_files(self, version: int | None = None) -> int:
-        """The number of Parquet files that make up one version."""
-        return len(self.read_uncorrected(version).inputFiles())
+        if fits_broadcast(corrections) or all(commit.operation != COMPACT for commit in commits):
+            return corrected(rows)
+        # The join will shuffle, so the compacted dates that no merge touched are led past it.
+        is_touched = _is_updated_date(merges)
+        return corrected(rows.where(is_touched)).union(rows.where(~is_touched).drop(VERSION))
 
     def read_uncorrected(self, version: int | None = None) -> DataFrame:
         """All rows, annotated, as they were first stored and with the ``table_version`` that stored them.
 
         This needs no join, and serves whoever reads only ids and columns that merges leave alone.
         """
-        commits = self.live_commits(version)
-        schema = self.schema(commits[-1].version if commits else -1)
-
-        def of(operation: str) -> list[Commit]:
-            return [commit for commit in commits if commit.operation == operation]
-
-        def annotated(rows: DataFrame, action: str = KEPT) -> DataFrame:
-            present = rows.columns
-            event_date = F.col("event_date") if "event_date" in present else utc_date("event_ts")
-            return rows.select(
-                *(f.name if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in schema),
-                VERSION,
-                event_date.alias("event_date"),
-                F.col("_metadata.file_path").alias("data_file"),
-                F.lit(action).alias("merge_action"),
-            )
-
-        parts = [annotated(self._adopted(commit)) for commit in of(WRITE)]
-        if of(COMPACT):
-            parts.append(annotated(self.scan(of(COMPACT), StructType(list(schema)).add("event_date", "date"))))
-        if of(APPEND):
-            parts.append(annotated(self.scan(of(APPEND), schema)))
-        if of(MERGE):
-            parts.append(annotated(self.merged_records(of(MERGE)).where(F.col("stored_rows") == 0), INSERTED))
+        version = self.latest_version() if version is None else version
+        schema = self.schema(version)
+        parts = [_annotate(conform(rows), schema, action) for rows, action in self._stored_parts(version)]
         if not parts:
             notes = f"{VERSION} long, event_date date, data_file string, merge_action string"
             return self.spark.createDataFrame([], f"{schema.toDDL()}, {notes}").limit(0)
         return reduce(DataFrame.union, parts)
 
-    def _adopted(self, commit: Commit) -> DataFrame:
-        layout = StructType.fromJson(commit.adopted["schema"])
-        rows = conform(self.spark.read.schema(layout).parquet(commit.adopted["location"]))
-        return rows.withColumn(VERSION, F.lit(commit.version).cast("long"))
+    def merged_records(self, merges: Sequence[Commit]) -> DataFrame:
+        """The records that these merges applied, with the number of ``stored_rows`` that each matched."""
+        return self.scan(merges, StructType([*TABLE_SCHEMA, *_MERGE_FIELDS]))
+
+    def count_data_files(self, version: int | None = None) -> int:
+        """The number of Parquet files that make up one version."""
+        version = self.latest_version() if version is None else version
+        return sum(len(rows.inputFiles()) for rows, _ in self._stored_parts(version))
+
+    def _stored_parts(self, version: int) -> Iterator[tuple[DataFrame, str]]:
+        """One scan per kind of commit, with the merge action that its rows have had."""
+        schema, commits = self.schema(version), defaultdict(list)
+        for commit in self.live_commits(version):
+            commits[commit.operation].append(commit)
+        for commit in commits[WRITE]:
+            files = self.spark.read.schema(StructType.fromJson(commit.adopted["schema"]))
+            yield files.parquet(commit.adopted["location"]).withColumn(VERSION, F.lit(commit.version)), KEPT
+        if commits[COMPACT]:
+            yield self.scan(commits[COMPACT], StructType(list(schema)).add("event_date", "date")), KEPT
+        if commits[APPEND]:
+            yield self.scan(commits[APPEND], schema), KEPT
+        if commits[MERGE]:
+            yield self.merged_records(commits[MERGE]).where("stored_rows = 0"), INSERTED
+
+
+def _annotate(rows: DataFrame, schema: StructType, action: str) -> DataFrame:
+    if "event_date" not in rows.columns:
+        rows = rows.withColumn("event_date", utc_date("event_ts"))
+    present = rows.columns
+    return rows.selectExpr(
+        *(f"`{f.name}`" if f.name in present else f"cast(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in schema),
+        f"bigint({VERSION}) AS {VERSION}",
+        "event_date",
+        "_metadata.file_path AS data_file",
+        f"'{action}' AS merge_action",
+    )
+
+
+def _is_updated_date(merges: Sequence[Commit]) -> Column:
+    """Whether an ``event_date`` is null or within the dates in which these merges updated rows."""
+    bounds = (commit.metrics[name] for commit in merges for name in ("first_updated_day", "last_updated_day"))
+    dates = [date(1970, 1, 1) + timedelta(days=day) for day in bounds if day is not None]
+    event_date = F.col("event_date")
+    return event_date.isNull() | event_date.between(min(dates), max(dates)) if dates else event_date.isNull()
+
+
+@cache
+def _corrected() -> dict[str, Column]:
+    """A stored row's values under its order's last ``_correction``, unless the row is newer than that."""
+    correction = F.col("_correction")
+    applies = correction["applies_through"] >= F.col(VERSION)
+    values = {
+        **{name: correction[name] for name in CORRECTED_COLUMNS},
+        "latency_minutes": whole_second_latency(correction["ingest_ts"]),
+        "merge_action": F.lit(UPDATED),
+    }
+    return {name: F.when(applies, value).otherwise(F.col(name)) for name, value in values.items()}

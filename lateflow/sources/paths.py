@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,16 +15,21 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: Location):
         self.spark = spark
-        unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(unqualified)
-        self._uri = self._path.toString()
+        if isinstance(path, SharedPath):
+            self._fs, self._path, self._uri = path._fs, path._path, path._uri
+        else:
+            unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+            self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
+            self._path = self._fs.makeQualified(unqualified)
+            self._uri = self._path.toString()
 
     def __str__(self) -> str:
         return self._uri
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self._uri}/{name}")
+        child = SharedPath(self.spark, self)
+        child._path, child._uri = self._path.suffix(f"/{name}"), f"{self._uri.rstrip('/')}/{name}"
+        return child
 
     @property
     def name(self) -> str:
@@ -101,4 +107,4 @@ class SharedPath:
         return folder
 
 
-Location = str | SharedPath
+Location = str | os.PathLike | SharedPath

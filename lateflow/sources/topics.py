@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lateflow.operators.skew import estimated_bytes
 from lateflow.schema import MESSAGE_SCHEMA
-from lateflow.sources.datasets import stream_parquet
+from lateflow.sources.datasets import spread_small_input, stream_parquet
 from lateflow.sources.paths import Location, SharedPath
 from lateflow.sources.tables import VERSION, BatchKey, VersionedTable
 
@@ -86,16 +87,17 @@ class RecordedTopic:
     def __init__(self, spark: SparkSession, path: Location):
         self.spark = spark
         self.path = str(path)
+        self._messages = spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
     def read(self) -> DataFrame:
         """Every recorded message."""
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return spread_small_input(self._messages, estimated_bytes(self._messages))
 
     def stream(self, start: Start = "earliest", checkpoint_dir: Location | None = None) -> DataFrame:
         """The recording as a stream whose first micro-batch holds all of it."""
         if start != "earliest":
             raise ValueError("a recording can only be read from its earliest message")
-        return stream_parquet(self.spark, self.path, MESSAGE_SCHEMA)
+        return spread_small_input(stream_parquet(self.spark, self.path, MESSAGE_SCHEMA), estimated_bytes(self._messages))
 
     def publish(self, messages: DataFrame, batch: BatchKey | None = None) -> None:
         """Always fails."""

@@ -10,7 +10,6 @@ from lateflow.analytics.panels import headline_measures
 from lateflow.functions.times import floor_time, slot, utc_date
 from lateflow.operators.codec import decode_messages
 from lateflow.operators.layout import having
-from lateflow.operators.skew import null_safe_join
 from lateflow.operators.windows import WINDOW_KEYS, window_revenue
 from lateflow.schema import ORDER_FIELDS, order_fields
 from lateflow.sources.keyed_table import KeyedTable
@@ -102,16 +101,16 @@ def start_deduplication(
     so only the batch's dates are read back.
     """
     table = distinct_versions_table(messages.sparkSession, table_dir)
-    ingest_date = F.col("ingest_date")
+    version, ingest_date = F.struct(*ORDER_FIELDS).alias("version"), F.col("ingest_date")
 
     def append_unseen(batch: DataFrame, key: BatchKey) -> None:
         with cached(batch):
-            versions = having(batch, "order_id").distinct()
+            unseen = having(batch, "order_id").groupBy(version).agg(F.min(ingest_date).alias("ingest_date"))
             if table.exists():
                 dates = batch.agg(F.collect_set(ingest_date)).first()[0]
                 seen = having(table.read(), "order_id").where(ingest_date.isin(dates) | ingest_date.isNull())
-                versions = null_safe_join(versions, seen.select(*ORDER_FIELDS), ORDER_FIELDS, "left_anti")
-            table.append(versions.union(batch.where(F.col("order_id").isNull())), key)
+                unseen = unseen.join(seen.select(version), "version", "left_anti")
+            table.append(unseen.select("version.*", ingest_date).union(batch.where("order_id IS NULL")), key)
 
     orders = decode_messages(messages).select(*ORDER_FIELDS, utc_date("ingest_ts").alias("ingest_date"))
     return for_each_batch(orders, append_unseen, checkpoint_dir, catch_up)

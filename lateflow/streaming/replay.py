@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lateflow.functions.times import floor_div
+from lateflow.operators.skew import estimated_bytes
+from lateflow.sources.datasets import spread_small_input
 from lateflow.sources.paths import Location
-from lateflow.sources.topics import FolderTopic
+from lateflow.sources.topics import FolderTopic, Start
 from lateflow.streaming.runtime import stop_all
 
 HALF_DAY = timedelta(hours=12)
@@ -22,6 +24,11 @@ class Replay:
     def __init__(self, messages: DataFrame, delivery: Column, topic_dir: Location):
         self.topic = FolderTopic(messages.sparkSession, topic_dir)
         self._waiting = self.topic.log.prepare_appends(messages, delivery)
+        self._bytes_per_delivery = estimated_bytes(messages) // len(self._waiting)
+
+    def stream(self, start: Start = "earliest", checkpoint_dir: Location | None = None) -> DataFrame:
+        """The topic as a stream, with small deliveries spread over all cores."""
+        return spread_small_input(self.topic.stream(start, checkpoint_dir), self._bytes_per_delivery)
 
     def deliver(self, through: float = math.inf) -> None:
         """Publish the waiting deliveries up to a number, by default all."""
@@ -51,8 +58,8 @@ class Replay:
 
     def run_with_restart(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
         """Feed all deliveries to a job that is stopped after the first and then started again."""
-        self.feed([start(self.topic.stream())], through=min(self._waiting))
-        self.feed([start(self.topic.stream())])
+        self.feed([start(self.stream())], through=min(self._waiting))
+        self.feed([start(self.stream())])
 
     def _due(self, through: float) -> list[int]:
         return [number for number in self._waiting if number <= through]
