@@ -55,15 +55,36 @@ def longest_silences(orders: DataFrame, count: int = 3) -> DataFrame:
     """Each city's ``count`` longest gaps between arrivals, with the orders held back during them.
 
     A held order was made within the gap and arrived at its end or later.
+
+    The first and last arrival of each slice of time give the gaps between slices. Only a slice that
+    spans at least as much as the shortest of the leading ones can hide a rival, so the arrivals of
+    all others are never shuffled.
     """
     arrived = having(orders, "city", "ingest_ts").select("city", "event_ts", "ingest_ts")
-    arrivals = arrived.select("city", F.col("ingest_ts").alias("gap_end")).distinct()
-    gaps = with_running(arrivals, ["city"], ["gap_end"], {"gap_start": max_before(F.col("gap_end"))}, time_slice("gap_end"))
+    sliced = arrived.withColumn("slice", time_slice("ingest_ts"))
     length = micros_between("gap_start", "gap_end")
+    city = Window.partitionBy("city")
+    by_length = city.orderBy(length.desc_nulls_last(), "gap_start")
+    whole_city = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    slices = materialize(
+        sliced.groupBy("city", "slice")
+        .agg(F.min("ingest_ts").alias("gap_end"), F.max("ingest_ts").alias("last"))
+        .withColumn("gap_start", F.lag("last").over(city.orderBy("slice")))
+        .withColumn("to_beat", F.coalesce(F.nth_value(length, count).over(whole_city), F.lit(1)))
+        .withColumn("may_hide_one", micros_between("gap_end", "last") >= F.col("to_beat"))
+        .where(F.col("may_hide_one") | (length >= F.col("to_beat")))
+    )
+    within_slices = (
+        lookup_join(sliced, slices.where("may_hide_one").select("city", "slice"), ["city", "slice"], "inner")
+        .select("city", "slice", F.col("ingest_ts").alias("gap_end"))
+        .distinct()
+        .withColumn("gap_start", F.lag("gap_end").over(Window.partitionBy("city", "slice").orderBy("gap_end")))
+    )
+    gaps = slices.select(*within_slices.columns).union(within_slices)
     # Spark applies the rank limit in each task before it shuffles, so no city is sorted as a whole.
     longest = materialize(
         having(gaps, "gap_start")
-        .withColumn("gap_rank", F.row_number().over(Window.partitionBy("city").orderBy(length.desc(), "gap_start")))
+        .withColumn("gap_rank", F.row_number().over(by_length))
         .where(F.col("gap_rank") <= count)
         .groupBy("city")
         .agg(F.collect_list(F.struct("gap_rank", "gap_start", "gap_end")).alias("gaps"))
@@ -124,7 +145,7 @@ def unusual_hours(orders: DataFrame, threshold: float = 4.0) -> DataFrame:
         found = F.struct(name.alias("alert"), observed.alias("observed"), usual.alias("usual"), score.alias("score"))
         return F.when(F.abs(score) >= threshold, found)
 
-    volume_score = F.col("volume_score")
+    volume_score, only_if_slower = F.col("volume_score"), F.greatest("slowness_score", F.lit(0))
     alerts = F.array(
         alert(
             F.when(volume_score < 0, "volume_drop").otherwise("volume_surge"),
@@ -132,7 +153,7 @@ def unusual_hours(orders: DataFrame, threshold: float = 4.0) -> DataFrame:
             F.median("order_count").over(habit),
             volume_score,
         ),
-        alert(F.lit("slow_delivery"), F.expm1("slowness"), F.expm1("usual_slowness"), F.greatest("slowness_score", F.lit(0))),
+        alert(F.lit("slow_delivery"), F.expm1("slowness"), F.expm1("usual_slowness"), only_if_slower),
     )
     return (
         hours.withColumns({"alerts": F.array_compact(alerts), "days": F.count("*").over(habit)})

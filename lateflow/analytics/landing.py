@@ -88,7 +88,8 @@ def account_for_rows(table: DataFrame, stored: DataFrame, messages: DataFrame, f
         landed.select("order_id", F.lit("landed")),
     ]
     origins = (KEPT, INSERTED, "streamed", "stored", "sent", "landed")
-    per_id = reduce(DataFrame.union, rows).groupBy("order_id").agg(*(F.count_if(F.col("origin") == o).alias(o) for o in origins))
+    counts = [F.count_if(F.col("origin") == name).alias(name) for name in origins]
+    per_id = reduce(DataFrame.union, rows).groupBy("order_id").agg(*counts)
 
     keyless = F.col("order_id").isNull()
     landed_id = ~keyless & (F.col("landed") > 0)
@@ -97,7 +98,7 @@ def account_for_rows(table: DataFrame, stored: DataFrame, messages: DataFrame, f
         "stored_rows": (sum_or_zero("stored"), sum_or_zero(KEPT)),
         "topic_messages": (sum_or_zero("sent"), sum_or_zero("streamed")),
         "landed_ids": (F.count_if(landed_id), F.count_if(landed_id & in_table)),
-        "landed_without_id": (sum_or_zero(F.when(keyless, F.col("landed"))), sum_or_zero(F.when(keyless, F.col(INSERTED)))),
+        "landed_without_id": [sum_or_zero(F.when(keyless, F.col(name))) for name in ("landed", INSERTED)],
         "ids_inserted_twice": (F.lit(0), F.count_if(~keyless & (F.col(INSERTED) > 1))),
     }
     found = [
@@ -138,15 +139,16 @@ def lost_to_blind_cleanup(files: DataFrame, runs: DataFrame) -> DataFrame:
     cleanups = having(runs, "finished_ts").select(
         F.col("finished_ts").alias("archived_ts"), F.struct("run_id", _succeeded().alias("succeeded")).alias("run")
     )
-    reads = runs.where(_succeeded()).select(F.col("started_ts").alias("archived_ts"), F.col("started_ts").alias("read_ts"))
+    started = F.col("started_ts")
+    reads = runs.where(_succeeded()).select(started.alias("archived_ts"), started.alias("read_ts"))
     timeline = (
         cleanups.unionByName(reads, allowMissingColumns=True)
         .groupBy("archived_ts")
         .agg(F.min("run").alias("run"), F.max("read_ts").alias("read_ts"))
         .withColumn("read_ts", F.max("read_ts").over(Window.orderBy("archived_ts")))
     )
-    archived = having(join_next_event(_input_files(files), "modified_ts", having(timeline, "run"), "archived_ts"), "run")
-    return archived.where(F.col("read_ts").isNull() | (F.col("read_ts") < F.col("modified_ts"))).select(
+    swept = join_next_event(_input_files(files), "modified_ts", having(timeline, "run"), "archived_ts")
+    return having(swept, "run").where(F.col("read_ts").isNull() | (F.col("read_ts") < F.col("modified_ts"))).select(
         "file_path",
         "run.run_id",
         "archived_ts",

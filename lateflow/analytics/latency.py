@@ -53,7 +53,9 @@ def daily_percentiles(orders: DataFrame) -> DataFrame:
     )
 
 
-def estimated_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), accuracy: int = 2_000) -> DataFrame:
+def estimated_quantiles(
+    orders: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), accuracy: int = 2_000
+) -> DataFrame:
     """Latency quantiles per city and overall, in one pass, each within ``1 / accuracy`` in rank."""
     estimates = F.percentile_approx(fractional_latency(), [percent / 100 for percent in percents], accuracy)
     return (

@@ -43,15 +43,16 @@ class LatenessModel:
         late, total = examples.agg(F.count_if("is_late"), F.count("*")).first()
         model = cls(math.log((late + 1) / (total - late + 1)), {})
         for feature in _LATENESS_FEATURES:
-            model = cls(model.intercept, {**model.effects, feature: _shrunken_effects(model.predict(examples), feature)})
+            effects = _shrunken_effects(model.predict(examples), feature)
+            model = cls(model.intercept, {**model.effects, feature: effects})
         return model
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``hour_of_day`` and ``late_probability``. A value not seen in training has no effect."""
         scored = orders.withColumns({"hour_of_day": utc_hour_of_day("event_ts"), "log_odds": F.lit(self.intercept)})
+        with_effect = F.col("log_odds") + F.coalesce("effect", F.lit(0))
         for feature, effects in self.effects.items():
-            with_effect = lookup_join(scored, effects, [feature])
-            scored = with_effect.withColumn("log_odds", F.col("log_odds") + F.coalesce("effect", F.lit(0))).drop("effect")
+            scored = lookup_join(scored, effects, [feature]).withColumn("log_odds", with_effect).drop("effect")
         bounded = F.least(F.greatest("log_odds", F.lit(-_GREATEST_LOG_ODDS)), F.lit(_GREATEST_LOG_ODDS))
         return scored.withColumn("late_probability", 1 / (1 + F.exp(-bounded))).drop("log_odds")
 
@@ -131,12 +132,13 @@ def backtest_volume_forecast(orders: DataFrame, test_days: int = 2) -> DataFrame
     # One wild hour says little about its day, so it counts for no more than about twice the usual.
     tamed = F.least("actual_orders", 2 * F.col("usual_orders") + 3)
     mean_level = F.avg(F.avg("level")).over(Window.partitionBy())
+    weekday_level = (F.sum("level") + _FORECAST_PRIOR_DAYS * mean_level) / (F.count("*") + _FORECAST_PRIOR_DAYS)
     weekdays = (
         training.join(profile, "hour_of_day")
         .groupBy("day", "weekday")
         .agg(F.try_divide(F.sum(tamed), F.sum("usual_orders")).alias("level"))
         .groupBy("weekday")
-        .agg(((F.sum("level") + _FORECAST_PRIOR_DAYS * mean_level) / (F.count("*") + _FORECAST_PRIOR_DAYS)).alias("level"))
+        .agg(weekday_level.alias("level"))
     )
     return (
         test.join(profile, "hour_of_day", "left")

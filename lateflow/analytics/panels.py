@@ -5,7 +5,7 @@ missing altogether counts as null.
 """
 
 from collections.abc import Collection
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,40 @@ CURRENCY_SIGN = "\N{INDIAN RUPEE SIGN}"
 _LISTED_COLUMNS = ("order_id", "customer_id", "product", "amount", "city", "status")
 
 
+@dataclass(frozen=True)
+class _LatencyScale:
+    """Equal-width bins from ``low`` to ``high`` microseconds, worked out in whole numbers so that edges are exact."""
+
+    low: int
+    high: int
+    bins: int
+
+    @classmethod
+    def spanning(cls, low: int | None, high: int | None, bins: int) -> "_LatencyScale":
+        if low is None:
+            return cls(0, 0, 0)
+        return cls(low, high, bins if low < high else 1)
+
+    def bin_of(self, latency: Column) -> Column:
+        span = max(self.high - self.low, 1)
+        position = F.call_function("div", (self._whole(latency) - self.low) * self.bins, F.lit(span))
+        return F.when(latency.isNotNull(), F.least(position, F.lit(self.bins - 1)))
+
+    def start_minutes(self, bin_no: Column) -> Column:
+        return self._start_times_bins(bin_no).cast("double") / (self.bins * micros(MINUTE))
+
+    def starts_at_or_after(self, bin_no: Column, latency: int) -> Column:
+        return self._start_times_bins(bin_no) >= latency * self.bins
+
+    def _start_times_bins(self, bin_no: Column) -> Column:
+        return self._whole(F.lit(self.low)) * self.bins + self._whole(bin_no) * (self.high - self.low)
+
+    def _whole(self, number: Column) -> Column:
+        # Only latencies of millennia push the products beyond 64 bits.
+        fits_long = (self.high - self.low + abs(self.low)) * self.bins < 2**62
+        return number.cast("long" if fits_long else "decimal(30,0)")
+
+
 def headline_measures() -> list[Column]:
     """The unrounded headline figures, as aggregates."""
     total, late = F.count("*"), F.count_if("is_late")
@@ -116,44 +150,38 @@ def latency_bins(orders: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     The greatest latency falls into the last bin. If all latencies are equal there is one bin.
     ``past_watermark`` marks the bins that start at or after the watermark delay.
     """
-    latencies = having(conform(orders), "event_ts", "ingest_ts").select(latency_micros().alias("latency"))
-    low, high = latencies.agg(F.min("latency"), F.max("latency")).first()
-    if low is None:
-        low, high, bins = 0, 0, 0
-    elif low == high:
-        bins = 1
-    span = high - low
-    # Bins are found in whole numbers, which only latencies of millennia push beyond 64 bits.
-    whole = "long" if (span + abs(low)) * bins < 2**62 else "decimal(30,0)"
-
-    def edge_times_bins(number: Column) -> Column:
-        return F.lit(low).cast(whole) * bins + number.cast(whole) * span
-
-    position = F.call_function("div", (F.col("latency").cast(whole) - low) * bins, F.lit(max(span, 1)))
-    filled = latencies.select(F.least(position, F.lit(bins - 1)).alias("bin_no"), F.lit(1).alias("orders"))
-    empty = orders.sparkSession.range(bins, numPartitions=1).select("id", F.lit(0))
-    bin_no, per_minute = F.col("bin_no"), bins * micros(MINUTE)
+    timed = having(conform(orders), "event_ts", "ingest_ts")
+    scale = _LatencyScale.spanning(*timed.agg(*_latency_range()).first(), bins)
+    filled = timed.select(scale.bin_of(latency_micros()).alias("bin_no"), F.lit(1).alias("orders"))
+    empty = orders.sparkSession.range(scale.bins, numPartitions=1).select("id", F.lit(0))
+    bin_no = F.col("bin_no")
     return (
         filled.union(empty)
         .groupBy("bin_no")
         .agg(F.sum("orders").alias("order_count"))
         .select(
             bin_no.cast("int"),
-            (edge_times_bins(bin_no).cast("double") / per_minute).alias("bin_start_min"),
-            (edge_times_bins(bin_no + 1).cast("double") / per_minute).alias("bin_end_min"),
+            scale.start_minutes(bin_no).alias("bin_start_min"),
+            scale.start_minutes(bin_no + 1).alias("bin_end_min"),
             "order_count",
-            (edge_times_bins(bin_no) >= micros(WATERMARK_DELAY) * bins).alias("past_watermark"),
+            scale.starts_at_or_after(bin_no, micros(WATERMARK_DELAY)).alias("past_watermark"),
         )
     )
 
 
 def most_recent(orders: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
-    """The ``count`` newest orders, numbered by ``row_no``; ties are broken by the listed values."""
+    """The ``count`` newest orders, numbered by ``row_no``; ties are broken by the listed values.
+
+    The event times alone tell how far back the list reaches. The other columns are then read
+    with that time as a filter, which skips nearly all of a table that is stored in time order.
+    """
+    rows = conform(orders).select(*_LISTED_COLUMNS, "event_ts", "ingest_ts", "is_late")
+    newest = having(rows, "event_ts").select(F.unix_micros("event_ts").alias("at")).orderBy(F.desc("at")).take(count)
+    if newest and len(newest) == count:
+        rows = rows.where(F.col("event_ts") >= F.timestamp_micros(F.lit(newest[-1].at)))
     ranking = [F.desc_nulls_last("event_ts"), *map(F.asc_nulls_last, (*_LISTED_COLUMNS, "ingest_ts", "is_late"))]
     return (
-        conform(orders)
-        .select(*_LISTED_COLUMNS, "event_ts", "ingest_ts", "is_late")
-        .orderBy(*ranking)
+        rows.orderBy(*ranking)
         .limit(count)
         .select(
             F.row_number().over(Window.orderBy(*ranking)).alias("row_no"),
@@ -166,19 +194,36 @@ def most_recent(orders: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
 
 
 def all_panels(orders: DataFrame) -> DataFrame:
-    """The headline figures and every panel as rows of ``(panel, label, figure)``."""
-    figures = headline_figures(orders).withColumnRenamed("avg_latency_min", "avg_latency")
-    # This view of the newest orders shows only amounts, so no other column breaks its ties.
-    newest = most_recent(conform(orders).select("event_ts", "order_id", "amount"))
-    panels = {
-        "kpi": figures.unpivot([], None, "label", "figure"),
-        "city": city_counts(orders),
-        "flag": flag_split(orders).drop("share"),
-        "latency": latency_bins(orders).where(F.col("order_count") > 0).select("bin_no", "order_count"),
-        "recent": newest.select("row_no", "amount"),
-    }
-    label, figure = F.col("label").cast("string"), F.col("figure").cast("double")
-    labelled = (
-        rows.toDF("label", "figure").select(F.lit(name).alias("panel"), label, figure) for name, rows in panels.items()
+    """The headline figures and every panel as rows of ``(panel, label, figure)``.
+
+    One pass gives the headline figures and the range of latencies, and one more all three charts.
+    """
+    orders = conform(orders)
+    headline = headline_figures(orders, *_latency_range()).withColumnRenamed("avg_latency_min", "avg_latency")
+    figures = headline.first().asDict()
+    scale = _LatencyScale.spanning(figures.pop("least_latency"), figures.pop("greatest_latency"), HISTOGRAM_BINS)
+    kpis = (
+        orders.sparkSession.range(1, numPartitions=1)
+        .select(*(F.lit(figure).cast("double").alias(label) for label, figure in figures.items()))
+        .unpivot([], None, "label", "figure")
+        .select(F.lit("kpi").alias("panel"), "label", "figure")
     )
-    return reduce(DataFrame.union, labelled)
+
+    flag = F.when(F.col("is_late"), "Late").when(~F.col("is_late"), "Normal")
+    charts = (
+        orders.groupBy("city", "is_late", scale.bin_of(latency_micros()).alias("bin_no"))
+        .agg(F.count("*").alias("orders"))
+        .select("orders", "city", flag.alias("flag"), F.col("bin_no").cast("string").alias("latency"))
+        .unpivot("orders", None, "panel", "label")
+        .where(F.col("label").isNotNull())
+        .groupBy("panel", "label")
+        .agg(F.sum("orders").cast("double"))
+    )
+
+    # This view of the newest orders shows only amounts, so no other column breaks its ties.
+    newest = most_recent(orders.select("event_ts", "order_id", "amount"))
+    return kpis.union(charts).union(newest.select(F.lit("recent"), F.col("row_no").cast("string"), "amount"))
+
+
+def _latency_range() -> list[Column]:
+    return [F.min(latency_micros()).alias("least_latency"), F.max(latency_micros()).alias("greatest_latency")]

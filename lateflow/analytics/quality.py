@@ -23,7 +23,8 @@ def field_usage(messages: DataFrame, files: DataFrame) -> DataFrame:
     on_topic = messages.select(
         F.lit("topic").alias("origin"), F.col("broker_ts").alias("seen"), utf8_text("payload").alias("text")
     )
-    landed = files.where(is_input_file()).select(F.lit("landing"), "modified_ts", F.explode(object_texts(F.col("content"))))
+    objects = F.explode(object_texts(F.col("content")))
+    landed = files.where(is_input_file()).select(F.lit("landing"), "modified_ts", objects)
     member = F.col("member")
     return (
         on_topic.union(landed)
@@ -65,8 +66,9 @@ def unlisted_values(orders: DataFrame, allowed: DataFrame) -> DataFrame:
     suggestions = allowed.groupBy("field_name", F.lower(F.trim("allowed_value")).alias("folded")).agg(
         F.min("allowed_value").alias("suggested_value")
     )
+    listed = allowed.withColumnRenamed("allowed_value", "found_value")
     return (
-        found.join(allowed.withColumnRenamed("allowed_value", "found_value"), ["field_name", "found_value"], "left_anti")
+        found.join(listed, ["field_name", "found_value"], "left_anti")
         .withColumn("folded", F.lower(F.trim("found_value")))
         .join(suggestions, ["field_name", "folded"], "left")
         .drop("folded")

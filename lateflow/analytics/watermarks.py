@@ -71,7 +71,8 @@ def loss_by_city(orders: DataFrame, delay_minutes: int = _DELAY_MINUTES) -> Data
             F.count("*").alias("total_rows"),
             *(F.count_if(has(name)).alias(f"{name}_rows") for name in ("untimed", "dropped", "open", "emitted")),
             sum_or_zero("amount").alias("total_revenue"),
-            *(sum_or_zero(F.when(has(name), F.col("amount"))).alias(f"{name}_revenue") for name in ("dropped", "emitted")),
+            sum_or_zero(F.when(has("dropped"), F.col("amount"))).alias("dropped_revenue"),
+            sum_or_zero(F.when(has("emitted"), F.col("amount"))).alias("emitted_revenue"),
         )
     )
 

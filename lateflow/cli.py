@@ -5,28 +5,45 @@ import logging
 import time
 from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import SparkSession
 
+from lateflow.functions.times import HOUR
 from lateflow.jobs import backfill
 from lateflow.jobs.monitor import refresh_monitor
 from lateflow.jobs.recovery import replay_topic
+from lateflow.jobs.restate import corrected_aggregate, refresh_aggregate
 from lateflow.plans.catalog import all_plans
 from lateflow.session import build_session
 from lateflow.sources.order_table import OrderTable
 from lateflow.sources.tables import Commit
 from lateflow.sources.topics import open_topic
-from lateflow.streaming import routing
+from lateflow.streaming import current_state, routing, watches
 from lateflow.streaming.consumer import ECHO_INTERVAL, run_consumer
 
 _SHOWN_FIGURES = 1_000
 
+# The streams that read the topic and maintain one table of their own.
+_SIDE_STREAMS = {
+    "screened-messages": routing.start_screening,
+    "distinct-versions": current_state.start_deduplication,
+    "current-orders": current_state.start_current_orders,
+    "revised-windows": partial(current_state.start_window_revisions, period=HOUR),
+    "live-figures": partial(current_state.start_live_figures, period=HOUR),
+    "late-rate": watches.start_sliding_late_rate,
+    "customer-sessions": watches.start_customer_sessions,
+}
+
 _OPTIONS = {
     "topic": dict(required=True, help="kafka://servers/name, a folder, or a *.parquet recording"),
     "source": dict(required=True, help="the topic of outgoing orders"),
     "table": dict(required=True, help="the order table"),
     "tables": dict(required=True, help="the folder for raw_orders and agg_orders"),
+    "aggregate": dict(required=True, help="the corrected windowed aggregate"),
+    "view": dict(required=True, choices=list(_SIDE_STREAMS), help="what to keep"),
+    "into": dict(required=True, help="the folder of the table that is kept"),
     "landing": dict(required=True, help="the landing folder"),
     "checkpoints": dict(required=True, help="the folder for saved progress"),
     "archive": dict(help="where merged files go (default: archived in the landing folder)"),
@@ -43,16 +60,21 @@ _OPTIONS = {
 
 def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the topic into the raw table, the windowed aggregate and the console."""
-    echo_every = timedelta(seconds=args.echo_seconds) or None
-    run_consumer(
-        spark, args.topic, args.tables, args.checkpoints, start=args.start, echo_every=echo_every, catch_up=args.catch_up
-    )
+    options = dict(start=args.start, echo_every=timedelta(seconds=args.echo_seconds) or None, catch_up=args.catch_up)
+    run_consumer(spark, args.topic, args.tables, args.checkpoints, **options)
+
+
+def maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a further table up to date from the topic, beside the consumer's."""
+    messages = open_topic(spark, args.topic).stream(args.start, args.checkpoints)
+    _SIDE_STREAMS[args.view](messages, args.into, args.checkpoints, catch_up=args.catch_up).awaitTermination()
 
 
 def route(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish outgoing orders to the topic and land a copy of those flagged late."""
     outgoing, topic = open_topic(spark, args.source).stream(), open_topic(spark, args.topic)
-    routing.start_copying_late(outgoing, topic, args.landing, args.checkpoints, catch_up=args.catch_up).awaitTermination()
+    query = routing.start_copying_late(outgoing, topic, args.landing, args.checkpoints, catch_up=args.catch_up)
+    query.awaitTermination()
 
 
 def divert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,6 +121,12 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_commits([OrderTable(spark, args.table).compact()])
 
 
+def restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry the table's new rows and corrections into a windowed aggregate that misses nothing."""
+    commit = refresh_aggregate(OrderTable(spark, args.table), corrected_aggregate(spark, args.aggregate))
+    _print_commits([commit] if commit else [])
+
+
 def recover(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replay the whole topic and append the order versions that the table lacks."""
     _print_commits([replay_topic(open_topic(spark, args.topic), OrderTable(spark, args.table))])
@@ -115,6 +143,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str]] = {
     consume: ("topic", "tables", "checkpoints", "start", "echo-seconds", "catch-up"),
+    maintain: ("view", "topic", "into", "checkpoints", "start", "catch-up"),
     route: ("source", "topic", "landing", "checkpoints", "catch-up"),
     divert: ("topic", "table", "landing", "checkpoints", "start", "catch-up"),
     merge: ("landing", "table", "strict"),
@@ -123,6 +152,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str
     monitor: ("table", "every-seconds"),
     history: ("table",),
     compact: ("table",),
+    restate: ("table", "aggregate"),
     recover: ("topic", "table"),
     report: ("plan", "data", "output"),
 }

@@ -81,7 +81,8 @@ def object_members(text: Column) -> Column:
 
     def last_of_each_name(members: Column) -> Column:
         names, entries = F.map_keys(members), F.map_entries(members)
-        unique = F.filter(F.reverse(entries), lambda entry, i: F.array_position(F.reverse(names), entry["key"]) == i + 1)
+        last_first = F.reverse(names)
+        unique = F.filter(F.reverse(entries), lambda entry, i: F.array_position(last_first, entry["key"]) == i + 1)
         return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(unique)
 
     return _bind(_parse_value(_tag_strings(text), MapType(StringType(), StringType())), last_of_each_name)

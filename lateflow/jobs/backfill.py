@@ -21,7 +21,7 @@ from lateflow.schema import ORDER_COLUMNS, ORDER_FIELDS, order_fields
 from lateflow.sources.landing import FILE_COLUMNS, FILE_SCHEMA, LandingFolder
 from lateflow.sources.order_table import OrderTable
 from lateflow.sources.paths import Location, SharedPath
-from lateflow.sources.scratch import materialize, store
+from lateflow.sources.scratch import cached, materialize, store
 from lateflow.sources.tables import MERGE, VERSION, Commit
 
 log = logging.getLogger(__name__)
@@ -145,13 +145,14 @@ def _merge(landing: LandingFolder, table: OrderTable, strict: bool) -> BackfillR
         files = landing.waiting_files()
         if merged_before := _unarchived_merges(table):
             files = files.join(_one_per_file(_intake(table, merged_before)), list(FILE_COLUMNS), "left_anti")
-        file_count = files.count()
-        if not file_count:
-            log.info("No new file waits in %s", landing.root)
-            return None
+        with cached(files):
+            file_count = files.count()
+            if not file_count:
+                log.info("No new file waits in %s", landing.root)
+                return None
+            decoded = decode_documents(landing.read_files(files, file_count), keep_empty=True)
+            records = having(store(decoded, change.folder / _INTAKE / _RECORDS), "record_no")
 
-        decoded = decode_documents(landing.read_files(files, file_count), keep_empty=True)
-        records = having(store(decoded, change.folder / _INTAKE / _RECORDS), "record_no")
         preview = records.select(*ORDER_FIELDS).take(REPORT_LENGTH)
         position = ["file_path", "record_no"]
         commit = table.merge(records.select(*ORDER_COLUMNS, *position), position, strict=strict, transaction=change)

@@ -1,8 +1,6 @@
 """Set aside topic messages that would be stored as empty or unusable orders."""
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateflow.operators.codec import decode_messages
@@ -18,13 +16,6 @@ _REQUIRED_VALUES = {
 }
 
 
-class Screened(NamedTuple):
-    """The stored outcome: typed orders, and rejects with their ``reason`` and untouched ``payload``."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-
-
 def rejection_reason() -> Column:
     """The first reason to reject a decoded message; null if it is usable."""
     reason = F.when(~F.col("is_object"), "not_an_object")
@@ -33,23 +24,28 @@ def rejection_reason() -> Column:
     return reason
 
 
-def screen_messages(messages: DataFrame, table_dir: Location, batch: BatchKey | None = None) -> Screened:
-    """Append each message to the table's ``accepted`` or ``quarantined`` partition.
-
-    Both are written in one pass and one commit, so a message is never in both or in neither.
-    """
-    is_rejected = F.col("reason").isNotNull()
-    screened = (
-        decode_messages(messages)
-        .withColumn("reason", rejection_reason())
-        .withColumn("payload", F.when(is_rejected, F.col("payload")))
-        .withColumn("outcome", F.when(is_rejected, "quarantined").otherwise("accepted"))
-        .drop("is_object")
-    )
-    table = VersionedTable(messages.sparkSession, table_dir, partition_by=["outcome"])
-    table.append(screened, batch)
-    stored, outcome = table.read(), F.col("outcome")
-    return Screened(
-        stored.where(outcome == "accepted").drop("outcome", "reason", "payload"),
-        stored.where(outcome == "quarantined").drop("outcome"),
-    )
+class ScreenedMessages:
+    """A stored table with the partitions ``accepted`` and ``quarantined``."""
+
+    def __init__(self, spark: SparkSession, path: Location):
+        self.table = VersionedTable(spark, path, partition_by=["outcome"])
+
+    def add(self, messages: DataFrame, batch: BatchKey | None = None) -> None:
+        """Write both partitions in one pass and one commit, so that no message is in both or in neither."""
+        is_rejected = F.col("reason").isNotNull()
+        screened = (
+            decode_messages(messages)
+            .withColumn("reason", rejection_reason())
+            .withColumn("payload", F.when(is_rejected, F.col("payload")))
+            .withColumn("outcome", F.when(is_rejected, "quarantined").otherwise("accepted"))
+            .drop("is_object")
+        )
+        self.table.append(screened, batch)
+
+    def accepted(self) -> DataFrame:
+        """The usable messages, as typed orders."""
+        return self.table.read().where(F.col("outcome") == "accepted").drop("outcome", "reason", "payload")
+
+    def rejected(self) -> DataFrame:
+        """All other messages, with their ``reason`` and untouched ``payload``."""
+        return self.table.read().where(F.col("outcome") == "quarantined").drop("outcome")

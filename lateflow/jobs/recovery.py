@@ -10,21 +10,23 @@ from lateflow.sources.order_table import OrderTable
 from lateflow.sources.tables import Commit
 from lateflow.sources.topics import Topic
 
+_NO_TIME = -(2**63)
+
 
 def missing_versions(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """For each version of an order (id and ``ingest_ts``) that is not stored, its first message.
 
     Messages without an order id cannot be recognised and are left out.
     """
-    # In a struct null equals null, and the join can reuse the partitioning of both aggregations.
-    version = F.struct("order_id", "ingest_ts").alias("version")
-    details = [name for name in ORDER_COLUMNS if name not in ("order_id", "ingest_ts")]
+    # With a number standing in for a missing time, the join reuses the partitioning of both aggregations.
+    version = ["order_id", F.coalesce(F.unix_micros("ingest_ts"), F.lit(_NO_TIME)).alias("sent")]
+    details = [name for name in ORDER_COLUMNS if name != "order_id"]
     return (
         having(decode_messages(messages), "order_id")
-        .groupBy(version)
+        .groupBy(*version)
         .agg(F.min(F.struct("broker_ts", "message_id", *details)).alias("first"))
-        .join(having(stored, "order_id").select(version).distinct(), "version", "left_anti")
-        .select("version.*", "first.*")
+        .join(having(stored, "order_id").select(*version).distinct(), ["order_id", "sent"], "left_anti")
+        .select("order_id", "first.*")
         .select("message_id", *ORDER_COLUMNS)
     )
 

@@ -1,18 +1,50 @@
 """Carry late corrections into a stored windowed aggregate, which the stream never revises."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lateflow.functions.times import floor_time, utc_date
 from lateflow.operators.layout import having
-from lateflow.operators.skew import null_safe_join
+from lateflow.operators.skew import lookup_join, null_safe_join
 from lateflow.operators.upsert import INSERTED, UPDATED, has_action
 from lateflow.operators.windows import WINDOW_KEYS, window_revenue
+from lateflow.schema import WINDOW
 from lateflow.sources.keyed_table import KeyedTable
-from lateflow.sources.tables import Commit
+from lateflow.sources.order_table import OrderTable
+from lateflow.sources.paths import Location
+from lateflow.sources.scratch import materialize
+from lateflow.sources.tables import BatchKey, Commit
 
 # How the measures of the aggregate are called in a before-and-after report.
 _REPORTED_AS = {"total_revenue": "revenue", "order_count": "orders", "late_order_count": "late_count"}
 
+# The aggregate's commits are numbered by the version of the order table that they reflect.
+_FOLLOWED_TABLE = "order_table"
+
+
+def corrected_aggregate(spark: SparkSession, path: Location) -> KeyedTable:
+    """A stored windowed aggregate whose groups can be replaced."""
+    return KeyedTable(spark, path, WINDOW_KEYS)
+
+
+def refresh_aggregate(table: OrderTable, aggregate: KeyedTable) -> Commit | None:
+    """Bring ``aggregate`` up to the table's newest version; None if it is there already.
+
+    The first refresh computes every window. Later ones recompute only the windows in which a row
+    has since been appended, inserted or corrected, and of a compacted table only those dates.
+    """
+    seen, version = aggregate.last_batch(_FOLLOWED_TABLE), table.latest_version()
+    if seen >= version:
+        return None
+    orders = having(table.read_annotated(version), "event_ts")
+    if seen >= 0:
+        window = floor_time("event_ts", WINDOW).alias("changed_window")
+        windows = materialize(having(table.changed_since(seen, version), "event_ts").select(window).distinct())
+        dates = windows.agg(F.collect_set(utc_date("changed_window"))).first()[0]
+        orders = orders.where(F.col("event_date").isin(dates)).select("*", window)
+        orders = lookup_join(orders, windows, ["changed_window"], "inner")
+    return aggregate.upsert(window_revenue(orders), BatchKey(_FOLLOWED_TABLE, version))
+
 
 def restate_touched_groups(aggregate: KeyedTable, merged_orders: DataFrame) -> Commit:
     """Replace each group that holds an updated or inserted order, and leave all others alone.

@@ -75,7 +75,8 @@ def concurrent_stream_and_backfill(spark: SparkSession, data_dir: str) -> DataFr
     (``found``). They are equal if no write was lost or doubled and no refresh saw half a commit.
     """
     work = Workspace(spark, data_dir).with_stored_orders()
-    stored, messages, files = (load(spark, data_dir, name) for name in ("raw_orders", "order_messages", "landing_files"))
+    stored, files = load(spark, data_dir, "raw_orders"), load(spark, data_dir, "landing_files")
+    messages = load(spark, data_dir, "order_messages")
 
     def stream() -> None:
         replay = work.replay()

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from lateflow.analytics import corrections
 from lateflow.jobs.backfill import REPORT_LENGTH
-from lateflow.jobs.restate import restate_touched_groups, restatement_report
+from lateflow.jobs.restate import corrected_aggregate, refresh_aggregate, restate_touched_groups, restatement_report
 from lateflow.operators.skew import prefilter
 from lateflow.operators.upsert import fold_runs, latest_records, merge_images, upsert
-from lateflow.operators.windows import WINDOW_KEYS, window_revenue
+from lateflow.operators.windows import window_revenue
 from lateflow.plans.results import in_utc
 from lateflow.plans.workspace import Workspace
 from lateflow.sources.datasets import load
-from lateflow.sources.keyed_table import KeyedTable
 from lateflow.sources.scratch import scratch_folder, store
 
 _TIE_BREAK = ["record_id"]
@@ -59,12 +58,23 @@ def backfill_daily_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the windowed aggregate, restate the groups that the late records touch, and show those."""
     stored, staged = _inputs(spark, data_dir)
-    aggregate = KeyedTable(spark, scratch_folder(spark), WINDOW_KEYS)
+    aggregate = corrected_aggregate(spark, scratch_folder(spark))
     aggregate.upsert(window_revenue(stored))
     commit = restate_touched_groups(aggregate, upsert(stored, latest_records(staged, _TIE_BREAK)))
     return restatement_report(aggregate, commit)
 
 
+@in_utc
+def corrected_window_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole stored aggregate after it has followed the order table through a merge of the late records."""
+    work = Workspace(spark, data_dir).with_stored_orders()
+    aggregate = corrected_aggregate(spark, work.aggregate_dir)
+    refresh_aggregate(work.table, aggregate)
+    work.table.merge(load(spark, data_dir, "late_orders"), _TIE_BREAK)
+    refresh_aggregate(work.table, aggregate)
+    return aggregate.read()
+
+
 def upsert_strict_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that occur more than once in a run, and so would fail or double a strict merge."""
     return corrections.strict_conflicts(*_inputs(spark, data_dir))

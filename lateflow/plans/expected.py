@@ -1,22 +1,22 @@
 """The SQL that states what each plan must return, for DuckDB with the dataset's inputs as views.
 
 It is written for clarity, not scale, and shares no logic with the Spark code. ``${name}`` stands
-for the fragment ``name.sql`` of this folder.
+for the shared piece ``fragments/name.sql``.
 """
 
 from pathlib import Path
 from string import Template
 
-_FOLDER = Path(__file__).parent
+_PLANS = Path(__file__).parent
+_FRAGMENTS = _PLANS / "fragments"
 
 
 def expected_sql() -> dict[str, str]:
     """One complete statement per plan whose result can be stated exactly, by the plan's name."""
-    return {path.stem: expand(path.read_text(encoding="utf-8")) for path in sorted(_FOLDER.glob("*/*.sql"))}
+    return {path.stem: read_sql(path) for path in sorted(_PLANS.glob("*/*.sql")) if path.parent != _FRAGMENTS}
 
 
-def expand(sql: str) -> str:
-    """``sql`` with all fragments filled in."""
-    template = Template(sql)
-    paths = {name: _FOLDER / f"{name}.sql" for name in template.get_identifiers()}
-    return template.substitute({name: expand(path.read_text(encoding="utf-8")) for name, path in paths.items()})
+def read_sql(path: Path) -> str:
+    """The SQL in a file, with all fragments filled in."""
+    template = Template(path.read_text(encoding="utf-8"))
+    return template.substitute({name: read_sql(_FRAGMENTS / f"{name}.sql") for name in template.get_identifiers()})

@@ -1,4 +1,4 @@
-"""The consumer, the routers and topic recovery, run over a dataset's ``order_messages``."""
+"""The consumer, the routers and the quarantine, run over a dataset's ``order_messages``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,15 +7,14 @@ from pyspark.sql.types import StructType
 
 from lateflow.analytics.quality import compare_by_hour
 from lateflow.functions.times import DAY, slot
-from lateflow.jobs.quarantine import screen_messages
-from lateflow.jobs.recovery import replay_topic
+from lateflow.jobs.quarantine import ScreenedMessages
 from lateflow.operators.codec import decode_messages, encode_orders
 from lateflow.plans.results import in_utc
 from lateflow.plans.workspace import Workspace
 from lateflow.schema import ORDER_COLUMNS, ORDER_FIELDS, ORDER_SCHEMA
 from lateflow.sources.datasets import input_path, load, load_for_parsing, load_stream
 from lateflow.sources.scratch import scratch_folder
-from lateflow.sources.topics import FolderTopic, RecordedTopic
+from lateflow.sources.topics import FolderTopic
 from lateflow.streaming import consumer, routing
 from lateflow.streaming.progress import ProgressLog, tracked
 from lateflow.streaming.replay import equal_spans
@@ -129,7 +128,8 @@ def stream_divert_late(spark: SparkSession, data_dir: str) -> DataFrame:
     ).awaitTermination()
     shown = ("order_id", "amount", "is_late", "event_ts", "ingest_ts")
     stored = work.table.read().select("message_id", F.lit("main").alias("destination"), *shown)
-    return stored.union(work.landing.read_records(routing.DIVERTED_SCHEMA).select("message_id", F.lit("landing"), *shown))
+    landed = work.landing.read_records(routing.DIVERTED_SCHEMA).select("message_id", F.lit("landing"), *shown)
+    return stored.union(landed)
 
 
 def topic_encode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,21 +139,12 @@ def topic_encode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(topic.read()).select(F.col("payload").cast("string"), *ORDER_FIELDS)
 
 
-@in_utc
-def topic_replay_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a replay of the topic adds to a table whose stream lost its progress before the last date."""
-    table = Workspace(spark, data_dir).with_stored_orders().table
-    topic = RecordedTopic(spark, input_path(data_dir, "order_messages"))
-    day, _, last_day = _broker_days(spark, data_dir)
-    table.append(consumer.table_rows(topic.read().where(day < last_day)))
-    return table.scan([replay_topic(topic, table)], table.schema()).select("message_id", *ORDER_COLUMNS)
-
-
 @in_utc
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store usable messages as orders and the rest in a quarantine, and list the rest with the reason."""
-    screened = screen_messages(load_for_parsing(spark, data_dir, "order_messages"), scratch_folder(spark))
-    return screened.rejected.select("message_id", "broker_ts", "reason", "order_id")
+    screened = ScreenedMessages(spark, scratch_folder(spark))
+    screened.add(load_for_parsing(spark, data_dir, "order_messages"))
+    return screened.rejected().select("message_id", "broker_ts", "reason", "order_id")
 
 
 def _broker_days(spark: SparkSession, data_dir: str) -> tuple[Column, int | None, int | None]:

@@ -7,7 +7,6 @@ neither name nor move a file. The backfill has to account for every file, so it
 import posixpath
 import re
 import sys
-import uuid
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
@@ -53,7 +52,7 @@ def read_files(folder: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def write_files(folder: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Write each ``content`` to its ``file_path``. A file appears whole, and a retry leaves it alone."""
+    """Write each ``content`` to its ``file_path``. A retry writes the same bytes again."""
     system, root = _open(folder)
     known_folders = set()
     for batch in batches:
@@ -63,11 +62,8 @@ def write_files(folder: str, batches: Batches) -> Iterator[pa.RecordBatch]:
             if parent not in known_folders:
                 system.create_dir(parent)
                 known_folders.add(parent)
-            if system.get_file_info(target).type == fs.FileType.NotFound:
-                partial = f"{parent}/{uuid.uuid4().hex}.tmp"
-                with system.open_output_stream(partial, compression=None) as file:
-                    file.write(content or b"")
-                system.move(partial, target)
+            with system.open_output_stream(target, compression=None) as file:
+                file.write(content or b"")
         yield batch.select(["file_path"])
 
 

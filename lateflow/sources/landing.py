@@ -74,7 +74,8 @@ class LandingFolder:
     def restore(self, snapshot: DataFrame) -> None:
         """Recreate files from a table of ``file_path`` and ``content``; null content makes an empty file.
 
-        Existing files are left alone, and paths that would lead out of the folder are passed over.
+        This is for replaying a snapshot: files are written in place, so no backfill may be running
+        on the folder meanwhile. Paths that would lead out of the folder are passed over.
         """
         escapes = F.exists(F.split("file_path", "/"), lambda part: part.isin("", ".", ".."))
         files = snapshot.where(~escapes).select("file_path", F.col("content").cast("binary"))

@@ -175,6 +175,20 @@ class OrderTable(VersionedTable):
             return self.spark.createDataFrame([], f"{schema.toDDL()}, {notes}").limit(0)
         return reduce(DataFrame.union, parts)
 
+    def changed_since(self, seen: int, version: int) -> DataFrame:
+        """The ``event_ts`` of each row of ``version`` that was stored or corrected after version ``seen``.
+
+        A compaction that took in such rows no longer tells them apart, so all its rows then count.
+        """
+        rows = self.read_uncorrected(version)
+        newer = [commit for commit in self.live_commits(version) if commit.version > seen]
+        rewritten = [commit.version for commit in newer if commit.operation == COMPACT and commit.read_version <= seen]
+        changed = rows.where((F.col(VERSION) > seen) & ~F.col(VERSION).isin(rewritten)).select("event_ts")
+        if merges := [commit for commit in newer if commit.metrics.get("rows_updated")]:
+            ids = self.merged_records(merges).where("stored_rows > 0").select("order_id").distinct()
+            changed = changed.union(lookup_join(rows, ids, ["order_id"], "inner").select("event_ts"))
+        return changed
+
     def merged_records(self, merges: Sequence[Commit]) -> DataFrame:
         """The records that these merges applied, with the number of ``stored_rows`` that each matched."""
         return self.scan(merges, StructType([*TABLE_SCHEMA, *_MERGE_FIELDS]))
@@ -203,9 +217,9 @@ class OrderTable(VersionedTable):
 def _annotate(rows: DataFrame, schema: StructType, action: str) -> DataFrame:
     if "event_date" not in rows.columns:
         rows = rows.withColumn("event_date", utc_date("event_ts"))
-    present = rows.columns
+    absent = {f.name: f"cast(NULL AS {f.dataType.simpleString()}) AS " for f in schema if f.name not in rows.columns}
     return rows.selectExpr(
-        *(f"`{f.name}`" if f.name in present else f"cast(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in schema),
+        *(f"{absent.get(name, '')}`{name}`" for name in schema.names),
         f"bigint({VERSION}) AS {VERSION}",
         "event_date",
         "_metadata.file_path AS data_file",

@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,3 +30,13 @@ def store(rows: DataFrame, folder: Location) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once. The result has no lineage, and the optimizer knows its true size."""
     return store(rows, scratch_folder(rows.sparkSession) / "rows")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` on the executors while the block runs. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

@@ -97,7 +97,8 @@ class RecordedTopic:
         """The recording as a stream whose first micro-batch holds all of it."""
         if start != "earliest":
             raise ValueError("a recording can only be read from its earliest message")
-        return spread_small_input(stream_parquet(self.spark, self.path, MESSAGE_SCHEMA), estimated_bytes(self._messages))
+        messages = stream_parquet(self.spark, self.path, MESSAGE_SCHEMA)
+        return spread_small_input(messages, estimated_bytes(self._messages))
 
     def publish(self, messages: DataFrame, batch: BatchKey | None = None) -> None:
         """Always fails."""

@@ -14,9 +14,10 @@ from lateflow.operators.windows import WINDOW_KEYS, window_revenue
 from lateflow.schema import ORDER_FIELDS, order_fields
 from lateflow.sources.keyed_table import KeyedTable
 from lateflow.sources.paths import Location
+from lateflow.sources.scratch import cached
 from lateflow.sources.tables import BatchKey, VersionedTable
 from lateflow.streaming.consumer import WINDOW_INPUT
-from lateflow.streaming.runtime import cached, for_each_batch
+from lateflow.streaming.runtime import for_each_batch
 
 
 def revised_windows_table(spark: SparkSession, path: Location) -> KeyedTable:

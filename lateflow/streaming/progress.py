@@ -58,7 +58,8 @@ class ProgressLog:
             .withColumn("read_so_far", F.sum("rows_read").over(in_turn))
         )
         readers = having(batches.where(F.col("output") == AGGREGATE), "last_arrival")
-        orders = decode_messages(join_next_event(messages, "broker_ts", readers, "last_arrival"), order_fields("event_time"))
+        with_batch = join_next_event(messages, "broker_ts", readers, "last_arrival")
+        orders = decode_messages(with_batch, order_fields("event_time"))
         is_late = shift(floor_time("event_ts", WINDOW), WINDOW) <= F.col("closed_before")
         dropped = orders.groupBy("output", "batch_id").agg(F.count_if(is_late).alias("late_rows_dropped"))
         return batches.join(dropped, ["output", "batch_id"], "left").select(

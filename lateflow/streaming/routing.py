@@ -1,4 +1,4 @@
-"""Send late orders to the landing folder, as copies or instead of the main path."""
+"""Split a stream: late orders go to the landing folder, and unusable messages to a quarantine."""
 
 from datetime import timedelta
 
@@ -8,15 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lateflow.functions.latency import measured_late
+from lateflow.jobs.quarantine import ScreenedMessages
 from lateflow.operators.codec import decode_messages, order_json
 from lateflow.schema import MESSAGE_SCHEMA, ORDER_SCHEMA, WATERMARK_DELAY
 from lateflow.sources.landing import LandingFolder
 from lateflow.sources.order_table import OrderTable
 from lateflow.sources.paths import Location
+from lateflow.sources.scratch import cached
 from lateflow.sources.tables import BatchKey
 from lateflow.sources.topics import Topic
 from lateflow.streaming.consumer import table_rows
-from lateflow.streaming.runtime import cached, for_each_batch
+from lateflow.streaming.runtime import for_each_batch
 
 # A diverted order is in no table yet, so its file also says which message it was.
 DIVERTED_SCHEMA = StructType([MESSAGE_SCHEMA["message_id"], *ORDER_SCHEMA])
@@ -62,3 +64,11 @@ def start_diverting_late(
             landing.land(batch.where(is_diverted).select(order_json(DIVERTED_SCHEMA.names)), key)
 
     return for_each_batch(table_rows(messages), route, checkpoint_dir, catch_up)
+
+
+def start_screening(
+    messages: DataFrame, table_dir: Location, checkpoint_dir: Location, *, catch_up: bool = False
+) -> StreamingQuery:
+    """Store usable messages as typed orders, and set all others aside with the reason."""
+    screened = ScreenedMessages(messages.sparkSession, table_dir)
+    return for_each_batch(messages, screened.add, checkpoint_dir, catch_up)

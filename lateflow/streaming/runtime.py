@@ -7,8 +7,7 @@ checkpoint folder.
 
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,16 +66,6 @@ def for_each_batch(
     return _start(rows.sparkSession, writer, checkpoint_dir, catch_up, every)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Keep a micro-batch while the block runs, so that it is parsed once however often it is read."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
-
-
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all queries have ended. The first failure stops the others and is raised."""
     running = list(queries)

@@ -84,7 +84,7 @@ def start_copy_matching(
         .withColumn("period", slot("broker_ts", period))
         .withWatermark("broker_ts", delay)
     )
-    reachable = F.sequence(slot(shift("modified_ts", -tolerance), period), slot(shift("modified_ts", tolerance), period))
+    reachable = F.sequence(*(slot(shift("modified_ts", offset), period) for offset in (-tolerance, tolerance)))
     records = (
         having(decode_documents(files.where(is_input_file()), order_fields("order_id", "amount")), "order_id")
         .withColumn("period", F.explode(reachable))
@@ -93,7 +93,7 @@ def start_copy_matching(
     span = F.expr(f"INTERVAL {interval_text(tolerance)}")
     pairs = (
         late_messages.join(records, ["order_id", "period"])
-        .where((F.col("modified_ts") >= F.col("broker_ts") - span) & (F.col("modified_ts") <= F.col("broker_ts") + span))
+        .where(F.col("modified_ts").between(F.col("broker_ts") - span, F.col("broker_ts") + span))
         .select(
             "message_id",
             "file_path",

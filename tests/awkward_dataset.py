@@ -14,7 +14,7 @@ MINUTE = timedelta(minutes=1)
 
 ORDER_IDS = [None, "", "A1", "a1", " a1", *(f"12345678-{n}" for n in range(4)), *(f"id{n}" for n in range(40))]
 CITIES = [None, "", "  ", "Northby", "Northby", "Northby", " NORTHBY", "Évry", "évry ", "\U0001f3d9", "\uffee"]
-LATENCIES = [-MINUTE, -TICK, 0 * TICK, MINUTE / 3, 2 * MINUTE, 2 * MINUTE + TICK, 4 * MINUTE, 11 * MINUTE, 2000 * MINUTE]
+LATENCIES = [-MINUTE, -TICK, 0 * TICK, MINUTE / 3, 2 * MINUTE, 2 * MINUTE + TICK, *(n * MINUTE for n in (4, 11, 2000))]
 BAD_TIMES = [None, "", "soon", "2025", "2025-02-30T01:00:00", "2025-03-09T24:00:00", "2025-3-9", "2025-03-09T02:00"]
 OTHER_TIMES = [" 2025-03-09 02:04:00 ", "2025-03-09", "2025-03-09T07:34:00.5+05:30", "2025-03-09T02:06:00Z"]
 NOT_ORDERS = [None, "", "null", "42", '"text"', "{order_id: 1}", '{"order_id": "cut', '{"order_id": "x"} junk', "[]"]
@@ -22,9 +22,12 @@ ODD_OBJECTS = [
     "{}",
     '{"order_id": 17, "customer_id": 5, "amount": "12.5", "is_late": "true", "City": "x", "meta": {"a": [1]}}',
     '{"order_id": "first", "order_id": "id1", "amount": 1, "amount": "x", "is_late": 1, "is_late": true}',
-    '\n {\n  "order_id": "id2",\n  "product": "say \\"{hi}\\" \\\\ \\u00e9",\n  "amount": 3, "tags": [], "city": null\n}\n',
+    '\n {\n  "order_id": "id2",\n  "product": "say \\"{hi}\\" \\\\ \\u00e9",'
+    '\n  "amount": 3, "tags": [], "city": null\n}\n',
 ]
-ODD_FILE_NAMES = [".json", "_under.json", ".dot.json", "a b%20c:d*.json", "é.json", "x.JSON", "x.json.tmp", "archived/x.json"]
+ODD_FILE_NAMES = [".json", "_under.json", ".dot.json", "a b%20c:d*.json", "é.json"]
+IGNORED_FILE_NAMES = ["x.JSON", "x.json.tmp", "archived/x.json"]
+ALLOWED_VALUES = {"city": ["Northby", "northby", "Évry"], "product": ["Lamp"], "status": ["opened"]}
 
 
 def awkward_inputs(seed: int = 1) -> dict[str, list[dict]]:
@@ -74,7 +77,7 @@ def awkward_inputs(seed: int = 1) -> dict[str, list[dict]]:
         f'[{ODD_OBJECTS[1]}, {{"order_id": "cut',
         "[1, 2]",
     ]
-    names = ODD_FILE_NAMES + [f"late_{n}.json" for n in range(len(contents))]
+    names = ODD_FILE_NAMES + IGNORED_FILE_NAMES + [f"late_{n}.json" for n in range(len(contents))]
     runs = [(n, moment()) for n in range(1, 40)]
     return {
         "raw_orders": with_repeats([some_order() for _ in range(400)]),
@@ -84,7 +87,12 @@ def awkward_inputs(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "legacy_orders": [sent_order() | {"customer_id": pick([None, 7]), "channel": "app"} for _ in range(60)],
         "order_messages": [
-            {"message_id": n * 7919 % 1009, "partition_no": pick([0, 0, 3]), "broker_ts": arrival(p), "payload": payload_bytes(p)}
+            {
+                "message_id": n * 7919 % 1009,
+                "partition_no": pick([0, 0, 3]),
+                "broker_ts": arrival(p),
+                "payload": payload_bytes(p),
+            }
             for n, p in enumerate(with_repeats(payloads))
         ],
         "landing_files": [
@@ -103,7 +111,7 @@ def awkward_inputs(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "allowed_values": [
             {"field_name": field, "allowed_value": value}
-            for field, values in {"city": ["Northby", "northby", "Évry"], "product": ["Lamp"], "status": ["opened"]}.items()
+            for field, values in ALLOWED_VALUES.items()
             for value in values
         ],
     }
