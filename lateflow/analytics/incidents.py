@@ -19,6 +19,8 @@ _MAD_TO_DEVIATION = 1.4826
 # A city that has been silent for this long is taken to have closed rather than to be failing.
 _LONGEST_OUTAGE_HOURS = 7 * 24
 _LEAST_DAYS_OF_HISTORY = 3
+# Fewer slow orders than this in an hour are stragglers, not an incident.
+_LEAST_ORDERS_FOR_A_LATENCY = 5
 _MESSAGE_ID_BITS_PER_SLICE = 18
 
 
@@ -125,7 +127,8 @@ def unusual_hours(orders: DataFrame, threshold: float = 4.0) -> DataFrame:
     taken as smaller than chance alone would cause, which keeps quiet cities from raising alerts.
 
     ``alert`` is ``volume_drop`` or ``volume_surge``, with ``observed`` and ``usual`` in orders, or
-    ``slow_delivery``, with both as a typical latency in minutes.
+    ``slow_delivery``, with both as a typical latency in minutes. The newest hour is still filling,
+    so it is never reported as a drop.
     """
     habit = Window.partitionBy("city", F.pmod("hour_no", F.lit(24)))
 
@@ -145,15 +148,16 @@ def unusual_hours(orders: DataFrame, threshold: float = 4.0) -> DataFrame:
         found = F.struct(name.alias("alert"), observed.alias("observed"), usual.alias("usual"), score.alias("score"))
         return F.when(F.abs(score) >= threshold, found)
 
-    volume_score, only_if_slower = F.col("volume_score"), F.greatest("slowness_score", F.lit(0))
+    surge_or_drop = F.when((F.col("volume_score") > 0) | (F.col("hour_no") < F.col("last_hour")), F.col("volume_score"))
+    slowdown = F.when(F.col("timed_orders") >= _LEAST_ORDERS_FOR_A_LATENCY, F.greatest("slowness_score", F.lit(0)))
     alerts = F.array(
         alert(
-            F.when(volume_score < 0, "volume_drop").otherwise("volume_surge"),
+            F.when(surge_or_drop < 0, "volume_drop").otherwise("volume_surge"),
             F.col("order_count").cast("double"),
             F.median("order_count").over(habit),
-            volume_score,
+            surge_or_drop,
         ),
-        alert(F.lit("slow_delivery"), F.expm1("slowness"), F.expm1("usual_slowness"), only_if_slower),
+        alert(F.lit("slow_delivery"), F.expm1("slowness"), F.expm1("usual_slowness"), slowdown),
     )
     return (
         hours.withColumns({"alerts": F.array_compact(alerts), "days": F.count("*").over(habit)})
@@ -163,7 +167,7 @@ def unusual_hours(orders: DataFrame, threshold: float = 4.0) -> DataFrame:
 
 
 def _city_hours(orders: DataFrame) -> DataFrame:
-    """Volume and mean log latency per city and hour, silent hours included up to the last arrival."""
+    """Volume and mean log latency per city and hour, silent hours included up to ``last_hour``."""
     slowness = F.log1p(F.when(fractional_latency() >= 0, fractional_latency()))
     active = materialize(
         having(orders, "city", "ingest_ts")
@@ -176,14 +180,14 @@ def _city_hours(orders: DataFrame) -> DataFrame:
         )
     )
     hour_no = F.col("hour_no")
+    last_hour = F.lit(active.agg(F.max(hour_no)).first()[0]).cast("long")
     next_active = F.lead(hour_no).over(Window.partitionBy("city").orderBy(hour_no))
-    until = F.least(next_active - 1, active.agg(F.max(hour_no)).scalar(), hour_no + _LONGEST_OUTAGE_HOURS)
     silent = (
-        active.withColumn("until", until)
+        active.withColumn("until", F.least(next_active - 1, last_hour, hour_no + _LONGEST_OUTAGE_HOURS))
         .where(F.col("until") > hour_no)
         .select("city", F.explode(F.sequence(hour_no + 1, "until")).alias("hour_no"), F.lit(0).alias("order_count"))
     )
-    return active.unionByName(silent, allowMissingColumns=True)
+    return active.unionByName(silent, allowMissingColumns=True).withColumn("last_hour", last_hour)
 
 
 def _arrival_slices(events: DataFrame) -> Column:

@@ -11,7 +11,7 @@ is dropped exactly if it arrived after that.
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,16 +140,18 @@ def adaptive_allowance(orders: DataFrame) -> DataFrame:
         .agg(F.min("seconds").alias("p95_seconds"))
     )
 
-    def follow(city_hours: pd.DataFrame) -> pd.DataFrame:
+    def follow(city_hours: pa.Table) -> pa.Table:
         # Flooring makes each step depend on the one before. A city has one row per hour here.
-        ordered = city_hours.sort_values("hour_no")
-        steps = accumulate(ordered["p95_seconds"][:-1], lambda last, p95: (4 * last + p95) // 5, initial=fixed_seconds)
-        return ordered.assign(allowance_seconds=list(steps))
+        ordered = city_hours.sort_by("hour_no")
+        seen = ordered["p95_seconds"].to_pylist()[:-1]
+        steps = accumulate(seen, lambda last, p95: (4 * last + p95) // 5, initial=fixed_seconds)
+        return ordered.append_column("allowance_seconds", pa.array(steps, pa.int64()))
 
     def orders_over(limit: Column | int) -> Column:
         return sum_or_zero(F.when(F.col("seconds") > limit, F.col("orders")))
 
-    allowances = hours.groupBy("city").applyInPandas(follow, f"{hours.schema.toDDL()}, allowance_seconds long")
+    with_allowance = "city string, hour_no long, p95_seconds long, allowance_seconds long"
+    allowances = hours.groupBy("city").applyInArrow(follow, with_allowance)
     return (
         histogram.join(allowances, keys)
         .groupBy("city", slot_start(F.col("hour_no"), HOUR).alias("ingest_hour"))

@@ -18,5 +18,10 @@ def expected_sql() -> dict[str, str]:
 
 def read_sql(path: Path) -> str:
     """The SQL in a file, with all fragments filled in."""
-    template = Template(path.read_text(encoding="utf-8"))
+    return expand(path.read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """``sql`` with all fragments filled in."""
+    template = Template(sql)
     return template.substitute({name: read_sql(_FRAGMENTS / f"{name}.sql") for name in template.get_identifiers()})

@@ -11,6 +11,7 @@ from lateflow.operators.codec import decode_documents
 from lateflow.schema import ORDER_SCHEMA
 from lateflow.sources import file_tasks
 from lateflow.sources.paths import Location, SharedPath
+from lateflow.sources.scratch import evaluate
 from lateflow.sources.tables import BatchKey
 
 FILE_COLUMNS = tuple(file_tasks.FILE_IDENTITY.names)
@@ -69,7 +70,7 @@ class LandingFolder:
         outbox = (self.root / "_outbox").create_once(label, lambda staged: writer.text(str(staged), compression="none"))
         parts = _list(outbox, recursive=False).where(F.col("file_path").startswith("part-") & (F.col("file_bytes") > 0))
         name = F.regexp_replace("file_path", r"^part-(\d+)-.*-c(\d+)\.txt$", f"late_orders_{label}_$1_$2.json")
-        _run(_move(parts, name, outbox, self.root, None))
+        evaluate(_move(parts, name, outbox, self.root, None))
 
     def restore(self, snapshot: DataFrame) -> None:
         """Recreate files from a table of ``file_path`` and ``content``; null content makes an empty file.
@@ -79,7 +80,7 @@ class LandingFolder:
         """
         escapes = F.exists(F.split("file_path", "/"), lambda part: part.isin("", ".", ".."))
         files = snapshot.where(~escapes).select("file_path", F.col("content").cast("binary"))
-        _run(files.mapInArrow(partial(file_tasks.write_files, str(self.root)), "file_path string"))
+        evaluate(files.mapInArrow(partial(file_tasks.write_files, str(self.root)), "file_path string"))
 
 
 def _list(folder: SharedPath, recursive: bool) -> DataFrame:
@@ -98,7 +99,3 @@ def _spread(files: DataFrame, file_count: int | None) -> DataFrame:
     if file_count is None:
         return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
     return files.repartition(max(1, math.ceil(file_count / _FILES_PER_TASK)), "file_path")
-
-
-def _run(effects: DataFrame) -> None:
-    effects.write.save(format="noop", mode="append")

@@ -32,6 +32,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession) / "rows")
 
 
+def evaluate(rows: DataFrame) -> None:
+    """Compute ``rows`` for what that does on the way, and keep nothing."""
+    rows.write.save(format="noop", mode="append")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep ``rows`` on the executors while the block runs. What a lost executor held is computed again."""

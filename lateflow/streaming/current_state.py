@@ -14,7 +14,7 @@ from lateflow.operators.windows import WINDOW_KEYS, window_revenue
 from lateflow.schema import ORDER_FIELDS, order_fields
 from lateflow.sources.keyed_table import KeyedTable
 from lateflow.sources.paths import Location
-from lateflow.sources.scratch import cached
+from lateflow.sources.scratch import cached, evaluate
 from lateflow.sources.tables import BatchKey, VersionedTable
 from lateflow.streaming.consumer import WINDOW_INPUT
 from lateflow.streaming.runtime import for_each_batch
@@ -35,8 +35,7 @@ def start_window_revisions(
     """
     revisions = F.size(F.collect_set(slot("broker_ts", period))).cast("long").alias("revisions")
     groups = window_revenue(decode_messages(messages, WINDOW_INPUT), revisions)
-    table = revised_windows_table(messages.sparkSession, table_dir)
-    return for_each_batch(groups, table.upsert, checkpoint_dir, catch_up, output_mode="update")
+    return _keep_current(revised_windows_table(messages.sparkSession, table_dir), groups, checkpoint_dir, catch_up)
 
 
 def current_orders_table(spark: SparkSession, path: Location) -> KeyedTable:
@@ -64,8 +63,7 @@ def start_current_orders(
         )
         .select("order_id", "first.*", "last.*", "message_count")
     )
-    table = current_orders_table(messages.sparkSession, table_dir)
-    return for_each_batch(orders, table.upsert, checkpoint_dir, catch_up, output_mode="update")
+    return _keep_current(current_orders_table(messages.sparkSession, table_dir), orders, checkpoint_dir, catch_up)
 
 
 def live_figures_table(spark: SparkSession, path: Location) -> KeyedTable:
@@ -83,8 +81,7 @@ def start_live_figures(
     orders = decode_messages(messages, order_fields("amount", "event_time", "ingest_time", "is_late"))
     figures = orders.agg(floor_time(F.max("broker_ts"), period).alias("delivery_start"), *headline_measures())
     table = live_figures_table(messages.sparkSession, table_dir)
-    published = having(figures, "delivery_start")
-    return for_each_batch(published, table.upsert, checkpoint_dir, catch_up, output_mode="update")
+    return _keep_current(table, having(figures, "delivery_start"), checkpoint_dir, catch_up)
 
 
 def distinct_versions_table(spark: SparkSession, path: Location) -> VersionedTable:
@@ -115,3 +112,14 @@ def start_deduplication(
 
     orders = decode_messages(messages).select(*ORDER_FIELDS, utc_date("ingest_ts").alias("ingest_date"))
     return for_each_batch(orders, append_unseen, checkpoint_dir, catch_up)
+
+
+def _keep_current(table: KeyedTable, aggregate: DataFrame, checkpoint_dir: Location, catch_up: bool) -> StreamingQuery:
+    """Upsert the groups of a streaming ``aggregate`` that each batch changes."""
+
+    def upsert(changed: DataFrame, key: BatchKey) -> None:
+        if table.upsert(changed, key) is None:
+            # The table has this batch already, but Spark saves its state only by computing it.
+            evaluate(changed)
+
+    return for_each_batch(aggregate, upsert, checkpoint_dir, catch_up, output_mode="update")
