@@ -52,7 +52,7 @@ _OPTIONS = {
     "catch-up": dict(action="store_true", help="process what has arrived, then end"),
     "strict": dict(action="store_true", help="fail if an order id has several records"),
     "every-seconds": dict(type=float, help="keep refreshing at this interval"),
-    "plan": dict(required=True, choices=sorted(all_plans()), metavar="PLAN", help="one of: %(choices)s"),
+    "plan": dict(required=True, choices=list(all_plans()), metavar="PLAN", help="see --list-plans"),
     "data": dict(required=True, help="the dataset folder"),
     "output": dict(help="a new folder for the result as Parquet"),
 }
@@ -161,13 +161,20 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that ``argv``, by default the process's arguments, names."""
     parser = argparse.ArgumentParser(prog="lateflow", description=__doc__)
-    subparsers = parser.add_subparsers(required=True, metavar="command")
+    parser.add_argument("--list-plans", action="store_true", help="say what each ready-made plan returns")
+    subparsers = parser.add_subparsers(metavar="command")
     for command, options in _COMMANDS.items():
         subparser = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(argv)
+    if args.list_plans:
+        for name, plan in all_plans().items():
+            print(f"{name:32}{plan.__doc__.splitlines()[0]}")
+        return
+    if "command" not in args:
+        parser.error("a command is required")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lateflow").setLevel(logging.INFO)

@@ -1,5 +1,10 @@
-"""Streams that keep a stored table up to date and drop nothing, however late it arrives."""
+"""Streams that keep a stored table up to date and drop nothing, however late it arrives.
 
+Each is an aggregate without a watermark. Its state therefore grows with its table, on the executors'
+disks, and in return a batch costs only what it holds and never reads the table.
+"""
+
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lateflow.analytics.panels import headline_measures
-from lateflow.functions.times import floor_time, slot, utc_date
+from lateflow.functions.times import floor_time, slot
 from lateflow.operators.codec import decode_messages
 from lateflow.operators.layout import having
 from lateflow.operators.windows import WINDOW_KEYS, window_revenue
 from lateflow.schema import ORDER_FIELDS, order_fields
 from lateflow.sources.keyed_table import KeyedTable
 from lateflow.sources.paths import Location
-from lateflow.sources.scratch import cached, evaluate
-from lateflow.sources.tables import BatchKey, VersionedTable
+from lateflow.sources.scratch import evaluate
+from lateflow.sources.tables import BatchKey, Commit, VersionedTable
 from lateflow.streaming.consumer import WINDOW_INPUT
 from lateflow.streaming.runtime import for_each_batch
 
@@ -35,7 +40,8 @@ def start_window_revisions(
     """
     revisions = F.size(F.collect_set(slot("broker_ts", period))).cast("long").alias("revisions")
     groups = window_revenue(decode_messages(messages, WINDOW_INPUT), revisions)
-    return _keep_current(revised_windows_table(messages.sparkSession, table_dir), groups, checkpoint_dir, catch_up)
+    table = revised_windows_table(messages.sparkSession, table_dir)
+    return _commit_updates(groups, table.upsert, checkpoint_dir, catch_up)
 
 
 def current_orders_table(spark: SparkSession, path: Location) -> KeyedTable:
@@ -46,10 +52,7 @@ def current_orders_table(spark: SparkSession, path: Location) -> KeyedTable:
 def start_current_orders(
     messages: DataFrame, table_dir: Location, checkpoint_dir: Location, *, catch_up: bool = False
 ) -> StreamingQuery:
-    """Keep one row per order id: the first message inserts it and each later one corrects it.
-
-    Earlier values come from the state store, so a batch costs what it holds and never reads the table.
-    """
+    """Keep one row per order id: the first message inserts it and each later one corrects it."""
     arrival = F.struct("broker_ts", "message_id")
     fixed = F.struct("customer_id", "product", "city", "event_ts")
     corrected = F.struct("amount", "status", "ingest_ts", "is_late", F.col("message_id").alias("last_message_id"))
@@ -63,7 +66,8 @@ def start_current_orders(
         )
         .select("order_id", "first.*", "last.*", "message_count")
     )
-    return _keep_current(current_orders_table(messages.sparkSession, table_dir), orders, checkpoint_dir, catch_up)
+    table = current_orders_table(messages.sparkSession, table_dir)
+    return _commit_updates(orders, table.upsert, checkpoint_dir, catch_up)
 
 
 def live_figures_table(spark: SparkSession, path: Location) -> KeyedTable:
@@ -81,12 +85,12 @@ def start_live_figures(
     orders = decode_messages(messages, order_fields("amount", "event_time", "ingest_time", "is_late"))
     figures = orders.agg(floor_time(F.max("broker_ts"), period).alias("delivery_start"), *headline_measures())
     table = live_figures_table(messages.sparkSession, table_dir)
-    return _keep_current(table, having(figures, "delivery_start"), checkpoint_dir, catch_up)
+    return _commit_updates(having(figures, "delivery_start"), table.upsert, checkpoint_dir, catch_up)
 
 
 def distinct_versions_table(spark: SparkSession, path: Location) -> VersionedTable:
     """The table that :func:`start_deduplication` appends to."""
-    return VersionedTable(spark, path, partition_by=["ingest_date"])
+    return VersionedTable(spark, path)
 
 
 def start_deduplication(
@@ -95,31 +99,31 @@ def start_deduplication(
     """Append each version of an order once, however much later it is delivered again.
 
     Messages with an order id are one version if all nine fields are equal; those without an id are
-    all kept. The table itself is the memory: a redelivery has the ingest date of its original,
-    so only the batch's dates are read back.
+    all kept. ``dropDuplicates`` would send every copy of a version to the same task. An aggregate
+    combines the copies first, and a version is new if it has been seen in just one batch.
     """
+    # In a stream the current time is that of the batch, and stays the same when the batch is replayed.
+    versions = (
+        decode_messages(messages)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*ORDER_FIELDS, F.when(F.col("order_id").isNull(), F.col("message_id")))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    )
     table = distinct_versions_table(messages.sparkSession, table_dir)
-    version, ingest_date = F.struct(*ORDER_FIELDS).alias("version"), F.col("ingest_date")
+    return _commit_updates(versions.where("is_new").select(*ORDER_FIELDS), table.append, checkpoint_dir, catch_up)
 
-    def append_unseen(batch: DataFrame, key: BatchKey) -> None:
-        with cached(batch):
-            unseen = having(batch, "order_id").groupBy(version).agg(F.min(ingest_date).alias("ingest_date"))
-            if table.exists():
-                dates = batch.agg(F.collect_set(ingest_date)).first()[0]
-                seen = having(table.read(), "order_id").where(ingest_date.isin(dates) | ingest_date.isNull())
-                unseen = unseen.join(seen.select(version), "version", "left_anti")
-            table.append(unseen.select("version.*", ingest_date).union(batch.where("order_id IS NULL")), key)
 
-    orders = decode_messages(messages).select(*ORDER_FIELDS, utc_date("ingest_ts").alias("ingest_date"))
-    return for_each_batch(orders, append_unseen, checkpoint_dir, catch_up)
-
-
-def _keep_current(table: KeyedTable, aggregate: DataFrame, checkpoint_dir: Location, catch_up: bool) -> StreamingQuery:
-    """Upsert the groups of a streaming ``aggregate`` that each batch changes."""
+def _commit_updates(
+    aggregate: DataFrame,
+    commit: Callable[[DataFrame, BatchKey], Commit | None],
+    checkpoint_dir: Location,
+    catch_up: bool,
+) -> StreamingQuery:
+    """Hand the groups of a streaming ``aggregate`` that each batch changes to a table."""
 
-    def upsert(changed: DataFrame, key: BatchKey) -> None:
-        if table.upsert(changed, key) is None:
+    def commit_batch(changed: DataFrame, key: BatchKey) -> None:
+        if commit(changed, key) is None:
             # The table has this batch already, but Spark saves its state only by computing it.
             evaluate(changed)
 
-    return for_each_batch(aggregate, upsert, checkpoint_dir, catch_up, output_mode="update")
+    return for_each_batch(aggregate, commit_batch, checkpoint_dir, catch_up, output_mode="update")

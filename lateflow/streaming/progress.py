@@ -18,7 +18,7 @@ from lateflow.streaming.consumer import AGGREGATE
 _OBSERVATION = "arrivals"
 _BATCH_SCHEMA = (
     "output string, batch_id long, started_ts string, duration_ms long, rows_read long, "
-    "last_arrival long, watermark_ts string, state_rows long, late_groups_dropped long"
+    "last_arrival long, watermark_ts string, state_bytes long, late_groups_dropped long"
 )
 
 
@@ -70,7 +70,7 @@ class ProgressLog:
             F.coalesce("late_rows_dropped", F.lit(0)).alias("late_rows_dropped"),
             "late_groups_dropped",
             "watermark_ts",
-            "state_rows",
+            "state_bytes",
             (messages.agg(F.count("*")).scalar() - F.col("read_so_far")).alias("backlog_rows"),
             "duration_ms",
             ratio_or_zero(1000 * F.col("rows_read"), F.col("duration_ms")).alias("rows_per_second"),
@@ -85,6 +85,6 @@ def _figures(progress: dict) -> tuple:
         progress["numInputRows"],
         progress.get("observedMetrics", {}).get(_OBSERVATION, {}).get("last_arrival"),
         progress.get("eventTime", {}).get("watermark"),
-        sum(operator["numRowsTotal"] for operator in state),
+        sum(operator["memoryUsedBytes"] for operator in state),
         sum(operator["numRowsDroppedByWatermark"] for operator in state),
     )

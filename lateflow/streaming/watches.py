@@ -77,17 +77,17 @@ def start_copy_matching(
     """
     period = 2 * tolerance
     delay = interval_text(WATERMARK_DELAY)
+    reachable = F.sequence(*(slot(shift("broker_ts", offset), period) for offset in (-tolerance, tolerance)))
     late_messages = (
         having(decode_messages(messages, order_fields("order_id", "amount", "is_late")), "order_id")
         .where("is_late")
         .select("message_id", "order_id", "broker_ts", F.col("amount").alias("sent_amount"))
-        .withColumn("period", slot("broker_ts", period))
+        .withColumn("period", F.explode(reachable))
         .withWatermark("broker_ts", delay)
     )
-    reachable = F.sequence(*(slot(shift("modified_ts", offset), period) for offset in (-tolerance, tolerance)))
     records = (
         having(decode_documents(files.where(is_input_file()), order_fields("order_id", "amount")), "order_id")
-        .withColumn("period", F.explode(reachable))
+        .withColumn("period", slot("modified_ts", period))
         .withWatermark("modified_ts", delay)
     )
     span = F.expr(f"INTERVAL {interval_text(tolerance)}")

@@ -4,6 +4,7 @@ import pytest
 
 from lateflow import cli
 from lateflow.jobs.restate import corrected_aggregate
+from lateflow.plans.catalog import all_plans
 from lateflow.sources.order_table import DuplicateRecordsError, OrderTable
 from lateflow.sources.topics import FolderTopic
 from lateflow.streaming.current_state import current_orders_table
@@ -64,6 +65,11 @@ def test_a_failed_merge_fails_the_command(tmp_path, run):
         run("merge --landing @landing --table @orders --strict")
 
 
+def test_each_plan_is_listed_with_what_it_returns(run):
+    listed = dict(line.split(maxsplit=1) for line in run("--list-plans").splitlines())
+    assert listed.keys() == all_plans().keys()
+
+
 def test_a_report_is_stored_as_parquet(spark, tmp_path, small_data, run):
     run(f"report --plan late_vs_normal --data {small_data} --output @report")
     assert tuples(spark.read.parquet(str(tmp_path / "report")), "order_type") == [("Late",), ("Normal",)]

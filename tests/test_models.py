@@ -91,7 +91,7 @@ def test_the_nowcast_reports_the_revenue_that_was_in_at_closing_time(spark, awkw
         SELECT city, hour, sum(amount) FILTER (ingest_ts < hour + INTERVAL 62 MINUTE) AS early, sum(amount)
         FROM (SELECT *, date_trunc('hour', event_ts) AS hour FROM raw_orders)
         WHERE city NOT NULL AND event_ts NOT NULL AND ingest_ts NOT NULL
-        GROUP BY ALL HAVING early NOT NULL QUALIFY hour::DATE >= max(hour::DATE) OVER () - 2
+        GROUP BY city, hour HAVING early NOT NULL QUALIFY hour::DATE >= max(hour::DATE) OVER () - 2
     """
     found = models.backtest_nowcast(load(spark, awkward_data, "raw_orders"))
     assert tuples(found.drop("predicted_revenue")) == tuples(run_sql(awkward_data, expected))

@@ -6,18 +6,22 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lateflow.jobs import backfill
 from lateflow.jobs.quarantine import ScreenedMessages
 from lateflow.jobs.recovery import replay_topic
 from lateflow.plans.expected import expand
 from lateflow.plans.ingest.queries import stream_progress_report, stream_window_free_running
+from lateflow.schema import MESSAGE_SCHEMA
+from lateflow.sources.datasets import SCHEMAS, stream_parquet
 from lateflow.sources.landing import LandingFolder
 from lateflow.sources.order_table import OrderTable
 from lateflow.sources.topics import FolderTopic, KafkaTopic, RecordedTopic, from_kafka, open_topic
-from lateflow.streaming import consumer, current_state, routing
-from tests.builders import at, frame, order, publish, stored_orders
+from lateflow.streaming import consumer, current_state, routing, watches
+from tests.builders import as_json, at, frame, order, payload_bytes, publish, stored_orders
 from tests.comparing import records, run_sql, tuples
 
 HOUR = timedelta(hours=1)
@@ -136,6 +140,35 @@ def test_diverted_orders_come_back_through_the_backfill(spark, tmp_path, topic):
     assert tuples(table.read(), "order_id") == [(None,), ("late",), ("prompt",)]
 
 
+def test_a_late_order_is_paired_with_a_copy_that_lands_after_a_restart(spark, tmp_path):
+    def deliver(folder: str, schema: StructType, *rows: dict) -> DataFrame:
+        frame(spark, rows, schema).coalesce(1).write.parquet(str(tmp_path / folder), mode="append")
+        return stream_parquet(spark, tmp_path / folder, schema)
+
+    late = order("a", is_late=True)
+    sent = [{"message_id": 1, "partition_no": 0, "broker_ts": at("02:19"), "payload": payload_bytes(late)}]
+    landed = [
+        {"file_path": f"{n}.json", "modified_ts": at(time), "content": as_json(late)}
+        for n, time in enumerate(["02:08:59.999999", "02:09", "02:29", "02:29:00.000001"])
+    ]
+    for new_messages, new_files in [(sent, landed[:2]), ([], landed[2:])]:
+        messages = deliver("topic", MESSAGE_SCHEMA, *new_messages)
+        files = deliver("files", SCHEMAS["landing_files"], *new_files)
+        query = watches.start_copy_matching(messages, files, tmp_path / "pairs", tmp_path / "saved", catch_up=True)
+        query.awaitTermination()
+    pairs = spark.read.parquet(str(tmp_path / "pairs"))
+    assert tuples(pairs, "file_path", "gap_seconds") == [("1.json", -600.0), ("2.json", 600.0)]
+
+
+def test_an_order_out_of_turn_joins_two_open_sessions_across_a_restart(spark, tmp_path, topic):
+    for made in (["02:00", "02:11"], ["02:09:30"], ["03:00"]):
+        publish(topic, *(order("a", time) for time in made))
+        query = watches.start_customer_sessions(topic.stream(), tmp_path / "table", tmp_path / "saved", catch_up=True)
+        query.awaitTermination()
+    sessions = spark.read.parquet(str(tmp_path / "table"))
+    assert tuples(sessions, "session_start", "session_end", "order_count") == [(at("02:00"), at("02:21"), 3)]
+
+
 def test_the_quarantine_keeps_the_payload_untouched(spark, tmp_path, topic):
     publish(topic, order("good", amount=-1.0), b"\xff\x00", order(None, None), order("a", sent=None, amount=None))
     screened = ScreenedMessages(spark, tmp_path / "screened")
