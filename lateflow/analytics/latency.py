@@ -10,7 +10,7 @@ from lateflow.functions.latency import fractional_latency, latency_micros, measu
 from lateflow.functions.times import MINUTE, micros, utc_date
 from lateflow.operators.layout import having
 from lateflow.operators.ranks import exact_percentiles
-from lateflow.sources.scratch import materialize
+from lateflow.sources.scratch import few_rows, materialize
 
 
 def per_order(orders: DataFrame) -> DataFrame:
@@ -117,7 +117,8 @@ def regimes(orders: DataFrame, start_minutes: Sequence[float] = (0.5, 3, 240), i
     """Cluster non-negative latencies by k-means on ``ln(1 + minutes)``, one regime per start value.
 
     Ties go to the lower regime, and a centre without orders stays where it is. Equal latencies
-    are counted once beforehand, and each iteration brings back just one summary per regime.
+    are counted once beforehand, and each iteration brings back just one summary per regime. Once
+    no order changes its regime, further iterations could change nothing and are left out.
     """
     latencies = materialize(
         having(orders, "event_ts", "ingest_ts")
@@ -127,20 +128,20 @@ def regimes(orders: DataFrame, start_minutes: Sequence[float] = (0.5, 3, 240), i
     )
     position = F.log1p("minutes")
     centres = {regime: math.log1p(minutes) for regime, minutes in enumerate(start_minutes, 1)}
-    summaries = {}
+    extents = {}
     for _ in range(iterations):
         clusters = latencies.groupBy(_nearest(position, centres).alias("regime")).agg(
             (F.sum(position * F.col("orders")) / F.sum("orders")).alias("centre"),
             F.struct(F.sum("orders"), F.min("minutes"), F.max("minutes")).alias("extent"),
         )
-        summaries = {row.regime: row for row in clusters.collect()}
-        centres |= {regime: row.centre for regime, row in summaries.items()}
-    rows = [
-        (regime, math.expm1(centre), *(summaries[regime].extent if regime in summaries else (0, None, None)))
-        for regime, centre in centres.items()
-    ]
+        summaries = clusters.collect()
+        centres |= {row.regime: row.centre for row in summaries}
+        before, extents = extents, {row.regime: tuple(row.extent) for row in summaries}
+        if extents == before:
+            break
+    rows = [(regime, math.expm1(centre), *extents.get(regime, (0, None, None))) for regime, centre in centres.items()]
     schema = "regime int, centre_min double, order_count long, least_min double, greatest_min double"
-    return orders.sparkSession.createDataFrame(rows, schema)
+    return few_rows(orders.sparkSession, rows, schema)
 
 
 def _nearest(position: Column, centres: dict[int, float]) -> Column:

@@ -21,8 +21,9 @@ from lateflow.functions.times import HOUR, MINUTE, SECOND, floor_div, floor_time
 from lateflow.operators.layout import having
 from lateflow.operators.ranks import exact_percentiles
 from lateflow.operators.running import max_before, time_slice, with_running
-from lateflow.operators.skew import lookup_join, measured
+from lateflow.operators.skew import lookup_join
 from lateflow.schema import WATERMARK_DELAY, WINDOW
+from lateflow.sources.sizes import measured
 
 SWEPT_DELAY_MINUTES = (0, 1, 2, 4, 10, 30, 60, 240)
 

@@ -4,15 +4,16 @@ import argparse
 import logging
 import time
 from collections.abc import Callable, Iterable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from itertools import islice
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from lateflow.analytics import incidents, latency, models, quality, watermarks
 from lateflow.functions.times import HOUR
 from lateflow.jobs import backfill
-from lateflow.jobs.monitor import refresh_monitor
+from lateflow.jobs.monitor import full_panels, refresh_monitor
 from lateflow.jobs.recovery import replay_topic
 from lateflow.jobs.restate import corrected_aggregate, refresh_aggregate
 from lateflow.plans.catalog import all_plans
@@ -21,7 +22,7 @@ from lateflow.sources.order_table import OrderTable
 from lateflow.sources.tables import Commit
 from lateflow.sources.topics import open_topic
 from lateflow.streaming import current_state, routing, watches
-from lateflow.streaming.consumer import ECHO_INTERVAL, run_consumer
+from lateflow.streaming.consumer import AGGREGATE, ECHO_INTERVAL, RAW, run_consumer
 
 _SHOWN_FIGURES = 1_000
 
@@ -36,6 +37,29 @@ _SIDE_STREAMS = {
     "customer-sessions": watches.start_customer_sessions,
 }
 
+# The tables that are revised in place, and so read faster after a compaction.
+_REVISED_TABLES = {
+    "orders": OrderTable,
+    "corrected-windows": corrected_aggregate,
+    "current-orders": current_state.current_orders_table,
+    "revised-windows": current_state.revised_windows_table,
+    "live-figures": current_state.live_figures_table,
+}
+
+# The analyses that need nothing but the order table.
+_STUDIES = {
+    "percentiles": latency.daily_percentiles,
+    "customers": latency.customer_profiles,
+    "watermark-loss": watermarks.loss_by_city,
+    "watermark-delays": watermarks.loss_by_delay,
+    "completeness": watermarks.completeness,
+    "bursts": incidents.late_bursts,
+    "silences": incidents.longest_silences,
+    "unusual-hours": incidents.unusual_hours,
+    "duplicates": quality.repeated_ids,
+    "forecast": models.backtest_volume_forecast,
+}
+
 _OPTIONS = {
     "topic": dict(required=True, help="kafka://servers/name, a folder, or a *.parquet recording"),
     "source": dict(required=True, help="the topic of outgoing orders"),
@@ -48,10 +72,15 @@ _OPTIONS = {
     "checkpoints": dict(required=True, help="the folder for saved progress"),
     "archive": dict(help="where merged files go (default: archived in the landing folder)"),
     "start": dict(choices=["earliest", "latest"], default="latest", help="where the very first run begins"),
+    "batch-seconds": dict(type=float, default=0, help="least time between micro-batches; more makes fewer files"),
     "echo-seconds": dict(type=float, default=ECHO_INTERVAL.total_seconds(), help="console interval; 0 for none"),
     "catch-up": dict(action="store_true", help="process what has arrived, then end"),
     "strict": dict(action="store_true", help="fail if an order id has several records"),
     "every-seconds": dict(type=float, help="keep refreshing at this interval"),
+    "full": dict(action="store_true", help="show each panel with all of its columns"),
+    "kind": dict(choices=list(_REVISED_TABLES), default="orders", help="what the table holds"),
+    "of": dict(required=True, choices=list(_STUDIES), help="what to study"),
+    "date": dict(type=date.fromisoformat, help="only the orders of this UTC event date"),
     "plan": dict(required=True, choices=list(all_plans()), metavar="PLAN", help="see --list-plans"),
     "data": dict(required=True, help="the dataset folder"),
     "output": dict(help="a new folder for the result as Parquet"),
@@ -60,7 +89,8 @@ _OPTIONS = {
 
 def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the topic into the raw table, the windowed aggregate and the console."""
-    options = dict(start=args.start, echo_every=timedelta(seconds=args.echo_seconds) or None, catch_up=args.catch_up)
+    every, echo_every = timedelta(seconds=args.batch_seconds), timedelta(seconds=args.echo_seconds) or None
+    options = dict(start=args.start, every=every, echo_every=echo_every, catch_up=args.catch_up)
     run_consumer(spark, args.topic, args.tables, args.checkpoints, **options)
 
 
@@ -105,7 +135,10 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the headline figures and panels."""
     while True:
-        refresh_monitor(spark, args.table).show(_SHOWN_FIGURES, truncate=False)
+        panels = full_panels(spark, args.table) if args.full else {"All figures": refresh_monitor(spark, args.table)}
+        for title, panel in panels.items():
+            print(title)
+            panel.orderBy(*panel.columns).show(_SHOWN_FIGURES, truncate=False)
         if args.every_seconds is None:
             return
         time.sleep(args.every_seconds)
@@ -117,8 +150,8 @@ def history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold corrections and small appends into few files per event date."""
-    _print_commits([OrderTable(spark, args.table).compact()])
+    """Fold a table's corrections and small appends into few files, for orders by event date."""
+    _print_commits([_REVISED_TABLES[args.kind](spark, args.table).compact()])
 
 
 def restate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,28 +165,38 @@ def recover(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_commits([replay_topic(open_topic(spark, args.topic), OrderTable(spark, args.table))])
 
 
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the consumer's two tables hour by hour, to see what the aggregate has missed."""
+    orders, windows = OrderTable(spark, f"{args.tables}/{RAW}").read(), spark.read.parquet(f"{args.tables}/{AGGREGATE}")
+    _deliver(quality.compare_by_hour(orders, windows).orderBy("event_hour", ascending=False), args.output)
+
+
+def study(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run an analysis on the order table as it is now, and show or store its result."""
+    table = OrderTable(spark, args.table)
+    _deliver(_STUDIES[args.of](table.read_date(args.date) if args.date else table.read()), args.output)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made plan over a dataset folder, and show or store its result."""
-    result = all_plans()[args.plan](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(all_plans()[args.plan](spark, args.data), args.output)
 
 
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str]] = {
-    consume: ("topic", "tables", "checkpoints", "start", "echo-seconds", "catch-up"),
+    consume: ("topic", "tables", "checkpoints", "start", "batch-seconds", "echo-seconds", "catch-up"),
     maintain: ("view", "topic", "into", "checkpoints", "start", "catch-up"),
     route: ("source", "topic", "landing", "checkpoints", "catch-up"),
     divert: ("topic", "table", "landing", "checkpoints", "start", "catch-up"),
     merge: ("landing", "table", "strict"),
     cycle: ("landing", "table", "archive", "strict"),
     validate: ("landing", "table"),
-    monitor: ("table", "every-seconds"),
+    monitor: ("table", "full", "every-seconds"),
     history: ("table",),
-    compact: ("table",),
+    compact: ("table", "kind"),
     restate: ("table", "aggregate"),
     recover: ("topic", "table"),
+    reconcile: ("tables", "output"),
+    study: ("of", "table", "date", "output"),
     report: ("plan", "data", "output"),
 }
 
@@ -181,6 +224,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(build_session(f"lateflow {args.command.__name__}"), args)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _print_backfill(merged: backfill.BackfillReport | None) -> None:
     if merged is None:
         print("No new file waits")

@@ -4,21 +4,42 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lateflow.analytics.panels import all_panels
+from lateflow.analytics import panels
 from lateflow.sources.order_table import OrderTable
 from lateflow.sources.paths import Location
+from lateflow.sources.scratch import few_rows
 
 log = logging.getLogger(__name__)
 
+_FULL_PANELS = {
+    "Headline figures": panels.headline_texts,
+    "Orders per city": panels.city_counts,
+    "Late and normal orders": panels.flag_split,
+    "Latency in minutes": panels.latency_bins,
+    "Newest orders": panels.most_recent,
+}
+
 
 def refresh_monitor(spark: SparkSession, table_dir: Location, version: int | None = None) -> DataFrame:
     """Every figure of the monitor as ``(panel, label, figure)``, all from one version of the table.
 
     While the table is missing or empty the monitor says that it waits, and returns no rows.
     """
-    table = OrderTable(spark, table_dir)
+    orders = _orders_to_show(OrderTable(spark, table_dir), version)
+    if orders is None:
+        return few_rows(spark, [], "panel string, label string, figure double")
+    return panels.all_panels(orders)
+
+
+def full_panels(spark: SparkSession, table_dir: Location, version: int | None = None) -> dict[str, DataFrame]:
+    """Each panel with all of its columns, by title, from one version of the table; none while it waits."""
+    orders = _orders_to_show(OrderTable(spark, table_dir), version)
+    return {} if orders is None else {title: panel(orders) for title, panel in _FULL_PANELS.items()}
+
+
+def _orders_to_show(table: OrderTable, version: int | None) -> DataFrame | None:
     version = table.latest_version() if version is None else version
     if table.read_uncorrected(version).isEmpty():
         log.warning("Waiting for data: %s has no orders yet", table.root)
-        return spark.createDataFrame([], "panel string, label string, figure double")
-    return all_panels(table.read(version))
+        return None
+    return table.read(version)

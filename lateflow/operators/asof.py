@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateflow.functions.times import HOUR, slot
-from lateflow.operators.skew import lookup_join, measured
+from lateflow.operators.skew import lookup_join
+from lateflow.sources.sizes import measured
 
 
 def join_next_event(

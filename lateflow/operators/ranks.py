@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateflow.functions.measures import nearest_rank
-from lateflow.operators.skew import lookup_join, measured
+from lateflow.operators.skew import lookup_join
+from lateflow.sources.sizes import measured
 
 # A band spans about a million whole values: roughly a second, for values in microseconds.
 _BAND_BITS = 20

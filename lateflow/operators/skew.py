@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lateflow.sources.scratch import materialize
+from lateflow.sources.sizes import broadcast_limit, estimated_bytes, fits_broadcast
 
 HOT_KEY_ROWS_SETTING = "spark.lateflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -21,28 +21,10 @@ _MOST_HOT_KEYS = 2_000
 _LEAST_SALTS = 256
 # 2^27 bits in all. With ten million keys in them, about one other key in a hundred gets through.
 _FILTER_WORDS = 1 << 21
+_KEY_BYTES_THAT_FILL_THE_FILTER = 1 << 30
 _BROADCASTS_WORTH_A_FILTER = 100
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``, which for a scan goes by the size of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows)
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """``rows``, written out first unless they are already known to be small.
-
-    Spark estimates an aggregate to be about as large as its input. Writing it reveals its real
-    size to :func:`fits_broadcast`, and lets several consumers share one computation.
-    """
-    return rows if fits_broadcast(rows) else materialize(rows)
-
-
 def hot_key_test(rows: DataFrame, keys: Sequence[str | Column]) -> Column | None:
     """A condition that holds for the rows of the most frequent keys, or None if no key is hot.
 
@@ -94,26 +76,44 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.drop("_salt")
 
 
+def sparse_lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left :func:`lookup_join` for a ``lookup``, without a null key, that matches few of the rows.
+
+    If the lookup is too large to broadcast, the rows are scanned twice: those that may have a match
+    are shuffled to meet it, and all others are led past the shuffle.
+    """
+    sieve = None if fits_broadcast(lookup) else _key_sieve(rows, lookup, key)
+    if sieve is None:
+        return lookup_join(rows, lookup, [key])
+    candidates, others = (rows.join(*sieve, how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(lookup_join(candidates, lookup, [key]), allowMissingColumns=True)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Shed, without shuffling them, most rows whose ``key`` is not in ``wanted``. All others stay.
 
-    This thins a large table before an exact join with a batch. Few keys are broadcast as they are.
-    More are summed up in a Bloom filter of fixed size, if the table is large enough to repay it.
+    This thins a large table before an exact join with a batch.
     """
-    wanted_keys = wanted.select(key)
-    if fits_broadcast(wanted_keys):
-        return rows.join(F.broadcast(wanted_keys), key, "left_semi")
-    if estimated_bytes(rows) <= _BROADCASTS_WORTH_A_FILTER * _broadcast_limit(rows):
-        return rows
+    sieve = _key_sieve(rows, wanted, key)
+    return rows if sieve is None else rows.join(*sieve, "left_semi")
+
+
+def _key_sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, Column] | None:
+    """A broadcast side and a join condition that every row with a wanted key meets, and few others.
+
+    Few keys are broadcast as they are. More are summed up in a Bloom filter of fixed size. None
+    means that the table is too small to repay such a filter, or that the keys would fill it up.
+    """
+    keys, limit = wanted.select(key), broadcast_limit(rows.sparkSession)
+    key_bytes = estimated_bytes(keys)
+    if key_bytes <= limit:
+        return F.broadcast(keys.toDF("_wanted")), F.col(key) == F.col("_wanted")
+    if key_bytes > _KEY_BYTES_THAT_FILL_THE_FILTER or estimated_bytes(rows) <= _BROADCASTS_WORTH_A_FILTER * limit:
+        return None
 
     # The low bits of a key's hash choose a word of the filter, and the high ones four bits in it.
     digest = f"xxhash64(`{key}`)"
     word = F.expr(f"pmod({digest}, {_FILTER_WORDS})")
     mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52, 58)))
-    words = wanted_keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), may_match, "left_semi")
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from lateflow.functions.latency import whole_second_latency
 from lateflow.operators.layout import having
-from lateflow.operators.skew import lookup_join, measured, prefilter
+from lateflow.operators.skew import prefilter, sparse_lookup_join
 from lateflow.schema import CORRECTED_COLUMNS, FIXED_COLUMNS, ORDER_COLUMNS
+from lateflow.sources.sizes import measured
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -77,8 +78,8 @@ def merge_images(stored: DataFrame, records: DataFrame, carry: Sequence[str] = (
     records = measured(records)
     image = F.struct(*CORRECTED_COLUMNS)
     corrections = having(records, "order_id").select("order_id", image.alias("new"), *carry)
-    existing = lookup_join(
-        stored.select("order_id", *FIXED_COLUMNS, image.alias("old")), corrections, ["order_id"]
+    existing = sparse_lookup_join(
+        stored.select("order_id", *FIXED_COLUMNS, image.alias("old")), corrections, "order_id"
     ).withColumns(
         {
             "merge_action": F.when(F.col("new").isNull(), KEPT).otherwise(UPDATED),

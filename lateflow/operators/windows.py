@@ -1,4 +1,4 @@
-"""The windowed revenue aggregate, defined once for batch and streaming input."""
+"""The windowed revenue aggregate, for batch and streaming input."""
 
 from datetime import timedelta
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateflow.functions.measures import MEASURE_COLUMNS, order_measures
-from lateflow.functions.times import interval_text, utc_date
+from lateflow.functions.times import floor_time, interval_text, shift, utc_date
+from lateflow.operators.layout import having
 from lateflow.schema import WINDOW
 
 WINDOW_KEYS = ("window_start", "city", "product")
@@ -22,6 +23,23 @@ def window_revenue(orders: DataFrame, *extra_measures: Column, length: timedelta
     return flatten_window(grouped.agg(*order_measures(), *extra_measures))
 
 
+def watermarked_window_revenue(orders: DataFrame, delay: timedelta, length: timedelta = WINDOW) -> DataFrame:
+    """:func:`window_revenue` of a stream, whose windows close ``delay`` behind its newest event time.
+
+    Spark's watermark starts at the epoch, so even the first batch would lose the orders of a sender
+    whose clock is unset. Such times close with the epoch's window, but are counted in their own.
+    """
+    return (
+        having(orders, "event_ts")
+        .withColumn("clock", F.greatest("event_ts", F.timestamp_micros(F.lit(0))))
+        .withWatermark("clock", interval_text(delay))
+        .withColumn("window_start", floor_time("event_ts", length))
+        .groupBy(F.window("clock", interval_text(length)), *WINDOW_KEYS)
+        .agg(*order_measures())
+        .select("window_start", shift("window_start", length).alias("window_end"), "city", "product", *MEASURE_COLUMNS)
+    )
+
+
 def flatten_window(rows: DataFrame, column: str = "window", prefix: str = "window") -> DataFrame:
     """Replace a window struct by the leading columns ``<prefix>_start`` and ``<prefix>_end``."""
     bounds = (F.col(column)[bound].alias(f"{prefix}_{bound}") for bound in ("start", "end"))

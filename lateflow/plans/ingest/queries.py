@@ -110,6 +110,18 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.report(replay.topic.read())
 
 
+@in_utc
+def stream_dropped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the aggregate's watermark left out over half-day deliveries, and by how much."""
+    work = Workspace(spark, data_dir)
+    replay = work.replay()
+    aggregate = consumer.start_window_revenue(tracked(replay.stream()), work.output_dir, work.checkpoint_dir)
+    progress = ProgressLog({consumer.AGGREGATE: aggregate})
+    replay.feed([aggregate], after_each=progress.poll)
+    shown = ("order_id", "city", "product", "amount", "is_late", "event_ts")
+    return progress.dropped_orders(replay.topic.read()).select("message_id", *shown, "window_end", "watermark_ts")
+
+
 def route_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the topic and the landing folder hold after publishing all orders and landing the flagged ones."""
     work, outgoing = Workspace(spark, data_dir), load_stream(spark, data_dir, "order_messages")

@@ -1,9 +1,3 @@
-WITH messages AS (${decoded_messages}),
-clocked AS (
-    SELECT *, max(event_ts) OVER (
-        ORDER BY time_bucket(INTERVAL 12 HOUR, broker_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP
-    ) - INTERVAL 2 MINUTE AS watermark
-    FROM messages
-),
-counted AS (FROM clocked WHERE watermark IS NULL OR time_bucket(INTERVAL 2 MINUTE, event_ts) + INTERVAL 2 MINUTE > watermark)
+WITH messages AS (${delivered_messages}),
+counted AS (FROM messages WHERE watermark IS NULL OR time_bucket(INTERVAL 2 MINUTE, event_ts) + INTERVAL 2 MINUTE > watermark)
 ${closed_windows}

@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
-from lateflow.operators.skew import estimated_bytes
 from lateflow.schema import MESSAGE_SCHEMA, ORDER_COLUMNS, TABLE_SCHEMA
 from lateflow.sources.paths import Location, SharedPath
-
-_LEAST_SPLIT_BYTES = 4 << 20
-_LEAST_BYTES_WORTH_A_TASK = 256 << 10
+from lateflow.sources.sizes import estimated_bytes, spread_small_input
 
 _STORED_ORDER = [TABLE_SCHEMA[name] for name in ORDER_COLUMNS]
 
@@ -55,17 +52,6 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_small_input(stream, estimated_bytes(load(spark, data_dir, name)))
 
 
-def spread_small_input(rows: DataFrame, file_bytes: int) -> DataFrame:
-    """Shuffle an input by its unique first column if Spark would not split it among the cores.
-
-    Parsing JSON costs far more than this shuffle. A large input is split anyway and is left alone.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, file_bytes // _LEAST_BYTES_WORTH_A_TASK)
-    splits = file_bytes // _LEAST_SPLIT_BYTES + 1
-    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
-
-
 def stream_parquet(spark: SparkSession, path: Location, schema: StructType) -> DataFrame:
     """Read a Parquet file or folder as a stream."""
     source = SharedPath(spark, path)

@@ -4,10 +4,14 @@ Spark's own file sources pass over empty files and names that begin with ``_`` o
 neither name nor move a file. The backfill has to account for every file, so it uses these.
 """
 
+import os
 import posixpath
 import re
 import sys
+import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -27,12 +31,24 @@ _ORDERS_PER_DOCUMENT = 5_000
 Batches = Iterable[pa.RecordBatch]
 
 
-def list_files(folder: str, recursive: bool, _: Batches) -> Iterator[pa.RecordBatch]:
-    """The identity of each file in ``folder``, with its path relative to it."""
+def list_files(folder: str, recursive: bool, shares: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The identity of the files in ``folder`` whose names fall into the shares numbered by ``id``.
+
+    Paths are relative to the folder.
+    """
     system, root = _open(folder)
-    entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=recursive))
-    for start in range(0, len(entries), _NAMES_PER_BATCH):
-        files = [entry for entry in entries[start : start + _NAMES_PER_BATCH] if entry.is_file]
+    own_shares = {share for batch in batches for share in batch["id"].to_pylist()}
+
+    def is_own(path: str) -> bool:
+        return zlib.crc32(os.fsencode(path)) % shares in own_shares
+
+    if isinstance(system, fs.LocalFileSystem):
+        entries = map(system.get_file_info, filter(is_own, _mounted_files(root, recursive)))
+    else:
+        listed = system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=recursive))
+        entries = (entry for entry in listed if is_own(entry.path))
+    found = (entry for entry in entries if entry.is_file)
+    while files := list(islice(found, _NAMES_PER_BATCH)):
         paths = [file.path.removeprefix(f"{root}/") for file in files]
         yield pa.record_batch([paths, [f.size for f in files], [f.mtime_ns for f in files]], schema=FILE_IDENTITY)
 
@@ -102,6 +118,16 @@ def pack_documents(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"value": [f"[{','.join(objects)}]"]})
 
 
+def _mounted_files(folder: str, recursive: bool) -> Iterator[str]:
+    """The paths of the files in a mounted folder, one by one and without asking for their attributes."""
+    with suppress(FileNotFoundError), os.scandir(folder) as entries:
+        for entry in entries:
+            if entry.is_file():
+                yield entry.path
+            elif recursive and entry.is_dir():
+                yield from _mounted_files(entry.path, recursive)
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop URI."""
     scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri).groups()

@@ -19,11 +19,13 @@ class KeyedTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, batch: BatchKey | None = None) -> Commit | None:
         """Replace or add ``rows``, one per key, unless ``batch`` was committed before."""
-        return self._add(rows, UPSERT, batch, {})
+        return self._add(rows, UPSERT, batch, {}, keys=self.keys)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest row per key as of one version, by default the latest."""
         commits = self.live_commits(version)
+        if any(commit.keys != self.keys for commit in commits):
+            raise TypeError(f"{self.root} is no table with one row per {', '.join(self.keys)}")
         if len(commits) <= 1:
             return super().read(commits[0].version if commits else -1)
         schema = self.schema(commits[-1].version)
@@ -39,4 +41,5 @@ class KeyedTable(VersionedTable):
         with self.transaction() as change:
             rows = self.read(change.read_version)
             metrics = write_observed(rows, change.folder, {"rows_rewritten": F.count("*")})
-            return self._publish(change.folder, COMPACT, rows.schema, metrics, read_version=change.read_version)
+            details = dict(read_version=change.read_version, keys=self.keys)
+            return self._publish(change.folder, COMPACT, rows.schema, metrics, **details)

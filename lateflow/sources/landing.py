@@ -1,6 +1,5 @@
 """The landing folder, where late orders wait as JSON files until the backfill takes them."""
 
-import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,9 @@ from lateflow.sources.tables import BatchKey
 FILE_COLUMNS = tuple(file_tasks.FILE_IDENTITY.names)
 FILE_SCHEMA = "file_path string, file_bytes long, modified_ns long"
 
-_FILES_PER_TASK = 2_000
+_LEAST_FILES_PER_TASK, _MOST_FILES_PER_TASK = 250, 10_000
+_NAME_BYTES_PER_LISTER = 256 << 10
+_MOST_LISTERS = 64
 
 
 def in_subfolder() -> Column:
@@ -31,7 +32,7 @@ def is_input_file() -> Column:
 
 
 class LandingFolder:
-    """One task lists the folder's names; all executors read, write and move the files."""
+    """The executors list, read, write and move the folder's files."""
 
     def __init__(self, spark: SparkSession, path: Location):
         self.spark = spark
@@ -54,9 +55,9 @@ class LandingFolder:
         """Every order in the waiting files, with its ``file_path`` and ``record_no``."""
         return decode_documents(self.read_files(self.waiting_files()).select("file_path", "content"), schema)
 
-    def move_files(self, files: DataFrame, target: SharedPath, file_count: int | None = None) -> DataFrame:
+    def move_files(self, files: DataFrame, target: SharedPath) -> DataFrame:
         """When evaluated, move the listed files to ``target`` under their names and add ``moved``."""
-        return _move(files, F.col("file_path"), self.root, target, file_count)
+        return _move(files, F.col("file_path"), self.root, target)
 
     def land(self, orders: DataFrame, batch: BatchKey) -> None:
         """Drop a micro-batch of orders, given as one column of JSON objects, into the folder exactly once.
@@ -70,7 +71,7 @@ class LandingFolder:
         outbox = (self.root / "_outbox").create_once(label, lambda staged: writer.text(str(staged), compression="none"))
         parts = _list(outbox, recursive=False).where(F.col("file_path").startswith("part-") & (F.col("file_bytes") > 0))
         name = F.regexp_replace("file_path", r"^part-(\d+)-.*-c(\d+)\.txt$", f"late_orders_{label}_$1_$2.json")
-        evaluate(_move(parts, name, outbox, self.root, None))
+        evaluate(_move(parts, name, outbox, self.root))
 
     def restore(self, snapshot: DataFrame) -> None:
         """Recreate files from a table of ``file_path`` and ``content``; null content makes an empty file.
@@ -84,18 +85,22 @@ class LandingFolder:
 
 
 def _list(folder: SharedPath, recursive: bool) -> DataFrame:
-    lister = partial(file_tasks.list_files, str(folder), recursive)
-    return folder.spark.range(1, numPartitions=1).mapInArrow(lister, FILE_SCHEMA)
+    """In a mounted folder each file's attributes cost a request, so several tasks share a large one."""
+    cores = folder.spark.sparkContext.defaultParallelism
+    shares = min(folder.size() // _NAME_BYTES_PER_LISTER + 1, cores, _MOST_LISTERS)
+    lister = partial(file_tasks.list_files, str(folder), recursive, shares)
+    return folder.spark.range(shares, numPartitions=shares).mapInArrow(lister, FILE_SCHEMA)
 
 
-def _move(files: DataFrame, name: Column, source: SharedPath, target: SharedPath, file_count: int | None) -> DataFrame:
-    moves = _spread(files.select(*FILE_COLUMNS, name.alias("target_name")), file_count)
+def _move(files: DataFrame, name: Column, source: SharedPath, target: SharedPath) -> DataFrame:
+    moves = _spread(files.select(*FILE_COLUMNS, name.alias("target_name")))
     mover = partial(file_tasks.move_files, str(source), str(target))
     return moves.mapInArrow(mover, f"{FILE_SCHEMA}, target_name string, moved boolean")
 
 
-def _spread(files: DataFrame, file_count: int | None) -> DataFrame:
+def _spread(files: DataFrame, file_count: int | None = None) -> DataFrame:
     """Deal file names out to tasks by number: adaptive execution would go by the names' few bytes."""
-    if file_count is None:
-        return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
-    return files.repartition(max(1, math.ceil(file_count / _FILES_PER_TASK)), "file_path")
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    if file_count is not None:
+        tasks = max(min(tasks, file_count // _LEAST_FILES_PER_TASK), file_count // _MOST_FILES_PER_TASK + 1)
+    return files.repartition(tasks, "file_path")

@@ -18,15 +18,17 @@ from lateflow.functions.latency import whole_second_latency
 from lateflow.functions.measures import sum_or_zero
 from lateflow.functions.times import utc_date
 from lateflow.operators.layout import conform
-from lateflow.operators.skew import fits_broadcast, lookup_join
+from lateflow.operators.skew import lookup_join, prefilter, sparse_lookup_join
 from lateflow.operators.upsert import INSERTED, KEPT, UPDATED, latest_records, with_stored_rows
 from lateflow.schema import CORRECTED_COLUMNS, ORDER_COLUMNS, TABLE_SCHEMA
 from lateflow.sources.datasets import read_utc_parquet
 from lateflow.sources.paths import Location, SharedPath
+from lateflow.sources.sizes import fits_broadcast
 from lateflow.sources.tables import (
     APPEND,
     COMPACT,
     MERGE,
+    UPSERT,
     VERSION,
     WRITE,
     BatchKey,
@@ -153,14 +155,15 @@ class OrderTable(VersionedTable):
         if len(merges) > 1:
             corrections = corrections.groupBy("order_id").agg(F.max("_correction").alias("_correction"))
 
-        def corrected(part: DataFrame) -> DataFrame:
-            return lookup_join(part, corrections, ["order_id"]).withColumns(_corrected()).drop(VERSION, "_correction")
+        def corrected(joined: DataFrame) -> DataFrame:
+            return joined.withColumns(_corrected()).drop(VERSION, "_correction")
 
         if fits_broadcast(corrections) or all(commit.operation != COMPACT for commit in commits):
-            return corrected(rows)
+            return corrected(sparse_lookup_join(rows, corrections, "order_id"))
         # The join will shuffle, so the compacted dates that no merge touched are led past it.
         is_touched = _is_updated_date(merges)
-        return corrected(rows.where(is_touched)).union(rows.where(~is_touched).drop(VERSION))
+        touched = lookup_join(rows.where(is_touched), corrections, ["order_id"])
+        return corrected(touched).union(rows.where(~is_touched).drop(VERSION))
 
     def read_uncorrected(self, version: int | None = None) -> DataFrame:
         """All rows, annotated, as they were first stored and with the ``table_version`` that stored them.
@@ -186,7 +189,8 @@ class OrderTable(VersionedTable):
         changed = rows.where((F.col(VERSION) > seen) & ~F.col(VERSION).isin(rewritten)).select("event_ts")
         if merges := [commit for commit in newer if commit.metrics.get("rows_updated")]:
             ids = self.merged_records(merges).where("stored_rows > 0").select("order_id").distinct()
-            changed = changed.union(lookup_join(rows, ids, ["order_id"], "inner").select("event_ts"))
+            updated = lookup_join(prefilter(rows, ids, "order_id"), ids, ["order_id"], "inner")
+            changed = changed.union(updated.select("event_ts"))
         return changed
 
     def merged_records(self, merges: Sequence[Commit]) -> DataFrame:
@@ -203,6 +207,8 @@ class OrderTable(VersionedTable):
         schema, commits = self.schema(version), defaultdict(list)
         for commit in self.live_commits(version):
             commits[commit.operation].append(commit)
+        if any(commit.keys for commit in (*commits[UPSERT], *commits[COMPACT])):
+            raise TypeError(f"{self.root} has one row per key and is no order table")
         for commit in commits[WRITE]:
             files = self.spark.read.schema(StructType.fromJson(commit.adopted["schema"]))
             yield files.parquet(commit.adopted["location"]).withColumn(VERSION, F.lit(commit.version)), KEPT

@@ -45,6 +45,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of a file, or those in which a mounted folder keeps its names; otherwise 0."""
+        return self._fs.getFileStatus(self._path).getLen() if self.exists() else 0
+
     def child_names(self) -> list[str]:
         """The names directly in this folder; none if the folder is missing."""
         if not self.exists():

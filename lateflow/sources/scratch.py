@@ -1,10 +1,13 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lateflow.session import is_local
 from lateflow.sources.paths import Location, SharedPath
@@ -32,6 +35,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession) / "rows")
 
 
+def few_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A handful of tuples as a DataFrame. Passed as Arrow, they need no Python worker and have a known size."""
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def evaluate(rows: DataFrame) -> None:
     """Compute ``rows`` for what that does on the way, and keep nothing."""
     rows.write.save(format="noop", mode="append")

@@ -1,16 +1,17 @@
 """The order topic. Every kind yields ``message_id``, ``partition_no``, ``broker_ts`` and ``payload``."""
 
+from collections.abc import Mapping
 from typing import Literal
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lateflow.operators.skew import estimated_bytes
 from lateflow.schema import MESSAGE_SCHEMA
-from lateflow.sources.datasets import spread_small_input, stream_parquet
+from lateflow.sources.datasets import stream_parquet
 from lateflow.sources.paths import Location, SharedPath
+from lateflow.sources.sizes import estimated_bytes, spread_small_input
 from lateflow.sources.tables import VERSION, BatchKey, VersionedTable
 
 Start = Literal["earliest", "latest"]
@@ -19,12 +20,12 @@ _KAFKA_OFFSET_BITS = 44
 
 
 class KafkaTopic:
-    """A Kafka topic. Spark's Kafka connector must be on the class path."""
+    """A Kafka topic. Spark's Kafka connector must be on the class path, and is given any ``options``."""
 
-    def __init__(self, spark: SparkSession, servers: str, name: str):
+    def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.name = name
-        self.options = {"kafka.bootstrap.servers": servers}
+        self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def read(self) -> DataFrame:
         """Every message that the topic still holds."""
@@ -109,10 +110,14 @@ Topic = KafkaTopic | FolderTopic | RecordedTopic
 
 
 def open_topic(spark: SparkSession, location: Location) -> Topic:
-    """The topic at ``kafka://servers/name``, in a ``*.parquet`` recording, or in any other folder."""
+    """The topic at ``kafka://servers/name``, in a ``*.parquet`` recording, or in any other folder.
+
+    A Kafka address may end in options for the connector. ``?maxOffsetsPerTrigger=5000000``, for one,
+    makes a stream work off the backlog of an outage in batches of that size.
+    """
     address = urlsplit(str(location))
     if address.scheme == "kafka":
-        return KafkaTopic(spark, address.netloc, address.path.strip("/"))
+        return KafkaTopic(spark, address.netloc, address.path.strip("/"), dict(parse_qsl(address.query)))
     if str(location).rstrip("/").endswith(".parquet"):
         return RecordedTopic(spark, location)
     return FolderTopic(spark, location)

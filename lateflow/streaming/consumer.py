@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lateflow.functions.times import interval_text
 from lateflow.operators.codec import decode_messages
 from lateflow.operators.layout import conform
-from lateflow.operators.windows import window_revenue
+from lateflow.operators.windows import watermarked_window_revenue
 from lateflow.schema import ORDER_SCHEMA, TIME_TEXT_OF, WATERMARK_DELAY, WINDOW, order_fields
 from lateflow.sources.order_table import OrderTable
 from lateflow.sources.paths import Location, SharedPath
 from lateflow.sources.topics import Start, open_topic
-from lateflow.streaming.runtime import append_to_folder, await_all, for_each_batch, stop_all
+from lateflow.streaming.runtime import AT_ONCE, append_to_folder, await_all, for_each_batch, stop_all
 
 RAW, AGGREGATE, CONSOLE = "raw_orders", "agg_orders", "console"
 ECHO_INTERVAL = timedelta(seconds=10)
@@ -32,6 +31,7 @@ def start_raw_ingest(
     checkpoint_dir: Location,
     *,
     schema: StructType = ORDER_SCHEMA,
+    every: timedelta = AT_ONCE,
     catch_up: bool = False,
 ) -> StreamingQuery:
     """Append every message to the order table exactly once.
@@ -40,7 +40,7 @@ def start_raw_ingest(
     """
     table, rows = OrderTable(messages.sparkSession, table_dir), table_rows(messages, schema)
     table.add_columns(rows.schema)
-    return for_each_batch(rows, table.append, checkpoint_dir, catch_up)
+    return for_each_batch(rows, table.append, checkpoint_dir, catch_up, every=every)
 
 
 def start_window_revenue(
@@ -50,14 +50,15 @@ def start_window_revenue(
     *,
     length: timedelta = WINDOW,
     delay: timedelta = WATERMARK_DELAY,
+    every: timedelta = AT_ONCE,
     catch_up: bool = False,
 ) -> StreamingQuery:
     """Append each window once, when the newest event time has passed its end by ``delay``.
 
     Orders that arrive for a window after that are dropped here; the raw table still has them.
     """
-    orders = decode_messages(messages, WINDOW_INPUT).withWatermark("event_ts", interval_text(delay))
-    return append_to_folder(window_revenue(orders, length=length), table_dir, checkpoint_dir, catch_up)
+    windows = watermarked_window_revenue(decode_messages(messages, WINDOW_INPUT), delay, length)
+    return append_to_folder(windows, table_dir, checkpoint_dir, catch_up, every=every)
 
 
 def start_echo(
@@ -76,19 +77,21 @@ def start_consumer(
     tables_dir: Location,
     checkpoint_dir: Location,
     *,
+    every: timedelta = AT_ONCE,
     echo_every: timedelta | None = ECHO_INTERVAL,
     catch_up: bool = False,
 ) -> dict[str, StreamingQuery]:
     """Start all outputs, each with its own saved progress, and return their queries by name.
 
-    The tables are ``raw_orders`` and ``agg_orders`` in ``tables_dir``. ``echo_every=None`` turns
-    the console off.
+    The tables are ``raw_orders`` and ``agg_orders`` in ``tables_dir``. They get a micro-batch at most
+    once in ``every``; a longer interval makes fewer and larger files. ``echo_every=None`` turns the
+    console off.
     """
     tables, saved = SharedPath(messages.sparkSession, tables_dir), SharedPath(messages.sparkSession, checkpoint_dir)
-    outputs = {}
+    outputs, pace = {}, dict(every=every, catch_up=catch_up)
     try:
-        outputs[RAW] = start_raw_ingest(messages, tables / RAW, saved / RAW, catch_up=catch_up)
-        outputs[AGGREGATE] = start_window_revenue(messages, tables / AGGREGATE, saved / AGGREGATE, catch_up=catch_up)
+        outputs[RAW] = start_raw_ingest(messages, tables / RAW, saved / RAW, **pace)
+        outputs[AGGREGATE] = start_window_revenue(messages, tables / AGGREGATE, saved / AGGREGATE, **pace)
         if echo_every is not None:
             outputs[CONSOLE] = start_echo(messages, saved / CONSOLE, every=echo_every, catch_up=catch_up)
     except BaseException:
@@ -104,6 +107,7 @@ def run_consumer(
     checkpoint_dir: Location,
     *,
     start: Start = "latest",
+    every: timedelta = AT_ONCE,
     echo_every: timedelta | None = ECHO_INTERVAL,
     catch_up: bool = False,
 ) -> None:
@@ -112,4 +116,5 @@ def run_consumer(
     ``start`` only matters the very first time. Later runs resume from the saved progress.
     """
     messages = open_topic(spark, topic).stream(start, checkpoint_dir)
-    await_all(start_consumer(messages, tables_dir, checkpoint_dir, echo_every=echo_every, catch_up=catch_up).values())
+    pace = dict(every=every, echo_every=echo_every, catch_up=catch_up)
+    await_all(start_consumer(messages, tables_dir, checkpoint_dir, **pace).values())

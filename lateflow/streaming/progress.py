@@ -1,18 +1,20 @@
-"""A report on each micro-batch of the running consumer."""
+"""Reports on the running consumer: how each micro-batch went, and which orders its watermark dropped."""
 
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lateflow.functions.measures import ratio_or_zero
 from lateflow.functions.times import floor_time, parse_time_text, shift
 from lateflow.operators.asof import join_next_event
 from lateflow.operators.codec import decode_messages
 from lateflow.operators.layout import having
-from lateflow.schema import WINDOW, order_fields
+from lateflow.schema import ORDER_SCHEMA, WINDOW, order_fields
+from lateflow.sources.scratch import few_rows
 from lateflow.streaming.consumer import AGGREGATE
 
 _OBSERVATION = "arrivals"
@@ -41,6 +43,22 @@ class ProgressLog:
                 if "addBatch" in progress["durationMs"]:
                     self._batches[name, progress["batchId"]] = _figures(progress)
 
+    def dropped_orders(self, messages: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFrame:
+        """Those of ``messages`` that the aggregate left out, decoded. Spark itself only counts them.
+
+        Each has its ``window_end``, the ``batch_id`` that read it, and the ``watermark_ts`` that had
+        closed its window by then. A message belongs to the first batch that reached its ``broker_ts``.
+        """
+        batches = having(self._as_frame(messages.sparkSession), "last_arrival").where(F.col("output") == AGGREGATE)
+        first = F.min(F.struct("batch_id", F.col("closed_before").alias("watermark_ts"))).alias("first")
+        readers = batches.groupBy("last_arrival").agg(first).select("last_arrival", "first.*")
+        return (
+            decode_messages(join_next_event(messages, "broker_ts", readers, "last_arrival"), schema)
+            .withColumn("window_end", shift(floor_time("event_ts", WINDOW), WINDOW))
+            .where(F.col("window_end") <= F.col("watermark_ts"))
+            .drop("last_arrival", "payload", "is_object")
+        )
+
     def report(self, messages: DataFrame) -> DataFrame:
         """One row per output and batch. ``messages`` are all that the outputs have had to read.
 
@@ -48,21 +66,12 @@ class ProgressLog:
         watermark drops only after combining rows (``late_groups_dropped``), so ``late_rows_dropped``
         is recounted from the messages and the watermark that was in force.
         """
-        rows = [(*key, *figures) for key, figures in self._batches.items()]
-        in_turn = Window.partitionBy("output").orderBy("batch_id")
-        batches = (
-            messages.sparkSession.createDataFrame(rows, _BATCH_SCHEMA)
-            .withColumns({name: parse_time_text(name) for name in ("started_ts", "watermark_ts")})
-            .withColumn("last_arrival", F.timestamp_micros("last_arrival"))
-            .withColumn("closed_before", F.lag("watermark_ts").over(in_turn))
-            .withColumn("read_so_far", F.sum("rows_read").over(in_turn))
+        dropped = (
+            self.dropped_orders(messages, order_fields("event_time"))
+            .groupBy("batch_id")
+            .agg(F.lit(AGGREGATE).alias("output"), F.count("*").alias("late_rows_dropped"))
         )
-        readers = having(batches.where(F.col("output") == AGGREGATE), "last_arrival")
-        with_batch = join_next_event(messages, "broker_ts", readers, "last_arrival")
-        orders = decode_messages(with_batch, order_fields("event_time"))
-        is_late = shift(floor_time("event_ts", WINDOW), WINDOW) <= F.col("closed_before")
-        dropped = orders.groupBy("output", "batch_id").agg(F.count_if(is_late).alias("late_rows_dropped"))
-        return batches.join(dropped, ["output", "batch_id"], "left").select(
+        return self._as_frame(messages.sparkSession).join(dropped, ["output", "batch_id"], "left").select(
             "output",
             "batch_id",
             "started_ts",
@@ -76,6 +85,19 @@ class ProgressLog:
             ratio_or_zero(1000 * F.col("rows_read"), F.col("duration_ms")).alias("rows_per_second"),
         )
 
+    def _as_frame(self, spark: SparkSession) -> DataFrame:
+        rows = [(*key, *figures) for key, figures in self._batches.items()]
+        in_turn = Window.partitionBy("output").orderBy("batch_id")
+        # A batch drops by the watermark of the one before it. Until there is one, Spark reports the epoch.
+        closed_before = F.nullif(F.lag("watermark_ts").over(in_turn), F.timestamp_micros(F.lit(0)))
+        return (
+            few_rows(spark, rows, _BATCH_SCHEMA)
+            .coalesce(1)
+            .withColumns({name: parse_time_text(name) for name in ("started_ts", "watermark_ts")})
+            .withColumn("last_arrival", F.timestamp_micros("last_arrival"))
+            .withColumns({"closed_before": closed_before, "read_so_far": F.sum("rows_read").over(in_turn)})
+        )
+
 
 def _figures(progress: dict) -> tuple:
     state = progress["stateOperators"]

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lateflow.functions.times import floor_div
-from lateflow.operators.skew import estimated_bytes
-from lateflow.sources.datasets import spread_small_input
 from lateflow.sources.paths import Location
+from lateflow.sources.sizes import estimated_bytes, spread_small_input
 from lateflow.sources.topics import FolderTopic, Start
 from lateflow.streaming.runtime import stop_all
 

@@ -35,14 +35,19 @@ _PLAIN_FILE_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
 
+# As the interval between micro-batches: each begins as soon as the one before it has ended.
+AT_ONCE = timedelta(0)
+
 _POLL_SECONDS = 0.2
 _starting = threading.Lock()
 
 
-def append_to_folder(rows: DataFrame, table_dir: Location, checkpoint_dir: Location, catch_up: bool) -> StreamingQuery:
+def append_to_folder(
+    rows: DataFrame, table_dir: Location, checkpoint_dir: Location, catch_up: bool, *, every: timedelta = AT_ONCE
+) -> StreamingQuery:
     """Append a stream's final rows, exactly once, to a Parquet table that only this query writes."""
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", str(table_dir))
-    return _start(rows.sparkSession, writer, checkpoint_dir, catch_up, timedelta(0))
+    return _start(rows.sparkSession, writer, checkpoint_dir, catch_up, every)
 
 
 def for_each_batch(
@@ -52,7 +57,7 @@ def for_each_batch(
     catch_up: bool,
     *,
     output_mode: str = "append",
-    every: timedelta = timedelta(0),
+    every: timedelta = AT_ONCE,
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and a key that stays the same if the batch is replayed.
 

@@ -16,6 +16,9 @@ from lateflow.sources.landing import is_input_file
 from lateflow.sources.paths import Location
 from lateflow.streaming.runtime import append_to_folder
 
+# Spark's watermark starts at the epoch and drops all before it. Any event time, moved on by this, lies after it.
+_HEAD_START = timedelta(days=2_000 * 365)
+
 
 def start_sliding_late_rate(
     messages: DataFrame,
@@ -53,11 +56,14 @@ def start_customer_sessions(
     orders = decode_messages(messages, order_fields("customer_id", "amount", "event_time", "is_late"))
     sessions = (
         having(orders, "customer_id", "event_ts")
-        .withWatermark("event_ts", interval_text(WATERMARK_DELAY))
-        .groupBy("customer_id", F.session_window("event_ts", interval_text(gap)))
+        .withColumn("clock", shift("event_ts", _HEAD_START))
+        .withWatermark("clock", interval_text(WATERMARK_DELAY))
+        .groupBy("customer_id", F.session_window("clock", interval_text(gap)))
         .agg(*order_measures())
+        .transform(flatten_window, "session_window", "session")
+        .withColumns({bound: shift(bound, -_HEAD_START) for bound in ("session_start", "session_end")})
     )
-    return append_to_folder(flatten_window(sessions, "session_window", "session"), table_dir, checkpoint_dir, catch_up)
+    return append_to_folder(sessions, table_dir, checkpoint_dir, catch_up)
 
 
 def start_copy_matching(

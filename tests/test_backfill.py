@@ -10,6 +10,7 @@ from lateflow.plans.backfill.queries import concurrent_stream_and_backfill, post
 from lateflow.plans.expected import expand
 from lateflow.sources.landing import LandingFolder
 from lateflow.sources.order_table import DuplicateRecordsError, OrderTable
+from lateflow.sources.paths import SharedPath
 from lateflow.sources.tables import BatchKey
 from tests.builders import as_json, frame, land, order, stored_orders
 from tests.comparing import assert_same_rows, records, run_sql, tuples
@@ -118,6 +119,17 @@ def test_a_replayed_batch_does_not_land_again_after_the_backfill_took_it(spark,
     assert folder.waiting_files().count() == 0 and table.read().count() == 3
 
 
+def test_the_tasks_that_share_a_large_listing_name_each_file_once(spark, landing, monkeypatch):
+    names = [f"{n:03d}.json" for n in range(200)]
+    for name in (*names, "archived/old/a.json"):
+        land(landing, name)
+    monkeypatch.setattr(SharedPath, "size", lambda _: 1 << 30)
+    folder = LandingFolder(spark, landing)
+    assert folder.all_files().rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 64)
+    assert tuples(folder.waiting_files(), "file_path") == [(name,) for name in names]
+    assert tuples(folder.all_files(), "file_path") == [(name,) for name in (*names, "archived/old/a.json")]
+
+
 def test_restoring_a_snapshot_never_writes_outside_the_folder(spark, tmp_path, landing):
     paths = ["a.json", "sub/b.json", "../out.json", "/abs.json", "sub/../../out.json"]
     snapshot = frame(spark, ({"file_path": path} for path in paths), "file_path string, content string")

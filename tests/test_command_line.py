@@ -8,7 +8,7 @@ from lateflow.plans.catalog import all_plans
 from lateflow.sources.order_table import DuplicateRecordsError, OrderTable
 from lateflow.sources.topics import FolderTopic
 from lateflow.streaming.current_state import current_orders_table
-from tests.builders import at, land, order, publish
+from tests.builders import at, land, order, publish, stored_orders
 from tests.comparing import records, tuples
 
 
@@ -50,6 +50,9 @@ def test_orders_go_from_sender_to_monitor_and_a_second_pass_changes_nothing(spar
     assert tuples(corrected, "window_start", "total_revenue") == [(at("02:00"), 21.0), (at("02:10"), 10.0)]
     assert "COMPACT" in run("history --table @tables/raw_orders")
     assert "total_revenue|31.0" in run("monitor --table @tables/raw_orders").replace(" ", "")
+    full = run("monitor --table @tables/raw_orders --full").replace(" ", "")
+    assert "|4|1|25.0%|" in full and "past_watermark" in full and "|1|c|1|Lamp|10.0|Northby|" in full
+    assert "|4|31.0|1|2|1|20.0|" in run("reconcile --tables @tables").replace(" ", "")
     assert "ids_missing|0" in run("validate --landing @landing --table @tables/raw_orders").replace(" ", "")
 
 
@@ -59,6 +62,28 @@ def test_a_further_table_is_kept_from_the_topic(spark, tmp_path, run):
     assert tuples(current_orders_table(spark, tmp_path / "current").read(), "amount", "message_count") == [(2.0, 2)]
 
 
+def test_a_table_is_compacted_only_as_what_it_is(spark, tmp_path, run):
+    current = current_orders_table(spark, tmp_path / "current")
+    for amount in (1.0, 2.0):
+        current.upsert(stored_orders(spark, order("a", amount=amount)))
+    OrderTable(spark, tmp_path / "orders").append(stored_orders(spark, order("a"), order("a")))
+    for mistake in ("@current", "@current --kind live-figures", "@orders --kind current-orders"):
+        with pytest.raises(TypeError):
+            run(f"compact --table {mistake}")
+
+    run("compact --table @current --kind current-orders")
+    assert len(current.live_commits()) == 1 and tuples(current.read(), "amount") == [(2.0,)]
+
+
+def test_a_study_reads_the_stored_table_or_one_date_of_it(spark, tmp_path, run):
+    orders = [order("a"), order("a"), *[order("b", at("02:00", 1))] * 3]
+    OrderTable(spark, tmp_path / "orders").append(stored_orders(spark, *orders))
+    run("study --of duplicates --table @orders --output @all")
+    run("study --of duplicates --table @orders --date 2025-03-10 --output @one")
+    found = {name: tuples(spark.read.parquet(str(tmp_path / name)), "order_id", "row_count") for name in ("all", "one")}
+    assert found == {"all": [("a", 2), ("b", 3)], "one": [("b", 3)]}
+
+
 def test_a_failed_merge_fails_the_command(tmp_path, run):
     land(tmp_path / "landing", "twice.json", order("a"), order("a"))
     with pytest.raises(DuplicateRecordsError):

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from lateflow.operators.asof import join_next_event
 from lateflow.operators.ranks import exact_percentiles
 from lateflow.operators.running import max_before, min_after, sum_before, with_running
-from lateflow.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_test, lookup_join, prefilter
+from lateflow.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_test, lookup_join, prefilter, sparse_lookup_join
 from lateflow.sources import scratch
+from lateflow.sources.sizes import broadcast_limit
 from tests.builders import DAY, frame, session_settings
 from tests.comparing import tuples
 
@@ -50,6 +51,23 @@ def test_a_prefilter_keeps_every_match_and_sheds_most_other_rows(spark, either_s
     assert wanted.subtract(kept).count() == 0 and kept.count() < 300
 
 
+@pytest.mark.parametrize("limit", ["10MB", "4k", "-1"], ids=["whole_lookup", "keys_only", "bloom_filter"])
+def test_a_sparse_lookup_join_equals_a_dictionary_whatever_is_broadcast(spark, limit):
+    keys = [None] * 10 + ["0"] * 300 + [str(n) for n in range(600)]
+    values = {str(n): n for n in range(0, 1_000, 10)}
+    rows = frame(spark, ({"key": key} for key in keys), "key string").repartition(4)
+    lookup = frame(spark, ({"key": k, "value": v} for k, v in values.items()), "key string, value int, note string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit, HOT_KEY_ROWS_SETTING: "100"}):
+        found = tuples(sparse_lookup_join(rows, lookup, "key"))
+    assert sorted(found, key=repr) == sorted(((key, values.get(key), None) for key in keys), key=repr)
+
+
+@pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("700", 700), ("700b", 700), ("2k", 2048), ("3GB", 3 << 30)])
+def test_the_broadcast_limit_is_read_in_any_unit(spark, setting, size):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+        assert broadcast_limit(spark) == size
+
+
 def test_percentiles_equal_those_of_a_sorted_list(spark, either_size):
     rng, groups = random.Random(3), defaultdict(list)
     for _ in range(600):

@@ -77,3 +77,11 @@ def test_many_corrections_shuffle_only_the_dates_that_they_touch(spark, tmp_path
     table.merge(late_records(spark, order("a")), ["record_id"])
     plan = explain(table.read())
     assert "Broadcast" not in plan and re.search(r"PartitionFilters: \[.*event_date#\d+ <= 2025-03-09", plan)
+
+
+def test_many_corrections_to_an_uncompacted_table_shuffle_only_the_likely_rows(spark, tmp_path, as_if_large, explain):
+    table = OrderTable(spark, tmp_path)
+    table.append(stored_orders(spark, order("a"), order("b")))
+    table.merge(late_records(spark, order("a")), ["record_id"])
+    before_any_join = explain(table.read()).partition("SortMergeJoin")[0]
+    assert "LeftAnti" in before_any_join and "hashpartitioning(coalesce(order_id" not in before_any_join

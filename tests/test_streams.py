@@ -54,6 +54,19 @@ def test_a_window_is_written_once_closed_and_then_drops_stragglers(spark, tmp_pa
     assert OrderTable(spark, tmp_path / "raw_orders").read().count() == 10
 
 
+def test_orders_from_before_the_epoch_are_counted_until_a_watermark_passes_them(spark, tmp_path, topic):
+    unset_clock = order("a", event_time="1970-01-01T00:01:00+05:30")
+    outputs = {"window": consumer.start_window_revenue, "session": watches.start_customer_sessions}
+    for _ in ("first delivery", "too late"):
+        publish(topic, unset_clock, unset_clock, order("b", datetime(1970, 1, 1)), order("c"))
+        for name, start in outputs.items():
+            start(topic.stream(), tmp_path / name, tmp_path / f"saved_{name}", catch_up=True).awaitTermination()
+
+    found = {name: tuples(spark.read.parquet(str(tmp_path / name)), f"{name}_start", "order_count") for name in outputs}
+    assert found["window"] == [(datetime(1969, 12, 31, 18, 30), 2), (datetime(1970, 1, 1), 1)]
+    assert found["session"] == [(datetime(1969, 12, 31, 18, 31), 2), (datetime(1970, 1, 1), 1)]
+
+
 def test_only_the_very_first_start_skips_to_the_latest_message(spark, tmp_path, topic, capsys):
     def run() -> list[tuple]:
         consumer.run_consumer(spark, topic.log.root, tmp_path, tmp_path / "saved", catch_up=True)
@@ -192,6 +205,8 @@ def test_a_location_names_the_kind_of_topic(spark, tmp_path, small_data):
     broker = open_topic(spark, "kafka://one:9092,two:9092/orders")
     assert isinstance(broker, KafkaTopic)
     assert (broker.name, broker.options) == ("orders", {"kafka.bootstrap.servers": "one:9092,two:9092"})
+    paced = open_topic(spark, "kafka://one:9092/orders?maxOffsetsPerTrigger=500")
+    assert paced.options == {"kafka.bootstrap.servers": "one:9092", "maxOffsetsPerTrigger": "500"}
     assert isinstance(open_topic(spark, tmp_path), FolderTopic)
     assert isinstance(open_topic(spark, f"{small_data}/order_messages.parquet"), RecordedTopic)
 
