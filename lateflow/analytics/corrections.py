@@ -5,13 +5,13 @@ merged: the order columns, a unique ``record_id``, and the ``run_id`` of their b
 ``images`` are rows before and after a merge, from :func:`lateflow.operators.upsert.merge_images`.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lateflow.functions.latency import fractional_latency
 from lateflow.functions.times import utc_date
 from lateflow.operators.layout import having
-from lateflow.operators.running import max_before, min_after, sum_before, time_slice, with_running
+from lateflow.operators.running import min_after, sum_before, time_slice, with_running
 from lateflow.operators.skew import hot_key_test
 from lateflow.operators.upsert import INSERTED, UPDATED, has_action, keyed, keyless, with_stored_rows
 from lateflow.schema import CORRECTED_COLUMNS
@@ -140,11 +140,12 @@ def version_history(observations: DataFrame) -> DataFrame:
     """
     timed = having(observations, "order_id", "ingest_ts").select("order_id", "ingest_ts", "amount", "status")
     is_hot = hot_key_test(timed, ["order_id"])
-    if is_hot is None:
-        return _versions(_one_per_instant(timed.repartition("order_id")), None)
-    short = _one_per_instant(timed.where(~is_hot).repartition("order_id"))
-    long = materialize(_one_per_instant(timed.where(is_hot)))
-    return _versions(short, None).union(_versions(long, time_slice("ingest_ts")))
+    short = timed if is_hot is None else timed.where(~is_hot)
+    versions = _versions(_one_per_instant(short.repartition("order_id")), "order_id")
+    if is_hot is not None:
+        sliced = _one_per_instant(timed.where(is_hot)).withColumn("slice", time_slice("ingest_ts"))
+        versions = versions.unionByName(_across_slices(materialize(_versions(sliced, "order_id", "slice"))))
+    return versions.select("order_id", "version_no", "state.*", "valid_from", "valid_to")
 
 
 def revenue_by_lag(observations: DataFrame, max_lag_days: int = 3) -> DataFrame:
@@ -178,16 +179,53 @@ def _one_per_instant(observations: DataFrame) -> DataFrame:
     return observations.groupBy("order_id", "ingest_ts").agg(F.max(F.struct("amount", "status")).alias("state"))
 
 
-def _versions(states: DataFrame, slices: Column | None) -> DataFrame:
-    previous = {"previous": max_before(F.struct("ingest_ts", "state"))}
-    starts = with_running(states, ["order_id"], ["ingest_ts"], previous, slices).where(
-        ~F.col("state").eqNullSafe(F.col("previous.state"))
+def _versions(states: DataFrame, *keys: str) -> DataFrame:
+    """One numbered row for each run of equal states within ``keys``."""
+    in_turn = Window.partitionBy(*keys).orderBy("ingest_ts")
+    return (
+        states.withColumn("previous", F.lag("state").over(in_turn))
+        .where(~F.col("state").eqNullSafe(F.col("previous")))
+        .select(
+            *keys,
+            F.row_number().over(in_turn).alias("version_no"),
+            "state",
+            F.col("ingest_ts").alias("valid_from"),
+            F.lead("ingest_ts").over(in_turn).alias("valid_to"),
+        )
     )
-    neighbours = {"earlier": sum_before(F.lit(1)), "valid_to": min_after(F.col("ingest_ts"))}
-    return with_running(starts, ["order_id"], ["ingest_ts"], neighbours, slices).select(
-        "order_id",
-        (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("version_no"),
-        "state.*",
-        F.col("ingest_ts").alias("valid_from"),
-        "valid_to",
+
+
+def _across_slices(versions: DataFrame) -> DataFrame:
+    """Join up versions that were found slice by slice. Only one row per slice is put in order for this.
+
+    A slice's first version is none if it merely continues the state in which the slice before ended.
+    """
+    number, continues = F.col("version_no"), F.col("continues")
+    is_first, is_last = number == 1, F.col("valid_to").isNull()
+    before = F.lag("last_state").over(Window.partitionBy("order_id").orderBy("slice"))
+    summaries = (
+        versions.where(is_first | is_last)
+        .groupBy("order_id", "slice")
+        .agg(
+            F.max(F.when(is_first, F.struct("state", "valid_from", "valid_to"))).alias("first"),
+            F.max(F.when(is_last, F.col("state"))).alias("last_state"),
+            F.max(number).alias("found"),
+        )
+        .withColumn("continues", F.col("first.state").eqNullSafe(before))
+    )
+    neighbours = {
+        "earlier": sum_before(F.col("found") - continues.cast("int")),
+        "next_start": min_after(F.when(continues, F.col("first.valid_to")).otherwise(F.col("first.valid_from"))),
+    }
+    slices = with_running(summaries, ["order_id"], ["slice"], neighbours, None)
+    return (
+        versions.join(slices, ["order_id", "slice"])
+        .where(~(is_first & continues))
+        .select(
+            "order_id",
+            (F.coalesce("earlier", F.lit(0)) + number - continues.cast("int")).cast("int").alias("version_no"),
+            "state",
+            "valid_from",
+            F.coalesce("valid_to", "next_start").alias("valid_to"),
+        )
     )

@@ -5,26 +5,20 @@ garbage. Here a text is placed inside an envelope object whose last field is onl
 the text is well formed to its very end.
 """
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# The envelope's last field. No text can guess its name, and so none can close the envelope itself.
+_END = f"end_{secrets.token_hex(6)}"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_STARTING_WITH_BRACE = r'"(\{|\\u007[bB])'
 
@@ -37,22 +31,36 @@ def parse_object(text: Column, schema: StructType) -> Column:
     names the last counts. Clean text is parsed once; only text with an error is parsed again,
     to tell a wrongly typed field from broken syntax.
     """
-    untyped = StructType(
-        [f if f.dataType == StringType() else StructField(f.name, VariantType()) for f in schema]
+    typed = {field.name: field.dataType for field in schema if field.dataType != StringType()}
+    if not typed:
+        return _parse_value(text, schema)
+
+    def field_by_field(readings: Column) -> Column:
+        plain, tagged = readings["plain"], readings["tagged"]
+        values = {name: plain[name] for name in schema.names}
+        values |= {name: _typed_value(tagged[f"s{name}"], data_type) for name, data_type in typed.items()}
+        return F.when(plain.isNotNull(), F.struct(*(value.alias(name) for name, value in values.items())))
+
+    as_texts = F.struct(
+        _parse_value(text, _text_fields(schema.names)).alias("plain"),
+        _parse_value(_tag_strings(text), _text_fields(f"s{name}" for name in typed)).alias("tagged"),
     )
+    return F.coalesce(_parse_value(text, schema), _bind(as_texts, field_by_field))
 
-    def typed(value: Column) -> Column:
-        fields = [_typed_field(value[f.name], f.dataType).alias(f.name) for f in schema]
-        return F.when(value.isNotNull(), F.struct(*fields))
 
-    return F.coalesce(_parse_value(text, schema), _bind(_parse_value(text, untyped), typed))
+def opens_object(text: Column) -> Column:
+    """Whether ``text`` begins like a JSON object. The rest of it may still be broken."""
+    return text.rlike(r"^\s*\{")
 
 
 def object_texts(document: Column) -> Column:
-    """The JSON text of each object in a document that is one object or an array.
+    """The JSON text of each object in a document that is one object or an array; otherwise null."""
+    single = _bind(_parse_value(document, StringType()), lambda v: F.when(v.isNotNull(), F.array(v)))
+    return F.when(opens_object(document), single).otherwise(objects_in_array(document))
 
-    Array elements that are not objects are skipped. Any other document gives null.
-    """
+
+def objects_in_array(document: Column) -> Column:
+    """The JSON text of each object in an array, without its other elements; null for any other text."""
 
     def elements(text: Column) -> Column:
         return _parse_array(text, StringType())
@@ -65,12 +73,7 @@ def object_texts(document: Column) -> Column:
     ambiguous = F.array_compact(
         F.zip_with(elements(document), elements(_tag_strings(document)), objects_only)
     )
-    single = _bind(_parse_value(document, StringType()), lambda v: F.when(v.isNotNull(), F.array(v)))
-    return (
-        F.when(document.rlike(r"^\s*\{"), single)
-        .when(document.rlike(_STRING_STARTING_WITH_BRACE), ambiguous)
-        .otherwise(unambiguous)
-    )
+    return F.when(document.rlike(_STRING_STARTING_WITH_BRACE), ambiguous).otherwise(unambiguous)
 
 
 def object_members(text: Column) -> Column:
@@ -118,33 +121,33 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _parse_array(text: Column, element: DataType) -> Column:
     """The elements of a JSON array; null on any error of syntax or type."""
-    return _parse_enveloped(('{"values":', ',"complete":true}'), text, element, lambda values: values)
+    return _parse_enveloped(('{"values":', f',"{_END}":true}}'), text, element, lambda values: values)
 
 
 def _parse_value(text: Column, data_type: DataType) -> Column:
     """Exactly one JSON value; null on any error of syntax or type."""
-    envelope = ('{"values":[', '],"complete":true}')
+    envelope = ('{"values":[', f'],"{_END}":true}}')
     return _parse_enveloped(envelope, text, data_type, lambda values: F.when(F.size(values) == 1, values[0]))
 
 
 def _parse_enveloped(
     envelope: tuple[str, str], text: Column, element: DataType, use: Callable[[Column], Column]
 ) -> Column:
-    schema = StructType().add("values", ArrayType(element)).add("complete", BooleanType()).add("error", StringType())
+    schema = StructType().add("values", ArrayType(element)).add(_END, BooleanType()).add("error", StringType())
     before, after = map(F.lit, envelope)
     return _bind(
         F.from_json(F.concat(before, text, after), schema, _OPTIONS),
-        lambda parsed: F.when(parsed["complete"] & parsed["error"].isNull(), use(parsed["values"])),
+        lambda parsed: F.when(parsed[_END] & parsed["error"].isNull(), use(parsed["values"])),
     )
 
 
-def _typed_field(value: Column, data_type: DataType) -> Column:
-    """A field that was parsed without its type, kept only if its JSON type fits."""
-    if data_type == StringType():
-        return value
-    json_type = F.schema_of_variant(value)
-    fits = json_type == "BOOLEAN" if data_type == BooleanType() else ~json_type.isin("STRING", "BOOLEAN")
-    return F.when(fits, value.try_cast(data_type))
+def _text_fields(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _typed_value(tagged: Column, data_type: DataType) -> Column:
+    """A number or boolean from its JSON text; null for any other type, since a tagged string never casts."""
+    return F.when(tagged.isin("true", "false") == (data_type == BooleanType()), tagged.try_cast(data_type))
 
 
 def _tag_strings(text: Column) -> Column:

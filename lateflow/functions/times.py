@@ -1,6 +1,6 @@
 """Time arithmetic on epoch microseconds, so that the session's time zone never matters."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,6 +62,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(slot(ts, DAY).cast("int"))
 
 
+def date_literal(day: date | None) -> Column:
+    """A constant date. ``lit`` alone fails for the years before 1000, which a broken clock can report."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def utc_hour_of_day(ts: Column | str) -> Column:
     """The UTC hour of an instant, 0 to 23."""
     return F.pmod(slot(ts, HOUR), F.lit(24)).cast("int")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateflow.functions.times import floor_time, utc_date
+from lateflow.functions.times import date_literal, floor_time, utc_date
 from lateflow.operators.layout import having
 from lateflow.operators.skew import lookup_join, null_safe_join
 from lateflow.operators.upsert import INSERTED, UPDATED, has_action
@@ -41,7 +41,7 @@ def refresh_aggregate(table: OrderTable, aggregate: KeyedTable) -> Commit | None
         window = floor_time("event_ts", WINDOW).alias("changed_window")
         windows = materialize(having(table.changed_since(seen, version), "event_ts").select(window).distinct())
         dates = windows.agg(F.collect_set(utc_date("changed_window"))).first()[0]
-        orders = orders.where(F.col("event_date").isin(dates)).select("*", window)
+        orders = orders.where(F.col("event_date").isin(*map(date_literal, dates))).select("*", window)
         orders = lookup_join(orders, windows, ["changed_window"], "inner")
     return aggregate.upsert(window_revenue(orders), BatchKey(_FOLLOWED_TABLE, version))
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lateflow.functions.json_text import object_texts, parse_object, utf8_text
+from lateflow.functions.json_text import objects_in_array, opens_object, parse_object, utf8_text
 from lateflow.functions.times import format_time_text, parse_time_text
+from lateflow.operators.layout import having
 from lateflow.schema import ORDER_FIELDS, ORDER_SCHEMA, TIME_TEXT_OF
 
 
@@ -26,10 +27,11 @@ def decode_documents(files: DataFrame, schema: StructType = ORDER_SCHEMA, *, kee
 
     An unreadable or empty file gives no row, or with ``keep_empty`` one whose number is null.
     """
-    numbered = files.select("*", _splitter()).withColumn("record_no", F.col("record_no") + 1)
-    if not keep_empty:
-        numbered = numbered.where(F.col("record_no").isNotNull())
-    return decode_messages(numbered, schema).drop("content", "payload", "is_object")
+    texts = files.withColumn("content", utf8_text("content")).withColumn("_single", opens_object(F.col("content")))
+    # Splitting an array also validates it. A single object is parsed only once, as it is decoded.
+    number = F.when(~F.col("_single") | F.col("is_object"), F.col("record_no") + 1)
+    records = decode_messages(texts.select("*", _splitter()), schema).withColumn("record_no", number)
+    return (records if keep_empty else having(records, "record_no")).drop("content", "_single", "payload", "is_object")
 
 
 def order_json(fields: Sequence[str] = ORDER_FIELDS) -> Column:
@@ -46,7 +48,8 @@ def encode_orders(orders: DataFrame) -> DataFrame:
 # These two expressions take thousands of calls into the JVM to build, so each is built only once.
 @cache
 def _splitter() -> Column:
-    return F.posexplode_outer(object_texts(utf8_text("content"))).alias("record_no", "payload")
+    payloads = F.when(F.col("_single"), F.array("content")).otherwise(objects_in_array(F.col("content")))
+    return F.posexplode_outer(payloads).alias("record_no", "payload")
 
 
 @cache

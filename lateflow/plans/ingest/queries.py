@@ -147,7 +147,7 @@ def stream_divert_late(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_encode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored orders as JSON messages, and show each payload with what the consumer reads from it."""
     topic = FolderTopic(spark, scratch_folder(spark))
-    topic.publish(encode_orders(load(spark, data_dir, "raw_orders")))
+    topic.publish(encode_orders(load_for_parsing(spark, data_dir, "raw_orders")))
     return decode_messages(topic.read()).select(F.col("payload").cast("string"), *ORDER_FIELDS)
 
 

@@ -1,6 +1,7 @@
 WITH
 fields AS (SELECT column_name AS field_name, column_type = 'VARCHAR' AS is_text FROM (DESCRIBE raw_orders)),
-cells AS (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM raw_orders) ON COLUMNS(*) INTO NAME field_name VALUE cell)
+one_zero AS (SELECT * REPLACE (if(amount = 0, 0, amount) AS amount) FROM raw_orders),
+cells AS (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM one_zero) ON COLUMNS(*) INTO NAME field_name VALUE cell)
 SELECT
     field_name,
     (SELECT count(*) FROM raw_orders) AS total_rows,

@@ -41,7 +41,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input that holds JSON, spread over all cores even if it is one small file."""
+    """Read an input that holds or becomes JSON, spread over all cores even if it is one small file."""
     rows = load(spark, data_dir, name)
     return spread_small_input(rows, estimated_bytes(rows))
 

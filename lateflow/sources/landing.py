@@ -56,7 +56,7 @@ class LandingFolder:
         return decode_documents(self.read_files(self.waiting_files()).select("file_path", "content"), schema)
 
     def move_files(self, files: DataFrame, target: SharedPath) -> DataFrame:
-        """When evaluated, move the listed files to ``target`` under their names and add ``moved``."""
+        """When evaluated, each task moves its ``files`` to ``target`` under their names and adds ``moved``."""
         return _move(files, F.col("file_path"), self.root, target)
 
     def land(self, orders: DataFrame, batch: BatchKey) -> None:
@@ -71,7 +71,7 @@ class LandingFolder:
         outbox = (self.root / "_outbox").create_once(label, lambda staged: writer.text(str(staged), compression="none"))
         parts = _list(outbox, recursive=False).where(F.col("file_path").startswith("part-") & (F.col("file_bytes") > 0))
         name = F.regexp_replace("file_path", r"^part-(\d+)-.*-c(\d+)\.txt$", f"late_orders_{label}_$1_$2.json")
-        evaluate(_move(parts, name, outbox, self.root))
+        evaluate(_move(_spread(parts), name, outbox, self.root))
 
     def restore(self, snapshot: DataFrame) -> None:
         """Recreate files from a table of ``file_path`` and ``content``; null content makes an empty file.
@@ -93,7 +93,7 @@ def _list(folder: SharedPath, recursive: bool) -> DataFrame:
 
 
 def _move(files: DataFrame, name: Column, source: SharedPath, target: SharedPath) -> DataFrame:
-    moves = _spread(files.select(*FILE_COLUMNS, name.alias("target_name")))
+    moves = files.select(*FILE_COLUMNS, name.alias("target_name"))
     mover = partial(file_tasks.move_files, str(source), str(target))
     return moves.mapInArrow(mover, f"{FILE_SCHEMA}, target_name string, moved boolean")
 
@@ -102,5 +102,6 @@ def _spread(files: DataFrame, file_count: int | None = None) -> DataFrame:
     """Deal file names out to tasks by number: adaptive execution would go by the names' few bytes."""
     tasks = files.sparkSession.sparkContext.defaultParallelism
     if file_count is not None:
-        tasks = max(min(tasks, file_count // _LEAST_FILES_PER_TASK), file_count // _MOST_FILES_PER_TASK + 1)
+        waves = file_count // (tasks * _MOST_FILES_PER_TASK) + 1
+        tasks = min(tasks * waves, file_count // _LEAST_FILES_PER_TASK + 1)
     return files.repartition(tasks, "file_path")

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from lateflow.functions.latency import whole_second_latency
 from lateflow.functions.measures import sum_or_zero
-from lateflow.functions.times import utc_date
+from lateflow.functions.times import date_literal, utc_date
 from lateflow.operators.layout import conform
 from lateflow.operators.skew import lookup_join, prefilter, sparse_lookup_join
 from lateflow.operators.upsert import INSERTED, KEPT, UPDATED, latest_records, with_stored_rows
@@ -137,7 +137,7 @@ class OrderTable(VersionedTable):
 
     def read_date(self, event_date: date | None) -> DataFrame:
         """The orders of one UTC event date. Of a compacted table only that date's files are read."""
-        return self.read_annotated().where(F.col("event_date").eqNullSafe(event_date)).drop(*ANNOTATIONS)
+        return self.read_annotated().where(F.col("event_date").eqNullSafe(date_literal(event_date))).drop(*ANNOTATIONS)
 
     def read_annotated(self, version: int | None = None) -> DataFrame:
         """:meth:`read` with each row's ``event_date``, its ``data_file``, and its ``merge_action``.
@@ -238,7 +238,9 @@ def _is_updated_date(merges: Sequence[Commit]) -> Column:
     bounds = (commit.metrics[name] for commit in merges for name in ("first_updated_day", "last_updated_day"))
     dates = [date(1970, 1, 1) + timedelta(days=day) for day in bounds if day is not None]
     event_date = F.col("event_date")
-    return event_date.isNull() | event_date.between(min(dates), max(dates)) if dates else event_date.isNull()
+    if not dates:
+        return event_date.isNull()
+    return event_date.isNull() | event_date.between(date_literal(min(dates)), date_literal(max(dates)))
 
 
 @cache

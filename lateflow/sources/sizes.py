@@ -38,7 +38,7 @@ def measured(rows: DataFrame) -> DataFrame:
 
 
 def spread_small_input(rows: DataFrame, file_bytes: int) -> DataFrame:
-    """Shuffle an input by its unique first column if Spark would not split it among the cores.
+    """Shuffle an input by its first column, an id, if Spark would not split it among the cores.
 
     Parsing JSON costs far more than this shuffle. A large input is split anyway and is left alone.
     """

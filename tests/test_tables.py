@@ -1,7 +1,7 @@
 """Stored tables: whole commits, replays, concurrent writers, growing schemas and compaction."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,3 +151,13 @@ def test_the_corrected_aggregate_follows_the_table_and_rewrites_only_changed_win
     table.compact()
     assert refreshed_groups() == 3
     assert refresh_aggregate(table, aggregate) is None
+
+
+def test_an_order_from_the_year_one_is_corrected_and_restated_like_any_other(spark, as_if_large, tmp_path):
+    table, aggregate = OrderTable(spark, tmp_path / "orders"), corrected_aggregate(spark, tmp_path / "windows")
+    table.append(stored_orders(spark, order("a", datetime(1, 1, 2))))
+    table.compact()
+    refresh_aggregate(table, aggregate)
+    table.merge(late_records(spark, order("a", amount=4.0)), TIE_BREAK)
+    refresh_aggregate(table, aggregate)
+    assert tuples(table.read_date(date(1, 1, 2)), "amount") == tuples(aggregate.read(), "total_revenue") == [(4.0,)]
