@@ -25,27 +25,32 @@ _KEY_BYTES_THAT_FILL_THE_FILTER = 1 << 30
 _BROADCASTS_WORTH_A_FILTER = 100
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str | Column]) -> Column | None:
-    """A condition that holds for the rows of the most frequent keys, or None if no key is hot.
+def hot_values(rows: DataFrame, value: Column) -> list:
+    """The most frequent of the values that too many rows share for one task; none if ``rows`` are few.
 
-    The keys are found in a thin sample. They only choose a row's route through a plan, so
-    missing or mistaking one costs time and never changes a result.
+    They are found in a thin sample, and ``value`` is computed for that alone. They only choose a
+    row's route through a plan, so missing or mistaking one costs time and never changes a result.
     """
     if fits_broadcast(rows):
-        return None
+        return []
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / hot_rows)
-    digest = F.xxhash64(*keys)
     frequent = (
-        rows.select(digest.alias("digest"))
-        .sample(fraction, seed=0)
-        .groupBy("digest")
+        rows.sample(fraction, seed=0)
+        .groupBy(value.alias("value"))
         .count()
         .where(F.col("count") >= hot_rows * fraction)
         .orderBy(F.desc("count"))
         .take(_MOST_HOT_KEYS)
     )
-    return digest.isin([row.digest for row in frequent]) if frequent else None
+    return [row.value for row in frequent]
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str | Column]) -> Column | None:
+    """A condition that holds for the rows of the hot keys, null ones too, or None if no key is hot."""
+    digest = F.xxhash64(*keys)
+    frequent = hot_values(rows, digest)
+    return digest.isin(frequent) if frequent else None
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

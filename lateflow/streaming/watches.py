@@ -1,23 +1,28 @@
 """Watermarked streams that watch how late orders behave. Each appends final rows to a Parquet table."""
 
+import json
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lateflow.functions.json_text import parse_object, utf8_text
 from lateflow.functions.measures import order_measures
 from lateflow.functions.times import MINUTE, SECOND, interval_text, micros, micros_between, shift, slot
 from lateflow.operators.codec import decode_documents, decode_messages
 from lateflow.operators.layout import having
+from lateflow.operators.skew import hot_values
 from lateflow.operators.windows import flatten_window
 from lateflow.schema import WATERMARK_DELAY, WINDOW, order_fields
 from lateflow.sources.landing import is_input_file
-from lateflow.sources.paths import Location
+from lateflow.sources.paths import Location, SharedPath
 from lateflow.streaming.runtime import append_to_folder
 
 # Spark's watermark starts at the epoch and drops all before it. Any event time, moved on by this, lies after it.
 _HEAD_START = timedelta(days=2_000 * 365)
+_SALTS_OF_A_HOT_ID = 128
 
 
 def start_sliding_late_rate(
@@ -66,6 +71,12 @@ def start_customer_sessions(
     return append_to_folder(sessions, table_dir, checkpoint_dir, catch_up)
 
 
+def hot_order_ids(past_messages: DataFrame) -> list[str]:
+    """The order ids that have been sent so often that one task should not get all of their messages."""
+    order_id = parse_object(utf8_text("payload"), order_fields("order_id"))["order_id"]
+    return [value for value in hot_values(past_messages, order_id) if value is not None]
+
+
 def start_copy_matching(
     messages: DataFrame,
     files: DataFrame,
@@ -73,6 +84,7 @@ def start_copy_matching(
     checkpoint_dir: Location,
     *,
     tolerance: timedelta = 10 * MINUTE,
+    hot_ids: Sequence[str] = (),
     catch_up: bool = False,
 ) -> StreamingQuery:
     """Pair each message flagged late with the records of its order that landed within ``tolerance``.
@@ -80,7 +92,12 @@ def start_copy_matching(
     ``files`` is a stream of ``file_path``, ``modified_ts`` and ``content``. The join key holds a
     period of time besides the order id, so a much repeated id is spread over many tasks and only
     compared with its neighbours in time. The watermarks let both sides forget what is too old.
+
+    The messages of ``hot_ids`` are spread even within a period, and their records are copied to meet
+    them. Saved state depends on that list, so a restart keeps the one from the very first start.
     """
+    saved_ids = SharedPath(messages.sparkSession, checkpoint_dir).remember("hot_ids", json.dumps(list(hot_ids)))
+    salts = F.when(F.col("order_id").isin(json.loads(saved_ids)), _SALTS_OF_A_HOT_ID).otherwise(1)
     period = 2 * tolerance
     delay = interval_text(WATERMARK_DELAY)
     reachable = F.sequence(*(slot(shift("broker_ts", offset), period) for offset in (-tolerance, tolerance)))
@@ -89,16 +106,18 @@ def start_copy_matching(
         .where("is_late")
         .select("message_id", "order_id", "broker_ts", F.col("amount").alias("sent_amount"))
         .withColumn("period", F.explode(reachable))
+        .withColumn("salt", F.pmod(F.hash("message_id"), salts))
         .withWatermark("broker_ts", delay)
     )
     records = (
         having(decode_documents(files.where(is_input_file()), order_fields("order_id", "amount")), "order_id")
         .withColumn("period", slot("modified_ts", period))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         .withWatermark("modified_ts", delay)
     )
     span = F.expr(f"INTERVAL {interval_text(tolerance)}")
     pairs = (
-        late_messages.join(records, ["order_id", "period"])
+        late_messages.join(records, ["order_id", "period", "salt"])
         .where(F.col("modified_ts").between(F.col("broker_ts") - span, F.col("broker_ts") + span))
         .select(
             "message_id",

@@ -153,7 +153,8 @@ def test_diverted_orders_come_back_through_the_backfill(spark, tmp_path, topic):
     assert tuples(table.read(), "order_id") == [(None,), ("late",), ("prompt",)]
 
 
-def test_a_late_order_is_paired_with_a_copy_that_lands_after_a_restart(spark, tmp_path):
+@pytest.mark.parametrize("hot_at_first", [[], ["a"]])
+def test_a_late_order_is_paired_with_a_copy_that_lands_after_a_restart(spark, tmp_path, hot_at_first):
     def deliver(folder: str, schema: StructType, *rows: dict) -> DataFrame:
         frame(spark, rows, schema).coalesce(1).write.parquet(str(tmp_path / folder), mode="append")
         return stream_parquet(spark, tmp_path / folder, schema)
@@ -164,11 +165,12 @@ def test_a_late_order_is_paired_with_a_copy_that_lands_after_a_restart(spark, tm
         {"file_path": f"{n}.json", "modified_ts": at(time), "content": as_json(late)}
         for n, time in enumerate(["02:08:59.999999", "02:09", "02:29", "02:29:00.000001"])
     ]
-    for new_messages, new_files in [(sent, landed[:2]), ([], landed[2:])]:
+    for new_messages, new_files, hot_ids in [(sent, landed[:2], hot_at_first), ([], landed[2:], [])]:
         messages = deliver("topic", MESSAGE_SCHEMA, *new_messages)
         files = deliver("files", SCHEMAS["landing_files"], *new_files)
-        query = watches.start_copy_matching(messages, files, tmp_path / "pairs", tmp_path / "saved", catch_up=True)
-        query.awaitTermination()
+        watches.start_copy_matching(
+            messages, files, tmp_path / "pairs", tmp_path / "saved", hot_ids=hot_ids, catch_up=True
+        ).awaitTermination()
     pairs = spark.read.parquet(str(tmp_path / "pairs"))
     assert tuples(pairs, "file_path", "gap_seconds") == [("1.json", -600.0), ("2.json", 600.0)]
 
