@@ -91,7 +91,7 @@ def later_leaves(rows: DataFrame, depth: int, group_suffixes: int, passes: int)
 def partition_by_prefix(
     rows: DataFrame, depth: int, group_suffixes: int, most_crowded: int = _MOST_CROWDED_PREFIXES
 ) -> PrefixPartition:
-    """Find the crowded prefixes from evenly spaced suffixes of the whole corpus.
+    """Find the crowded prefixes from suffixes drawn all over the corpus.
 
     At most ``most_crowded`` are collected. If there are more, all prefixes start out longer, which makes
     the shortest crowded ones needless.
@@ -144,10 +144,12 @@ def _later(suffixes: Suffixes) -> np.ndarray:
 
 
 def _probe(depth: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All prefixes, the empty one too, of every ``stride``-th suffix."""
+    """All prefixes, the empty one too, of one suffix in ``stride``. A fixed step would miss periodic text."""
     for block in text_blocks(batches):
         words = split_words(block["text"])
-        starts = windows(bounds_of(words), depth)[1][block["variant"][0].as_py() % stride :: stride]
+        _, starts = windows(bounds_of(words), depth)
+        draws = np.random.default_rng(abs(block["doc"][0].as_py()))
+        starts = draws.choice(starts, draws.binomial(len(starts), 1 / stride), replace=False)
         hasher = RunHasher(hash_words(words.values.take((starts[:, None] + np.arange(depth)).ravel())))
         lengths = np.tile(np.arange(depth + 1, dtype=np.int32), len(starts))
         prefixes = hasher.hash(np.repeat(np.arange(len(starts)) * depth, depth + 1), lengths)
