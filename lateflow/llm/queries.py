@@ -19,6 +19,7 @@ from lateflow.sources.sizes import estimated_bytes, spread_small_input
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 TOXIC_ABOVE = 0.5
+CONVERSATION_LIMITS = packing.Limits(tokens=4096, segments=16, loss_tokens=3072)
 
 _LANGUAGE_FOLDS, _HELD_OUT_FOLD = 4, 2
 _REPORTED_ON_SIGHT = (secret_scan.ASSIGNMENT, secret_scan.ACCESS_KEY, secret_scan.HEX_KEY)
@@ -64,10 +65,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Instruction data in sequences of which at most 60 % bear loss, so that all weigh about the same in a step."""
-    turns = read_table(spark, data_dir, "conversations")
-    limits = packing.Limits(tokens=4096, segments=16, loss_tokens=2458)
-    pieces = packing.pack_examples(packing.conversation_examples(turns, tokenizer_file(), END_ID), limits)
+    """Instruction data in sequences of which at most three quarters bear loss, so that none dominates a step."""
+    examples = packing.conversation_examples(read_table(spark, data_dir, "conversations"), tokenizer_file(), END_ID)
+    pieces = packing.pack_examples(examples, CONVERSATION_LIMITS)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "loss_mask")
 
 
