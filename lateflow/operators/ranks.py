@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lateflow.functions.measures import nearest_rank
 from lateflow.operators.skew import lookup_join
-from lateflow.sources.sizes import measured
+from lateflow.sources.scratch import materialize
 
 # A band spans about a million whole values: roughly a second, for values in microseconds.
 _BAND_BITS = 20
@@ -58,7 +58,7 @@ def exact_percentiles(
 
     band = Window.partitionBy(*keys, "_band").orderBy("_value")
     return (
-        lookup_join(valued.drop(*counts), measured(wanted_bands), [*keys, "_band"], "inner")
+        lookup_join(valued.drop(*counts), materialize(wanted_bands), [*keys, "_band"], "inner")
         .groupBy(*keys, *totals, "_band", "_below", "_value")
         .agg(F.count("*").alias("_copies"))
         .withColumn("_position", below + F.sum("_copies").over(band))

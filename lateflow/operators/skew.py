@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lateflow.sources.sizes import broadcast_limit, estimated_bytes, fits_broadcast
+from lateflow.sources.scratch import materialize
+from lateflow.sources.sizes import fits_broadcast
 
 HOT_KEY_ROWS_SETTING = "spark.lateflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -19,20 +20,14 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 50
 _MOST_HOT_KEYS = 2_000
 _LEAST_SALTS = 256
-# 2^27 bits in all. With ten million keys in them, about one other key in a hundred gets through.
-_FILTER_WORDS = 1 << 21
-_KEY_BYTES_THAT_FILL_THE_FILTER = 1 << 30
-_BROADCASTS_WORTH_A_FILTER = 100
 
 
 def hot_values(rows: DataFrame, value: Column) -> list:
-    """The most frequent of the values that too many rows share for one task; none if ``rows`` are few.
+    """The most frequent of the values that too many rows share for one task.
 
     They are found in a thin sample, and ``value`` is computed for that alone. They only choose a
     row's route through a plan, so missing or mistaking one costs time and never changes a result.
     """
-    if fits_broadcast(rows):
-        return []
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / hot_rows)
     frequent = (
@@ -54,7 +49,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str | Column]) -> Column | None
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or anti join on equally named ``keys`` in which null matches null."""
+    """An inner, left, semi or anti join on equally named ``keys`` in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     equal = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
@@ -68,57 +63,59 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if fits_broadcast(lookup):
         return null_safe_join(rows, F.broadcast(lookup), keys, how)
-    is_hot = hot_key_test(rows, keys)
+    return _salted_join(rows, lookup, keys, how)
+
+
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side. The rows of that side are spread over many tasks."""
+    if fits_broadcast(right):
+        return null_safe_join(left, F.broadcast(right), keys)
+    is_hot = hot_key_test(right, keys)
     if is_hot is None:
-        return null_safe_join(rows, lookup, keys, how)
-    salts = max(_LEAST_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # The input partition separates even identical rows, and is the same when a task is rerun.
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = null_safe_join(
-        rows.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how
-    )
-    return salted.drop("_salt")
+        return _salted_join(left, right, keys, "inner")
+    ordinary = _salted_join(left.where(~is_hot), right.where(~is_hot), keys, "inner")
+    return ordinary.unionByName(_salted_join(right.where(is_hot), left.where(is_hot), keys, "inner"))
 
 
-def sparse_lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def sparse_lookup_join(rows: DataFrame, lookup: DataFrame, key: str, may_match: Column | None = None) -> DataFrame:
     """A left :func:`lookup_join` for a ``lookup``, without a null key, that matches few of the rows.
 
-    If the lookup is too large to broadcast, the rows are scanned twice: those that may have a match
-    are shuffled to meet it, and all others are led past the shuffle.
+    If the lookup is too large to broadcast, the rows that cannot have a match are led past the shuffle:
+    those that fail ``may_match``, or, if the keys alone can be broadcast, those without one of them.
     """
-    sieve = None if fits_broadcast(lookup) else _key_sieve(rows, lookup, key)
-    if sieve is None:
-        return lookup_join(rows, lookup, [key])
-    candidates, others = (rows.join(*sieve, how) for how in ("left_semi", "left_anti"))
-    return others.unionByName(lookup_join(candidates, lookup, [key]), allowMissingColumns=True)
+    if fits_broadcast(lookup):
+        return null_safe_join(rows, F.broadcast(lookup), [key], "left")
+    if fits_broadcast(keys := lookup.select(key)):
+        candidates, others = (null_safe_join(rows, F.broadcast(keys), [key], how) for how in ("left_semi", "left_anti"))
+    elif may_match is not None:
+        candidates, others = rows.where(may_match), rows.where(~may_match)
+    else:
+        return _salted_join(rows, lookup, [key], "left")
+    return others.unionByName(_salted_join(candidates, lookup, [key], "left"), allowMissingColumns=True)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Shed, without shuffling them, most rows whose ``key`` is not in ``wanted``. All others stay.
+    """The rows whose text ``key`` is one of the non-null ones in ``wanted``. This thins a table for a batch.
 
-    This thins a large table before an exact join with a batch.
+    The distinct keys are broadcast if they really fit. Otherwise this is a shuffled semi-join, before
+    which Spark's runtime filter sheds most rows of a large table.
     """
-    sieve = _key_sieve(rows, wanted, key)
-    return rows if sieve is None else rows.join(*sieve, "left_semi")
+    keys = wanted.select(key).where(F.col(key).isNotNull()).distinct()
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys.toDF("_wanted")), F.col(key) == F.col("_wanted"), "left_semi")
+    # Spark builds a runtime filter only from a plain scan with a comparison, which this one always passes.
+    return _salted_join(rows, materialize(keys).where(F.col(key) >= ""), [key], "left_semi")
 
 
-def _key_sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, Column] | None:
-    """A broadcast side and a join condition that every row with a wanted key meets, and few others.
-
-    Few keys are broadcast as they are. More are summed up in a Bloom filter of fixed size. None
-    means that the table is too small to repay such a filter, or that the keys would fill it up.
-    """
-    keys, limit = wanted.select(key), broadcast_limit(rows.sparkSession)
-    key_bytes = estimated_bytes(keys)
-    if key_bytes <= limit:
-        return F.broadcast(keys.toDF("_wanted")), F.col(key) == F.col("_wanted")
-    if key_bytes > _KEY_BYTES_THAT_FILL_THE_FILTER or estimated_bytes(rows) <= _BROADCASTS_WORTH_A_FILTER * limit:
-        return None
-
-    # The low bits of a key's hash choose a word of the filter, and the high ones four bits in it.
-    digest = f"xxhash64(`{key}`)"
-    word = F.expr(f"pmod({digest}, {_FILTER_WORDS})")
-    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52, 58)))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return null_safe_join(rows, lookup, keys, how)
+    salts = max(_LEAST_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # The input partition separates even identical rows, and is the same when a task is rerun.
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = null_safe_join(
+        rows.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how
+    )
+    return salted.drop("_salt")

@@ -14,7 +14,7 @@ from lateflow.functions.latency import whole_second_latency
 from lateflow.operators.layout import having
 from lateflow.operators.skew import prefilter, sparse_lookup_join
 from lateflow.schema import CORRECTED_COLUMNS, FIXED_COLUMNS, ORDER_COLUMNS
-from lateflow.sources.sizes import measured
+from lateflow.sources.scratch import materialize
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -75,7 +75,7 @@ def merge_images(stored: DataFrame, records: DataFrame, carry: Sequence[str] = (
     structs: ``old`` (null for an inserted row) and ``new``. ``carry`` names further columns of
     the applied record to pass along; they are null in kept rows.
     """
-    records = measured(records)
+    records = materialize(records)
     image = F.struct(*CORRECTED_COLUMNS)
     corrections = having(records, "order_id").select("order_id", image.alias("new"), *carry)
     existing = sparse_lookup_join(

@@ -9,6 +9,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, these timestamps have min/max statistics for row-group skipping.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A late batch too large to broadcast still gets a runtime filter, so few stored ids are shuffled to meet it.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1GB",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 26),
     # Recording a Python call site for every column expression slows each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -49,11 +49,23 @@ class SharedPath:
         """The bytes of a file, or those in which a mounted folder keeps its names; otherwise 0."""
         return self._fs.getFileStatus(self._path).getLen() if self.exists() else 0
 
+    def total_bytes(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def child_names(self) -> list[str]:
         """The names directly in this folder; none if the folder is missing."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        # One call fetches all paths; asking for each would take seconds in a folder of thousands.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        joined = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+    def count_data_files(self) -> int:
+        """The Parquet files in this folder and in the ``name=value`` folders directly below it."""
+        return len(self._fs.globStatus(self._path.suffix("/{*.parquet,*=*/*.parquet}")) or ())
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

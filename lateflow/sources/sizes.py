@@ -3,17 +3,12 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-
-from lateflow.sources.scratch import materialize
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 _LEAST_SPLIT_BYTES = 4 << 20
 _LEAST_BYTES_WORTH_A_TASK = 256 << 10
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``rows.explain("cost")`` prints, which for a scan goes by the size of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+_BYTES_PER_VALUE = 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -24,17 +19,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's limit for broadcasting."""
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
-
+    """Whether ``rows`` are within the session's limit for broadcasting. This takes a pass over them.
 
-def measured(rows: DataFrame) -> DataFrame:
-    """``rows``, written out first unless they are already known to be small.
-
-    Spark estimates an aggregate to be about as large as its input. Writing it reveals its real
-    size to :func:`fits_broadcast`, and lets several consumers share one computation.
+    Their real size counts. Spark's estimate goes by compressed files, which may hold fifty times as much.
     """
-    return rows if fits_broadcast(rows) else materialize(rows)
+    limit = broadcast_limit(rows.sparkSession)
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return limit >= 0 and (rows.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0) <= limit
 
 
 def spread_small_input(rows: DataFrame, file_bytes: int) -> DataFrame:
@@ -46,3 +37,15 @@ def spread_small_input(rows: DataFrame, file_bytes: int) -> DataFrame:
     tasks = min(cores, file_bytes // _LEAST_BYTES_WORTH_A_TASK)
     splits = file_bytes // _LEAST_SPLIT_BYTES + 1
     return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for the bytes that a value takes in a row."""
+    parts = [f"{_BYTES_PER_VALUE}L"]
+    if isinstance(data_type, (StringType, BinaryType)):
+        parts.append(f"coalesce(octet_length({value}), 0)")
+    elif isinstance(data_type, StructType):
+        parts += [_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in data_type]
+    elif isinstance(data_type, ArrayType):
+        parts.append(f"coalesce(aggregate({value}, 0L, (total, item) -> total + {_bytes_of('item', data_type.elementType)}), 0)")
+    return " + ".join(parts)

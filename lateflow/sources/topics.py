@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from lateflow.schema import MESSAGE_SCHEMA
 from lateflow.sources.datasets import stream_parquet
 from lateflow.sources.paths import Location, SharedPath
-from lateflow.sources.sizes import estimated_bytes, spread_small_input
+from lateflow.sources.sizes import spread_small_input
 from lateflow.sources.tables import VERSION, BatchKey, VersionedTable
 
 Start = Literal["earliest", "latest"]
@@ -89,17 +89,18 @@ class RecordedTopic:
         self.spark = spark
         self.path = str(path)
         self._messages = spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        self._file_bytes = SharedPath(spark, path).total_bytes()
 
     def read(self) -> DataFrame:
         """Every recorded message."""
-        return spread_small_input(self._messages, estimated_bytes(self._messages))
+        return spread_small_input(self._messages, self._file_bytes)
 
     def stream(self, start: Start = "earliest", checkpoint_dir: Location | None = None) -> DataFrame:
         """The recording as a stream whose first micro-batch holds all of it."""
         if start != "earliest":
             raise ValueError("a recording can only be read from its earliest message")
         messages = stream_parquet(self.spark, self.path, MESSAGE_SCHEMA)
-        return spread_small_input(messages, estimated_bytes(self._messages))
+        return spread_small_input(messages, self._file_bytes)
 
     def publish(self, messages: DataFrame, batch: BatchKey | None = None) -> None:
         """Always fails."""

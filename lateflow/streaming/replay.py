@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lateflow.functions.times import floor_div
 from lateflow.sources.paths import Location
-from lateflow.sources.sizes import estimated_bytes, spread_small_input
+from lateflow.sources.sizes import spread_small_input
 from lateflow.sources.topics import FolderTopic, Start
 from lateflow.streaming.runtime import stop_all
 
@@ -23,7 +23,7 @@ class Replay:
     def __init__(self, messages: DataFrame, delivery: Column, topic_dir: Location):
         self.topic = FolderTopic(messages.sparkSession, topic_dir)
         self._waiting = self.topic.log.prepare_appends(messages, delivery)
-        self._bytes_per_delivery = estimated_bytes(messages) // len(self._waiting)
+        self._bytes_per_delivery = self.topic.log.root.total_bytes() // len(self._waiting)
 
     def stream(self, start: Start = "earliest", checkpoint_dir: Location | None = None) -> DataFrame:
         """The topic as a stream, with small deliveries spread over all cores."""

@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 from lateflow.operators.asof import join_next_event
 from lateflow.operators.ranks import exact_percentiles
 from lateflow.operators.running import max_before, min_after, sum_before, with_running
-from lateflow.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_test, lookup_join, prefilter, sparse_lookup_join
+from lateflow.operators.skew import (
+    HOT_KEY_ROWS_SETTING,
+    balanced_join,
+    hot_key_test,
+    lookup_join,
+    prefilter,
+    sparse_lookup_join,
+)
 from lateflow.sources import scratch
-from lateflow.sources.sizes import broadcast_limit
+from lateflow.sources.sizes import broadcast_limit, fits_broadcast
 from tests.builders import DAY, frame, session_settings
 from tests.comparing import tuples
 
@@ -51,7 +58,7 @@ def test_a_prefilter_keeps_every_match_and_sheds_most_other_rows(spark, either_s
     assert wanted.subtract(kept).count() == 0 and kept.count() < 300
 
 
-@pytest.mark.parametrize("limit", ["10MB", "4k", "-1"], ids=["whole_lookup", "keys_only", "bloom_filter"])
+@pytest.mark.parametrize("limit", ["10MB", "2k", "-1"], ids=["whole_lookup", "keys_only", "nothing"])
 def test_a_sparse_lookup_join_equals_a_dictionary_whatever_is_broadcast(spark, limit):
     keys = [None] * 10 + ["0"] * 300 + [str(n) for n in range(600)]
     values = {str(n): n for n in range(0, 1_000, 10)}
@@ -68,6 +75,18 @@ def test_the_broadcast_limit_is_read_in_any_unit(spark, setting, size):
         assert broadcast_limit(spark) == size
 
 
+def test_the_real_size_decides_a_broadcast_and_not_that_of_the_files(spark):
+    repetitive = scratch.materialize(spark.range(20_000).select(F.array(F.struct(F.repeat(F.lit("x"), 1000))).alias("a")))
+    assert not fits_broadcast(repetitive) and fits_broadcast(repetitive.limit(5000))
+
+
+def test_a_balanced_join_finds_every_pair_whichever_side_is_hot(spark, either_size):
+    left, right = ["l"] * 20 + ["both"] * 9 + ["r", "one", "only"], ["r"] * 20 + ["both"] * 9 + ["l", "l", "one"]
+    sides = (frame(spark, ({"k": k, name: n} for n, k in enumerate(keys)), f"k string, {name} int") for name, keys in [("a", left), ("b", right)])
+    expected = [(a, b) for a, own in enumerate(left) for b, other in enumerate(right) if own == other]
+    assert tuples(balanced_join(*(side.repartition(3) for side in sides), ["k"]), "a", "b") == expected
+
+
 def test_percentiles_equal_those_of_a_sorted_list(spark, either_size):
     rng, groups = random.Random(3), defaultdict(list)
     for _ in range(600):
