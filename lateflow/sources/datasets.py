@@ -1,11 +1,12 @@
 """A dataset: one folder holding the pipeline's inputs, each as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructType
 
 from lateflow.schema import MESSAGE_SCHEMA, ORDER_COLUMNS, TABLE_SCHEMA
+from lateflow.sources.parquet_folders import read_any_layout
 from lateflow.sources.paths import Location, SharedPath
-from lateflow.sources.sizes import estimated_bytes, spread_small_input
+from lateflow.sources.sizes import spread_small_input
 
 _STORED_ORDER = [TABLE_SCHEMA[name] for name in ORDER_COLUMNS]
 
@@ -33,23 +34,27 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def input_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of the named input's files."""
+    return SharedPath(spark, input_path(data_dir, name)).total_bytes()
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input. An input of no fixed layout has whichever columns its files have."""
+    """Read one input. An input of no fixed layout has every column that any of its files has."""
     if name not in SCHEMAS:
-        return read_utc_parquet(spark, input_path(data_dir, name))
+        return read_any_layout(spark, input_path(data_dir, name))
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input that holds or becomes JSON, spread over all cores even if it is one small file."""
-    rows = load(spark, data_dir, name)
-    return spread_small_input(rows, estimated_bytes(rows))
+    return spread_small_input(load(spark, data_dir, name), input_bytes(spark, data_dir, name))
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input that holds JSON as a stream whose first micro-batch has all of it."""
     stream = stream_parquet(spark, input_path(data_dir, name), SCHEMAS[name])
-    return spread_small_input(stream, estimated_bytes(load(spark, data_dir, name)))
+    return spread_small_input(stream, input_bytes(spark, data_dir, name))
 
 
 def stream_parquet(spark: SparkSession, path: Location, schema: StructType) -> DataFrame:
@@ -58,12 +63,3 @@ def stream_parquet(spark: SparkSession, path: Location, schema: StructType) -> D
     parent, _, name = str(source).rpartition("/")
     # Spark streams folders and patterns only, so a file is given as a pattern that matches it alone.
     return spark.readStream.schema(schema).parquet(f"{parent}/{{{name}}}" if source.is_file() else str(source))
-
-
-def read_utc_parquet(spark: SparkSession, path: Location) -> DataFrame:
-    """Read Parquet of any layout, taking timestamps without a zone as UTC instants."""
-    fields = [
-        StructField(field.name, TimestampType()) if field.dataType == TimestampNTZType() else field
-        for field in spark.read.parquet(str(path)).schema
-    ]
-    return spark.read.schema(StructType(fields)).parquet(str(path))

@@ -1,4 +1,4 @@
-"""What executors do with single landing files, on one Arrow batch of file names at a time.
+"""What executors do with single files, on one Arrow batch of file names at a time.
 
 Spark's own file sources pass over empty files and names that begin with ``_`` or ``.``, and can
 neither name nor move a file. The backfill has to account for every file, so it uses these.
@@ -15,7 +15,7 @@ from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import fs, parquet
 from pyspark import cloudpickle
 
 # Tasks carry these functions with them, so executors need not have the library installed.
@@ -31,19 +31,26 @@ _ORDERS_PER_DOCUMENT = 5_000
 Batches = Iterable[pa.RecordBatch]
 
 
-def list_files(folder: str, recursive: bool, shares: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The identity of the files in ``folder`` whose names fall into the shares numbered by ``id``.
+def list_files(
+    folder: str, recursive: bool, shares: int, batches: Batches, suffix: str = ""
+) -> Iterator[pa.RecordBatch]:
+    """The identity of the files in ``folder`` that end in ``suffix`` and fall into the shares numbered by ``id``.
 
-    Paths are relative to the folder.
+    Paths are relative to the folder. A name that is not UTF-8 is listed with its bytes escaped and
+    without size or time, so that it is seen but never taken for a file that can be read.
     """
     system, root = _open(folder)
     own_shares = {share for batch in batches for share in batch["id"].to_pylist()}
 
     def is_own(path: str) -> bool:
-        return zlib.crc32(os.fsencode(path)) % shares in own_shares
+        return path.endswith(suffix) and zlib.crc32(os.fsencode(path)) % shares in own_shares
+
+    def look_up(path: str) -> fs.FileInfo:
+        printable = os.fsencode(path).decode(errors="backslashreplace")
+        return system.get_file_info(path) if printable == path else fs.FileInfo(printable, fs.FileType.File)
 
     if isinstance(system, fs.LocalFileSystem):
-        entries = map(system.get_file_info, filter(is_own, _mounted_files(root, recursive)))
+        entries = map(look_up, filter(is_own, _mounted_files(root, recursive)))
     else:
         listed = system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=recursive))
         entries = (entry for entry in listed if is_own(entry.path))
@@ -54,19 +61,34 @@ def list_files(folder: str, recursive: bool, shares: int, batches: Batches) -> I
 
 
 def read_files(folder: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Add the bytes of each ``file_path`` as ``content``, in batches of limited size."""
+    """Add the bytes of each ``file_path`` as ``content``, in batches of limited size; null if it cannot be read."""
     system, root = _open(folder)
+
+    def read(path: str) -> bytes | None:
+        with suppress(OSError), system.open_input_stream(f"{root}/{path}", compression=None) as file:
+            return file.read()
+        return None
+
     for batch in batches:
         first, contents, size = 0, [], 0
         for end, path in enumerate(batch["file_path"].to_pylist(), 1):
-            with system.open_input_stream(f"{root}/{path}", compression=None) as file:
-                contents.append(file.read())
-            size += len(contents[-1])
+            contents.append(read(path))
+            size += len(contents[-1] or b"")
             if size >= _BYTES_PER_BATCH or end == batch.num_rows:
                 yield batch[first:end].append_column("content", pa.array(contents, pa.binary()))
                 first, contents, size = end, [], 0
 
 
+def read_layouts(folder: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Add the names and types of the columns of each Parquet file, a URI below ``folder`` in ``path``, as ``layout``."""
+    system, root = _open(folder)
+    for batch in batches:
+        paths = (root + uri.removeprefix(folder) for uri in batch["path"].to_pylist())
+        schemas = (parquet.read_schema(path, filesystem=system) for path in paths)
+        layouts = [repr([(field.name, str(field.type)) for field in schema]) for schema in schemas]
+        yield batch.append_column("layout", pa.array(layouts, pa.string()))
+
+
 def write_files(folder: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Write each ``content`` to its ``file_path``. A retry writes the same bytes again."""
     system, root = _open(folder)
@@ -97,7 +119,7 @@ def move_files(source_folder: str, target_folder: str, batches: Batches) -> Iter
         found, present = system.get_file_info([source, target])
         if present.is_file:
             return True
-        if (found.size, found.mtime_ns) != (file["file_bytes"], file["modified_ns"]):
+        if not found.is_file or (found.size, found.mtime_ns) != (file["file_bytes"], file["modified_ns"]):
             return False
         try:
             system.move(source, target)
