@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lateflow.llm import decontamination, html_extraction, language_id, line_dedup, packing, secret_scan, simhash
 from lateflow.llm import substring_dedup, toxicity
 from lateflow.llm.documents import WHITE_SPACE
-from lateflow.sources.datasets import input_path
-from lateflow.sources.sizes import estimated_bytes, spread_small_input
+from lateflow.sources.datasets import input_bytes, input_path
+from lateflow.sources.sizes import spread_small_input
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -28,7 +28,7 @@ _REPORTED_ON_SIGHT = (secret_scan.ASSIGNMENT, secret_scan.ACCESS_KEY, secret_sca
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the corpus folder, spread over all cores even if it is one small file."""
     rows = spark.read.parquet(input_path(data_dir, name))
-    spread = spread_small_input(rows, estimated_bytes(rows))
+    spread = spread_small_input(rows, input_bytes(spark, data_dir, name))
     # A shuffle delivers rows in any order, and packing must see the same order when a task is run again.
     return rows if spread is rows else spread.sortWithinPartitions(rows.columns[0])
 
