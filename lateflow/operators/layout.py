@@ -22,6 +22,15 @@ def conform(rows: DataFrame) -> DataFrame:
     return rows.select(*_conformed_columns(rows.schema))
 
 
+def conform_present(rows: DataFrame) -> DataFrame:
+    """:func:`conform` without the columns that ``rows`` neither have nor imply."""
+    present = {*rows.columns, *(ts for ts, text in TIME_TEXT_OF.items() if text in rows.columns)}
+    if present.issuperset(TIME_TEXT_OF):
+        present.add("latency_minutes")
+    absent = [name for name in TABLE_SCHEMA.names if name not in present]
+    return conform(rows).drop(*absent) if absent else conform(rows)
+
+
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan."""
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

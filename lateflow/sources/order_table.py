@@ -1,11 +1,12 @@
 """The stored order table, which the stream appends to and the backfill merges into.
 
-A merge costs a scan of the table's ids and a write the size of the late batch; it rewrites no
-stored row. Readers apply the stored corrections with one join, until a compaction folds them in.
+Rows are stored by event date. A merge costs a scan of the table's ids and a write the size of the
+late batch; it rewrites no stored row. Readers apply the stored corrections with one join, until a
+compaction folds them into the dates that they touch.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import nullcontext
 from datetime import date, timedelta
 from functools import cache, reduce
@@ -16,19 +17,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from lateflow.functions.latency import whole_second_latency
 from lateflow.functions.measures import sum_or_zero
-from lateflow.functions.times import date_literal, utc_date
-from lateflow.operators.layout import conform
-from lateflow.operators.skew import lookup_join, prefilter, sparse_lookup_join
+from lateflow.functions.times import DAY, date_literal, slot_start, utc_date
+from lateflow.operators.layout import conform, conform_present
+from lateflow.operators.skew import prefilter, sparse_lookup_join
 from lateflow.operators.upsert import INSERTED, KEPT, UPDATED, latest_records, with_stored_rows
 from lateflow.schema import CORRECTED_COLUMNS, ORDER_COLUMNS, TABLE_SCHEMA
-from lateflow.sources.datasets import read_utc_parquet
-from lateflow.sources.paths import Location, SharedPath
-from lateflow.sources.sizes import fits_broadcast
+from lateflow.sources.parquet_folders import FileGroup, common_columns, file_groups
+from lateflow.sources.paths import Location
 from lateflow.sources.tables import (
     APPEND,
     COMPACT,
     MERGE,
-    UPSERT,
     VERSION,
     WRITE,
     BatchKey,
@@ -43,6 +42,8 @@ ANNOTATIONS = ("event_date", "data_file", "merge_action")
 
 # Kept with each merged record: how many rows it matched, and the last version that it saw.
 _MERGE_FIELDS = (StructField("stored_rows", LongType()), StructField("applies_through", LongType()))
+# What Spark calls the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class DuplicateRecordsError(ValueError):
@@ -53,30 +54,36 @@ class OrderTable(VersionedTable):
     """Every order row that was received, repeats included, with late corrections applied."""
 
     def __init__(self, spark: SparkSession, path: Location):
-        super().__init__(spark, path)
+        super().__init__(spark, path, partition_by=["event_date"])
 
     def schema(self, version: int | None = None) -> StructType:
         """The standard columns, which even a missing table has, and any that were added."""
-        return widen_schema(TABLE_SCHEMA, super().schema(version))
+        return _without_annotations(widen_schema(TABLE_SCHEMA, self.stored_schema(version)))
+
+    def stored_columns(self, version: int | None = None) -> list[str]:
+        """The columns that some commit really brought. :meth:`read` fills the other standard ones with nulls."""
+        stored = self.stored_schema(version).names
+        return [name for name in self.schema(version).names if name in stored]
 
     def adopt(self, parquet_path: Location) -> Commit:
-        """Create the table from existing Parquet orders of any layout, without copying them."""
+        """Create the table from existing Parquet orders of any layouts, without copying them."""
         if self.exists():
             raise FileExistsError(f"there already is a table at {self.root}")
-        location = str(SharedPath(self.spark, parquet_path))
-        rows = read_utc_parquet(self.spark, location)
-        source = {"location": location, "schema": rows.schema.jsonValue()}
-        metrics = {"rows_inserted": rows.count()}
+        groups = file_groups(self.spark, parquet_path)
+        rows = reduce(DataFrame.union, self._read_adopted(groups))
+        metrics = {"rows_inserted": rows.count(), "data_files": sum(group.file_count for group in groups)}
+        source = {"groups": [group._asdict() for group in groups]}
         with self.transaction() as change:
-            return self._publish(change.folder, WRITE, conform(rows).schema, metrics, read_version=-1, adopted=source)
+            schema = conform_present(rows).schema
+            return self._publish(change.folder, WRITE, schema, metrics, read_version=-1, adopted=source)
 
     def append(self, rows: DataFrame, batch: BatchKey | None = None, **metrics: Column) -> Commit | None:
         """Add orders of any layout. Columns that the table lacks are added to it."""
-        return super().append(conform(rows), batch, **metrics)
+        return super().append(_dated(rows), batch, **metrics)
 
     def prepare_appends(self, rows: DataFrame, number: Column) -> dict[int, Callable[[], Commit]]:
         """Prepare several appends of orders of any layout in one pass."""
-        return super().prepare_appends(conform(rows), number)
+        return super().prepare_appends(_dated(rows), number)
 
     def merge(
         self,
@@ -119,25 +126,57 @@ class OrderTable(VersionedTable):
             return self._publish(change.folder, MERGE, TABLE_SCHEMA, metrics, read_version=change.read_version)
 
     def compact(self) -> Commit:
-        """Rewrite the table, corrections folded in, into few files per ``event_date``.
+        """Fold the appends and corrections since the last compaction into few files per event date.
 
-        No row changes. Readers and the stream carry on meanwhile, and a date too large for one
-        file is split among many tasks.
+        No row changes, and dates that nothing touched are not rewritten. Readers and the stream carry on meanwhile.
         """
         with self.transaction() as change:
-            schema = self.schema(change.read_version)
-            rows = self.read_annotated(change.read_version).select(*schema.names, "event_date")
-            laid_out = rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_ts")
-            metrics = write_observed(laid_out, change.folder, {"rows_rewritten": F.count("*")}, ["event_date"])
-            return self._publish(change.folder, COMPACT, schema, metrics, read_version=change.read_version)
+            return self.rewrite(change, COMPACT)
+
+    def rewrite(
+        self,
+        change: Transaction,
+        operation: str,
+        touched: DataFrame | None = None,
+        revise: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        metrics: Mapping[str, int] | None = None,
+    ) -> Commit:
+        """Commit ``revise`` of the rows of some dates in their place. All other dates keep their files.
+
+        These are the dates of the ``event_ts`` in ``touched``, and those that changed since the last
+        rewrite. ``revise`` must give rows of these dates only. A date too large for one file is
+        split among many tasks.
+        """
+        version = change.read_version
+        base = self._base(version)
+        times = self._changed(base.read_version if base else -1, version, base).select("event_ts")
+        times = times if touched is None else times.union(touched.select("event_ts"))
+        dates = [row[0] for row in times.select(utc_date("event_ts").cast("string")).distinct().collect()]
+
+        is_due = F.col("event_date").isin(*(F.lit(text).cast("date") for text in dates if text))
+        is_due = is_due | F.col("event_date").isNull() if None in dates else is_due
+        columns = [f"`{name}`" for name in self.stored_columns(version) or TABLE_SCHEMA.names]
+        rows = _dated(revise(self.read_annotated(version).where(is_due).select(*columns)))
+        laid_out = rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", _event_time(rows))
+        found = write_observed(laid_out, change.folder, {"rows_rewritten": F.count("*")}, ["event_date"])
+
+        replaced = {f"event_date={text or _NULL_FOLDER}" for text in dates}
+        kept = {name: held_by for name, held_by in self._date_folders(base).items() if name not in replaced}
+        folders = [change.folder, *(self.folder(held_by) / name for name, held_by in kept.items())]
+        found |= {"data_files": sum(folder.count_data_files() for folder in folders), **(metrics or {})}
+        schema = widen_schema(self.stored_schema(version), rows.schema)
+        return self._publish(change.folder, operation, schema, found, read_version=version, kept=kept)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The orders as of one version, by default the newest. A missing table is empty."""
         return self.read_annotated(version).drop(*ANNOTATIONS)
 
     def read_date(self, event_date: date | None) -> DataFrame:
-        """The orders of one UTC event date. Of a compacted table only that date's files are read."""
-        return self.read_annotated().where(F.col("event_date").eqNullSafe(date_literal(event_date))).drop(*ANNOTATIONS)
+        """The orders of one UTC event date. Only that date's folders are read, and adopted files by their statistics."""
+        day = F.unix_date(date_literal(event_date)).cast("long")
+        on_that_day = (F.col("event_ts") >= slot_start(day, DAY)) & (F.col("event_ts") < slot_start(day + 1, DAY))
+        rows = self.read_annotated().where(F.col("event_date").eqNullSafe(date_literal(event_date)))
+        return rows.where(on_that_day if event_date else F.col("event_ts").isNull()).drop(*ANNOTATIONS)
 
     def read_annotated(self, version: int | None = None) -> DataFrame:
         """:meth:`read` with each row's ``event_date``, its ``data_file``, and its ``merge_action``.
@@ -146,24 +185,15 @@ class OrderTable(VersionedTable):
         """
         version = self.latest_version() if version is None else version
         rows = self.read_uncorrected(version)
-        commits = self.live_commits(version)
-        merges = [commit for commit in commits if commit.metrics.get("rows_updated")]
+        merges = [commit for commit in self.live_commits(version) if commit.metrics.get("rows_updated")]
         if not merges:
             return rows.drop(VERSION)
         correction = F.struct("applies_through", *CORRECTED_COLUMNS).alias("_correction")
         corrections = self.merged_records(merges).where("stored_rows > 0").select("order_id", correction)
         if len(merges) > 1:
             corrections = corrections.groupBy("order_id").agg(F.max("_correction").alias("_correction"))
-
-        def corrected(joined: DataFrame) -> DataFrame:
-            return joined.withColumns(_corrected()).drop(VERSION, "_correction")
-
-        if fits_broadcast(corrections) or all(commit.operation != COMPACT for commit in commits):
-            return corrected(sparse_lookup_join(rows, corrections, "order_id"))
-        # The join will shuffle, so the compacted dates that no merge touched are led past it.
-        is_touched = _is_updated_date(merges)
-        touched = lookup_join(rows.where(is_touched), corrections, ["order_id"])
-        return corrected(touched).union(rows.where(~is_touched).drop(VERSION))
+        joined = sparse_lookup_join(rows, corrections, "order_id", may_match=_is_updated_date(merges))
+        return joined.withColumns(_corrected()).drop(VERSION, "_correction")
 
     def read_uncorrected(self, version: int | None = None) -> DataFrame:
         """All rows, annotated, as they were first stored and with the ``table_version`` that stored them.
@@ -179,47 +209,100 @@ class OrderTable(VersionedTable):
         return reduce(DataFrame.union, parts)
 
     def changed_since(self, seen: int, version: int) -> DataFrame:
-        """The ``event_ts`` of each row of ``version`` that was stored or corrected after version ``seen``.
+        """The rows of :meth:`read_uncorrected` that were stored or corrected after version ``seen``, some twice.
 
-        A compaction that took in such rows no longer tells them apart, so all its rows then count.
+        A rewrite that took in such rows no longer tells them apart, so all rows of its dates then count.
         """
-        rows = self.read_uncorrected(version)
-        newer = [commit for commit in self.live_commits(version) if commit.version > seen]
-        rewritten = [commit.version for commit in newer if commit.operation == COMPACT and commit.read_version <= seen]
-        changed = rows.where((F.col(VERSION) > seen) & ~F.col(VERSION).isin(rewritten)).select("event_ts")
-        if merges := [commit for commit in newer if commit.metrics.get("rows_updated")]:
-            ids = self.merged_records(merges).where("stored_rows > 0").select("order_id").distinct()
-            updated = lookup_join(prefilter(rows, ids, "order_id"), ids, ["order_id"], "inner")
-            changed = changed.union(updated.select("event_ts"))
-        return changed
+        base = self._base(version)
+        is_tidied = base and base.operation == COMPACT and base.read_version <= seen
+        return self._changed(seen, version, base if is_tidied else None)
+
+    def appended_rows(self, appends: Sequence[Commit], version: int) -> Iterator[DataFrame]:
+        """Scans of what ``appends`` brought, with the columns of ``version``. Those of early tables have no date folders."""
+        by_layout = defaultdict(list)
+        for commit in appends:
+            if commit.metrics["rows_inserted"]:
+                by_layout[any(field["name"] == "event_date" for field in commit.schema["fields"])].append(commit)
+        for is_dated, commits in by_layout.items():
+            yield self.scan(commits, _with_date(self.schema(version)) if is_dated else self.schema(version))
 
     def merged_records(self, merges: Sequence[Commit]) -> DataFrame:
         """The records that these merges applied, with the number of ``stored_rows`` that each matched."""
         return self.scan(merges, StructType([*TABLE_SCHEMA, *_MERGE_FIELDS]))
 
     def count_data_files(self, version: int | None = None) -> int:
-        """The number of Parquet files that make up one version."""
-        version = self.latest_version() if version is None else version
-        return sum(len(rows.inputFiles()) for rows, _ in self._stored_parts(version))
+        """The number of Parquet files that make up one version, as its commits recorded them."""
+        return sum(commit.metrics.get("data_files", 0) for commit in self.live_commits(version))
+
+    def needed_versions(self) -> set[int]:
+        """The versions whose folders the newest one reads. Older ones only serve its history and rollbacks."""
+        commits = self.live_commits()
+        return {commit.version for commit in commits} | {held for commit in commits for held in (commit.kept or {}).values()}
+
+    def _base(self, version: int) -> Commit | None:
+        return next((commit for commit in self.live_commits(version) if commit.is_rewrite), None)
+
+    def _changed(self, seen: int, version: int, ignored: Commit | None) -> DataFrame:
+        rows = self.read_uncorrected(version)
+        changed = rows.where((F.col(VERSION) > seen) & (F.col(VERSION) != (ignored.version if ignored else -1)))
+        newer = (commit for commit in self.live_commits(version) if commit.version > seen)
+        if merges := [commit for commit in newer if commit.metrics.get("rows_updated")]:
+            updates = self.merged_records(merges).where("stored_rows > 0")
+            changed = changed.union(prefilter(rows.where(_is_updated_date(merges)), updates, "order_id"))
+        return changed
+
+    def _date_folders(self, base: Commit | None) -> dict[str, int]:
+        """The name of each date's folder as of a rewrite, and the version that holds it."""
+        if base is None:
+            return {}
+        own = (name for name in self.folder(base.version).child_names() if name.startswith("event_date="))
+        return (base.kept or {}) | dict.fromkeys(own, base.version)
+
+    def _read_adopted(self, groups: Sequence[FileGroup]) -> list[DataFrame]:
+        return [group.read(self.spark, _without_annotations(common_columns(groups))) for group in groups]
 
     def _stored_parts(self, version: int) -> Iterator[tuple[DataFrame, str]]:
         """One scan per kind of commit, with the merge action that its rows have had."""
-        schema, commits = self.schema(version), defaultdict(list)
+        commits = defaultdict(list)
         for commit in self.live_commits(version):
+            if commit.keys:
+                raise TypeError(f"{self.root} has one row per key and is no order table")
             commits[commit.operation].append(commit)
-        if any(commit.keys for commit in (*commits[UPSERT], *commits[COMPACT])):
-            raise TypeError(f"{self.root} has one row per key and is no order table")
         for commit in commits[WRITE]:
-            files = self.spark.read.schema(StructType.fromJson(commit.adopted["schema"]))
-            yield files.parquet(commit.adopted["location"]).withColumn(VERSION, F.lit(commit.version)), KEPT
-        if commits[COMPACT]:
-            yield self.scan(commits[COMPACT], StructType(list(schema)).add("event_date", "date")), KEPT
-        if commits[APPEND]:
-            yield self.scan(commits[APPEND], schema), KEPT
+            for rows in self._read_adopted(_adopted_groups(commit.adopted)):
+                yield rows.withColumn(VERSION, F.lit(commit.version)), KEPT
+        if folders := [self.folder(held_by) / name for name, held_by in self._date_folders(self._base(version)).items()]:
+            yield self._scan_folders(folders, _with_date(self.schema(version))), KEPT
+        for rows in self.appended_rows(commits[APPEND], version):
+            yield rows, KEPT
         if commits[MERGE]:
             yield self.merged_records(commits[MERGE]).where("stored_rows = 0"), INSERTED
 
 
+def _adopted_groups(source: dict) -> list[FileGroup]:
+    """Early tables noted one location and its schema."""
+    if "groups" not in source:
+        return [FileGroup([source["location"]], {}, source["schema"], 1)]
+    return [FileGroup(**group) for group in source["groups"]]
+
+
+def _with_date(schema: StructType) -> StructType:
+    return StructType(list(schema)).add("event_date", "date")
+
+
+def _without_annotations(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.name.lower() not in (*ANNOTATIONS, VERSION)])
+
+
+def _event_time(rows: DataFrame) -> Column:
+    return F.col("event_ts") if "event_ts" in rows.columns else F.lit(None).cast("timestamp")
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    present = conform_present(rows.drop(*ANNOTATIONS, VERSION))
+    return present.withColumn("event_date", utc_date(_event_time(present)))
+
+
 def _annotate(rows: DataFrame, schema: StructType, action: str) -> DataFrame:
     if "event_date" not in rows.columns:
         rows = rows.withColumn("event_date", utc_date("event_ts"))

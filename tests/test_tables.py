@@ -6,11 +6,12 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from lateflow.jobs.restate import corrected_aggregate, refresh_aggregate
+from lateflow.jobs.restate import corrected_aggregate, orders_in_groups, refresh_aggregate
 from lateflow.operators.windows import window_revenue
 from lateflow.plans.upkeep.queries import compact_orders
 from lateflow.sources.keyed_table import KeyedTable
 from lateflow.sources.order_table import OrderTable
+from lateflow.sources.paths import SharedPath
 from lateflow.sources.tables import BatchKey, ConcurrentCommitError, VersionedTable
 from tests.builders import at, frame, late_records, order, stored_orders
 from tests.comparing import assert_same_rows, records, run_sql, tuples
@@ -106,6 +107,68 @@ def test_compaction_changes_no_row_and_lets_one_date_be_read_alone(spark, tmp_pa
     assert tuples(table.read_date(date(2025, 3, 10)), "order_id", "amount") == [("a", None)]
 
 
+def test_a_compaction_rewrites_only_the_dates_that_changed(spark, tmp_path):
+    table = OrderTable(spark, tmp_path)
+
+    def rewritten_dates() -> list[str]:
+        before, commit = records(table.read()), table.compact()
+        assert records(table.read()) == before and table.count_data_files() == 4
+        return sorted(file.parent.name[-2:] for file in tmp_path.glob(f"*={commit.version}/**/*.parquet"))
+
+    table.append(stored_orders(spark, *(order(str(day), at("02:00", day)) for day in range(3)), order("untimed", None)))
+    assert rewritten_dates() == ["09", "10", "11", "__"]
+    table.append(stored_orders(spark, order("new", at("03:00", 1))))
+    assert rewritten_dates() == ["10"]
+    assert rewritten_dates() == []
+    table.merge(late_records(spark, *(order(one, amount=1.0) for one in ("0", "2", "untimed"))), TIE_BREAK)
+    assert rewritten_dates() == ["09", "11", "__"]
+    assert table.needed_versions() == {3, 6}
+
+
+def test_rows_appended_during_a_compaction_are_left_for_the_next(spark, tmp_path):
+    table = OrderTable(spark, tmp_path)
+    table.append(stored_orders(spark, order("a")), BatchKey("stream", 0))
+    with table.transaction() as change:
+        OrderTable(spark, tmp_path).append(stored_orders(spark, order("b")), BatchKey("stream", 1))
+        table.rewrite(change, "COMPACT")
+    assert table.last_batch("stream") == 1 and table.compact().metrics["rows_rewritten"] == 2
+    assert table.last_batch("stream") == 1 and tuples(table.read(), "order_id") == [("a",), ("b",)]
+
+
+def test_one_date_of_an_uncompacted_table_is_read_alone(spark, tmp_path):
+    table = OrderTable(spark, tmp_path)
+    table.append(stored_orders(spark, order("a"), order("b", at("02:00", 1))).coalesce(1))
+    (other_file,) = tmp_path.glob("*/event_date=2025-03-09/*.parquet")
+    other_file.write_bytes(b"not Parquet")
+    assert tuples(table.read_date(date(2025, 3, 10)), "order_id") == [("b",)]
+
+
+def test_compacted_commits_are_neither_listed_nor_read_again(spark, tmp_path, monkeypatch):
+    for number in range(3):
+        OrderTable(spark, tmp_path).append(stored_orders(spark, order("a")), BatchKey("stream", number))
+    OrderTable(spark, tmp_path).compact()
+    for record in tmp_path.glob("table_version=[012]/_commit.json"):
+        record.write_text("deliberately damaged")
+    child_names, listed = SharedPath.child_names, []
+    monkeypatch.setattr(SharedPath, "child_names", lambda path: listed.append(path.name) or child_names(path))
+
+    table = OrderTable(spark, tmp_path)
+    assert (table.last_batch("stream"), table.last_batch("another")) == (2, -1)
+    table.merge(late_records(spark, order("b")), TIE_BREAK)
+    table.compact()
+    assert table.read().count() == 4 and [commit.version for commit in table.revisions()] == [5, 4, 3]
+    assert tmp_path.name not in listed
+
+
+def test_the_orders_of_untouched_groups_never_reach_the_aggregate(spark, tmp_path):
+    table = OrderTable(spark, tmp_path)
+    untouched = [order("window", "02:02"), order("city", city=None), order("date", at("02:00", 1))]
+    table.append(stored_orders(spark, order("a"), order("same group", "02:01"), *untouched))
+    table.merge(late_records(spark, order("a")), TIE_BREAK)
+    reaching = orders_in_groups(table.read_annotated(), table.changed_since(0, 1))
+    assert tuples(reaching, "order_id") == [("a",), ("same group",)]
+
+
 def test_the_compacted_table_holds_what_the_input_held(spark, any_data):
     found = compact_orders(spark, any_data).toArrow()
     expected = """
