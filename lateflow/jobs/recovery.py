@@ -5,32 +5,36 @@ from pyspark.sql import functions as F
 
 from lateflow.operators.codec import decode_messages
 from lateflow.operators.layout import having
+from lateflow.operators.skew import null_safe_join, prefilter
 from lateflow.schema import ORDER_COLUMNS
 from lateflow.sources.order_table import OrderTable
-from lateflow.sources.tables import Commit
+from lateflow.sources.scratch import materialize
+from lateflow.sources.tables import MERGE, Commit
 from lateflow.sources.topics import Topic
 
-_NO_TIME = -(2**63)
+_VERSION = ("order_id", "ingest_ts")
 
 
 def missing_versions(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """For each version of an order (id and ``ingest_ts``) that is not stored, its first message.
 
-    Messages without an order id cannot be recognised and are left out.
+    A version also counts as stored if a row came from one of its messages, since a merge may have
+    changed that row's time. Messages without an order id cannot be recognised and are left out.
+    ``stored`` is thinned to the replayed ids before any of it is shuffled.
     """
-    # With a number standing in for a missing time, the join reuses the partitioning of both aggregations.
-    version = ["order_id", F.coalesce(F.unix_micros("ingest_ts"), F.lit(_NO_TIME)).alias("sent")]
-    details = [name for name in ORDER_COLUMNS if name != "order_id"]
-    return (
-        having(decode_messages(messages), "order_id")
-        .groupBy(*version)
-        .agg(F.min(F.struct("broker_ts", "message_id", *details)).alias("first"))
-        .join(having(stored, "order_id").select(*version).distinct(), ["order_id", "sent"], "left_anti")
-        .select("order_id", "first.*")
-        .select("message_id", *ORDER_COLUMNS)
-    )
+    replayed = materialize(having(decode_messages(messages), "order_id").select("broker_ts", "message_id", *ORDER_COLUMNS))
+    held = materialize(prefilter(stored, replayed, "order_id").select(*_VERSION, "message_id").distinct())
+    ingested = replayed.join(having(held, "message_id"), ["order_id", "message_id"], "left_semi")
+    known = held.select(*_VERSION).union(ingested.select(*_VERSION)).distinct()
+    details = [name for name in replayed.columns if name not in _VERSION]
+    firsts = replayed.groupBy(*_VERSION).agg(F.min(F.struct(*details)).alias("first"))
+    return null_safe_join(firsts, known, _VERSION, "left_anti").select("*", "first.*").select("message_id", *ORDER_COLUMNS)
 
 
 def replay_topic(topic: Topic, table: OrderTable) -> Commit:
     """Read the topic from its beginning and append what the table lacks. No stored row changes."""
-    return table.append(missing_versions(topic.read(), table.read()))
+    version, columns = table.latest_version(), (*_VERSION, "message_id")
+    stored = table.read_uncorrected(version).select(*columns)
+    if merges := [commit for commit in table.live_commits(version) if commit.operation == MERGE]:
+        stored = stored.union(table.merged_records(merges).select(*columns))
+    return table.append(missing_versions(topic.read(), stored))

@@ -1,19 +1,20 @@
 """Carry late corrections into a stored windowed aggregate, which the stream never revises."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateflow.functions.times import date_literal, floor_time, utc_date
 from lateflow.operators.layout import having
 from lateflow.operators.skew import lookup_join, null_safe_join
-from lateflow.operators.upsert import INSERTED, UPDATED, has_action
 from lateflow.operators.windows import WINDOW_KEYS, window_revenue
 from lateflow.schema import WINDOW
 from lateflow.sources.keyed_table import KeyedTable
 from lateflow.sources.order_table import OrderTable
 from lateflow.sources.paths import Location
 from lateflow.sources.scratch import materialize
-from lateflow.sources.tables import BatchKey, Commit
+from lateflow.sources.tables import ROLLBACK, BatchKey, Commit
 
 # How the measures of the aggregate are called in a before-and-after report.
 _REPORTED_AS = {"total_revenue": "revenue", "order_count": "orders", "late_order_count": "late_count"}
@@ -30,29 +31,29 @@ def corrected_aggregate(spark: SparkSession, path: Location) -> KeyedTable:
 def refresh_aggregate(table: OrderTable, aggregate: KeyedTable) -> Commit | None:
     """Bring ``aggregate`` up to the table's newest version; None if it is there already.
 
-    The first refresh computes every window. Later ones recompute only the windows in which a row
-    has since been appended, inserted or corrected, and of a compacted table only those dates.
+    The first refresh computes every group. Later ones recompute only the groups in which a row has
+    since been appended, inserted or corrected. They read only those dates, and drop the rows of all other
+    groups before anything is shuffled. A group that a rollback has emptied stays, with no orders.
     """
     seen, version = aggregate.last_batch(_FOLLOWED_TABLE), table.latest_version()
     if seen >= version:
         return None
     orders = having(table.read_annotated(version), "event_ts")
     if seen >= 0:
-        window = floor_time("event_ts", WINDOW).alias("changed_window")
-        windows = materialize(having(table.changed_since(seen, version), "event_ts").select(window).distinct())
-        dates = windows.agg(F.collect_set(utc_date("changed_window"))).first()[0]
-        orders = orders.where(F.col("event_date").isin(*map(date_literal, dates))).select("*", window)
-        orders = lookup_join(orders, windows, ["changed_window"], "inner")
-    return aggregate.upsert(window_revenue(orders), BatchKey(_FOLLOWED_TABLE, version))
-
+        orders = orders_in_groups(orders, having(table.changed_since(seen, version), "event_ts"))
+    groups = window_revenue(orders)
+    newer = takewhile(lambda commit: commit.version > seen >= 0, table.revisions(version))
+    if any(commit.operation == ROLLBACK for commit in newer):
+        groups = groups.unionByName(_emptied_groups(aggregate.read(), table.read_uncorrected(version)))
+    return aggregate.upsert(groups, BatchKey(_FOLLOWED_TABLE, version))
 
-def restate_touched_groups(aggregate: KeyedTable, merged_orders: DataFrame) -> Commit:
-    """Replace each group that holds an updated or inserted order, and leave all others alone.
 
-    ``merged_orders`` are the orders after the merge, with their ``merge_action``.
-    """
-    touched = F.bool_or(has_action(UPDATED, INSERTED)).alias("touched")
-    return aggregate.upsert(window_revenue(having(merged_orders, "event_ts"), touched).where("touched").drop("touched"))
+def orders_in_groups(orders: DataFrame, changed: DataFrame) -> DataFrame:
+    """Those ``orders``, which have an ``event_date``, that share window, city and product with a ``changed`` row."""
+    groups = materialize(_groups_of(changed))
+    dates = groups.agg(F.collect_set(utc_date("window_start"))).collect()[0][0]
+    on_those_dates = orders.where(F.col("event_date").isin(*map(date_literal, dates)))
+    return lookup_join(_with_window(on_those_dates), groups, WINDOW_KEYS, "left_semi").drop("window_start")
 
 
 def restatement_report(aggregate: KeyedTable, commit: Commit) -> DataFrame:
@@ -68,3 +69,16 @@ def restatement_report(aggregate: KeyedTable, commit: Commit) -> DataFrame:
         .fillna(0, ["old_orders", "old_late_count"])
         .select(*WINDOW_KEYS, *(f"{age}_{name}" for name in _REPORTED_AS.values() for age in ("old", "new")))
     )
+
+
+def _with_window(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("window_start", floor_time("event_ts", WINDOW))
+
+
+def _groups_of(orders: DataFrame) -> DataFrame:
+    return _with_window(orders).select(*WINDOW_KEYS).distinct()
+
+
+def _emptied_groups(groups: DataFrame, orders: DataFrame) -> DataFrame:
+    emptied = null_safe_join(groups.where("order_count > 0"), _groups_of(orders), WINDOW_KEYS, "left_anti")
+    return emptied.withColumns({"total_revenue": F.lit(None), "order_count": F.lit(0), "late_order_count": F.lit(0)})
