@@ -5,6 +5,7 @@ the scheduler's log. It has one row per ten-minute slot whatever the order volum
 scanned in a single window.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,9 +17,11 @@ from lateflow.functions.times import SECOND, micros, micros_between, utc_date
 from lateflow.operators.asof import join_next_event
 from lateflow.operators.codec import decode_documents, decode_messages
 from lateflow.operators.layout import having
-from lateflow.operators.upsert import INSERTED, KEPT
-from lateflow.schema import order_fields
+from lateflow.operators.skew import lookup_join
+from lateflow.operators.upsert import INSERTED, KEPT, fold_runs, with_stored_rows
+from lateflow.schema import CORRECTED_COLUMNS, order_fields
 from lateflow.sources.landing import in_subfolder, is_input_file
+from lateflow.sources.scratch import materialize
 
 
 def census(files: DataFrame) -> DataFrame:
@@ -101,11 +104,32 @@ def account_for_rows(table: DataFrame, stored: DataFrame, messages: DataFrame, f
         "landed_without_id": [sum_or_zero(F.when(keyless, F.col(name))) for name in ("landed", INSERTED)],
         "ids_inserted_twice": (F.lit(0), F.count_if(~keyless & (F.col(INSERTED) > 1))),
     }
-    found = [
-        F.struct(F.lit(name).alias("check_name"), expected.alias("expected"), actual.alias("found"))
-        for name, (expected, actual) in checks.items()
-    ]
-    return per_id.agg(F.array(*found).alias("checks")).select(F.inline("checks"))
+    return _checks(per_id, checks)
+
+
+def account_for_corrections(orders: DataFrame, stored: DataFrame, files: DataFrame) -> DataFrame:
+    """Check, like :func:`account_for_rows`, that ``orders`` show the values of each landed id's last record.
+
+    ``files`` were merged by ascending ``cycle``. Every row that was ``stored`` before must show those
+    values. Of the other rows of such an id at least one must, since the rest may have come after the merge.
+    """
+    records = having(decode_documents(files.where(is_input_file())), "order_id")
+    values = F.struct(*CORRECTED_COLUMNS)
+    last = materialize(fold_runs(records, "cycle", ["file_path", "record_no"]).select("order_id", values.alias("last")))
+    shows_last = values.eqNullSafe(F.col("last"))
+    shown = (
+        lookup_join(orders, last, ["order_id"], "inner")
+        .where(shows_last)
+        .groupBy("order_id")
+        .agg(F.count_if(F.col("message_id").isNull()).alias("unstreamed"))
+    )
+    per_id = with_stored_rows(last.select("order_id"), stored).join(shown, "order_id", "left")
+    corrected = sum_or_zero(F.when(F.col("stored_rows") > 0, F.col("unstreamed")))
+    checks = {
+        "corrected_rows": (sum_or_zero("stored_rows"), corrected),
+        "ids_with_last_values": (F.count("*"), F.count("unstreamed")),
+    }
+    return _checks(per_id, checks)
 
 
 def pickup_delays(files: DataFrame, runs: DataFrame) -> DataFrame:
@@ -156,6 +180,14 @@ def lost_to_blind_cleanup(files: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _checks(rows: DataFrame, checks: Mapping[str, Sequence[Column]]) -> DataFrame:
+    found = [
+        F.struct(F.lit(name).alias("check_name"), expected.alias("expected"), actual.alias("found"))
+        for name, (expected, actual) in checks.items()
+    ]
+    return rows.agg(F.array(*found).alias("checks")).select(F.inline("checks"))
+
+
 def _input_files(files: DataFrame) -> DataFrame:
     return files.where(is_input_file()).select("file_path", "modified_ts")
 

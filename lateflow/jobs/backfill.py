@@ -26,6 +26,7 @@ from lateflow.sources.tables import MERGE, VERSION, Commit
 
 log = logging.getLogger(__name__)
 
+ARCHIVE = "archived"
 REPORT_LENGTH = 5
 
 # Below a commit's folder: one row per record or empty file, and one row per archived file.
@@ -34,9 +35,10 @@ _INTAKE, _RECORDS, _RECEIPTS = "_intake", "records", "receipts"
 
 @dataclass(frozen=True)
 class BackfillReport:
-    """What one merge of the landing folder did."""
+    """What one merge of the landing folder did. ``files_skipped`` could not be opened and wait on."""
 
     files: int
+    files_skipped: int
     records: int
     preview: list[Row]
     commit: Commit
@@ -45,7 +47,7 @@ class BackfillReport:
 
 @dataclass(frozen=True)
 class Validation:
-    """The state of table and folder after a merge and before its files are archived."""
+    """The state of the table after a merge, and the files that waited when it listed the folder."""
 
     table_exists: bool
     data_files: int
@@ -66,10 +68,11 @@ def run_backfill(
 ) -> BackfillReport | None:
     """Upsert the orders in all waiting files into the table, which is created if it is missing.
 
-    Files that an earlier run merged are not read again, and unreadable files give no record.
-    Without a new file nothing is written and the result is None.
+    Files that an earlier run merged are not read again, and files that are no JSON give no record.
+    Files that cannot be opened are reported and left for the next run. Without a new file that can
+    be opened nothing is committed and the result is None.
     """
-    return _merge(LandingFolder(spark, landing_dir), OrderTable(spark, table_dir), strict)
+    return _merge(LandingFolder(spark, landing_dir), OrderTable(spark, table_dir), strict)[0]
 
 
 def run_cycle(
@@ -87,10 +90,10 @@ def run_cycle(
     merge below ``archive_dir``, which is ``archived`` in the landing folder by default.
     """
     landing, table = LandingFolder(spark, landing_dir), OrderTable(spark, table_dir)
-    archive = SharedPath(spark, archive_dir) if archive_dir else landing.root / "archived"
+    archive = SharedPath(spark, archive_dir) if archive_dir else landing.root / ARCHIVE
 
-    backfill = _merge(landing, table, strict)
-    validation = Validation(table.exists(), table.count_data_files(), landing.waiting_files().count())
+    backfill, files_waiting = _merge(landing, table, strict)
+    validation = Validation(table.exists(), table.count_data_files(), files_waiting)
     log.info("%s", validation)
     merges = _unarchived_merges(table)
     for commit in merges:
@@ -139,27 +142,36 @@ def audit(spark: SparkSession, landing_dir: Location, table_dir: Location) -> Da
     )
 
 
-def _merge(landing: LandingFolder, table: OrderTable, strict: bool) -> BackfillReport | None:
+def _merge(landing: LandingFolder, table: OrderTable, strict: bool) -> tuple[BackfillReport | None, int]:
+    """What was merged, and how many files waited. The folder is listed once."""
     # The transaction begins first, so that it conflicts with any merge that takes the same files.
     with table.transaction() as change:
-        files = landing.waiting_files()
+        files = landing.waiting_files().withColumn("taken", F.lit(None))
         if merged_before := _unarchived_merges(table):
-            files = files.join(_one_per_file(_intake(table, merged_before)), list(FILE_COLUMNS), "left_anti")
+            taken = _taken_files(table, merged_before).select(*FILE_COLUMNS, F.lit(True).alias("taken")).distinct()
+            files = files.drop("taken").join(taken, list(FILE_COLUMNS), "left")
         with cached(files):
-            file_count = files.count()
-            if not file_count:
+            waiting, new = files.agg(F.count("*"), F.count("*") - F.count("taken")).collect()[0]
+            if not new:
                 log.info("No new file waits in %s", landing.root)
-                return None
-            decoded = decode_documents(landing.read_files(files, file_count), keep_empty=True)
-            records = having(store(decoded, change.folder / _INTAKE / _RECORDS), "record_no")
-
+                return None, waiting
+            read = landing.read_files(files.where("taken IS NULL"), new).withColumn("skipped", F.isnull("content"))
+            decoded, folder = decode_documents(read, keep_empty=True), change.folder / _INTAKE / _RECORDS
+            example = F.min(F.when(F.col("skipped"), F.col("file_path")))
+            skipped = write_observed(decoded, folder, {"files": F.count_if("skipped"), "example": example})
+        if skipped["files"]:
+            log.warning("Could not open %d files in %s, such as %s", skipped["files"], landing.root, skipped["example"])
+        if not (opened := new - skipped["files"]):
+            return None, waiting
+
+        records = having(table.spark.read.schema(decoded.schema).parquet(str(folder)), "record_no")
         preview = records.select(*ORDER_FIELDS).take(REPORT_LENGTH)
         position = ["file_path", "record_no"]
         commit = table.merge(records.select(*ORDER_COLUMNS, *position), position, strict=strict, transaction=change)
 
-    log.info("Merged %d files into %s as version %d: %s", file_count, table.root, commit.version, commit.metrics)
+    log.info("Merged %d files into %s as version %d: %s", opened, table.root, commit.version, commit.metrics)
     recent_commits = list(islice(table.history(commit.version), REPORT_LENGTH))
-    return BackfillReport(file_count, commit.metrics["records"], preview, commit, recent_commits)
+    return BackfillReport(opened, skipped["files"], commit.metrics["records"], preview, commit, recent_commits), waiting
 
 
 def _unarchived_merges(table: OrderTable) -> list[Commit]:
@@ -168,20 +180,24 @@ def _unarchived_merges(table: OrderTable) -> list[Commit]:
     def has(commit: Commit, part: str) -> bool:
         return (table.folder(commit.version) / _INTAKE / part).exists()
 
-    merges = (commit for commit in table.history() if commit.operation == MERGE and has(commit, _RECORDS))
+    merges = (commit for commit in table.revisions() if commit.operation == MERGE and has(commit, _RECORDS))
     return list(takewhile(lambda commit: not has(commit, _RECEIPTS), merges))[::-1]
 
 
 def _archive(landing: LandingFolder, table: OrderTable, commit: Commit, archive: SharedPath) -> None:
     """Move one merge's files. The receipts appear, and mark it done, only when all have been handled."""
     target = archive / f"{datetime.fromisoformat(commit.committed_at):%Y%m%d_%H%M%S}_v{commit.version}"
-    receipts = landing.move_files(_one_per_file(_intake(table, [commit])), target).select("file_path", "moved")
+    receipts = landing.move_files(_taken_files(table, [commit]), target).select("file_path", "moved")
     (table.folder(commit.version) / _INTAKE).create_once(_RECEIPTS, lambda staged: receipts.write.parquet(str(staged)))
     log.info("Archived the files of version %d in %s", commit.version, target)
 
 
 def _intake(table: OrderTable, merges: list[Commit]) -> DataFrame:
-    return _read_beside(table, merges, _RECORDS, f"{FILE_SCHEMA}, record_no int, order_id string")
+    return _read_beside(table, merges, _RECORDS, f"{FILE_SCHEMA}, skipped boolean, record_no int, order_id string")
+
+
+def _taken_files(table: OrderTable, merges: list[Commit]) -> DataFrame:
+    return _one_per_file(_intake(table, merges)).where("skipped IS NOT TRUE")
 
 
 def _read_beside(table: OrderTable, merges: list[Commit], part: str, schema: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """A private deployment of the pipeline, stocked from a dataset."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lateflow.functions.times import slot
@@ -7,6 +9,7 @@ from lateflow.sources.datasets import input_path, load, load_for_parsing
 from lateflow.sources.landing import LandingFolder
 from lateflow.sources.order_table import OrderTable
 from lateflow.sources.scratch import scratch_folder
+from lateflow.sources.sizes import spread_small_input
 from lateflow.streaming.consumer import AGGREGATE, RAW
 from lateflow.streaming.replay import HALF_DAY, Replay
 
@@ -38,6 +41,15 @@ class Workspace:
         self.landing.restore(load_for_parsing(self.spark, self.data_dir, "landing_files"))
         return self
 
+    def file_deliveries(self, delivery: Column) -> Iterator[DataFrame]:
+        """The dataset's ``landing_files`` by ascending ``delivery`` number. Each is read from a folder of its own."""
+        files, staged = load(self.spark, self.data_dir, "landing_files"), self.root / "deliveries"
+        files.withColumn("delivery", delivery).write.parquet(str(staged), partitionBy="delivery")
+        names = (name.partition("=") for name in staged.child_names())
+        for number in sorted(int(number) for key, _, number in names if key == "delivery"):
+            folder = staged / f"delivery={number}"
+            yield spread_small_input(self.spark.read.schema(files.schema).parquet(str(folder)), folder.total_bytes())
+
     def replay(self, delivery: Column | None = None) -> Replay:
         """Prepare to publish the dataset's ``order_messages``, by default one UTC half-day at a time."""
         messages = load(self.spark, self.data_dir, "order_messages")

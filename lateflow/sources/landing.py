@@ -1,8 +1,9 @@
 """The landing folder, where late orders wait as JSON files until the backfill takes them."""
 
+import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,9 +14,13 @@ from lateflow.sources.paths import Location, SharedPath
 from lateflow.sources.scratch import evaluate
 from lateflow.sources.tables import BatchKey
 
+log = logging.getLogger(__name__)
+
 FILE_COLUMNS = tuple(file_tasks.FILE_IDENTITY.names)
 FILE_SCHEMA = "file_path string, file_bytes long, modified_ns long"
 
+_INPUT_SUFFIX = ".json"
+_LONGEST_NAME_BYTES = 255
 _LEAST_FILES_PER_TASK, _MOST_FILES_PER_TASK = 250, 10_000
 _NAME_BYTES_PER_LISTER = 256 << 10
 _MOST_LISTERS = 64
@@ -28,7 +33,16 @@ def in_subfolder() -> Column:
 
 def is_input_file() -> Column:
     """Whether the backfill takes a ``file_path``: only top-level files ending in lower-case ``.json``."""
-    return F.col("file_path").endswith(".json") & ~in_subfolder()
+    return F.col("file_path").endswith(_INPUT_SUFFIX) & ~in_subfolder()
+
+
+def is_restorable() -> Column:
+    """Whether a ``file_path`` names a file of its own inside the folder, unlike ``../x``, ``./x`` or ``a//x``."""
+
+    def is_name(part: Column) -> Column:
+        return ~part.isin("", ".", "..") & ~part.contains("\0") & (F.octet_length(part) <= _LONGEST_NAME_BYTES)
+
+    return F.forall(F.split("file_path", "/"), is_name)
 
 
 class LandingFolder:
@@ -38,16 +52,16 @@ class LandingFolder:
         self.spark = spark
         self.root = SharedPath(spark, path)
 
-    def all_files(self) -> DataFrame:
-        """Path, size and modification time of every file, in subfolders too."""
-        return _list(self.root, recursive=True)
+    def all_files(self, suffix: str = "") -> DataFrame:
+        """Path, size and modification time of every file that ends in ``suffix``, in subfolders too."""
+        return _list(self.root, recursive=True, suffix=suffix)
 
     def waiting_files(self) -> DataFrame:
         """Path, size and modification time of the input files, readable or not."""
-        return _list(self.root, recursive=False).where(is_input_file())
+        return _list(self.root, recursive=False, suffix=_INPUT_SUFFIX)
 
     def read_files(self, files: DataFrame, file_count: int | None = None) -> DataFrame:
-        """Add each listed file's ``content``. A known ``file_count`` sets the number of tasks."""
+        """Add each listed file's ``content``, null if it cannot be opened. A known ``file_count`` sets the number of tasks."""
         reader = partial(file_tasks.read_files, str(self.root))
         return _spread(files.select(*FILE_COLUMNS), file_count).mapInArrow(reader, f"{FILE_SCHEMA}, content binary")
 
@@ -77,18 +91,21 @@ class LandingFolder:
         """Recreate files from a table of ``file_path`` and ``content``; null content makes an empty file.
 
         This is for replaying a snapshot: files are written in place, so no backfill may be running
-        on the folder meanwhile. Paths that would lead out of the folder are passed over.
+        on the folder meanwhile. Paths that are not :func:`is_restorable` are refused, with a warning.
         """
-        escapes = F.exists(F.split("file_path", "/"), lambda part: part.isin("", ".", ".."))
-        files = snapshot.where(~escapes).select("file_path", F.col("content").cast("binary"))
+        refused = Observation()
+        files = snapshot.observe(refused, F.count_if(~is_restorable()).alias("paths")).where(is_restorable())
+        files = files.select("file_path", F.col("content").cast("binary"))
         evaluate(files.mapInArrow(partial(file_tasks.write_files, str(self.root)), "file_path string"))
+        if refused.get["paths"]:
+            log.warning("Refused to restore %d paths that name no file in %s", refused.get["paths"], self.root)
 
 
-def _list(folder: SharedPath, recursive: bool) -> DataFrame:
+def _list(folder: SharedPath, recursive: bool, suffix: str = "") -> DataFrame:
     """In a mounted folder each file's attributes cost a request, so several tasks share a large one."""
     cores = folder.spark.sparkContext.defaultParallelism
     shares = min(folder.size() // _NAME_BYTES_PER_LISTER + 1, cores, _MOST_LISTERS)
-    lister = partial(file_tasks.list_files, str(folder), recursive, shares)
+    lister = partial(file_tasks.list_files, str(folder), recursive, shares, suffix=suffix)
     return folder.spark.range(shares, numPartitions=shares).mapInArrow(lister, FILE_SCHEMA)
 
 

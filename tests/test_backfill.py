@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from lateflow.jobs import backfill
+from lateflow.plans.backfill import queries
 from lateflow.plans.backfill.queries import concurrent_stream_and_backfill, post_run_validation
 from lateflow.plans.expected import expand
 from lateflow.sources.landing import LandingFolder
@@ -130,6 +131,29 @@ def test_the_tasks_that_share_a_large_listing_name_each_file_once(spark, landing
     assert tuples(folder.all_files(), "file_path") == [(name,) for name in (*names, "archived/old/a.json")]
 
 
+def test_a_badly_named_or_vanished_file_stops_no_cycle_and_is_not_archived(spark, landing, table, monkeypatch, caplog):
+    bad_names = [os.fsdecode(name) for name in (b"\xff.json", b"\xff.txt")]
+    for name in ("good.json", "away.json", *bad_names):
+        land(landing, name, order(name[:4] if name.isascii() else "bad"))
+    read_files = LandingFolder.read_files
+
+    def read_after_one_has_gone(*arguments):
+        (landing / "away.json").rename(landing / "away.tmp")
+        return read_files(*arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(LandingFolder, "read_files", read_after_one_has_gone)
+        merged = backfill.run_backfill(spark, landing, table.root)
+    assert (merged.files, merged.files_skipped) == (1, 2) and "Could not open 2 files" in caplog.text
+
+    (landing / "away.tmp").rename(landing / "away.json")
+    backfill.run_cycle(spark, landing, table.root)
+    assert backfill.run_cycle(spark, landing, table.root).backfill is None
+    assert tuples(table.read(), "order_id") == [("away",), ("good",)]
+    assert names_below(landing / "archived") == ["away.json", "good.json"]
+    assert LandingFolder(spark, landing).all_files().count() == 4
+
+
 def test_restoring_a_snapshot_never_writes_outside_the_folder(spark, tmp_path, landing):
     paths = ["a.json", "sub/b.json", "../out.json", "/abs.json", "sub/../../out.json"]
     snapshot = frame(spark, ({"file_path": path} for path in paths), "file_path string, content string")
@@ -164,3 +188,11 @@ def test_stream_backfill_and_monitor_share_a_table_without_losing_a_write(spark,
     checks = {row["check_name"]: row for row in records(concurrent_stream_and_backfill(spark, awkward_data))}
     assert all(row["found"] == row["expected"] for row in checks.values()), checks
     assert all(checks[name]["found"] for name in ("stored_rows", "topic_messages", "landed_ids", "landed_without_id"))
+
+
+def test_the_audit_of_a_shared_table_notices_lost_corrections_and_an_idle_monitor(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(OrderTable, "read_annotated", OrderTable.read_uncorrected)
+    monkeypatch.setattr(queries, "_refreshes", lambda *_: [])
+    checks = records(concurrent_stream_and_backfill(spark, awkward_data))
+    failed = {row["check_name"] for row in checks if row["found"] != row["expected"]}
+    assert failed == {"corrected_rows", "ids_with_last_values", "monitor_ran"}
