@@ -1,11 +1,21 @@
-"""Set aside topic messages that would be stored as empty or unusable orders."""
+"""Set aside topic messages that would be stored as empty or unusable orders, and win back what can be repaired."""
+
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lateflow.functions.json_text import object_texts, parse_object, quote_numbers, utf8_text
 from lateflow.operators.codec import decode_messages
+from lateflow.operators.skew import lookup_join
+from lateflow.schema import ORDER_COLUMNS, ORDER_SCHEMA, TIME_TEXT_OF
+from lateflow.sources.order_table import OrderTable
 from lateflow.sources.paths import Location
-from lateflow.sources.tables import BatchKey, VersionedTable
+from lateflow.sources.scratch import materialize
+from lateflow.sources.tables import VERSION, BatchKey, VersionedTable
+
+RECOVERED, UNUSABLE, UNREADABLE = "recovered", "unusable", "unreadable"
 
 # Why a JSON object is rejected, in order of precedence, and the decoded value that it lacks.
 _REQUIRED_VALUES = {
@@ -24,11 +34,32 @@ def rejection_reason() -> Column:
     return reason
 
 
+def repair_messages(messages: DataFrame) -> DataFrame:
+    """Decode each ``payload`` into one row per record, mending only what can mean just one thing.
+
+    An array gives a record for each object in it, an amount in quotes is that number, and a time of
+    13 digits is epoch milliseconds. Each row has its ``record_no`` from 1 and an ``outcome``. A message
+    without any record gives one ``unreadable`` row with the number 0.
+    """
+    carried = [name for name in messages.columns if name != "payload"]
+    objects = object_texts(quote_numbers(utf8_text("payload"), ORDER_SCHEMA))
+    records = decode_messages(messages.select(*carried, F.posexplode_outer(objects).alias("record_no", "payload")))
+    amount_text = parse_object(F.col("payload"), StructType().add("amount", "string"))["amount"]
+    mended = {"amount": F.regexp_extract(amount_text, r"^-?[0-9]+(\.[0-9]+)?\z", 0).try_cast("double")}
+    for ts, text in TIME_TEXT_OF.items():
+        mended[ts] = F.timestamp_millis(F.regexp_extract(text, r"^[0-9]{13}\z", 0).try_cast("long"))
+    outcome = F.when(~F.col("is_object"), UNREADABLE).when(rejection_reason().isNull(), RECOVERED).otherwise(UNUSABLE)
+    return records.withColumns({name: F.coalesce(name, value) for name, value in mended.items()}).select(
+        *carried, F.coalesce(F.col("record_no") + 1, F.lit(0)).alias("record_no"), outcome.alias("outcome"), *ORDER_COLUMNS
+    )
+
+
 class ScreenedMessages:
     """A stored table with the partitions ``accepted`` and ``quarantined``."""
 
     def __init__(self, spark: SparkSession, path: Location):
         self.table = VersionedTable(spark, path, partition_by=["outcome"])
+        self._released = VersionedTable(spark, self.table.root / "released")
 
     def add(self, messages: DataFrame, batch: BatchKey | None = None) -> None:
         """Write both partitions in one pass and one commit, so that no message is in both or in neither."""
@@ -47,5 +78,31 @@ class ScreenedMessages:
         return self.table.read().where(F.col("outcome") == "accepted").drop("outcome", "reason", "payload")
 
     def rejected(self) -> DataFrame:
-        """All other messages, with their ``reason`` and untouched ``payload``."""
-        return self.table.read().where(F.col("outcome") == "quarantined").drop("outcome")
+        """All other messages that no redrive has fully recovered, with their ``reason`` and untouched ``payload``."""
+        rejected = self._quarantined(self.table.latest_version())
+        if self._released.exists():
+            rejected = lookup_join(rejected, self._released.read(), ["screened_in", "message_id"], "left_anti")
+        return rejected.drop("screened_in")
+
+    def redrive(self, orders: OrderTable) -> DataFrame:
+        """Append to ``orders`` what :func:`repair_messages` recovers, and return its account of the messages.
+
+        Each message is tried once, so a second run appends nothing, and one that was interrupted is
+        completed. A message leaves the quarantine only if all of its records were recovered.
+        """
+        key = BatchKey(self.table.root.remember("_redriver", uuid.uuid4().hex), self.table.latest_version())
+        appended, released = (table.last_batch(key.writer) for table in (orders, self._released))
+        screened_in, is_recovered = F.col("screened_in"), F.col("outcome") == RECOVERED
+        due = self._quarantined(key.number).where(screened_in > min(appended, released))
+        records = materialize(repair_messages(due.select(screened_in, "message_id", "payload")))
+
+        orders.append(records.where(is_recovered & (screened_in > appended)).select("message_id", *ORDER_COLUMNS), key)
+        messages = records.where(screened_in > released).groupBy(screened_in, "message_id")
+        self._released.append(messages.agg(F.every(is_recovered).alias("whole")).where("whole").drop("whole"), key)
+        return records.drop("screened_in")
+
+    def _quarantined(self, version: int) -> DataFrame:
+        if version < 0:
+            raise FileNotFoundError(f"there is no table at {self.table.root}")
+        screened = self.table.scan(self.table.live_commits(version), self.table.schema(version))
+        return screened.where(F.col("outcome") == "quarantined").drop("outcome").withColumnRenamed(VERSION, "screened_in")

@@ -1,5 +1,6 @@
 """The backfill and reports on the landing folder, run over a dataset's ``landing_files``."""
 
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,15 @@ from pyspark.sql import functions as F
 
 from lateflow.analytics import landing, panels
 from lateflow.functions.times import DAY, slot
-from lateflow.jobs import backfill
+from lateflow.jobs import backfill, repairs
 from lateflow.jobs.monitor import refresh_monitor
+from lateflow.operators.upsert import KEPT
 from lateflow.plans.results import in_utc
 from lateflow.plans.workspace import Workspace
+from lateflow.schema import ORDER_COLUMNS
 from lateflow.sources.datasets import load, load_for_parsing, load_stream
+from lateflow.sources.landing import is_restorable
+from lateflow.sources.scratch import few_rows
 from lateflow.streaming.consumer import start_raw_ingest
 from lateflow.streaming.replay import equal_spans
 
@@ -36,11 +41,12 @@ def backfill_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one whole cycle and account for every file, whether it was archived or stayed."""
+    """Run one whole cycle and account for every file, whether it was archived, stayed, or could not even land."""
     work = Workspace(spark, data_dir).with_stored_orders().with_landed_files()
     cycle = backfill.run_cycle(spark, work.landing_dir, work.table_dir, work.archive_dir)
     taken = backfill.account_for_files(spark, work.table_dir, cycle.archived)
-    stayed = work.landing.all_files().select("file_path", F.lit(False).alias("archived"))
+    refused = load(spark, data_dir, "landing_files").where(~is_restorable()).select("file_path")
+    stayed = work.landing.all_files().select("file_path").union(refused).withColumn("archived", F.lit(False))
     return taken.unionByName(stayed, allowMissingColumns=True).fillna(0)
 
 
@@ -48,17 +54,31 @@ def backfill_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after one cycle per landing date, the first of which stops between merging and archiving."""
     work = Workspace(spark, data_dir).with_stored_orders()
-    files = load(spark, data_dir, "landing_files")
-    days = sorted(row.day for row in files.select(slot("modified_ts", DAY).alias("day")).distinct().collect())
-    for day in days:
-        work.landing.restore(files.where(slot("modified_ts", DAY) == day))
-        if day == days[0]:
+    for number, files in enumerate(work.file_deliveries(slot("modified_ts", DAY))):
+        work.landing.restore(files)
+        if number == 0:
             # A merge alone is exactly what a cycle leaves behind if it dies before archiving.
             backfill.run_backfill(spark, work.landing_dir, work.table_dir)
         backfill.run_cycle(spark, work.landing_dir, work.table_dir, work.archive_dir)
     return work.table.read().drop("message_id")
 
 
+@in_utc
+def archive_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after replaying the landing folder's archive, with what the replay did to each row."""
+    work = Workspace(spark, data_dir).with_stored_orders().with_landed_files()
+    repairs.replay_archive(spark, work.landing_dir / backfill.ARCHIVE, work.table_dir)
+    orders = work.table.read()
+    action, file_name = (
+        F.col(name) if name in orders.columns else F.lit(None) for name in (repairs.REPLAY_ACTION, repairs.REPLAYED_FILE)
+    )
+    return orders.select(
+        *ORDER_COLUMNS,
+        F.coalesce(action, F.lit(KEPT)).alias("replay_action"),
+        F.concat(F.lit(f"{backfill.ARCHIVE}/"), file_name).alias("file_path"),
+    )
+
+
 def orders_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures per city after streaming the topic into the table and merging the landing folder."""
     work = Workspace(spark, data_dir).with_stored_orders().with_landed_files()
@@ -72,30 +92,32 @@ def concurrent_stream_and_backfill(spark: SparkSession, data_dir: str) -> DataFr
     """Run the stream, several backfill cycles and the monitor on one table at once, then audit it.
 
     Each row is a check with what the inputs call for (``expected``) and what the table holds
-    (``found``). They are equal if no write was lost or doubled and no refresh saw half a commit.
+    (``found``). They are equal if no row or correction was lost or doubled, and if the monitor
+    ran meanwhile and never saw half a commit.
     """
     work = Workspace(spark, data_dir).with_stored_orders()
     stored, files = load(spark, data_dir, "raw_orders"), load(spark, data_dir, "landing_files")
-    messages = load(spark, data_dir, "order_messages")
+    messages, cycle = load(spark, data_dir, "order_messages"), equal_spans(files, "modified_ts", _CONCURRENT_CYCLES)
 
     def stream() -> None:
         replay = work.replay()
         replay.feed([start_raw_ingest(replay.stream(), work.table_dir, work.checkpoint_dir)])
 
     def cycles() -> None:
-        span = equal_spans(files, "modified_ts", _CONCURRENT_CYCLES)
-        for number in range(_CONCURRENT_CYCLES):
-            work.landing.restore(files.where(span == number))
+        for landed in work.file_deliveries(cycle):
+            work.landing.restore(landed)
             backfill.run_cycle(spark, work.landing_dir, work.table_dir, work.archive_dir)
 
     with ThreadPoolExecutor() as pool:
         writers = [pool.submit(stream), pool.submit(cycles)]
-        torn_refreshes = _count_torn_refreshes(work, writers)
+        refreshes = list(_refreshes(work, writers))
         for writer in writers:
             writer.result()
 
     checks = landing.account_for_rows(work.table.read_uncorrected(), stored, messages, files)
-    return checks.union(spark.range(1).select(F.lit("torn_refreshes"), F.lit(0), F.lit(torn_refreshes)))
+    checks = checks.union(landing.account_for_corrections(work.table.read(), stored, files.withColumn("cycle", cycle)))
+    monitored = [("monitor_ran", 1, int(bool(refreshes))), ("torn_refreshes", 0, refreshes.count(False))]
+    return checks.union(few_rows(spark, monitored, "check_name string, expected long, found long"))
 
 
 def post_run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,13 +156,11 @@ def archived_unread_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.lost_to_blind_cleanup(load(spark, data_dir, "landing_files"), load(spark, data_dir, "backfill_runs"))
 
 
-def _count_torn_refreshes(work: Workspace, writers: list[Future]) -> int:
-    """Refresh the monitor while the writers run, and count totals that whole commits do not explain."""
-    torn = 0
-    while wait(writers, _MONITOR_PAUSE_SECONDS).not_done:
+def _refreshes(work: Workspace, writers: list[Future]) -> Iterator[bool]:
+    """Refresh the monitor while the writers run, and say each time whether whole commits explain its total."""
+    while not all(writer.done() for writer in writers):
         version = work.table.latest_version()
         figures = refresh_monitor(work.spark, work.table_dir, version)
         total = figures.where((F.col("panel") == "kpi") & (F.col("label") == "total_orders")).first()
-        committed = sum(commit.metrics["rows_inserted"] for commit in work.table.history(version))
-        torn += (total.figure if total else 0) != committed
-    return torn
+        yield (total.figure if total else 0) == sum(c.metrics["rows_inserted"] for c in work.table.history(version))
+        wait(writers, _MONITOR_PAUSE_SECONDS)

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from lateflow.analytics import corrections
 from lateflow.jobs.backfill import REPORT_LENGTH
-from lateflow.jobs.restate import corrected_aggregate, refresh_aggregate, restate_touched_groups, restatement_report
-from lateflow.operators.skew import prefilter
+from lateflow.jobs.repairs import merge_runs, withdraw_runs
+from lateflow.jobs.restate import corrected_aggregate, refresh_aggregate, restatement_report
+from lateflow.operators.layout import having
+from lateflow.operators.skew import lookup_join, prefilter, sparse_lookup_join
 from lateflow.operators.upsert import fold_runs, latest_records, merge_images, upsert
-from lateflow.operators.windows import window_revenue
 from lateflow.plans.results import in_utc
 from lateflow.plans.workspace import Workspace
+from lateflow.schema import ORDER_COLUMNS
 from lateflow.sources.datasets import load
+from lateflow.sources.keyed_table import KeyedTable
 from lateflow.sources.scratch import scratch_folder, store
+from lateflow.sources.tables import Commit
 
 _TIE_BREAK = ["record_id"]
 
@@ -57,22 +61,25 @@ def backfill_daily_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 @in_utc
 def restate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the windowed aggregate, restate the groups that the late records touch, and show those."""
-    stored, staged = _inputs(spark, data_dir)
-    aggregate = corrected_aggregate(spark, scratch_folder(spark))
-    aggregate.upsert(window_revenue(stored))
-    commit = restate_touched_groups(aggregate, upsert(stored, latest_records(staged, _TIE_BREAK)))
-    return restatement_report(aggregate, commit)
+    return restatement_report(*_follow_merge(spark, data_dir))
 
 
 @in_utc
 def corrected_window_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole stored aggregate after it has followed the order table through a merge of the late records."""
-    work = Workspace(spark, data_dir).with_stored_orders()
-    aggregate = corrected_aggregate(spark, work.aggregate_dir)
-    refresh_aggregate(work.table, aggregate)
-    work.table.merge(load(spark, data_dir, "late_orders"), _TIE_BREAK)
-    refresh_aggregate(work.table, aggregate)
-    return aggregate.read()
+    return _follow_merge(spark, data_dir)[0].read()
+
+
+@in_utc
+def backfill_rollback_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after merging all runs and then withdrawing those that took more than one attempt."""
+    table, staged = Workspace(spark, data_dir).with_stored_orders().table, load(spark, data_dir, "late_orders")
+    suspects = load(spark, data_dir, "backfill_runs").where("attempts > 1").select("run_id")
+    merge_runs(table, staged)
+    withdraw_runs(table, suspects)
+    withdrawn = having(lookup_join(staged, suspects, ["run_id"], "left_semi"), "order_id")
+    affected = withdrawn.select("order_id", F.lit(True).alias("affected")).distinct()
+    return sparse_lookup_join(table.read().select(*ORDER_COLUMNS), affected, "order_id").fillna({"affected": False})
 
 
 def upsert_strict_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +104,15 @@ def revenue_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.revenue_by_lag(_observations(spark, data_dir))
 
 
+def _follow_merge(spark: SparkSession, data_dir: str) -> tuple[KeyedTable, Commit]:
+    """A stored aggregate of the orders, and the commit by which it took in the merge of the late records."""
+    work = Workspace(spark, data_dir).with_stored_orders()
+    aggregate = corrected_aggregate(spark, work.aggregate_dir)
+    refresh_aggregate(work.table, aggregate)
+    work.table.merge(load(spark, data_dir, "late_orders"), _TIE_BREAK)
+    return aggregate, refresh_aggregate(work.table, aggregate)
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "raw_orders"), load(spark, data_dir, "late_orders")
 

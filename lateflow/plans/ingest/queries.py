@@ -104,7 +104,8 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read and dropped, watermark, backlog and throughput for each batch of each consumer output."""
     work = Workspace(spark, data_dir)
     replay = work.replay()
-    outputs = consumer.start_consumer(tracked(replay.stream()), work.root, work.checkpoint_dir, echo_every=None)
+    messages = tracked(replay.stream(), _partitions(spark, data_dir))
+    outputs = consumer.start_consumer(messages, work.root, work.checkpoint_dir, echo_every=None)
     progress = ProgressLog(outputs)
     replay.feed(outputs.values(), after_each=progress.poll)
     return progress.report(replay.topic.read())
@@ -115,7 +116,8 @@ def stream_dropped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the aggregate's watermark left out over half-day deliveries, and by how much."""
     work = Workspace(spark, data_dir)
     replay = work.replay()
-    aggregate = consumer.start_window_revenue(tracked(replay.stream()), work.output_dir, work.checkpoint_dir)
+    messages = tracked(replay.stream(), _partitions(spark, data_dir))
+    aggregate = consumer.start_window_revenue(messages, work.output_dir, work.checkpoint_dir)
     progress = ProgressLog({consumer.AGGREGATE: aggregate})
     replay.feed([aggregate], after_each=progress.poll)
     shown = ("order_id", "city", "product", "amount", "is_late", "event_ts")
@@ -159,6 +161,20 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.rejected().select("message_id", "broker_ts", "reason", "order_id")
 
 
+@in_utc
+def quarantine_redrive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append to the order table what can be won back from the quarantine, and account for every message in it."""
+    work = Workspace(spark, data_dir)
+    screened = ScreenedMessages(spark, work.output_dir)
+    screened.add(load_for_parsing(spark, data_dir, "order_messages"))
+    return screened.redrive(work.table).drop("event_time", "ingest_time")
+
+
+def _partitions(spark: SparkSession, data_dir: str) -> list[int]:
+    """The numbers of the topic's partitions, which a broker would be asked for."""
+    return [row.partition_no for row in load(spark, data_dir, "order_messages").select("partition_no").distinct().collect()]
+
+
 def _broker_days(spark: SparkSession, data_dir: str) -> tuple[Column, int | None, int | None]:
     """A message's day of arrival as a number, and the first and last such day of the dataset."""
     day = slot("broker_ts", DAY)

@@ -27,6 +27,11 @@ ODD_OBJECTS = [
 ]
 ODD_FILE_NAMES = [".json", "_under.json", ".dot.json", "a b%20c:d*.json", "é.json"]
 IGNORED_FILE_NAMES = ["x.JSON", "x.json.tmp", "archived/x.json"]
+IMPOSSIBLE_FILE_NAMES = ["sub//x.json", "./y.json", "../z.json"]
+REPAIRABLE_VALUES = [
+    *({"amount": text} for text in ("-012.50", "7", "1.", ".5", "1e3", " 1", "1\n", "1.2.3", "+1", "١")),
+    *({"event_time": time, "ingest_time": time} for time in (1741485600123, "1741485600123", 174148560012, " 1741485600123")),
+]
 ALLOWED_VALUES = {"city": ["Northby", "northby", "Évry"], "product": ["Lamp"], "status": ["opened"]}
 
 
@@ -79,7 +84,7 @@ def awkward_inputs(seed: int = 1) -> dict[str, list[dict]]:
     ]
     names = ODD_FILE_NAMES + IGNORED_FILE_NAMES + [f"late_{n}.json" for n in range(len(contents))]
     runs = [(n, moment()) for n in range(1, 40)]
-    return {
+    inputs = {
         "raw_orders": with_repeats([some_order() for _ in range(400)]),
         "late_orders": [
             row | {"record_id": -n, "run_id": pick([1, 2, 3, 5, 8, 99])}
@@ -104,7 +109,7 @@ def awkward_inputs(seed: int = 1) -> dict[str, list[dict]]:
                 "scheduled_ts": started,
                 "started_ts": started,
                 "finished_ts": pick([None, started, started + MINUTE, started + 12 * MINUTE]),
-                "attempts": 1,
+                "attempts": 2 if run_id % 4 == 1 else 1,
                 "outcome": pick(["success", "success", "Success", "failed", None]),
             }
             for run_id, started in runs
@@ -115,3 +120,14 @@ def awkward_inputs(seed: int = 1) -> dict[str, list[dict]]:
             for value in values
         ],
     }
+    archived = [*(as_json(*(sent_order("mn") for _ in range(size))) for size in (1, 9, 30, 30)), *NOT_ORDERS]
+    inputs["landing_files"] += [
+        {"file_path": f"archived/{'old/' * (n % 2)}{n}.json", "modified_ts": DAY, "content": content}
+        for n, content in enumerate(archived)
+    ] + [{"file_path": name, "modified_ts": DAY, "content": "{}"} for name in IMPOSSIBLE_FILE_NAMES]
+    repairable = [order("r") | changes for changes in REPAIRABLE_VALUES]
+    inputs["order_messages"] += [
+        {"message_id": -n, "partition_no": 0, "broker_ts": at("02:00"), "payload": payload_bytes(payload)}
+        for n, payload in enumerate([*repairable, as_json(*repairable), f'[1, "{{}}", [{{}}], {as_json(order("s"))}]'], 1)
+    ]
+    return inputs
