@@ -5,6 +5,7 @@ garbage. Here a text is placed inside an envelope object whose last field is onl
 the text is well formed to its very end.
 """
 
+import re
 import secrets
 from collections.abc import Callable, Iterable
 
@@ -21,6 +22,18 @@ _OPTIONS = {
 _END = f"end_{secrets.token_hex(6)}"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_STARTING_WITH_BRACE = r'"(\{|\\u007[bB])'
+_INEXACT_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0"
+
+
+def quote_numbers(text: Column, schema: StructType) -> Column:
+    """JSON ``text`` in which a number that a string field of ``schema`` holds keeps its spelling when it is read.
+
+    ``from_json`` takes a fraction through a double, which turns ``1.50`` into ``1.5`` and makes
+    long ids fall together. Such numbers are put in quotes; nearly all texts have none and are not copied.
+    """
+    names = "|".join(re.escape(field.name) for field in schema if field.dataType == StringType())
+    member = rf'("(?:{names})"\s*+:\s*+)({_INEXACT_NUMBER})(?=\s*+[,}}])'
+    return F.when(text.rlike(member), F.regexp_replace(text, member, '$1"$2"')).otherwise(text) if names else text
 
 
 def parse_object(text: Column, schema: StructType) -> Column:

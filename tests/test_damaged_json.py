@@ -75,3 +75,13 @@ def test_a_document_is_read_as_a_strict_reader_would(spark):
         if len(records) != len(orders) or not all(map(has_values_of, records, orders)):
             wrong.append((text, records))
     assert wrong == []
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["10000000.0", "1.50", "12345678901234567890.5", "12345678901234567891.5", "1e999", "-0", "-2E+3", "17"]
+    objects = [f'{{"note": "\\"order_id\\": 1.0,", "amount": 1.50, "order_id" : {number}\n}}' for number in numbers]
+    in_array = frame(spark, [{"content": f"[{','.join(objects)}]"}], "content string")
+    for decoded in (decode_messages(messages(spark, *objects)), decode_documents(in_array)):
+        assert tuples(decoded, "order_id", "amount") == [(number, 1.5) for number in sorted(numbers)]
+    broken = messages(spark, *(f'{{"order_id": {number}}}' for number in ("01.5", "1.", "1.5.5", "1e", "-01")))
+    assert set(tuples(decode_messages(broken), "is_object")) == {(False,)}
