@@ -1,39 +1,58 @@
 """A forward as-of join against a timeline, such as a scheduler's runs."""
 
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateflow.functions.times import HOUR, slot
 from lateflow.operators.skew import lookup_join
-from lateflow.sources.sizes import measured
+from lateflow.sources.scratch import materialize
 
 
 def join_next_event(
-    rows: DataFrame, row_time: str, events: DataFrame, event_time: str, period: timedelta = HOUR
+    rows: DataFrame,
+    row_time: str,
+    events: DataFrame,
+    event_time: str,
+    period: timedelta = HOUR,
+    *,
+    by: Sequence[str] = (),
+    tie_break: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Add to each row the columns of the first event at or after its time; nulls if there is none.
 
-    Events must have distinct, non-null times and be few per ``period``. Each period gets a short
-    list of its own events and the first later one. A row is then an equi-join on its period and
-    a search in that list, however far away the next event is.
+    Only events that agree with the row in the columns ``by`` count. ``tie_break`` names a column of the
+    rows and one of the events that are compared where the times are equal.
+
+    Events must have non-null times and be few per ``period``. Each period gets a short list of its
+    own events and the first later one. A row is then an equi-join on its period and a search in
+    that list, however far away the next event is.
     """
-    details = [name for name in events.columns if name != event_time]
+    row_order, event_order = zip((row_time, event_time), *filter(None, [tie_break]))
+    details = [name for name in events.columns if name not in (*by, *event_order)]
     by_period = rows.withColumn("_period", slot(row_time, period))
     timeline = events.select(
-        slot(event_time, period).alias("_period"), F.struct(event_time, *details).alias("_event")
+        *by, slot(event_time, period).alias("_period"), F.struct(*event_order, *details).alias("_event")
     )
-    later_periods = Window.orderBy(F.desc("_period")).rowsBetween(Window.unboundedPreceding, -1)
+    later_periods = Window.partitionBy(*by).orderBy(F.desc("_period")).rowsBetween(Window.unboundedPreceding, -1)
     candidates = (
-        timeline.unionByName(by_period.select("_period").distinct(), allowMissingColumns=True)
-        .groupBy("_period")
+        timeline.unionByName(by_period.select(*by, "_period").distinct(), allowMissingColumns=True)
+        .groupBy(*by, "_period")
         .agg(F.sort_array(F.collect_list("_event")).alias("_events"))
         .withColumn("_events", F.concat("_events", F.array(F.min(F.get("_events", 0)).over(later_periods))))
     )
-    upcoming = F.filter("_events", lambda event: event[event_time] >= F.col(row_time))
+
+    def place(values: Iterable[Column]) -> Column:
+        return F.struct(*(value.alias(f"part_{at}") for at, value in enumerate(values)))
+
+    def is_ahead(event: Column) -> Column:
+        return place(event[name] for name in event_order) >= place(map(F.col, row_order))
+
+    upcoming = F.when(F.col(row_time).isNotNull(), F.get(F.filter("_events", is_ahead), 0))
     return (
-        lookup_join(by_period, measured(candidates), ["_period"])
-        .select(*rows.columns, F.get(upcoming, 0).alias("_event"))
+        lookup_join(by_period, materialize(candidates), [*by, "_period"])
+        .select(*rows.columns, upcoming.alias("_event"))
         .select(*rows.columns, "_event.*")
     )

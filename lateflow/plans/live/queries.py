@@ -10,7 +10,8 @@ from lateflow.functions.measures import MEASURE_COLUMNS
 from lateflow.plans.results import in_utc
 from lateflow.plans.workspace import Workspace
 from lateflow.schema import ORDER_FIELDS
-from lateflow.sources.datasets import load, load_stream
+from lateflow.sources.datasets import load_stream
+from lateflow.sources.tables import VersionedTable
 from lateflow.streaming import current_state, watches
 from lateflow.streaming.replay import HALF_DAY
 
@@ -78,8 +79,5 @@ def stream_late_copy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late messages paired with their copies in the landing folder."""
     work = Workspace(spark, data_dir)
     messages, files = (load_stream(spark, data_dir, name) for name in ("order_messages", "landing_files"))
-    hot_ids = watches.hot_order_ids(load(spark, data_dir, "order_messages"))
-    watches.start_copy_matching(
-        messages, files, work.output_dir, work.checkpoint_dir, hot_ids=hot_ids, catch_up=True
-    ).awaitTermination()
-    return work.output()
+    watches.start_copy_matching(messages, files, work.output_dir, work.checkpoint_dir, catch_up=True).awaitTermination()
+    return VersionedTable(spark, work.output_dir).read()

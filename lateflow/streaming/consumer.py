@@ -12,11 +12,12 @@ from lateflow.operators.windows import watermarked_window_revenue
 from lateflow.schema import ORDER_SCHEMA, TIME_TEXT_OF, WATERMARK_DELAY, WINDOW, order_fields
 from lateflow.sources.order_table import OrderTable
 from lateflow.sources.paths import Location, SharedPath
+from lateflow.sources.tables import BatchKey
 from lateflow.sources.topics import Start, open_topic
 from lateflow.streaming.runtime import AT_ONCE, append_to_folder, await_all, for_each_batch, stop_all
 
 RAW, AGGREGATE, CONSOLE = "raw_orders", "agg_orders", "console"
-ECHO_INTERVAL = timedelta(seconds=10)
+ECHO_INTERVAL, ECHO_ROWS = timedelta(seconds=10), 20
 WINDOW_INPUT = order_fields("product", "amount", "city", "event_time", "is_late")
 
 
@@ -62,14 +63,22 @@ def start_window_revenue(
 
 
 def start_echo(
-    messages: DataFrame, checkpoint_dir: Location, *, every: timedelta = ECHO_INTERVAL, catch_up: bool = False
+    messages: DataFrame,
+    checkpoint_dir: Location,
+    *,
+    shown_rows: int = ECHO_ROWS,
+    every: timedelta = ECHO_INTERVAL,
+    catch_up: bool = False,
 ) -> StreamingQuery:
-    """Print the first screenful of each micro-batch, untruncated.
+    """Print the first ``shown_rows`` of each micro-batch, untruncated, and say so if it has more.
 
     Spark's console sink prints as much, but only after gathering the whole batch in one process.
     """
-    rows = table_rows(messages)
-    return for_each_batch(rows, lambda batch, _: batch.show(truncate=False), checkpoint_dir, catch_up, every=every)
+
+    def show(batch: DataFrame, _: BatchKey) -> None:
+        batch.show(shown_rows, truncate=False)
+
+    return for_each_batch(table_rows(messages), show, checkpoint_dir, catch_up, every=every)
 
 
 def start_consumer(
@@ -79,13 +88,14 @@ def start_consumer(
     *,
     every: timedelta = AT_ONCE,
     echo_every: timedelta | None = ECHO_INTERVAL,
+    echo_rows: int = ECHO_ROWS,
     catch_up: bool = False,
 ) -> dict[str, StreamingQuery]:
     """Start all outputs, each with its own saved progress, and return their queries by name.
 
     The tables are ``raw_orders`` and ``agg_orders`` in ``tables_dir``. They get a micro-batch at most
-    once in ``every``; a longer interval makes fewer and larger files. ``echo_every=None`` turns the
-    console off.
+    once in ``every``; a longer interval makes fewer and larger files. The console shows ``echo_rows``
+    of each of its batches, and ``echo_every=None`` turns it off.
     """
     tables, saved = SharedPath(messages.sparkSession, tables_dir), SharedPath(messages.sparkSession, checkpoint_dir)
     outputs, pace = {}, dict(every=every, catch_up=catch_up)
@@ -93,7 +103,8 @@ def start_consumer(
         outputs[RAW] = start_raw_ingest(messages, tables / RAW, saved / RAW, **pace)
         outputs[AGGREGATE] = start_window_revenue(messages, tables / AGGREGATE, saved / AGGREGATE, **pace)
         if echo_every is not None:
-            outputs[CONSOLE] = start_echo(messages, saved / CONSOLE, every=echo_every, catch_up=catch_up)
+            echo = dict(shown_rows=echo_rows, every=echo_every, catch_up=catch_up)
+            outputs[CONSOLE] = start_echo(messages, saved / CONSOLE, **echo)
     except BaseException:
         stop_all(outputs.values())
         raise
@@ -109,6 +120,7 @@ def run_consumer(
     start: Start = "latest",
     every: timedelta = AT_ONCE,
     echo_every: timedelta | None = ECHO_INTERVAL,
+    echo_rows: int = ECHO_ROWS,
     catch_up: bool = False,
 ) -> None:
     """Run the consumer until it is stopped or has caught up; if any output fails, raise its error.
@@ -116,5 +128,5 @@ def run_consumer(
     ``start`` only matters the very first time. Later runs resume from the saved progress.
     """
     messages = open_topic(spark, topic).stream(start, checkpoint_dir)
-    pace = dict(every=every, echo_every=echo_every, catch_up=catch_up)
+    pace = dict(every=every, echo_every=echo_every, echo_rows=echo_rows, catch_up=catch_up)
     await_all(start_consumer(messages, tables_dir, checkpoint_dir, **pace).values())

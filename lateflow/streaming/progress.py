@@ -1,7 +1,7 @@
 """Reports on the running consumer: how each micro-batch went, and which orders its watermark dropped."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,46 +17,72 @@ from lateflow.schema import ORDER_SCHEMA, WINDOW, order_fields
 from lateflow.sources.scratch import few_rows
 from lateflow.streaming.consumer import AGGREGATE
 
-_OBSERVATION = "arrivals"
+_OBSERVATION = "positions"
 _BATCH_SCHEMA = (
     "output string, batch_id long, started_ts string, duration_ms long, rows_read long, "
-    "last_arrival long, watermark_ts string, state_bytes long, late_groups_dropped long"
+    "positions string, watermark_ts string, state_bytes long, late_groups_dropped long"
 )
+_POSITIONS = "array<struct<partition_no: int, last: struct<arrival: long, message_id: long>>>"
 
 
-def tracked(messages: DataFrame) -> DataFrame:
-    """Make each batch of a message stream note its last arrival, which :class:`ProgressLog` needs."""
-    return messages.observe(_OBSERVATION, F.unix_micros(F.max("broker_ts")).alias("last_arrival"))
+class MissedProgressError(RuntimeError):
+    """The log lacks batches or partitions, so that a report from it would be wrong."""
+
+
+def tracked(messages: DataFrame, partitions: Sequence[int]) -> DataFrame:
+    """Make each batch of a stream note its last message in each of the topic's ``partitions``, for :class:`ProgressLog`."""
+    position = F.struct(F.unix_micros("broker_ts").alias("arrival"), "message_id")
+    lasts = (F.max(F.when(F.col("partition_no") == number, position)).alias("last") for number in partitions)
+    positions = (F.struct(F.lit(number).alias("partition_no"), last) for number, last in zip(partitions, lasts))
+    strays = F.count_if(~F.col("partition_no").isin(*partitions))
+    return messages.observe(_OBSERVATION, F.to_json(F.array(*positions)).alias("json"), strays.alias("strays"))
 
 
 class ProgressLog:
     """Gathers the progress of the consumer's outputs, of which Spark keeps only the most recent."""
 
-    def __init__(self, outputs: Mapping[str, StreamingQuery]):
+    def __init__(self, outputs: Mapping[str, StreamingQuery], first_batch: int = 0):
         self._outputs = outputs
-        self._batches: dict[tuple[str, int], tuple] = {}
+        self._next_batch = dict.fromkeys(outputs, first_batch)
+        self._batches: list[tuple] = []
 
     def poll(self) -> None:
-        """Note the batches that have finished since the last call."""
+        """Note the batches that have finished since the last call. It is an error if Spark has forgotten one."""
         for name, query in self._outputs.items():
             for progress in (json.loads(event.json) for event in query.recentProgress):
-                if "addBatch" in progress["durationMs"]:
-                    self._batches[name, progress["batchId"]] = _figures(progress)
+                if progress["batchId"] > self._next_batch[name]:
+                    raise MissedProgressError(
+                        f"batch {self._next_batch[name]} of {name} is forgotten; "
+                        "poll more often or raise spark.sql.streaming.numRecentProgressUpdates"
+                    )
+                if progress["batchId"] == self._next_batch[name] and "addBatch" in progress["durationMs"]:
+                    self._batches.append((name, progress["batchId"], *_figures(progress)))
+                    self._next_batch[name] += 1
 
     def dropped_orders(self, messages: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFrame:
         """Those of ``messages`` that the aggregate left out, decoded. Spark itself only counts them.
 
         Each has its ``window_end``, the ``batch_id`` that read it, and the ``watermark_ts`` that had
-        closed its window by then. A message belongs to the first batch that reached its ``broker_ts``.
+        closed its window by then. A partition is read in order of ``broker_ts`` and then ``message_id``,
+        so a message belongs to the first batch that got as far in its partition.
         """
-        batches = having(self._as_frame(messages.sparkSession), "last_arrival").where(F.col("output") == AGGREGATE)
-        first = F.min(F.struct("batch_id", F.col("closed_before").alias("watermark_ts"))).alias("first")
-        readers = batches.groupBy("last_arrival").agg(first).select("last_arrival", "first.*")
+        batches = self._as_frame(messages.sparkSession).where(F.col("output") == AGGREGATE)
+        reached = batches.select("batch_id", "closed_before", F.inline(F.from_json("positions", _POSITIONS)))
+        readers = having(reached, "last").select(
+            "partition_no",
+            F.timestamp_micros("last.arrival").alias("last_arrival"),
+            F.col("last.message_id").alias("last_id"),
+            "batch_id",
+            F.col("closed_before").alias("watermark_ts"),
+        )
+        read = join_next_event(
+            messages, "broker_ts", readers, "last_arrival", by=["partition_no"], tie_break=("message_id", "last_id")
+        )
         return (
-            decode_messages(join_next_event(messages, "broker_ts", readers, "last_arrival"), schema)
+            decode_messages(read, schema)
             .withColumn("window_end", shift(floor_time("event_ts", WINDOW), WINDOW))
             .where(F.col("window_end") <= F.col("watermark_ts"))
-            .drop("last_arrival", "payload", "is_object")
+            .drop("last_arrival", "last_id", "payload", "is_object")
         )
 
     def report(self, messages: DataFrame) -> DataFrame:
@@ -86,26 +112,26 @@ class ProgressLog:
         )
 
     def _as_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(*key, *figures) for key, figures in self._batches.items()]
         in_turn = Window.partitionBy("output").orderBy("batch_id")
         # A batch drops by the watermark of the one before it. Until there is one, Spark reports the epoch.
         closed_before = F.nullif(F.lag("watermark_ts").over(in_turn), F.timestamp_micros(F.lit(0)))
         return (
-            few_rows(spark, rows, _BATCH_SCHEMA)
+            few_rows(spark, self._batches, _BATCH_SCHEMA)
             .coalesce(1)
             .withColumns({name: parse_time_text(name) for name in ("started_ts", "watermark_ts")})
-            .withColumn("last_arrival", F.timestamp_micros("last_arrival"))
             .withColumns({"closed_before": closed_before, "read_so_far": F.sum("rows_read").over(in_turn)})
         )
 
 
 def _figures(progress: dict) -> tuple:
-    state = progress["stateOperators"]
+    state, observed = progress["stateOperators"], progress.get("observedMetrics", {}).get(_OBSERVATION, {})
+    if observed.get("strays"):
+        raise MissedProgressError(f"batch {progress['batchId']} read from a partition that is not tracked")
     return (
         progress["timestamp"],
         progress["batchDuration"],
         progress["numInputRows"],
-        progress.get("observedMetrics", {}).get(_OBSERVATION, {}).get("last_arrival"),
+        observed.get("json"),
         progress.get("eventTime", {}).get("watermark"),
         sum(operator["memoryUsedBytes"] for operator in state),
         sum(operator["numRowsDroppedByWatermark"] for operator in state),

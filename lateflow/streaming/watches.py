@@ -1,28 +1,27 @@
-"""Watermarked streams that watch how late orders behave. Each appends final rows to a Parquet table."""
+"""Streams that watch how late orders behave. Each appends final rows to a Parquet table."""
 
-import json
-from collections.abc import Sequence
 from datetime import timedelta
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lateflow.functions.json_text import parse_object, utf8_text
 from lateflow.functions.measures import order_measures
-from lateflow.functions.times import MINUTE, SECOND, interval_text, micros, micros_between, shift, slot
+from lateflow.functions.times import MINUTE, SECOND, floor_div, interval_text, micros, shift
 from lateflow.operators.codec import decode_documents, decode_messages
 from lateflow.operators.layout import having
-from lateflow.operators.skew import hot_values
+from lateflow.operators.skew import balanced_join
 from lateflow.operators.windows import flatten_window
 from lateflow.schema import WATERMARK_DELAY, WINDOW, order_fields
 from lateflow.sources.landing import is_input_file
 from lateflow.sources.paths import Location, SharedPath
-from lateflow.streaming.runtime import append_to_folder
+from lateflow.sources.tables import VERSION, BatchKey, VersionedTable
+from lateflow.streaming.runtime import append_to_folder, for_each_batch
 
-# Spark's watermark starts at the epoch and drops all before it. Any event time, moved on by this, lies after it.
+# Spark's watermark starts at the epoch and drops all before it. Any time, moved on by this, lies after it.
 _HEAD_START = timedelta(days=2_000 * 365)
-_SALTS_OF_A_HOT_ID = 128
+_BEFORE_ALL_TIME = -(2**62)
 
 
 def start_sliding_late_rate(
@@ -35,14 +34,18 @@ def start_sliding_late_rate(
     catch_up: bool = False,
 ) -> StreamingQuery:
     """Each city's share of orders flagged late over the last ``length`` of arrivals, every ``step``."""
+    head_start = _HEAD_START // step * step
     rates = (
         decode_messages(messages, order_fields("city", "is_late"))
-        .withWatermark("broker_ts", interval_text(WATERMARK_DELAY))
-        .groupBy(F.window("broker_ts", interval_text(length), interval_text(step)), "city")
+        .withColumn("clock", shift("broker_ts", head_start))
+        .withWatermark("clock", interval_text(WATERMARK_DELAY))
+        .groupBy(F.window("clock", interval_text(length), interval_text(step)), "city")
         .agg(F.count("*").alias("order_count"), F.count_if("is_late").alias("late_count"))
         .withColumn("late_share", F.col("late_count") / F.col("order_count"))
+        .transform(flatten_window)
+        .withColumns({bound: shift(bound, -head_start) for bound in ("window_start", "window_end")})
     )
-    return append_to_folder(flatten_window(rates), table_dir, checkpoint_dir, catch_up)
+    return append_to_folder(rates, table_dir, checkpoint_dir, catch_up)
 
 
 def start_customer_sessions(
@@ -71,12 +74,6 @@ def start_customer_sessions(
     return append_to_folder(sessions, table_dir, checkpoint_dir, catch_up)
 
 
-def hot_order_ids(past_messages: DataFrame) -> list[str]:
-    """The order ids that have been sent so often that one task should not get all of their messages."""
-    order_id = parse_object(utf8_text("payload"), order_fields("order_id"))["order_id"]
-    return [value for value in hot_values(past_messages, order_id) if value is not None]
-
-
 def start_copy_matching(
     messages: DataFrame,
     files: DataFrame,
@@ -84,48 +81,61 @@ def start_copy_matching(
     checkpoint_dir: Location,
     *,
     tolerance: timedelta = 10 * MINUTE,
-    hot_ids: Sequence[str] = (),
     catch_up: bool = False,
 ) -> StreamingQuery:
     """Pair each message flagged late with the records of its order that landed within ``tolerance``.
 
-    ``files`` is a stream of ``file_path``, ``modified_ts`` and ``content``. The join key holds a
-    period of time besides the order id, so a much repeated id is spread over many tasks and only
-    compared with its neighbours in time. The watermarks let both sides forget what is too old.
-
-    The messages of ``hot_ids`` are spread even within a period, and their records are copied to meet
-    them. Saved state depends on that list, so a restart keeps the one from the very first start.
+    ``files`` is a stream of ``file_path``, ``modified_ts`` and ``content``. A stream-stream join would fix
+    at its first start which task gets an id. Instead each micro-batch stores what it saw beside the saved
+    progress and is joined with the batches that reach as far in time. So an id is spread over many
+    tasks from the batch in which it turns hot, on either side, and no pair is too late to be found.
     """
-    saved_ids = SharedPath(messages.sparkSession, checkpoint_dir).remember("hot_ids", json.dumps(list(hot_ids)))
-    salts = F.when(F.col("order_id").isin(json.loads(saved_ids)), _SALTS_OF_A_HOT_ID).otherwise(1)
-    period = 2 * tolerance
-    delay = interval_text(WATERMARK_DELAY)
-    reachable = F.sequence(*(slot(shift("broker_ts", offset), period) for offset in (-tolerance, tolerance)))
-    late_messages = (
-        having(decode_messages(messages, order_fields("order_id", "amount", "is_late")), "order_id")
-        .where("is_late")
-        .select("message_id", "order_id", "broker_ts", F.col("amount").alias("sent_amount"))
-        .withColumn("period", F.explode(reachable))
-        .withColumn("salt", F.pmod(F.hash("message_id"), salts))
-        .withWatermark("broker_ts", delay)
+    sent = decode_messages(messages, order_fields("order_id", "amount", "is_late")).where("is_late")
+    landed = decode_documents(files.where(is_input_file()), order_fields("order_id", "amount"))
+    sightings = sent.select("order_id", "amount", F.unix_micros("broker_ts").alias("at"), "message_id").unionByName(
+        landed.select("order_id", "amount", F.unix_micros("modified_ts").alias("at"), "file_path", "record_no"),
+        allowMissingColumns=True,
+    )
+    spark = messages.sparkSession
+    seen, pairs = VersionedTable(spark, SharedPath(spark, checkpoint_dir) / "seen"), VersionedTable(spark, table_dir)
+
+    def match(batch: DataFrame, key: BatchKey) -> None:
+        # A commit's reach is the newest time of all batches so far, so it never falls from one to the next.
+        reach = next((commit.metrics["reach"] for commit in seen.history()), _BEFORE_ALL_TIME)
+        seen.append(batch, key, oldest=F.min("at"), reach=F.greatest(F.max("at"), F.lit(reach)))
+        earlier = seen.history()
+        own = next(earlier)
+        horizon = float("inf") if own.metrics["oldest"] is None else own.metrics["oldest"] - micros(tolerance)
+        near = seen.scan([own, *takewhile(lambda commit: commit.metrics["reach"] >= horizon, earlier)], seen.schema())
+        pairs.append(_new_pairs(near.withColumn("is_new", F.col(VERSION) == own.version), micros(tolerance)), key)
+
+    return for_each_batch(having(sightings, "order_id"), match, checkpoint_dir, catch_up)
+
+
+def _new_pairs(sightings: DataFrame, tolerance: int) -> DataFrame:
+    """The pairs with a new side. The join key holds a period, so an id only meets its neighbours in time."""
+    period, at = max(1, 2 * tolerance), F.col("at")
+    sent = having(sightings, "message_id").select(
+        "order_id",
+        F.explode(F.sequence(floor_div(at - tolerance, period), floor_div(at + tolerance, period))).alias("period"),
+        F.struct("message_id", "amount", "at", "is_new").alias("sent"),
     )
-    records = (
-        having(decode_documents(files.where(is_input_file()), order_fields("order_id", "amount")), "order_id")
-        .withColumn("period", slot("modified_ts", period))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .withWatermark("modified_ts", delay)
+    landed = having(sightings, "record_no").select(
+        "order_id", floor_div(at, period).alias("period"), "file_path", "record_no", "amount", "at", "is_new"
     )
-    span = F.expr(f"INTERVAL {interval_text(tolerance)}")
-    pairs = (
-        late_messages.join(records, ["order_id", "period", "salt"])
-        .where(F.col("modified_ts").between(F.col("broker_ts") - span, F.col("broker_ts") + span))
+    keys = ["order_id", "period"]
+    with_new_record = balanced_join(sent, landed.where("is_new"), keys)
+    with_old_record = balanced_join(sent.where("sent.is_new"), landed.where("NOT is_new"), keys)
+    gap = at - F.col("sent.at")
+    return (
+        with_new_record.unionByName(with_old_record)
+        .where(F.abs(gap) <= tolerance)
         .select(
-            "message_id",
+            "sent.message_id",
             "file_path",
             "record_no",
             "order_id",
-            (micros_between("broker_ts", "modified_ts") / micros(SECOND)).alias("gap_seconds"),
-            F.col("sent_amount").eqNullSafe(F.col("amount")).alias("same_amount"),
+            (gap / micros(SECOND)).alias("gap_seconds"),
+            F.col("sent.amount").eqNullSafe(F.col("amount")).alias("same_amount"),
         )
     )
-    return append_to_folder(pairs, table_dir, checkpoint_dir, catch_up)

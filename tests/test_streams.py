@@ -8,20 +8,31 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lateflow.jobs import backfill
 from lateflow.jobs.quarantine import ScreenedMessages
 from lateflow.jobs.recovery import replay_topic
+from lateflow.operators import skew
 from lateflow.plans.expected import expand
 from lateflow.plans.ingest.queries import stream_progress_report, stream_window_free_running
-from lateflow.schema import MESSAGE_SCHEMA
 from lateflow.sources.datasets import SCHEMAS, stream_parquet
 from lateflow.sources.landing import LandingFolder
 from lateflow.sources.order_table import OrderTable
 from lateflow.sources.topics import FolderTopic, KafkaTopic, RecordedTopic, from_kafka, open_topic
 from lateflow.streaming import consumer, current_state, routing, watches
-from tests.builders import as_json, at, frame, order, payload_bytes, publish, stored_orders
+from lateflow.streaming.progress import MissedProgressError, ProgressLog, tracked
+from tests.builders import (
+    Time,
+    as_json,
+    at,
+    frame,
+    late_records,
+    order,
+    payload_bytes,
+    publish,
+    session_settings,
+    stored_orders,
+)
 from tests.comparing import records, run_sql, tuples
 
 HOUR = timedelta(hours=1)
@@ -153,28 +164,92 @@ def test_diverted_orders_come_back_through_the_backfill(spark, tmp_path, topic):
     assert tuples(table.read(), "order_id") == [(None,), ("late",), ("prompt",)]
 
 
-@pytest.mark.parametrize("hot_at_first", [[], ["a"]])
-def test_a_late_order_is_paired_with_a_copy_that_lands_after_a_restart(spark, tmp_path, hot_at_first):
-    def deliver(folder: str, schema: StructType, *rows: dict) -> DataFrame:
-        frame(spark, rows, schema).coalesce(1).write.parquet(str(tmp_path / folder), mode="append")
-        return stream_parquet(spark, tmp_path / folder, schema)
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Add rows to the test's folder of messages or files, and give that folder as a stream."""
+
+    def add(name: str, *rows: dict) -> DataFrame:
+        frame(spark, rows, SCHEMAS[name]).coalesce(1).write.parquet(str(tmp_path / name), mode="append")
+        return stream_parquet(spark, tmp_path / name, SCHEMAS[name])
+
+    return add
+
+
+def message(number: int, arrival: Time, one: dict, partition: int = 0) -> dict:
+    return {"message_id": number, "partition_no": partition, "broker_ts": at(arrival), "payload": payload_bytes(one)}
+
+
+def landed_file(name: str, landed: Time, one: dict) -> dict:
+    return {"file_path": f"{name}.json", "modified_ts": at(landed), "content": as_json(one)}
+
 
+def match_copies(tmp_path: Path, deliver, sent: list[dict], landed: list[dict]) -> DataFrame:
+    messages, files = deliver("order_messages", *sent), deliver("landing_files", *landed)
+    watches.start_copy_matching(messages, files, tmp_path / "pairs", tmp_path / "saved", catch_up=True).awaitTermination()
+    return messages.sparkSession.read.parquet(str(tmp_path / "pairs"))
+
+
+def test_a_late_order_is_paired_once_with_a_copy_that_lands_after_a_crash(tmp_path, deliver):
     late = order("a", is_late=True)
-    sent = [{"message_id": 1, "partition_no": 0, "broker_ts": at("02:19"), "payload": payload_bytes(late)}]
-    landed = [
-        {"file_path": f"{n}.json", "modified_ts": at(time), "content": as_json(late)}
-        for n, time in enumerate(["02:08:59.999999", "02:09", "02:29", "02:29:00.000001"])
-    ]
-    for new_messages, new_files, hot_ids in [(sent, landed[:2], hot_at_first), ([], landed[2:], [])]:
-        messages = deliver("topic", MESSAGE_SCHEMA, *new_messages)
-        files = deliver("files", SCHEMAS["landing_files"], *new_files)
-        watches.start_copy_matching(
-            messages, files, tmp_path / "pairs", tmp_path / "saved", hot_ids=hot_ids, catch_up=True
-        ).awaitTermination()
-    pairs = spark.read.parquet(str(tmp_path / "pairs"))
+    landed = [landed_file(n, time, late) for n, time in enumerate(["02:08:59.999999", "02:09", "02:29", "02:29:00.000001"])]
+    match_copies(tmp_path, deliver, [message(1, "02:19", late)], landed[:2])
+    forget_last_commit(tmp_path / "saved")
+    pairs = match_copies(tmp_path, deliver, [], landed[2:])
     assert tuples(pairs, "file_path", "gap_seconds") == [("1.json", -600.0), ("2.json", 600.0)]
 
 
+def test_an_id_that_turns_hot_after_the_start_is_spread(tmp_path, deliver, as_if_large, monkeypatch):
+    hot_values, found = skew.hot_values, []
+    monkeypatch.setattr(skew, "hot_values", lambda *arguments: found.append(hot_values(*arguments)) or found[-1])
+    late = order("a", is_late=True)
+    match_copies(tmp_path, deliver, [message(0, "02:00", late)], [landed_file("only", "02:00", late)])
+    assert not any(found)
+    pairs = match_copies(tmp_path, deliver, [message(n, "02:01", late) for n in range(1, 30)], [])
+    assert any(found) and tuples(pairs, "message_id") == [(n,) for n in range(30)]
+
+
+def test_a_message_from_1969_has_its_five_windows_and_its_pair(spark, tmp_path, deliver):
+    late, eve = order("a", is_late=True), datetime(1969, 12, 31, 12)
+    sent = [message(1, eve, late), message(2, "02:00", order("b"))]
+    assert tuples(match_copies(tmp_path, deliver, sent, [landed_file("old", eve, late)]), "message_id") == [(1,)]
+    query = watches.start_sliding_late_rate(deliver("order_messages"), tmp_path / "rates", tmp_path / "ck", catch_up=True)
+    query.awaitTermination()
+    starts = tuples(spark.read.parquet(str(tmp_path / "rates")), "window_start")
+    assert starts == [(eve - n * TWO_MINUTES,) for n in range(4, -1, -1)]
+
+
+def test_dropped_orders_are_found_in_a_lagging_partition_and_across_a_tie(spark, tmp_path, deliver):
+    first = [message(1, "03:00", order("in time")), message(2, "03:00", order("clock", "03:00"))]
+    second = [message(3, "03:00", order("tied")), message(0, "02:01", order("lagging"), partition=1)]
+    stream = tracked(deliver("order_messages", *first), [0, 1])
+    query = consumer.start_window_revenue(stream, tmp_path / "windows", tmp_path / "saved")
+    progress = ProgressLog({consumer.AGGREGATE: query})
+    query.processAllAvailable()
+    deliver("order_messages", *second)
+    query.processAllAvailable()
+    query.stop()
+    progress.poll()
+    dropped = progress.dropped_orders(frame(spark, first + second, SCHEMAS["order_messages"]))
+    assert tuples(dropped, "order_id") == [("lagging",), ("tied",)]
+
+
+def test_progress_that_spark_has_forgotten_is_an_error(spark, tmp_path, topic):
+    with session_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        query = consumer.start_raw_ingest(tracked(topic.stream(), [0]), tmp_path / "orders", tmp_path / "saved")
+        for _ in range(3):
+            publish(topic, order("a"))
+            query.processAllAvailable()
+        query.stop()
+    with pytest.raises(MissedProgressError, match="batch 0"):
+        ProgressLog({consumer.RAW: query}).poll()
+
+
+def test_the_echo_shows_as_many_rows_as_asked_for(tmp_path, topic, capsys):
+    publish(topic, *[order("echoed")] * 30)
+    consumer.start_echo(topic.stream(), tmp_path / "saved", shown_rows=25, catch_up=True).awaitTermination()
+    assert capsys.readouterr().out.count("echoed") == 25
+
+
 def test_an_order_out_of_turn_joins_two_open_sessions_across_a_restart(spark, tmp_path, topic):
     for made in (["02:00", "02:11"], ["02:09:30"], ["03:00"]):
         publish(topic, *(order("a", time) for time in made))
@@ -203,6 +278,19 @@ def test_replaying_the_topic_appends_each_missing_version_once(spark, tmp_path,
     assert tuples(table.read().where("message_id IS NOT NULL"), "order_id", "amount") == [("a", 1.0)]
 
 
+def test_a_recovery_does_not_bring_back_what_a_merge_has_corrected(spark, tmp_path, topic):
+    table = OrderTable(spark, tmp_path / "orders")
+    publish(topic, order("a", amount=1.0))
+    consumer.start_raw_ingest(topic.stream(), table.root, tmp_path / "saved", catch_up=True).awaitTermination()
+    correction = order("a", sent="03:00", amount=2.0)
+    table.merge(late_records(spark, correction), ["record_id"])
+    publish(topic, order("a", amount=1.0), correction)
+    for _ in ("as merged", "compacted"):
+        replay_topic(topic, table)
+        assert tuples(table.read(), "amount") == [(2.0,)]
+        table.compact()
+
+
 def test_a_location_names_the_kind_of_topic(spark, tmp_path, small_data):
     broker = open_topic(spark, "kafka://one:9092,two:9092/orders")
     assert isinstance(broker, KafkaTopic)
