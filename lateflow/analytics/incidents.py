@@ -1,4 +1,4 @@
-"""Delivery trouble: bursts of late orders, silences, disorder on the topic, and unusual hours."""
+"""Delivery trouble: bursts of late orders, silences, and disorder on the topic."""
 
 from datetime import timedelta
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateflow.functions.latency import fractional_latency, measured_late
-from lateflow.functions.times import HOUR, MINUTE, SECOND, micros, micros_between, slot, slot_start, utc_date
+from lateflow.functions.times import MINUTE, SECOND, micros, micros_between, slot, slot_start, utc_date
 from lateflow.operators.codec import decode_messages
 from lateflow.operators.layout import having
 from lateflow.operators.running import max_before, time_slice, with_running
@@ -14,13 +14,6 @@ from lateflow.operators.skew import hot_key_test, lookup_join
 from lateflow.schema import WATERMARK_DELAY, order_fields
 from lateflow.sources.scratch import materialize
 
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-_MAD_TO_DEVIATION = 1.4826
-# A city that has been silent for this long is taken to have closed rather than to be failing.
-_LONGEST_OUTAGE_HOURS = 7 * 24
-_LEAST_DAYS_OF_HISTORY = 3
-# Fewer slow orders than this in an hour are stragglers, not an incident.
-_LEAST_ORDERS_FOR_A_LATENCY = 5
 _MESSAGE_ID_BITS_PER_SLICE = 18
 
 
@@ -119,77 +112,6 @@ def topic_disorder(messages: DataFrame) -> DataFrame:
     )
 
 
-def unusual_hours(orders: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Alerts for hours of arrival in which a city departs from its habit at that time of day.
-
-    The habit is the median over all days, and ``score`` is the distance from it in robust standard
-    deviations, so incidents do not teach the model that incidents are normal. The spread is never
-    taken as smaller than chance alone would cause, which keeps quiet cities from raising alerts.
-
-    ``alert`` is ``volume_drop`` or ``volume_surge``, with ``observed`` and ``usual`` in orders, or
-    ``slow_delivery``, with both as a typical latency in minutes. The newest hour is still filling,
-    so it is never reported as a drop.
-    """
-    habit = Window.partitionBy("city", F.pmod("hour_no", F.lit(24)))
-
-    def scored(rows: DataFrame, name: str, least_spread: Column) -> DataFrame:
-        departure = F.col(name) - F.col(f"usual_{name}")
-        spread = F.greatest(_MAD_TO_DEVIATION * F.median(F.abs(departure)).over(habit), least_spread)
-        with_habit = rows.withColumn(f"usual_{name}", F.median(name).over(habit))
-        return with_habit.withColumn(f"{name}_score", F.try_divide(departure, spread))
-
-    # On this scale a Poisson count has a standard deviation of 1, whatever its mean (Anscombe).
-    hours = _city_hours(orders).withColumn("volume", 2 * F.sqrt(F.col("order_count") + 3 / 8))
-    deviation_of_city = F.sqrt(F.avg("slowness_variance").over(Window.partitionBy("city")))
-    hours = scored(hours.withColumn("deviation", deviation_of_city), "volume", F.lit(1.0))
-    hours = scored(hours, "slowness", F.try_divide("deviation", F.sqrt("timed_orders")))
-
-    def alert(name: Column, observed: Column, usual: Column, score: Column) -> Column:
-        found = F.struct(name.alias("alert"), observed.alias("observed"), usual.alias("usual"), score.alias("score"))
-        return F.when(F.abs(score) >= threshold, found)
-
-    surge_or_drop = F.when((F.col("volume_score") > 0) | (F.col("hour_no") < F.col("last_hour")), F.col("volume_score"))
-    slowdown = F.when(F.col("timed_orders") >= _LEAST_ORDERS_FOR_A_LATENCY, F.greatest("slowness_score", F.lit(0)))
-    alerts = F.array(
-        alert(
-            F.when(surge_or_drop < 0, "volume_drop").otherwise("volume_surge"),
-            F.col("order_count").cast("double"),
-            F.median("order_count").over(habit),
-            surge_or_drop,
-        ),
-        alert(F.lit("slow_delivery"), F.expm1("slowness"), F.expm1("usual_slowness"), slowdown),
-    )
-    return (
-        hours.withColumns({"alerts": F.array_compact(alerts), "days": F.count("*").over(habit)})
-        .where(F.col("days") >= _LEAST_DAYS_OF_HISTORY)
-        .select("city", slot_start(F.col("hour_no"), HOUR).alias("ingest_hour"), "order_count", F.inline("alerts"))
-    )
-
-
-def _city_hours(orders: DataFrame) -> DataFrame:
-    """Volume and mean log latency per city and hour, silent hours included up to ``last_hour``."""
-    slowness = F.log1p(F.when(fractional_latency() >= 0, fractional_latency()))
-    active = materialize(
-        having(orders, "city", "ingest_ts")
-        .groupBy("city", slot("ingest_ts", HOUR).alias("hour_no"))
-        .agg(
-            F.count("*").alias("order_count"),
-            F.count(slowness).alias("timed_orders"),
-            F.avg(slowness).alias("slowness"),
-            F.var_samp(slowness).alias("slowness_variance"),
-        )
-    )
-    hour_no = F.col("hour_no")
-    last_hour = F.lit(active.agg(F.max(hour_no)).first()[0]).cast("long")
-    next_active = F.lead(hour_no).over(Window.partitionBy("city").orderBy(hour_no))
-    silent = (
-        active.withColumn("until", F.least(next_active - 1, last_hour, hour_no + _LONGEST_OUTAGE_HOURS))
-        .where(F.col("until") > hour_no)
-        .select("city", F.explode(F.sequence(hour_no + 1, "until")).alias("hour_no"), F.lit(0).alias("order_count"))
-    )
-    return active.unionByName(silent, allowMissingColumns=True).withColumn("last_hour", last_hour)
-
-
 def _arrival_slices(events: DataFrame) -> Column:
     """Slices of arrival time. Messages can share an instant, so a crowded slice is cut up further by id."""
     coarse = time_slice("broker_ts")

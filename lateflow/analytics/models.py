@@ -37,9 +37,8 @@ class LatenessModel:
 
         A redelivered order is no new evidence, so identical rows count once.
         """
-        examples = materialize(
-            having(orders, "event_ts", "is_late").select("city", "customer_id", "event_ts", "is_late").distinct()
-        )
+        known = having(orders, "event_ts", "is_late").select("order_id", "city", "customer_id", "event_ts", "is_late")
+        examples = materialize(known.distinct().drop("order_id"))
         late, total = examples.agg(F.count_if("is_late"), F.count("*")).first()
         model = cls(math.log((late + 1) / (total - late + 1)), {})
         for feature in _LATENESS_FEATURES:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lateflow.analytics import incidents, latency, models, watermarks
+from lateflow.analytics import anomalies, incidents, latency, models, watermarks
 from lateflow.plans.results import in_utc
 from lateflow.sources.datasets import load, load_for_parsing
 
@@ -82,7 +82,7 @@ def partition_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
 @in_utc
 def lateness_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for hours in which a city's volume or latency departs from its habit."""
-    return incidents.unusual_hours(load(spark, data_dir, "raw_orders"))
+    return anomalies.unusual_hours(load(spark, data_dir, "raw_orders"))
 
 
 @in_utc

@@ -2,12 +2,12 @@
 
 import math
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from lateflow.analytics import incidents, models
+from lateflow.analytics import anomalies, models
 from lateflow.sources.datasets import load
 from tests.builders import DAY, order, stored_orders
 from tests.comparing import records, run_sql, tuples
@@ -116,7 +116,7 @@ def test_the_volume_forecast_keeps_up_with_the_hourly_mean(orders, counted):
 
 
 @pytest.mark.parametrize(
-    "job", [models.backtest_lateness, models.backtest_nowcast, models.backtest_volume_forecast, incidents.unusual_hours]
+    "job", [models.backtest_lateness, models.backtest_nowcast, models.backtest_volume_forecast, anomalies.unusual_hours]
 )
 def test_no_orders_give_no_rows_and_a_single_one_no_error(spark, job):
     assert job(stored_orders(spark, ODD_ORDERS[0])).count() == 0
@@ -134,7 +134,25 @@ def test_planted_incidents_raise_alerts_and_ordinary_hours_hardly_any(spark):
         return [one] * {silent: 0, busy: 4}.get(hour, 1)
 
     orders = stored_orders(spark, *(row for one in made_up_orders() for row in disturbed(one)), *ODD_ORDERS)
-    alerts = set(tuples(incidents.unusual_hours(orders), "city", "ingest_hour", "alert"))
+    alerts = set(tuples(anomalies.unusual_hours(orders), "city", "ingest_hour", "alert"))
     kinds = {silent: "volume_drop", busy: "volume_surge", slow: "slow_delivery"}
     planted = {("Northby", hour, kind) for hour, kind in kinds.items()}
     assert planted <= alerts and len(alerts - planted) <= 2
+
+
+def test_a_ten_day_outage_is_one_alert_and_a_row_from_2030_changes_no_other(spark):
+    start, end = DAY + timedelta(days=6), DAY + timedelta(days=16)
+    later = [one | {ts: one[ts] + timedelta(days=DAYS) for ts in ("event_ts", "ingest_ts")} for one in made_up_orders()]
+    orders = [one for one in made_up_orders() + later if one["city"] != "Northby" or not start <= one["ingest_ts"] < end]
+    wrong_clock = datetime(2030, 1, 1)
+    plain, with_stray = (
+        tuples(anomalies.unusual_hours(stored_orders(spark, *orders, *extra)), "city", "ingest_hour", "hours", "alert")
+        for extra in ([], [order("x", sent=wrong_clock)])
+    )
+    assert ("Northby", start, 240, "volume_drop") in plain and len(plain) <= 4
+    assert with_stray == sorted([*plain, ("Northby", wrong_clock, 1, "stray_orders")])
+
+
+def test_different_orders_with_equal_values_are_separate_evidence(spark):
+    orders = stored_orders(spark, *(order(str(n), is_late=True) for n in (1, 2, 3, 3)), order("4"))
+    assert models.LatenessModel.fit(orders).intercept == pytest.approx(math.log(4 / 2))
