@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateflow.functions.latency import fractional_latency, latency_micros, measured_late, whole_second_latency
+from lateflow.functions.measures import nearest_rank
 from lateflow.functions.times import MINUTE, micros, utc_date
 from lateflow.operators.layout import having
 from lateflow.operators.ranks import exact_percentiles
+from lateflow.operators.skew import hot_key_test
 from lateflow.sources.scratch import few_rows, materialize
 
 
@@ -72,17 +74,31 @@ def estimated_quantiles(
 
 
 def customer_profiles(orders: DataFrame) -> DataFrame:
-    """Each customer's rows, distinct orders, flagged share, revenue, median latency and last order."""
+    """Each customer's rows, distinct orders, flagged share, revenue, median latency and last order.
+
+    Ordinary customers take one shuffle. Those with too many orders for one task are summed up in parts.
+    """
     known = having(orders, "customer_id")
-    totals = known.groupBy("customer_id").agg(
+    totals = [
         F.count("*").alias("order_rows"),
         F.count_distinct("order_id").alias("distinct_orders"),
         F.count_if("is_late").alias("late_rows"),
         F.sum("amount").alias("revenue"),
         F.max("event_ts").alias("last_event_ts"),
+    ]
+    is_hot = hot_key_test(known, ["customer_id"])
+    middle = nearest_rank(50, F.count(latency_micros())).cast("int") - 1
+    profiles = (
+        (known if is_hot is None else known.where(~is_hot))
+        .repartition("customer_id")
+        .groupBy("customer_id")
+        .agg(*totals, F.get(F.sort_array(F.collect_list(latency_micros())), middle).alias("median"))
     )
-    medians = exact_percentiles(known, ["customer_id"], latency_micros(), {"median": 50})
-    return totals.join(medians, "customer_id", "left").select(
+    if is_hot is not None:
+        hot = known.where(is_hot)
+        medians = exact_percentiles(hot, ["customer_id"], latency_micros(), {"median": 50}).drop("size")
+        profiles = profiles.unionByName(hot.groupBy("customer_id").agg(*totals).join(medians, "customer_id", "left"))
+    return profiles.select(
         "customer_id",
         "order_rows",
         "distinct_orders",

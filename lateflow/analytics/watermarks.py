@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lateflow.functions.latency import latency_micros
@@ -20,10 +20,10 @@ from lateflow.functions.measures import nearest_rank, ratio_or_zero, sum_or_zero
 from lateflow.functions.times import HOUR, MINUTE, SECOND, floor_div, floor_time, micros, shift, slot, slot_start
 from lateflow.operators.layout import having
 from lateflow.operators.ranks import exact_percentiles
-from lateflow.operators.running import max_before, time_slice, with_running
+from lateflow.operators.running import time_slice
 from lateflow.operators.skew import lookup_join
 from lateflow.schema import WATERMARK_DELAY, WINDOW
-from lateflow.sources.sizes import measured
+from lateflow.sources.scratch import materialize
 
 SWEPT_DELAY_MINUTES = (0, 1, 2, 4, 10, 30, 60, 240)
 
@@ -32,26 +32,48 @@ _WINDOW_MINUTES = WINDOW // MINUTE
 
 
 def dropped_orders(orders: DataFrame, delay_minutes: int = _DELAY_MINUTES) -> DataFrame:
-    """The orders that the watermark keeps out of the aggregate, with their window's end and the watermark."""
-    timed = having(orders, "event_ts", "ingest_ts")
-    dropped = _with_closing_times(timed, [delay_minutes]).where(_is_dropped(delay_minutes))
-    arrivals = timed.groupBy("ingest_ts").agg(F.min("event_ts").alias("oldest"), F.max("event_ts").alias("newest"))
-    watermark = {"watermark_ts": max_before(shift("newest", -delay_minutes * MINUTE))}
-    watermarks = (
-        with_running(arrivals, [], ["ingest_ts"], watermark, time_slice("ingest_ts"))
-        .where(_window_end("oldest") <= F.col("watermark_ts"))
-        .select("ingest_ts", "watermark_ts")
+    """The orders that the watermark keeps out of the aggregate, with their window's end and the watermark.
+
+    One scan gives the clock at the start and end of each slice of arrival time. A second keeps only the
+    orders that the later of these would drop, and those that move the clock in their slices.
+    """
+    shown = ("order_id", "city", "product", "amount", "is_late")
+    timed = having(orders, "event_ts", "ingest_ts").withColumn("slice", time_slice("ingest_ts"))
+
+    def is_closed(event_ts: str, clock: Column | str) -> Column:
+        return _window_end(event_ts) <= shift(clock, -delay_minutes * MINUTE)
+
+    def newest_before(order: WindowSpec) -> Column:
+        return F.max("newest").over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+    slices = materialize(
+        timed.groupBy("slice")
+        .agg(F.min("event_ts").alias("oldest"), F.max("event_ts").alias("newest"))
+        .withColumn("incoming", newest_before(Window.orderBy("slice")))
+        .withColumn("outgoing", F.greatest("incoming", "newest"))
+        .where(is_closed("oldest", "outgoing"))
+        .select("slice", "incoming", "outgoing")
+    )
+    may_drop = is_closed("event_ts", "outgoing")
+    involved = materialize(
+        lookup_join(timed, slices, ["slice"], "inner")
+        .where(may_drop | F.col("incoming").isNull() | (F.col("event_ts") > F.col("incoming")))
+        .select("slice", "incoming", "event_ts", "ingest_ts", F.when(may_drop, F.struct(*shown)).alias("order"))
+    )
+    clocks = materialize(
+        involved.groupBy("slice", "incoming", "ingest_ts")
+        .agg(F.min("event_ts").alias("oldest"), F.max("event_ts").alias("newest"))
+        .withColumn("clock", F.greatest("incoming", newest_before(Window.partitionBy("slice").orderBy("ingest_ts"))))
+        .where(is_closed("oldest", "clock"))
+        .select("ingest_ts", "clock")
     )
-    return lookup_join(dropped, measured(watermarks), ["ingest_ts"], "inner").select(
-        "order_id",
-        "city",
-        "product",
-        "amount",
-        "is_late",
+    dropped = lookup_join(having(involved, "order"), clocks, ["ingest_ts"], "inner").where(is_closed("event_ts", "clock"))
+    return dropped.select(
+        "order.*",
         "event_ts",
         "ingest_ts",
         _window_end("event_ts").alias("window_end"),
-        "watermark_ts",
+        shift("clock", -delay_minutes * MINUTE).alias("watermark_ts"),
     )
 
 
@@ -127,7 +149,7 @@ def adaptive_allowance(orders: DataFrame) -> DataFrame:
     fixed_seconds = WATERMARK_DELAY // SECOND
     keys = ["city", "hour_no"]
     seconds = F.greatest(floor_div(latency_micros(), micros(SECOND)), F.lit(0))
-    histogram = measured(
+    histogram = materialize(
         having(orders, "city", "event_ts", "ingest_ts")
         .groupBy("city", slot("ingest_ts", HOUR).alias("hour_no"), seconds.alias("seconds"))
         .agg(F.count("*").alias("orders"))
@@ -191,7 +213,7 @@ def _with_closing_times(orders: DataFrame, delays_minutes: Sequence[int]) -> Dat
         F.col("window_minute") == _window_minute(F.col("window_minute"))
     )
     windowed = orders.withColumn("window_minute", _window_minute(slot("event_ts", MINUTE)))
-    return lookup_join(windowed, measured(closings), ["window_minute"])
+    return lookup_join(windowed, materialize(closings), ["window_minute"])
 
 
 def _window_minute(minute: Column) -> Column:

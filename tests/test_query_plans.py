@@ -6,10 +6,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lateflow.analytics import watermarks
+from lateflow.functions.times import DAY, slot
+from lateflow.jobs import recovery
 from lateflow.operators.codec import decode_messages
+from lateflow.operators.layout import conform
+from lateflow.operators.skew import prefilter
 from lateflow.plans.catalog import all_plans
+from lateflow.plans.workspace import Workspace
 from lateflow.sources.datasets import load
 from lateflow.sources.order_table import OrderTable
+from lateflow.sources.scratch import materialize
 from tests.builders import at, late_records, order, session_settings, stored_orders
 
 PLANS = all_plans()
@@ -79,9 +86,64 @@ def test_many_corrections_shuffle_only_the_dates_that_they_touch(spark, tmp_path
     assert "Broadcast" not in plan and re.search(r"PartitionFilters: \[.*event_date#\d+ <= 2025-03-09", plan)
 
 
-def test_many_corrections_to_an_uncompacted_table_shuffle_only_the_likely_rows(spark, tmp_path, as_if_large, explain):
+def test_many_corrections_to_an_uncompacted_table_shuffle_only_the_rows_of_their_ids(spark, tmp_path, explain):
     table = OrderTable(spark, tmp_path)
     table.append(stored_orders(spark, order("a"), order("b")))
     table.merge(late_records(spark, order("a")), ["record_id"])
-    before_any_join = explain(table.read()).partition("SortMergeJoin")[0]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20"}):
+        before_any_join = explain(table.read()).partition("SortMergeJoin")[0]
     assert "LeftAnti" in before_any_join and "hashpartitioning(coalesce(order_id" not in before_any_join
+
+
+def test_millions_of_copies_of_an_id_are_broadcast_as_one_key(spark, explain):
+    copies = materialize(spark.range(3_000_000).select(F.repeat(F.lit("x"), 36).alias("order_id")))
+    table_side, _, key_side = explain(prefilter(copies, copies, "order_id")).partition("BroadcastExchange")
+    assert "Exchange" not in table_side and "HashAggregate(keys=[order_id" in key_side.splitlines()[1]
+
+
+def test_too_many_keys_to_broadcast_thin_the_table_by_sparks_runtime_filter(spark, small_data, explain):
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1",
+    }
+    with session_settings(spark, large):
+        thinned = prefilter(load(spark, small_data, "raw_orders"), load(spark, small_data, "late_orders"), "order_id")
+        assert "might_contain" in explain(thinned)
+
+
+def test_each_days_landing_files_are_read_from_a_folder_of_their_own(spark, small_data):
+    days = list(Workspace(spark, small_data).file_deliveries(slot("modified_ts", DAY)))
+    files = [file for day in days for file in day.inputFiles()]
+    assert len(days) > 1 and len(set(files)) == len(files)
+    assert sum(day.count() for day in days) == load(spark, small_data, "landing_files").count()
+
+
+def test_ordinary_customers_take_one_scan_and_one_shuffle(spark, small_data, explain):
+    plan = explain(PLANS["customer_lateness"](spark, small_data))
+    assert plan.count("Exchange") == plan.count("FileScan") == 1
+
+
+@pytest.fixture
+def written_plans(monkeypatch, explain):
+    """Run a function of a module, and give the plans of the intermediate results that the module writes meanwhile."""
+
+    def run(module, function, *arguments) -> list[str]:
+        plans = []
+        monkeypatch.setattr(module, "materialize", lambda rows: plans.append(explain(rows)) or materialize(rows))
+        last = explain(function(*arguments))
+        return [*plans, last]
+
+    return run
+
+
+def test_the_dropped_orders_shuffle_only_a_summary_of_the_table(spark, small_data, written_plans):
+    plans = written_plans(watermarks, watermarks.dropped_orders, load(spark, small_data, "raw_orders"))
+    summary, thinning = (plan for plan in plans if "raw_orders" in plan)
+    assert "hashpartitioning(slice" in summary and "partial_max" in summary and "hashpartitioning" not in thinning
+
+
+def test_a_recovery_thins_the_table_before_it_shuffles_it(spark, small_data, written_plans):
+    stored = conform(load(spark, small_data, "raw_orders"))
+    plans = written_plans(recovery, recovery.missing_versions, load(spark, small_data, "order_messages"), stored)
+    (of_table,) = (plan for plan in plans if "raw_orders" in plan)
+    assert "Exchange" not in re.search(r"BroadcastHashJoin.*LeftSemi(.*?)raw_orders", of_table, re.DOTALL)[1]
