@@ -1,7 +1,7 @@
 """The monitor's figures and panels. Every row counts, repeats included.
 
 Each function takes orders of any layout: times fall back to their text, and a column that is
-missing altogether counts as null.
+missing altogether counts as null, except that revenue is then not available.
 """
 
 from collections.abc import Collection
@@ -21,6 +21,8 @@ RECENT_ROWS = 20
 CURRENCY_SIGN = "\N{INDIAN RUPEE SIGN}"
 
 _LISTED_COLUMNS = ("order_id", "customer_id", "product", "amount", "city", "status")
+# Sums of amounts below this fit a decimal of 38 digits, for up to 10^14 orders.
+_EXACT_AMOUNTS_BELOW = 1e22
 
 
 @dataclass(frozen=True)
@@ -78,20 +80,33 @@ def headline_figures(orders: DataFrame, *extra_measures: Column) -> DataFrame:
     return figures.withColumns({name: F.bround(name, 1) for name in ("late_pct", "avg_latency_min")})
 
 
+def revenue_text(columns: Collection[str]) -> Column:
+    """The aggregate that displays the revenue of a table with these columns, or ``N/A``.
+
+    Amounts are summed in decimals, so the digits are exact. Absurd ones that no decimal can hold still count,
+    but leave the total with the precision of a double.
+    """
+    if "amount" not in columns:
+        return F.lit("N/A").alias("revenue_text")
+    is_exact = F.abs("amount") < _EXACT_AMOUNTS_BELOW
+    exact = sum_or_zero(F.when(is_exact, F.bround("amount", 2).try_cast("decimal(38,2)")))
+    absurd = sum_or_zero(F.when(~is_exact, F.col("amount")))
+    digits = F.when(absurd == 0, F.format_number(F.bround(exact, 0), 0)).otherwise(F.format_number(absurd + exact, 0))
+    return F.concat(F.lit(CURRENCY_SIGN), digits).alias("revenue_text")
+
+
 def headline_texts(orders: DataFrame) -> DataFrame:
-    """The headline figures as displayed. Revenue is summed in decimals, so its digits are exact."""
+    """The headline figures as displayed."""
 
     def one_decimal(name: str) -> Column:
         return F.col(name).cast("decimal(18,1)").cast("string")
 
-    exact_revenue = sum_or_zero(F.bround("amount", 2).cast("decimal(38,2)")).alias("exact_revenue")
-    revenue = F.concat(F.lit(CURRENCY_SIGN), F.format_number(F.bround("exact_revenue", 0), 0))
-    return headline_figures(orders, exact_revenue).select(
+    return headline_figures(orders, revenue_text(orders.columns)).select(
         F.format_number("total_orders", 0).alias("total_orders_text"),
         F.format_number("late_count", 0).alias("late_count_text"),
         F.concat(one_decimal("late_pct"), F.lit("%")).alias("late_pct_text"),
         one_decimal("avg_latency_min").alias("avg_latency_text"),
-        (revenue if "amount" in orders.columns else F.lit("N/A")).alias("revenue_text"),
+        "revenue_text",
     )
 
 
@@ -107,6 +122,13 @@ def available_panels(columns: Collection[str]) -> list[str]:
     return [panel for panel, is_possible in possible.items() if is_possible]
 
 
+def recent_columns(columns: Collection[str]) -> list[str]:
+    """What the list of the newest orders shows of a table with these columns."""
+    derived = {"recent": "event_ts", "latency": "latency_min"}
+    known = {*columns, *(derived.get(panel) for panel in available_panels(columns))}
+    return [name for name in (*_LISTED_COLUMNS, "event_ts", "latency_min", "is_late") if name in known]
+
+
 def overview(orders: DataFrame) -> DataFrame:
     """The headline figures, the newest event time, and the panels that the table's layout allows."""
     panels = F.lit(",".join(available_panels(orders.columns)))
@@ -132,6 +154,23 @@ def daily_city_figures(orders: DataFrame) -> DataFrame:
     )
 
 
+def channel_city_figures(orders: DataFrame) -> DataFrame:
+    """Orders, late orders, customers, revenue and mean latency per sales channel and city; null is one of each."""
+    channel = F.col("channel") if "channel" in orders.columns else F.lit(None)
+    return (
+        conform(orders)
+        .groupBy(channel.cast("string").alias("channel"), "city")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_if("is_late").alias("late_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            sum_or_zero("amount").alias("total_revenue"),
+            F.count(latency_micros()).alias("timed_rows"),
+            F.avg(fractional_latency()).alias("avg_latency_min"),
+        )
+    )
+
+
 def flag_split(orders: DataFrame) -> DataFrame:
     """Count and share of ``Late`` and ``Normal`` orders, among those whose sender set the flag."""
     late, normal = F.col("Late"), F.col("Normal")
@@ -170,7 +209,7 @@ def latency_bins(orders: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 
 def most_recent(orders: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
-    """The ``count`` newest orders, numbered by ``row_no``; ties are broken by the listed values.
+    """The ``count`` newest orders, numbered by ``row_no``, with the :func:`recent_columns`, which also break ties.
 
     The event times alone tell how far back the list reaches. The other columns are then read
     with that time as a filter, which skips nearly all of a table that is stored in time order.
@@ -183,13 +222,8 @@ def most_recent(orders: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
     return (
         rows.orderBy(*ranking)
         .limit(count)
-        .select(
-            F.row_number().over(Window.orderBy(*ranking)).alias("row_no"),
-            *_LISTED_COLUMNS,
-            "event_ts",
-            fractional_latency().alias("latency_min"),
-            "is_late",
-        )
+        .withColumn("latency_min", fractional_latency())
+        .select(F.row_number().over(Window.orderBy(*ranking)).alias("row_no"), *recent_columns(orders.columns))
     )
 
 
@@ -197,10 +231,11 @@ def all_panels(orders: DataFrame) -> DataFrame:
     """The headline figures and every panel as rows of ``(panel, label, figure)``.
 
     One pass gives the headline figures and the range of latencies, and one more all three charts.
+    Revenue is null if there is no column of amounts.
     """
-    orders = conform(orders)
+    columns, orders = orders.columns, conform(orders)
     headline = headline_figures(orders, *_latency_range()).withColumnRenamed("avg_latency_min", "avg_latency")
-    figures = headline.first().asDict()
+    figures = headline.first().asDict() | ({} if "amount" in columns else {"total_revenue": None})
     scale = _LatencyScale.spanning(figures.pop("least_latency"), figures.pop("greatest_latency"), HISTOGRAM_BINS)
     kpis = (
         orders.sparkSession.range(1, numPartitions=1)
@@ -220,6 +255,8 @@ def all_panels(orders: DataFrame) -> DataFrame:
         .agg(F.sum("orders").cast("double"))
     )
 
+    if "recent" not in available_panels(columns):
+        return kpis.union(charts)
     # This view of the newest orders shows only amounts, so no other column breaks its ties.
     newest = most_recent(orders.select("event_ts", "order_id", "amount"))
     return kpis.union(charts).union(newest.select(F.lit("recent"), F.col("row_no").cast("string"), "amount"))

@@ -9,22 +9,25 @@ from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lateflow.analytics import incidents, latency, models, quality, watermarks
+from lateflow.analytics import anomalies, incidents, latency, models, quality, watermarks
 from lateflow.functions.times import HOUR
-from lateflow.jobs import backfill
-from lateflow.jobs.monitor import full_panels, refresh_monitor
+from lateflow.jobs import backfill, repairs
+from lateflow.jobs.monitor import TITLES, full_panels, monitor_folder, refresh_monitor
+from lateflow.jobs.quarantine import ScreenedMessages
 from lateflow.jobs.recovery import replay_topic
 from lateflow.jobs.restate import corrected_aggregate, refresh_aggregate
+from lateflow.operators.layout import conform
 from lateflow.plans.catalog import all_plans
 from lateflow.session import build_session
 from lateflow.sources.order_table import OrderTable
+from lateflow.sources.parquet_folders import read_any_layout
+from lateflow.sources.scratch import cached, few_rows
 from lateflow.sources.tables import Commit
 from lateflow.sources.topics import open_topic
 from lateflow.streaming import current_state, routing, watches
-from lateflow.streaming.consumer import AGGREGATE, ECHO_INTERVAL, RAW, run_consumer
-
-_SHOWN_FIGURES = 1_000
+from lateflow.streaming.consumer import AGGREGATE, ECHO_INTERVAL, ECHO_ROWS, RAW, run_consumer
 
 # The streams that read the topic and maintain one table of their own.
 _SIDE_STREAMS = {
@@ -55,7 +58,7 @@ _STUDIES = {
     "completeness": watermarks.completeness,
     "bursts": incidents.late_bursts,
     "silences": incidents.longest_silences,
-    "unusual-hours": incidents.unusual_hours,
+    "unusual-hours": anomalies.unusual_hours,
     "duplicates": quality.repeated_ids,
     "forecast": models.backtest_volume_forecast,
 }
@@ -74,6 +77,7 @@ _OPTIONS = {
     "start": dict(choices=["earliest", "latest"], default="latest", help="where the very first run begins"),
     "batch-seconds": dict(type=float, default=0, help="least time between micro-batches; more makes fewer files"),
     "echo-seconds": dict(type=float, default=ECHO_INTERVAL.total_seconds(), help="console interval; 0 for none"),
+    "echo-rows": dict(type=int, default=ECHO_ROWS, help="rows of each console batch to show"),
     "catch-up": dict(action="store_true", help="process what has arrived, then end"),
     "strict": dict(action="store_true", help="fail if an order id has several records"),
     "every-seconds": dict(type=float, help="keep refreshing at this interval"),
@@ -84,14 +88,20 @@ _OPTIONS = {
     "plan": dict(required=True, choices=list(all_plans()), metavar="PLAN", help="see --list-plans"),
     "data": dict(required=True, help="the dataset folder"),
     "output": dict(help="a new folder for the result as Parquet"),
+    "rows": dict(type=int, default=50, help="without --output, how many rows of each result to preview"),
+    "folder": dict(required=True, help="Parquet orders of any layouts"),
+    "records": dict(required=True, help="Parquet late records with run_id and record_id"),
+    "runs": dict(required=True, type=int, nargs="+", help="the ids of the runs"),
+    "files": dict(required=True, help="the archive folder"),
+    "quarantine": dict(required=True, help="the table that maintain keeps for screened-messages"),
 }
 
 
 def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the topic into the raw table, the windowed aggregate and the console."""
     every, echo_every = timedelta(seconds=args.batch_seconds), timedelta(seconds=args.echo_seconds) or None
-    options = dict(start=args.start, every=every, echo_every=echo_every, catch_up=args.catch_up)
-    run_consumer(spark, args.topic, args.tables, args.checkpoints, **options)
+    options = dict(every=every, echo_every=echo_every, echo_rows=args.echo_rows, catch_up=args.catch_up)
+    run_consumer(spark, args.topic, args.tables, args.checkpoints, start=args.start, **options)
 
 
 def maintain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,17 +143,31 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the headline figures and panels."""
+    """Show the headline figures and then each panel, or store all of them."""
+    if args.output and args.every_seconds is not None:
+        raise SystemExit("--output takes a single refresh, so it cannot go with --every-seconds")
     while True:
-        panels = full_panels(spark, args.table) if args.full else {"All figures": refresh_monitor(spark, args.table)}
-        for title, panel in panels.items():
-            print(title)
-            panel.orderBy(*panel.columns).show(_SHOWN_FIGURES, truncate=False)
+        if args.full:
+            _deliver_panels(full_panels(spark, args.table), args)
+        else:
+            with cached(figures := refresh_monitor(spark, args.table)):
+                panels = {name: figures.where(figures.panel == name).drop("panel") for name in TITLES}
+                _deliver_panels({name: panel for name, panel in panels.items() if not panel.isEmpty()}, args)
         if args.every_seconds is None:
             return
         time.sleep(args.every_seconds)
 
 
+def inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show figures per channel and city for a plain folder of Parquet orders, whose files may differ."""
+    _deliver(monitor_folder(spark, args.folder), args.output, args.rows)
+
+
+def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start an order table from a plain folder of Parquet orders, without copying them."""
+    _print_commits([OrderTable(spark, args.table).adopt(args.folder)])
+
+
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the table's newest commits."""
     _print_commits(islice(OrderTable(spark, args.table).history(), backfill.REPORT_LENGTH))
@@ -165,39 +189,70 @@ def recover(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_commits([replay_topic(open_topic(spark, args.topic), OrderTable(spark, args.table))])
 
 
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring archived files that were never merged into the table, overwriting nothing newer."""
+    outcome = repairs.replay_archive(spark, args.files, args.table)
+    print(f"Skipped {outcome.records_without_id} record(s) without an id, and these unreadable files:")
+    _deliver(outcome.unreadable_files, args.output, args.rows)
+    _print_commits(filter(None, [outcome.commit]))
+
+
+def load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge staged late records run by run, so that single runs can be withdrawn again."""
+    staged = conform(read_any_layout(spark, args.records))
+    _print_commits([repairs.merge_runs(OrderTable(spark, args.table), staged)])
+
+
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Undo loaded runs: bring back what they overwrote, and keep all other corrections."""
+    runs = few_rows(spark, [(run,) for run in args.runs], "run_id long")
+    _print_commits(filter(None, [repairs.withdraw_runs(OrderTable(spark, args.table), runs)]))
+
+
+def redrive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the quarantined orders that can be repaired, and account for all messages tried."""
+    _deliver(ScreenedMessages(spark, args.quarantine).redrive(OrderTable(spark, args.table)), args.output, args.rows)
+
+
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare the consumer's two tables hour by hour, to see what the aggregate has missed."""
     orders, windows = OrderTable(spark, f"{args.tables}/{RAW}").read(), spark.read.parquet(f"{args.tables}/{AGGREGATE}")
-    _deliver(quality.compare_by_hour(orders, windows).orderBy("event_hour", ascending=False), args.output)
+    _deliver(quality.compare_by_hour(orders, windows).orderBy("event_hour", ascending=False), args.output, args.rows)
 
 
 def study(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run an analysis on the order table as it is now, and show or store its result."""
     table = OrderTable(spark, args.table)
-    _deliver(_STUDIES[args.of](table.read_date(args.date) if args.date else table.read()), args.output)
+    _deliver(_STUDIES[args.of](table.read_date(args.date) if args.date else table.read()), args.output, args.rows)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made plan over a dataset folder, and show or store its result."""
-    _deliver(all_plans()[args.plan](spark, args.data), args.output)
+    _deliver(all_plans()[args.plan](spark, args.data), args.output, args.rows)
 
 
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str]] = {
-    consume: ("topic", "tables", "checkpoints", "start", "batch-seconds", "echo-seconds", "catch-up"),
+    consume: ("topic", "tables", "checkpoints", "start", "batch-seconds", "echo-seconds", "echo-rows", "catch-up"),
     maintain: ("view", "topic", "into", "checkpoints", "start", "catch-up"),
     route: ("source", "topic", "landing", "checkpoints", "catch-up"),
     divert: ("topic", "table", "landing", "checkpoints", "start", "catch-up"),
     merge: ("landing", "table", "strict"),
     cycle: ("landing", "table", "archive", "strict"),
     validate: ("landing", "table"),
-    monitor: ("table", "full", "every-seconds"),
+    monitor: ("table", "full", "every-seconds", "rows", "output"),
+    inspect: ("folder", "rows", "output"),
+    adopt: ("folder", "table"),
     history: ("table",),
     compact: ("table", "kind"),
     restate: ("table", "aggregate"),
     recover: ("topic", "table"),
-    reconcile: ("tables", "output"),
-    study: ("of", "table", "date", "output"),
-    report: ("plan", "data", "output"),
+    replay: ("files", "table", "rows", "output"),
+    load: ("records", "table"),
+    withdraw: ("runs", "table"),
+    redrive: ("quarantine", "table", "rows", "output"),
+    reconcile: ("tables", "rows", "output"),
+    study: ("of", "table", "date", "rows", "output"),
+    report: ("plan", "data", "rows", "output"),
 }
 
 
@@ -224,11 +279,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(build_session(f"lateflow {args.command.__name__}"), args)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
+def _deliver(result: DataFrame, output: str | None, shown_rows: int) -> None:
+    """Store the whole result, or else preview it and say how much of it that is."""
     if output:
         result.write.parquet(output)
-    else:
-        result.show(truncate=False)
+        return
+    with cached(result):
+        if (total := result.count()) > shown_rows:
+            print(f"Preview of {shown_rows:,} of {total:,} rows; --rows shows more, and --output stores them all")
+        result.show(shown_rows, truncate=False)
+
+
+def _deliver_panels(panels: dict[str, DataFrame], args: argparse.Namespace) -> None:
+    for name, panel in panels.items():
+        print(TITLES[name])
+        label, figure = map(F.col, panel.columns[:2])
+        panel = panel.orderBy(figure.desc() if name == "city" else label.try_cast("int"), label)
+        if not args.output and not args.full:
+            panel = panel.withColumn("figure", F.coalesce(figure.cast("string"), F.lit("N/A")))
+        _deliver(panel, args.output and f"{args.output}/{name}", args.rows)
 
 
 def _print_backfill(merged: backfill.BackfillReport | None) -> None:

@@ -1,23 +1,37 @@
-"""One refresh of the monitor."""
+"""One refresh of the monitor. It sees only the columns that a table really stores, and skips what needs others."""
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lateflow.analytics import panels
 from lateflow.sources.order_table import OrderTable
+from lateflow.sources.parquet_folders import read_any_layout
 from lateflow.sources.paths import Location
 from lateflow.sources.scratch import few_rows
 
 log = logging.getLogger(__name__)
 
+TITLES = {
+    "kpi": "Headline figures",
+    "city": "Orders per city",
+    "flag": "Late and normal orders",
+    "latency": "Latency in minutes",
+    "recent": "Newest orders",
+}
+
 _FULL_PANELS = {
-    "Headline figures": panels.headline_texts,
-    "Orders per city": panels.city_counts,
-    "Late and normal orders": panels.flag_split,
-    "Latency in minutes": panels.latency_bins,
-    "Newest orders": panels.most_recent,
+    "kpi": panels.headline_texts,
+    "city": panels.city_counts,
+    "flag": panels.flag_split,
+    "latency": panels.latency_bins,
+    "recent": panels.most_recent,
 }
+_SUMMARY = (
+    "total_orders long, late_count long, revenue_text string, panels string, "
+    "city_bars long, flag_slices long, recent_columns string"
+)
 
 
 def refresh_monitor(spark: SparkSession, table_dir: Location, version: int | None = None) -> DataFrame:
@@ -32,9 +46,37 @@ def refresh_monitor(spark: SparkSession, table_dir: Location, version: int | Non
 
 
 def full_panels(spark: SparkSession, table_dir: Location, version: int | None = None) -> dict[str, DataFrame]:
-    """Each panel with all of its columns, by title, from one version of the table; none while it waits."""
+    """Each possible panel with all of its columns, by name, from one version of the table; none while it waits."""
     orders = _orders_to_show(OrderTable(spark, table_dir), version)
-    return {} if orders is None else {title: panel(orders) for title, panel in _FULL_PANELS.items()}
+    if orders is None:
+        return {}
+    return {name: _FULL_PANELS[name](orders) for name in ("kpi", *panels.available_panels(orders.columns))}
+
+
+def screen_summary(spark: SparkSession, table_dir: Location) -> DataFrame:
+    """One row on what a refresh shows: headline figures, the panels and their sizes; none while it waits."""
+    orders = _orders_to_show(OrderTable(spark, table_dir), None)
+    if orders is None:
+        return few_rows(spark, [], _SUMMARY)
+    shown = panels.available_panels(orders.columns)
+
+    def rows_in(panel: str) -> Column:
+        return _FULL_PANELS[panel](orders).agg(F.count("*")).scalar() if panel in shown else F.lit(None).cast("long")
+
+    return panels.headline_figures(orders, panels.revenue_text(orders.columns)).select(
+        "total_orders",
+        "late_count",
+        "revenue_text",
+        F.lit(",".join(shown)).alias("panels"),
+        rows_in("city").alias("city_bars"),
+        rows_in("flag").alias("flag_slices"),
+        F.lit(",".join(panels.recent_columns(orders.columns))).alias("recent_columns"),
+    )
+
+
+def monitor_folder(spark: SparkSession, folder: Location) -> DataFrame:
+    """Figures per channel and city of a plain folder of Parquet orders, whatever columns and types its files have."""
+    return panels.channel_city_figures(read_any_layout(spark, folder))
 
 
 def _orders_to_show(table: OrderTable, version: int | None) -> DataFrame | None:
@@ -42,4 +84,4 @@ def _orders_to_show(table: OrderTable, version: int | None) -> DataFrame | None:
     if table.read_uncorrected(version).isEmpty():
         log.warning("Waiting for data: %s has no orders yet", table.root)
         return None
-    return table.read(version)
+    return table.read(version).select(*(f"`{name}`" for name in table.stored_columns(version)))

@@ -8,7 +8,7 @@ from lateflow.plans.catalog import all_plans
 from lateflow.sources.order_table import DuplicateRecordsError, OrderTable
 from lateflow.sources.topics import FolderTopic
 from lateflow.streaming.current_state import current_orders_table
-from tests.builders import at, land, order, publish, stored_orders
+from tests.builders import at, land, late_records, order, publish, stored_orders
 from tests.comparing import records, tuples
 
 
@@ -98,3 +98,28 @@ def test_each_plan_is_listed_with_what_it_returns(run):
 def test_a_report_is_stored_as_parquet(spark, tmp_path, small_data, run):
     run(f"report --plan late_vs_normal --data {small_data} --output @report")
     assert tuples(spark.read.parquet(str(tmp_path / "report")), "order_type") == [("Late",), ("Normal",)]
+
+
+def test_the_monitor_shows_its_headline_figures_first_however_many_cities_there_are(spark, tmp_path, run):
+    orders = stored_orders(spark, *(order("a", city=f"City {n}") for n in range(2000)))
+    OrderTable(spark, tmp_path / "orders").append(orders.drop("amount"))
+    shown = run("monitor --table @orders").replace(" ", "")
+    assert shown.index("total_orders|2000.0") < shown.index("Previewof50of2,000rows") < shown.index("Newestorders")
+    assert "total_revenue|N/A" in shown
+    run("monitor --table @orders --output @panels")
+    assert spark.read.parquet(str(tmp_path / "panels" / "city")).count() == 2000
+
+
+def test_an_adopted_table_is_repaired_from_the_command_line(spark, tmp_path, run):
+    stored_orders(spark, order("a")).write.parquet(str(tmp_path / "old"))
+    late_records(spark, order("a", amount=1.0), order("b", run_id=2)).write.parquet(str(tmp_path / "staged"))
+    land(tmp_path / "archive", "lost.json", order("c"))
+    publish(FolderTopic(spark, tmp_path / "topic"), order("d", amount="10"))
+    assert "Northby" in run("inspect --folder @old")
+    run("adopt --folder @old --table @orders")
+    run("load --records @staged --table @orders")
+    assert "ROLLBACK" in run("withdraw --runs 1 7 --table @orders")
+    assert "REPLAY" in run("replay --files @archive --table @orders")
+    run("maintain --view screened-messages --topic @topic --into @screened --checkpoints @ck --start earliest --catch-up")
+    assert "recovered" in run("redrive --quarantine @screened --table @orders")
+    assert tuples(OrderTable(spark, tmp_path / "orders").read(), "order_id", "amount") == [(one, 10.0) for one in "abcd"]

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from lateflow.analytics import panels
-from lateflow.jobs.monitor import refresh_monitor
+from lateflow.jobs.monitor import full_panels, refresh_monitor
 from lateflow.sources.order_table import OrderTable
 from tests.builders import at, late_records, order, stored_orders
 from tests.comparing import records, tuples
@@ -65,3 +65,23 @@ def test_a_refresh_waits_for_data_and_never_counts_superseded_rows(spark, tmp_pa
         ("recent", "1"): 2.5,
         ("recent", "2"): 10,
     }
+
+
+def test_a_stored_table_shows_what_it_lacks_even_after_a_compaction(spark, tmp_path):
+    table = OrderTable(spark, tmp_path)
+    table.append(stored_orders(spark, order("a")).drop("amount", "is_late"))
+    table.compact()
+    shown = full_panels(spark, tmp_path)
+    assert list(shown) == ["kpi", "city", "latency", "recent"] and tuples(shown["kpi"], "revenue_text") == [("N/A",)]
+    assert {"amount", "is_late"}.isdisjoint(shown["recent"].columns)
+    assert ("kpi", "total_revenue", None) in tuples(refresh_monitor(spark, tmp_path))
+
+    table.append(stored_orders(spark, order("b", amount=None)))
+    assert tuples(full_panels(spark, tmp_path)["kpi"], "revenue_text") == [("₹0",)]
+
+
+def test_an_absurd_amount_counts_and_raises_no_error(spark):
+    def revenue(*amounts: float) -> str:
+        return panels.headline_texts(stored_orders(spark, *(order("a", amount=one) for one in amounts))).first()[-1]
+
+    assert float(revenue(1e37, 5.0)[1:].replace(",", "")) == 1e37 and revenue(1e37, 5.0, -1e37) == "₹5"
