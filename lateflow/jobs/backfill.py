@@ -21,8 +21,8 @@ from lateflow.schema import ORDER_COLUMNS, ORDER_FIELDS, order_fields
 from lateflow.sources.landing import FILE_COLUMNS, FILE_SCHEMA, LandingFolder
 from lateflow.sources.order_table import OrderTable
 from lateflow.sources.paths import Location, SharedPath
-from lateflow.sources.scratch import cached, materialize, store
-from lateflow.sources.tables import MERGE, VERSION, Commit
+from lateflow.sources.scratch import cached, materialize
+from lateflow.sources.tables import MERGE, VERSION, Commit, write_observed
 
 log = logging.getLogger(__name__)
 
