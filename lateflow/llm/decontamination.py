@@ -122,12 +122,14 @@ def _leaks(docs: DataFrame, items: DataFrame, rules: Matching, seeds_per_scan: i
         *((F.col("offset") + F.col("best")[edge]).alias(edge) for edge in ("start", "end")),
     )
     best = aligned.where(F.col("best.points") >= needed).groupBy(*KEY, "item").agg(F.max(copy).alias("copy"))
-    return lookup_join(materialize(best.select(*KEY, "item", "copy.*")), named.drop("text").distinct(), ["item"], "inner")
+    leaks = materialize(best.select(*KEY, "item", "copy.*"))
+    return lookup_join(leaks, named.drop("text").distinct(), ["item"], "inner")
 
 
 def _seeds(parsed: DataFrame, rules: Matching) -> DataFrame:
     """Each ``seed`` of each ``item``, with the item's ``length`` and its number of seeds."""
-    grams = parsed.select("item", F.size("item_terms").alias("length"), F.explode(F.array_distinct("grams")).alias("seed"))
+    length = F.size("item_terms").alias("length")
+    grams = parsed.select("item", length, F.explode(F.array_distinct("grams")).alias("seed"))
     own = Window.partitionBy("item")
     return (
         lookup_join(grams, grams.groupBy("seed").agg(F.count("*").alias("holders")), ["seed"], "inner")

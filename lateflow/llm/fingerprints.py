@@ -123,5 +123,6 @@ def _sketch(texts: pa.Array, slots: int, min_level: int) -> pa.Array:
         if level >= min_level:
             add(rows[rows_of(bounds)], names)
     add(np.flatnonzero(roots), roots[roots != 0])
-    digits = np.hstack([roots.astype(">u8")[:, None].view(np.uint8), minima.astype(">u2").reshape(-1, slots).view(np.uint8)])
+    parts = roots.astype(">u8")[:, None], minima.astype(">u2").reshape(-1, slots)
+    digits = np.hstack([part.view(np.uint8) for part in parts])
     return pa.array([row.tobytes().hex() for row in digits], pa.string())

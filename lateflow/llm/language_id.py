@@ -141,7 +141,8 @@ def _balanced_sample(labelled: DataFrame, size: int) -> DataFrame:
     priority = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
     ranked = rows.join(F.broadcast(counts), "lang").select("draw", "lang", priority.alias("priority"))
     drawn = ranked.orderBy("priority").limit(size).distinct()
-    return rows.join(F.broadcast(drawn), ["draw", "lang"]).where(F.col("text").rlike(r"\p{L}")).dropDuplicates(["draw", "lang"])
+    sample = rows.join(F.broadcast(drawn), ["draw", "lang"]).where(F.col("text").rlike(r"\p{L}"))
+    return sample.dropDuplicates(["draw", "lang"])
 
 
 def _kernel_row(marks: np.ndarray, norms: np.ndarray, buckets: np.ndarray) -> np.ndarray:

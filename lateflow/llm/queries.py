@@ -10,8 +10,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateflow.llm import decontamination, html_extraction, language_id, line_dedup, packing, secret_scan, simhash
-from lateflow.llm import substring_dedup, toxicity
+from lateflow.llm import (
+    decontamination,
+    html_extraction,
+    language_id,
+    line_dedup,
+    packing,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
 from lateflow.llm.documents import WHITE_SPACE
 from lateflow.sources.datasets import input_bytes, input_path
 from lateflow.sources.sizes import spread_small_input
@@ -101,7 +110,8 @@ def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.concat(*spans))["text"], ",")
 
     known = [ranked(having("kind", kind), rank, kind) for rank, kind in enumerate(kinds)]
-    owned, examples = (ranked(having("verdict", one), len(kinds), "owned") for one in (secret_scan.LIVE, secret_scan.EXAMPLE))
+    owned = ranked(having("verdict", secret_scan.LIVE), len(kinds), "owned")
+    examples = ranked(having("verdict", secret_scan.EXAMPLE), len(kinds), "example")
     return scanned.select(
         "doc_id",
         *(F.size(spans).cast("long").alias(f"n_{kind}") for kind, spans in zip(kinds, known)),
@@ -126,7 +136,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
-    texts = read_table(spark, data_dir, "pages").select("page_id", "url", html_extraction.main_text("html").alias("text"))
+    pages = read_table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", html_extraction.main_text("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -74,7 +74,8 @@ def fit_chain(
         return pc.list_flatten(table[name]).to_numpy()
 
     rows = pc.list_parent_indices(table["columns"].combine_chunks()).to_numpy()
-    features = Features(rows, flat("columns").astype(np.int64), flat("values"), len(vocabulary), flat("dense").reshape(-1, 2))
+    columns, dense = flat("columns").astype(np.int64), flat("dense").reshape(-1, 2)
+    features = Features(rows, columns, flat("values"), len(vocabulary), dense)
     fold_of, weights = table["draw"].to_numpy() % folds, []
     for own, truth in zip(selected, flat("truths").reshape(-1, len(categories)).T):
         link = features.only(np.isin(vocabulary, own)[features.columns])
@@ -108,7 +109,8 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, column: str = "toxicit
 
     # Otherwise Spark would copy the call into a later filter and score the texts twice.
     scored = docs.withColumn(column, predicted.asNondeterministic()(whole_text()))
-    return scored.withColumn(column, F.struct(*(F.col(column)[at].alias(name) for at, name in enumerate(chain.categories))))
+    by_name = F.struct(*(F.col(column)[at].alias(name) for at, name in enumerate(chain.categories)))
+    return scored.withColumn(column, by_name)
 
 
 def drop_toxic(docs: DataFrame, chain: ToxicityChain, rejected: Sequence[str], threshold: float = 0.5) -> DataFrame:
@@ -180,7 +182,8 @@ def _hashed_features(texts: pa.Array) -> pa.ListArray:
     def of_words(words: pa.Array) -> pa.ListArray:
         terms = split_terms(words)
         stems = ~hash_strings(pc.utf8_slice_codeunits(terms.values, 0, _STEM_LETTERS))
-        return as_lists(np.column_stack([hash_strings(terms.values), stems]).view(np.int64).ravel(), 2 * bounds_of(terms))
+        pairs = np.column_stack([hash_strings(terms.values), stems]).view(np.int64)
+        return as_lists(pairs.ravel(), 2 * bounds_of(terms))
 
     return expand_words(texts, of_words)
 
@@ -191,7 +194,8 @@ def _features(texts: pa.Array, vocabulary: np.ndarray) -> Features:
     bounds, width = bounds_of(hashed), max(1, len(vocabulary))
     columns = pc.index_in(hashed.values, pa.array(vocabulary)).fill_null(-1).to_numpy()
     known = np.flatnonzero(columns >= 0)
-    cells, counts = np.unique((np.searchsorted(bounds, known, "right") - 1) * width + columns[known], return_counts=True)
+    rows = np.searchsorted(bounds, known, "right") - 1
+    cells, counts = np.unique(rows * width + columns[known], return_counts=True)
     dense = np.column_stack([np.ones(len(texts)), np.log1p(np.diff(bounds) / (2 * _TYPICAL_TERMS))])
     return Features(*np.divmod(cells, width), np.log2(1 + counts), len(vocabulary), dense)
 
@@ -201,7 +205,8 @@ def _count_holders(sides: dict[str, tuple[int, int]], batches: Iterator[pa.Recor
     for block in text_blocks(batches):
         hashed = _hashed_features(block["text"])
         coded = hashed.values.dictionary_encode()
-        cells, _ = np.unique(coded.indices.to_numpy() * np.int64(len(block)) + rows_of(bounds_of(hashed)), return_counts=True)
+        cells = np.sort(coded.indices.to_numpy() * np.int64(len(block)) + rows_of(bounds_of(hashed)))
+        cells = cells[run_heads(cells)]
         features, rows = np.divmod(cells, len(block))
         truths = block["truths"].flatten().to_numpy().reshape(len(block), -1)
         holders = {

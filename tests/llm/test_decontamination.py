@@ -9,7 +9,7 @@ from lateflow.llm import queries
 from lateflow.llm.decontamination import GAP, MATCH, MISMATCH, Matching, drop_leaks, find_leaks, smith_waterman
 from tests.llm.corpus import assert_further_columns_unchanged, documents, in_any_order, prose, table_rows
 
-ITEMS = [(1, prose(1, 40)), (2, prose(2, 16)), (3, prose(2, 16)), (3, prose(2, 16)), (None, prose(4, 30)), (5, None), (6, "ba be")]
+ITEMS = [(1, prose(1, 40)), (2, prose(2, 16)), *[(3, prose(2, 16))] * 2, (None, prose(4, 30)), (5, None), (6, "ba be")]
 
 
 def benchmark(spark, items):
@@ -51,15 +51,23 @@ def planted_rows() -> list[tuple]:
 
 @pytest.mark.parametrize("seeds_per_scan", [10_000, 30])
 def test_verbatim_and_edited_copies_are_found_with_their_places(spark, seeds_per_scan):
-    leaks = find_leaks(documents(spark, planted_rows()), benchmark(spark, ITEMS), seeds_per_scan=seeds_per_scan).collect()
+    docs, items = documents(spark, planted_rows()), benchmark(spark, ITEMS)
+    leaks = find_leaks(docs, items, seeds_per_scan=seeds_per_scan).collect()
     assert in_any_order(leaks) == in_any_order(
-        [(10, 1, 1.0, 25_000, 25_040), (11, 1, 0.725, 7, 48), (12, 2, 1.0, 0, 16), (12, 3, 1.0, 0, 16), (None, None, 1.0, 0, 30)]
+        [
+            (10, 1, 1.0, 25_000, 25_040),
+            (11, 1, 0.725, 7, 48),
+            (12, 2, 1.0, 0, 16),
+            (12, 3, 1.0, 0, 16),
+            (None, None, 1.0, 0, 30),
+        ]
     )
 
 
 def test_only_clean_documents_are_kept(spark, as_if_large):
     kept = drop_leaks(documents(spark, planted_rows()), benchmark(spark, ITEMS))
-    assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order([planted_rows()[4], *planted_rows()[6:]])
+    clean = [planted_rows()[4], *planted_rows()[6:]]
+    assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(clean)
     assert_further_columns_unchanged(kept)
 
 

@@ -49,7 +49,8 @@ def test_likeness_estimates_the_share_of_common_phrases(spark):
 
     text = prose(5, 2000)
     others = [prose(6, 2000)[:kept] + text[kept:] for kept in (0, 500, 4000, 9000, 20_000)]
-    pairs = spark.createDataFrame([*((text, other) for other in others), (None, ""), ("a", "a"), ("a", "")], "a string, b string")
+    rows = [*((text, other) for other in others), (None, ""), ("a", "a"), ("a", "")]
+    pairs = spark.createDataFrame(rows, "a string, b string")
     printed = with_fingerprints(pairs, {"x": "a", "y": "b"}, slots=256)
     found = [row[0] for row in printed.select(likeness("x", "y")).collect()]
     exact = [len(phrases(text) & phrases(other)) / len(phrases(text) | phrases(other)) for other in others]

@@ -55,7 +55,7 @@ def test_markup_goes_and_references_are_decoded_once(page, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/\"'=& x.", "<p>", "</p>", "<div", "</div>", "<li>", "<!--", "<script>", "&#", "<td>"])))
+@given(st.lists(st.sampled_from([*"<>/\"'=& x.", *"<p> </p> <div </div> <li> <!-- <script> &# <td>".split()])))
 def test_any_tag_soup_gives_trimmed_blocks(splinters):
     text = extract("".join(splinters))
     assert text == "\n\n".join(" ".join(block.split()) for block in text.split("\n\n") if block)
@@ -73,5 +73,6 @@ def test_the_plan_gives_the_articles_of_the_sample_pages(spark, sample_data):
         blocks = re.split(r"<p>|<h1>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub(r"<.*?>", "", b)).split()) for b in blocks)))
 
-    expected = [(p["page_id"], p["url"], article(p["html"]), len(article(p["html"]))) for p in table_rows(sample_data, "pages")]
+    articles = [(page["page_id"], page["url"], article(page["html"])) for page in table_rows(sample_data, "pages")]
+    expected = [(*row, len(row[-1])) for row in articles]
     assert in_any_order(queries.page_texts(spark, sample_data).collect()) == in_any_order(expected)

@@ -22,7 +22,8 @@ def gram_sets(texts: list[str], bits: int = 18) -> list[set]:
 
 def labelled(spark, rows: list[tuple]):
     languages = F.lit([language for language, _ in rows]).cast("array<string>")
-    return documents(spark, enumerate(text for _, text in rows)).withColumn("lang", F.get(languages, F.col("doc_id").cast("int")))
+    docs = documents(spark, enumerate(text for _, text in rows))
+    return docs.withColumn("lang", F.get(languages, F.col("doc_id").cast("int")))
 
 
 def test_presence_counts_the_distinct_byte_grams_of_each_text_alone():

@@ -75,7 +75,8 @@ def test_all_three_limits_hold_and_few_more_sequences_are_used_than_any_packing_
     rng, limits, rows = random.Random(2), Limits(512, 6, 200), []
     for n in range(900):
         prompt, answer = rng.randrange(1, 130), rng.choice([rng.randrange(1, 90)] * 99 + [450])
-        rows.append({"example_id": n, "ids": as_bytes(range(prompt + answer)), "loss_mask": b"\0" * prompt + b"\1" * answer})
+        mask = b"\0" * prompt + b"\1" * answer
+        rows.append({"example_id": n, "ids": as_bytes(range(len(mask))), "loss_mask": mask})
     pieces = pack_examples(frame(spark, rows, EXAMPLES).coalesce(1), limits, 400).collect()
     for row in rows:
         own = sorted((p for p in pieces if p.example_id == row["example_id"]), key=lambda piece: piece.start)

@@ -38,7 +38,10 @@ def test_spans_are_those_of_python_in_code_points(spark):
     texts += [None, "", "token:secret: abcdefghij", f"🏙 {made_up_key(1)}\n" * 5000 + prose(1, 20_000), "a" * 100_000]
     rows = [*enumerate(texts), *[(None, f"token={made_up_key(2)} {made_up_key(3)}")] * 2, (0, made_up_key(4))]
     scanned = scan_secrets(documents(spark, rows), "label", "doc_id")
-    found = [(row.doc_id, [(s.kind, s.start, s.end) for s in row.secrets if s.kind in PATTERNS]) for row in scanned.collect()]
+    found = [
+        (row.doc_id, [(secret.kind, secret.start, secret.end) for secret in row.secrets if secret.kind in PATTERNS])
+        for row in scanned.collect()
+    ]
     assert in_any_order(found) == in_any_order((doc_id, brute_force(text)) for doc_id, text in rows)
     assert_further_columns_unchanged(scanned)
 
@@ -53,7 +56,8 @@ def test_ownership_tells_copied_examples_from_live_credentials(spark, either_siz
         ("bo", "api", "password = abababababab"),
         ("bo", "api", opaque),
     ]
-    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(held)], "doc_id long, org string, repo string, text string")
+    rows = [(n, *row) for n, row in enumerate(held)]
+    docs = spark.createDataFrame(rows, "doc_id long, org string, repo string, text string")
     secrets = scan_secrets(docs, "org", "repo").select("text", F.inline("secrets"))
     assert {row.text: (row.owners, row.repositories, row.verdict) for row in secrets.collect()} == {
         copied: (3, 3, "example"),

@@ -9,14 +9,21 @@ import xxhash
 
 from lateflow.llm import queries
 from lateflow.llm.components import connected_components
-from lateflow.llm.simhash import chain_filter, drop_near_duplicates, near_duplicate_groups, ring_segments, spanning_links
+from lateflow.llm.simhash import (
+    chain_filter,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    ring_segments,
+    spanning_links,
+)
 from tests.builders import frame, session_settings
 from tests.llm.corpus import assert_further_columns_unchanged, documents, in_any_order, prose, table_rows
 
 ALL_BITS = (1 << 64) - 1
 LONG = prose(1, 20_000)
 ROWS = [
-    *enumerate([None, "", " \n", "One", "one", "É b", "é b", "a b\tc", "A  B C", "a b c d", LONG + " end", LONG, prose(2, 99)]),
+    *enumerate([None, "", " \n", "One", "one", "É b", "é b", "a b\tc", "A  B C", "a b c d", LONG + " end", LONG]),
+    (12, prose(2, 99)),
     *[(20, prose(3, 50))] * 3,
     (20, prose(4, 50)),
     (None, prose(2, 99)),
@@ -68,7 +75,8 @@ def test_every_close_pair_has_a_viable_chain_and_nearly_no_other_pair_has():
 def test_links_connect_what_all_pairs_would_even_if_buckets_are_split(spark, distance, bucket_size):
     rng = random.Random(distance)
     centres = [rng.getrandbits(64) for _ in range(30)]
-    flipped = (rng.choice([centres[0], rng.choice(centres)]) ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(6))) for _ in range(700))
+    flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randrange(6))) for _ in range(700)]
+    flipped = (rng.choice([centres[0], rng.choice(centres)]) ^ flip for flip in flips)
     prints = {value - (1 << 63) for value in flipped}
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         rows = frame(spark, ({"fingerprint": value} for value in prints), "fingerprint long")

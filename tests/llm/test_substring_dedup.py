@@ -14,7 +14,15 @@ from lateflow.llm.substring_dedup import remove_repeats
 from lateflow.llm.suffix_trees import partition_by_prefix
 from lateflow.llm.words import hash_words, split_words
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import Rows, assert_further_columns_unchanged, documents, in_any_order, over_documents, prose, words_of
+from tests.llm.corpus import (
+    Rows,
+    assert_further_columns_unchanged,
+    documents,
+    in_any_order,
+    over_documents,
+    prose,
+    words_of,
+)
 
 
 def brute_force(rows: Rows, width: int) -> list[tuple]:

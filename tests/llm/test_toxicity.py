@@ -33,7 +33,7 @@ def texts_of(spark, cases: list[dict]):
 @pytest.fixture(scope="module")
 def chain(spark):
     cases = made_up_cases(500, 1)
-    odd = [{"doc_id": None, "insult": True}, {"doc_id": -1, "insult": True}, {"doc_id": 1}, {"doc_id": 900, "threat": 0}]
+    odd = [{"insult": True}, {"doc_id": -1, "insult": True}, {"doc_id": 1}, {"doc_id": 900, "threat": 0}]
     docs = texts_of(spark, [*cases, cases[0], {"doc_id": 900, "text": None}])
     return fit_chain(docs, frame(spark, [*cases, cases[2], *odd], LABELS), CATEGORIES)
 

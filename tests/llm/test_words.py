@@ -30,7 +30,7 @@ def test_blocks_cover_every_row_and_are_bounded_in_bytes_and_rows():
     texts = pa.array(["x" * 50_000, None, *["y" * 900] * 100, *[""] * 10_000])
     parts = [texts[block] for block in blocks(texts, 8192)]
     assert pa.concat_arrays(parts).equals(texts)
-    assert all(len(part) <= BLOCK_ROWS and sum(len(text or "") for text in part.to_pylist()[:-1]) < 8192 for part in parts)
+    assert all(len(part) <= BLOCK_ROWS and len("".join(filter(None, part.to_pylist()[:-1]))) < 8192 for part in parts)
 
 
 def test_runs_hash_alike_exactly_if_they_are_equal():
