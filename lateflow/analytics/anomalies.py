@@ -94,7 +94,8 @@ def _scored_hours(active: DataFrame) -> DataFrame:
     """Every hour of a city's active days, from its first order to its last, with the habit at that hour."""
     hour_no, city = F.col("hour_no"), Window.partitionBy("city")
     midnight = _day(hour_no) * _DAY_HOURS
-    bounds = (F.greatest(midnight, F.min(hour_no).over(city)), F.least(midnight + _DAY_HOURS - 1, F.max(hour_no).over(city)))
+    opened, closed = F.min(hour_no).over(city), F.max(hour_no).over(city)
+    bounds = (F.greatest(midnight, opened), F.least(midnight + _DAY_HOURS - 1, closed))
     days = active.select("city", *bounds).toDF("city", "first", "last").distinct()
     hours = days.select("city", F.explode(F.sequence("first", "last")).alias("hour_no"))
     hours = hours.join(active, ["city", "hour_no"], "left").fillna({"order_count": 0})
@@ -110,7 +111,8 @@ def _scored_hours(active: DataFrame) -> DataFrame:
         departure = F.col(name) - F.col(f"usual_{name}")
         hours = (
             hours.withColumn(f"usual_{name}", F.median(name).over(habit))
-            .withColumn(f"{name}_spread", F.greatest(_MAD_TO_DEVIATION * F.median(F.abs(departure)).over(habit), least_spread))
+            .withColumn("typical_departure", F.median(F.abs(departure)).over(habit))
+            .withColumn(f"{name}_spread", F.greatest(_MAD_TO_DEVIATION * F.col("typical_departure"), least_spread))
             .withColumn(f"{name}_score", F.try_divide(departure, f"{name}_spread"))
         )
     return hours.withColumns({"usual": F.median("order_count").over(habit), "days": F.count("*").over(habit)})

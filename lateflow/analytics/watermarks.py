@@ -67,7 +67,8 @@ def dropped_orders(orders: DataFrame, delay_minutes: int = _DELAY_MINUTES) -> Da
         .where(is_closed("oldest", "clock"))
         .select("ingest_ts", "clock")
     )
-    dropped = lookup_join(having(involved, "order"), clocks, ["ingest_ts"], "inner").where(is_closed("event_ts", "clock"))
+    clocked = lookup_join(having(involved, "order"), clocks, ["ingest_ts"], "inner")
+    dropped = clocked.where(is_closed("event_ts", "clock"))
     return dropped.select(
         "order.*",
         "event_ts",

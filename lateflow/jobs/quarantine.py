@@ -50,7 +50,10 @@ def repair_messages(messages: DataFrame) -> DataFrame:
         mended[ts] = F.timestamp_millis(F.regexp_extract(text, r"^[0-9]{13}\z", 0).try_cast("long"))
     outcome = F.when(~F.col("is_object"), UNREADABLE).when(rejection_reason().isNull(), RECOVERED).otherwise(UNUSABLE)
     return records.withColumns({name: F.coalesce(name, value) for name, value in mended.items()}).select(
-        *carried, F.coalesce(F.col("record_no") + 1, F.lit(0)).alias("record_no"), outcome.alias("outcome"), *ORDER_COLUMNS
+        *carried,
+        F.coalesce(F.col("record_no") + 1, F.lit(0)).alias("record_no"),
+        outcome.alias("outcome"),
+        *ORDER_COLUMNS,
     )
 
 
@@ -105,4 +108,4 @@ class ScreenedMessages:
         if version < 0:
             raise FileNotFoundError(f"there is no table at {self.table.root}")
         screened = self.table.scan(self.table.live_commits(version), self.table.schema(version))
-        return screened.where(F.col("outcome") == "quarantined").drop("outcome").withColumnRenamed(VERSION, "screened_in")
+        return screened.where("outcome = 'quarantined'").drop("outcome").withColumnRenamed(VERSION, "screened_in")

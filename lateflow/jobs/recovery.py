@@ -22,13 +22,15 @@ def missing_versions(messages: DataFrame, stored: DataFrame) -> DataFrame:
     changed that row's time. Messages without an order id cannot be recognised and are left out.
     ``stored`` is thinned to the replayed ids before any of it is shuffled.
     """
-    replayed = materialize(having(decode_messages(messages), "order_id").select("broker_ts", "message_id", *ORDER_COLUMNS))
+    decoded = having(decode_messages(messages), "order_id")
+    replayed = materialize(decoded.select("broker_ts", "message_id", *ORDER_COLUMNS))
     held = materialize(prefilter(stored, replayed, "order_id").select(*_VERSION, "message_id").distinct())
     ingested = replayed.join(having(held, "message_id"), ["order_id", "message_id"], "left_semi")
     known = held.select(*_VERSION).union(ingested.select(*_VERSION)).distinct()
     details = [name for name in replayed.columns if name not in _VERSION]
     firsts = replayed.groupBy(*_VERSION).agg(F.min(F.struct(*details)).alias("first"))
-    return null_safe_join(firsts, known, _VERSION, "left_anti").select("*", "first.*").select("message_id", *ORDER_COLUMNS)
+    missing = null_safe_join(firsts, known, _VERSION, "left_anti")
+    return missing.select("*", "first.*").select("message_id", *ORDER_COLUMNS)
 
 
 def replay_topic(topic: Topic, table: OrderTable) -> Commit:

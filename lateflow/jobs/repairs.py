@@ -11,8 +11,8 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateflow.functions.latency import whole_second_latency
 from lateflow.functions.json_text import object_texts, utf8_text
+from lateflow.functions.latency import whole_second_latency
 from lateflow.operators.codec import decode_documents
 from lateflow.operators.layout import conform, having
 from lateflow.operators.skew import lookup_join, prefilter, sparse_lookup_join
@@ -61,9 +61,11 @@ def replay_archive(spark: SparkSession, archive_dir: Location, table_dir: Locati
     found = having(intake, "order_id").withColumnRenamed("file_path", REPLAYED_FILE).select(*ORDER_COLUMNS, *position)
     with table.transaction() as change:
         earliest = F.min(_sent(F.col("ingest_ts"))).alias("earliest")
-        matched = with_stored_rows(latest_records(found, position), table.read(change.read_version), earliest, ids=found)
-        action = F.when(F.col("stored_rows") == 0, INSERTED).when(F.col("earliest") < _sent(F.col("ingest_ts")), UPDATED)
-        due = materialize(having(matched.select(*ORDER_COLUMNS, action.alias(REPLAY_ACTION), REPLAYED_FILE), REPLAY_ACTION))
+        orders = table.read(change.read_version)
+        matched = with_stored_rows(latest_records(found, position), orders, earliest, ids=found)
+        is_newer = F.col("earliest") < _sent(F.col("ingest_ts"))
+        action = F.when(F.col("stored_rows") == 0, INSERTED).when(is_newer, UPDATED).alias(REPLAY_ACTION)
+        due = materialize(having(matched.select(*ORDER_COLUMNS, action, REPLAYED_FILE), REPLAY_ACTION))
         counts = dict(due.groupBy(REPLAY_ACTION).count().collect())
         if not counts:
             return ReplayReport(unreadable, skipped, None)
@@ -100,7 +102,7 @@ def withdraw_runs(table: OrderTable, runs: DataFrame) -> Commit | None:
     with table.transaction() as change:
         version = change.read_version
         revisions = list(table.revisions(version))
-        journaled = [one for one in revisions if one.operation == MERGE and (table.folder(one.version) / _JOURNAL).exists()]
+        journaled = [one for one in revisions if (table.folder(one.version) / _JOURNAL).exists()]
         if not journaled:
             return None
         journal = _read_beside(table, journaled, _JOURNAL)
@@ -109,7 +111,8 @@ def withdraw_runs(table: OrderTable, runs: DataFrame) -> Commit | None:
             journal = lookup_join(journal, gone, ["run_id", VERSION], "left_anti")
         suspects = materialize(runs.select("run_id").distinct())
         leaving, staying = (lookup_join(journal, suspects, ["run_id"], how) for how in ("left_semi", "left_anti"))
-        withdrawn = store(leaving.select("run_id", F.col(VERSION).alias("merged_in")).distinct(), change.folder / _WITHDRAWN)
+        withdrawn = leaving.select("run_id", F.col(VERSION).alias("merged_in")).distinct()
+        withdrawn = store(withdrawn, change.folder / _WITHDRAWN)
         run_count, first_merge = withdrawn.agg(F.count_distinct("run_id"), F.min("merged_in")).first()
         if not run_count:
             return None

@@ -70,7 +70,8 @@ def archive_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     repairs.replay_archive(spark, work.landing_dir / backfill.ARCHIVE, work.table_dir)
     orders = work.table.read()
     action, file_name = (
-        F.col(name) if name in orders.columns else F.lit(None) for name in (repairs.REPLAY_ACTION, repairs.REPLAYED_FILE)
+        F.col(name) if name in orders.columns else F.lit(None)
+        for name in (repairs.REPLAY_ACTION, repairs.REPLAYED_FILE)
     )
     return orders.select(
         *ORDER_COLUMNS,

@@ -172,7 +172,7 @@ def quarantine_redrive_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _partitions(spark: SparkSession, data_dir: str) -> list[int]:
     """The numbers of the topic's partitions, which a broker would be asked for."""
-    return [row.partition_no for row in load(spark, data_dir, "order_messages").select("partition_no").distinct().collect()]
+    return load(spark, data_dir, "order_messages").agg(F.collect_set("partition_no")).first()[0]
 
 
 def _broker_days(spark: SparkSession, data_dir: str) -> tuple[Column, int | None, int | None]:

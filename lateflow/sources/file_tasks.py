@@ -80,7 +80,7 @@ def read_files(folder: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def read_layouts(folder: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Add the names and types of the columns of each Parquet file, a URI below ``folder`` in ``path``, as ``layout``."""
+    """Add the column names and types of each Parquet file, a URI below ``folder`` in ``path``, as ``layout``."""
     system, root = _open(folder)
     for batch in batches:
         paths = (root + uri.removeprefix(folder) for uri in batch["path"].to_pylist())

@@ -61,7 +61,7 @@ class LandingFolder:
         return _list(self.root, recursive=False, suffix=_INPUT_SUFFIX)
 
     def read_files(self, files: DataFrame, file_count: int | None = None) -> DataFrame:
-        """Add each listed file's ``content``, null if it cannot be opened. A known ``file_count`` sets the number of tasks."""
+        """Add each file's ``content``, null if it cannot be opened. A known ``file_count`` sets the number of tasks."""
         reader = partial(file_tasks.read_files, str(self.root))
         return _spread(files.select(*FILE_COLUMNS), file_count).mapInArrow(reader, f"{FILE_SCHEMA}, content binary")
 

@@ -172,7 +172,7 @@ class OrderTable(VersionedTable):
         return self.read_annotated(version).drop(*ANNOTATIONS)
 
     def read_date(self, event_date: date | None) -> DataFrame:
-        """The orders of one UTC event date. Only that date's folders are read, and adopted files by their statistics."""
+        """The orders of one UTC event date. Only its folders are read, and of adopted files what may hold it."""
         day = F.unix_date(date_literal(event_date)).cast("long")
         on_that_day = (F.col("event_ts") >= slot_start(day, DAY)) & (F.col("event_ts") < slot_start(day + 1, DAY))
         rows = self.read_annotated().where(F.col("event_date").eqNullSafe(date_literal(event_date)))
@@ -218,7 +218,7 @@ class OrderTable(VersionedTable):
         return self._changed(seen, version, base if is_tidied else None)
 
     def appended_rows(self, appends: Sequence[Commit], version: int) -> Iterator[DataFrame]:
-        """Scans of what ``appends`` brought, with the columns of ``version``. Those of early tables have no date folders."""
+        """Scans of what ``appends`` brought, with the columns of ``version``. Early tables had no date folders."""
         by_layout = defaultdict(list)
         for commit in appends:
             if commit.metrics["rows_inserted"]:
@@ -237,7 +237,7 @@ class OrderTable(VersionedTable):
     def needed_versions(self) -> set[int]:
         """The versions whose folders the newest one reads. Older ones only serve its history and rollbacks."""
         commits = self.live_commits()
-        return {commit.version for commit in commits} | {held for commit in commits for held in (commit.kept or {}).values()}
+        return {held_by for commit in commits for held_by in (commit.version, *(commit.kept or {}).values())}
 
     def _base(self, version: int) -> Commit | None:
         return next((commit for commit in self.live_commits(version) if commit.is_rewrite), None)
@@ -271,7 +271,8 @@ class OrderTable(VersionedTable):
         for commit in commits[WRITE]:
             for rows in self._read_adopted(_adopted_groups(commit.adopted)):
                 yield rows.withColumn(VERSION, F.lit(commit.version)), KEPT
-        if folders := [self.folder(held_by) / name for name, held_by in self._date_folders(self._base(version)).items()]:
+        rewritten = self._date_folders(self._base(version))
+        if folders := [self.folder(held_by) / name for name, held_by in rewritten.items()]:
             yield self._scan_folders(folders, _with_date(self.schema(version))), KEPT
         for rows in self.appended_rows(commits[APPEND], version):
             yield rows, KEPT

@@ -47,5 +47,6 @@ def _bytes_of(value: str, data_type: DataType) -> str:
     elif isinstance(data_type, StructType):
         parts += [_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in data_type]
     elif isinstance(data_type, ArrayType):
-        parts.append(f"coalesce(aggregate({value}, 0L, (total, item) -> total + {_bytes_of('item', data_type.elementType)}), 0)")
+        item_bytes = _bytes_of("item", data_type.elementType)
+        parts.append(f"coalesce(aggregate({value}, 0L, (total, item) -> total + {item_bytes}), 0)")
     return " + ".join(parts)

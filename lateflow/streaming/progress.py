@@ -30,7 +30,7 @@ class MissedProgressError(RuntimeError):
 
 
 def tracked(messages: DataFrame, partitions: Sequence[int]) -> DataFrame:
-    """Make each batch of a stream note its last message in each of the topic's ``partitions``, for :class:`ProgressLog`."""
+    """Make each batch note its last message in each of the topic's ``partitions``, which :class:`ProgressLog` needs."""
     position = F.struct(F.unix_micros("broker_ts").alias("arrival"), "message_id")
     lasts = (F.max(F.when(F.col("partition_no") == number, position)).alias("last") for number in partitions)
     positions = (F.struct(F.lit(number).alias("partition_no"), last) for number, last in zip(partitions, lasts))

@@ -30,7 +30,10 @@ IGNORED_FILE_NAMES = ["x.JSON", "x.json.tmp", "archived/x.json"]
 IMPOSSIBLE_FILE_NAMES = ["sub//x.json", "./y.json", "../z.json"]
 REPAIRABLE_VALUES = [
     *({"amount": text} for text in ("-012.50", "7", "1.", ".5", "1e3", " 1", "1\n", "1.2.3", "+1", "١")),
-    *({"event_time": time, "ingest_time": time} for time in (1741485600123, "1741485600123", 174148560012, " 1741485600123")),
+    *(
+        {"event_time": time, "ingest_time": time}
+        for time in (1741485600123, "1741485600123", 174148560012, " 1741485600123")
+    ),
 ]
 ALLOWED_VALUES = {"city": ["Northby", "northby", "Évry"], "product": ["Lamp"], "status": ["opened"]}
 
@@ -126,8 +129,9 @@ def awkward_inputs(seed: int = 1) -> dict[str, list[dict]]:
         for n, content in enumerate(archived)
     ] + [{"file_path": name, "modified_ts": DAY, "content": "{}"} for name in IMPOSSIBLE_FILE_NAMES]
     repairable = [order("r") | changes for changes in REPAIRABLE_VALUES]
+    mixed_array = f'[1, "{{}}", [{{}}], {as_json(order("s"))}]'
     inputs["order_messages"] += [
         {"message_id": -n, "partition_no": 0, "broker_ts": at("02:00"), "payload": payload_bytes(payload)}
-        for n, payload in enumerate([*repairable, as_json(*repairable), f'[1, "{{}}", [{{}}], {as_json(order("s"))}]'], 1)
+        for n, payload in enumerate([*repairable, as_json(*repairable), mixed_array], 1)
     ]
     return inputs

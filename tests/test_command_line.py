@@ -120,6 +120,8 @@ def test_an_adopted_table_is_repaired_from_the_command_line(spark, tmp_path, run
     run("load --records @staged --table @orders")
     assert "ROLLBACK" in run("withdraw --runs 1 7 --table @orders")
     assert "REPLAY" in run("replay --files @archive --table @orders")
-    run("maintain --view screened-messages --topic @topic --into @screened --checkpoints @ck --start earliest --catch-up")
+    screening = "maintain --view screened-messages --topic @topic --into @screened --checkpoints @ck"
+    run(f"{screening} --start earliest --catch-up")
     assert "recovered" in run("redrive --quarantine @screened --table @orders")
-    assert tuples(OrderTable(spark, tmp_path / "orders").read(), "order_id", "amount") == [(one, 10.0) for one in "abcd"]
+    orders = OrderTable(spark, tmp_path / "orders").read()
+    assert tuples(orders, "order_id", "amount") == [(one, 10.0) for one in "abcd"]

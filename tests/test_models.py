@@ -143,7 +143,8 @@ def test_planted_incidents_raise_alerts_and_ordinary_hours_hardly_any(spark):
 def test_a_ten_day_outage_is_one_alert_and_a_row_from_2030_changes_no_other(spark):
     start, end = DAY + timedelta(days=6), DAY + timedelta(days=16)
     later = [one | {ts: one[ts] + timedelta(days=DAYS) for ts in ("event_ts", "ingest_ts")} for one in made_up_orders()]
-    orders = [one for one in made_up_orders() + later if one["city"] != "Northby" or not start <= one["ingest_ts"] < end]
+    orders = made_up_orders() + later
+    orders = [one for one in orders if one["city"] != "Northby" or not start <= one["ingest_ts"] < end]
     wrong_clock = datetime(2030, 1, 1)
     plain, with_stray = (
         tuples(anomalies.unusual_hours(stored_orders(spark, *orders, *extra)), "city", "ingest_hour", "hours", "alert")

@@ -76,13 +76,16 @@ def test_the_broadcast_limit_is_read_in_any_unit(spark, setting, size):
 
 
 def test_the_real_size_decides_a_broadcast_and_not_that_of_the_files(spark):
-    repetitive = scratch.materialize(spark.range(20_000).select(F.array(F.struct(F.repeat(F.lit("x"), 1000))).alias("a")))
+    repetitive = scratch.materialize(spark.range(20_000).selectExpr("array(struct(repeat('x', 1000))) AS nested"))
     assert not fits_broadcast(repetitive) and fits_broadcast(repetitive.limit(5000))
 
 
 def test_a_balanced_join_finds_every_pair_whichever_side_is_hot(spark, either_size):
     left, right = ["l"] * 20 + ["both"] * 9 + ["r", "one", "only"], ["r"] * 20 + ["both"] * 9 + ["l", "l", "one"]
-    sides = (frame(spark, ({"k": k, name: n} for n, k in enumerate(keys)), f"k string, {name} int") for name, keys in [("a", left), ("b", right)])
+    sides = (
+        frame(spark, ({"k": key, name: n} for n, key in enumerate(keys)), f"k string, {name} int")
+        for name, keys in [("a", left), ("b", right)]
+    )
     expected = [(a, b) for a, own in enumerate(left) for b, other in enumerate(right) if own == other]
     assert tuples(balanced_join(*(side.repartition(3) for side in sides), ["k"]), "a", "b") == expected
 

@@ -78,7 +78,7 @@ def test_runs_from_before_a_replay_are_refused(spark, tmp_path, table):
         withdraw_runs(table, runs(spark, 1))
 
 
-def test_a_redrive_appends_once_despite_a_crash_and_keeps_what_is_not_fully_recovered(spark, tmp_path, table, monkeypatch):
+def test_a_redrive_appends_once_despite_a_crash_and_keeps_the_unrecovered(spark, tmp_path, table, monkeypatch):
     screened, partly = ScreenedMessages(spark, tmp_path / "screened"), as_json(order("b"), order(None))
     screened.add(messages(spark, order("fine"), order("a", amount="2.5"), partly, "cut {"))
     append = VersionedTable.append

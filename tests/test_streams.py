@@ -185,13 +185,15 @@ def landed_file(name: str, landed: Time, one: dict) -> dict:
 
 def match_copies(tmp_path: Path, deliver, sent: list[dict], landed: list[dict]) -> DataFrame:
     messages, files = deliver("order_messages", *sent), deliver("landing_files", *landed)
-    watches.start_copy_matching(messages, files, tmp_path / "pairs", tmp_path / "saved", catch_up=True).awaitTermination()
+    query = watches.start_copy_matching(messages, files, tmp_path / "pairs", tmp_path / "saved", catch_up=True)
+    query.awaitTermination()
     return messages.sparkSession.read.parquet(str(tmp_path / "pairs"))
 
 
 def test_a_late_order_is_paired_once_with_a_copy_that_lands_after_a_crash(tmp_path, deliver):
     late = order("a", is_late=True)
-    landed = [landed_file(n, time, late) for n, time in enumerate(["02:08:59.999999", "02:09", "02:29", "02:29:00.000001"])]
+    times = ["02:08:59.999999", "02:09", "02:29", "02:29:00.000001"]
+    landed = [landed_file(str(n), time, late) for n, time in enumerate(times)]
     match_copies(tmp_path, deliver, [message(1, "02:19", late)], landed[:2])
     forget_last_commit(tmp_path / "saved")
     pairs = match_copies(tmp_path, deliver, [], landed[2:])
@@ -212,7 +214,8 @@ def test_a_message_from_1969_has_its_five_windows_and_its_pair(spark, tmp_path,
     late, eve = order("a", is_late=True), datetime(1969, 12, 31, 12)
     sent = [message(1, eve, late), message(2, "02:00", order("b"))]
     assert tuples(match_copies(tmp_path, deliver, sent, [landed_file("old", eve, late)]), "message_id") == [(1,)]
-    query = watches.start_sliding_late_rate(deliver("order_messages"), tmp_path / "rates", tmp_path / "ck", catch_up=True)
+    messages = deliver("order_messages")
+    query = watches.start_sliding_late_rate(messages, tmp_path / "rates", tmp_path / "saved_rates", catch_up=True)
     query.awaitTermination()
     starts = tuples(spark.read.parquet(str(tmp_path / "rates")), "window_start")
     assert starts == [(eve - n * TWO_MINUTES,) for n in range(4, -1, -1)]
