@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateflow.llm.arrays import as_lists, bounds_of, rows_of, running_total
+from lateflow.llm.arrays import as_lists, bounds_of, rows_of, run_heads, running_total
 from lateflow.llm.documents import unused_name, whole_text
 from lateflow.llm.logistic import Features, fit_logistic, probability
 from lateflow.llm.words import by_block, expand_words, hash_strings, split_terms, text_blocks
