@@ -1,7 +1,9 @@
 """Token ids from a ``tokenizers`` vocabulary file, at a fraction of the cost of encoding every text."""
 
-from collections.abc import Callable
-from itertools import batched, chain
+import os
+import string
+from array import array
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -10,12 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lateflow.llm.arrays import as_lists, running_total
+from lateflow.llm.arrays import as_lists
 from lateflow.llm.words import expand_words
 
 _REMEMBERED_WORDS = 1_000_000
 _TEXTS_PER_CALL = 256
 _PROBE = " It's  two\nwords,\t3 ways . "
+_PLAIN_PROBES = ["the", string.ascii_lowercase]
 
 
 class Encoder:
@@ -26,10 +29,13 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark gives a task one core. The tokenizer's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._by_word = self._encode_all([_PROBE]).values.equals(self._encode_all(_PROBE.split()).values)
+        self._plain_words_pass = self._look_up(_PLAIN_PROBES).equals(self._encode_all(_PLAIN_PROBES))
         self._words = pa.array([], pa.string())
         self._ids = self._encode_all([])
 
@@ -45,23 +51,38 @@ class Encoder:
         known = np.flatnonzero(wanted_at >= 0)
         places = np.full(len(distinct), -1)
         places[wanted_at[known]] = known
-        is_new = places < 0
-        new = distinct.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_all(new.to_numpy(zero_copy_only=False).tolist())])
+        is_plain = np.asarray(pc.match_substring_regex(distinct, "^[a-z]+$")) & self._plain_words_pass
+        words, ids = [self._words], [self._ids]
+        for is_due, encode in ((is_plain, self._look_up), (~is_plain, self._encode_all)):
+            new = np.flatnonzero(is_due & (places < 0))
+            places[new] = sum(map(len, words)) + np.arange(len(new))
+            words.append(distinct.take(new))
+            ids.append(encode(words[-1].to_numpy(zero_copy_only=False).tolist()))
+        ids = pa.concat_arrays(ids)
         # Frequent words turn up early, so a full memory keeps what it has.
-        self._words = pa.concat_arrays([self._words, new])[:_REMEMBERED_WORDS]
-        self._ids = ids[:_REMEMBERED_WORDS]
+        self._words, self._ids = pa.concat_arrays(words)[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
         return ids.take(places)
 
+    def _look_up(self, plain_words: list[str]) -> pa.ListArray:
+        """Words of a-z alone need neither normalising nor splitting, which are two thirds of the cost."""
+        tokenize = self._tokenizer.model.tokenize
+        return _id_lists([token.id for token in tokenize(word)] for word in plain_words)
+
     def _encode_all(self, texts: list[str]) -> pa.ListArray:
-        ids = [
+        encode = self._tokenizer.encode_batch_fast
+        return _id_lists(
             encoding.ids
-            for some in batched(texts, _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        ]
-        bounds = running_total(np.fromiter(map(len, ids), np.int64, len(ids)))
-        return as_lists(np.fromiter(chain.from_iterable(ids), np.uint32, bounds[-1]), bounds)
+            for start in range(0, len(texts), _TEXTS_PER_CALL)
+            for encoding in encode(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False)
+        )
+
+
+def _id_lists(rows: Iterable[list[int]]) -> pa.ListArray:
+    ids, bounds = array("I"), [0]
+    for row in rows:
+        ids.fromlist(row)
+        bounds.append(len(ids))
+    return as_lists(np.array(ids, np.uint32), bounds)
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str | Path) -> Callable[[], Encoder]:
