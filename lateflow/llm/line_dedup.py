@@ -23,7 +23,8 @@ def drop_repeated_lines(
     columns are treated as :mod:`lateflow.llm.documents` says. No rows in give no rows out.
     """
     per_document = repeated_lines(docs, min_documents, min_length).groupBy(*KEY)
-    findings = materialize(per_document.agg(F.collect_set("position").alias("positions")))
+    # These lists grow with the corpus and compress too well for their files to tell their size: never broadcast them.
+    findings = materialize(per_document.agg(F.collect_set("position").alias("positions"))).hint("merge")
 
     lines, dropped = unused_name(), unused_name()
     marked = annotate(docs, findings, lambda found: {dropped: F.coalesce(found.positions, F.array())})
