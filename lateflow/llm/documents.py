@@ -39,16 +39,13 @@ def annotate(docs: DataFrame, findings: DataFrame, results: Callable[[Column], d
     ``findings`` has at most one row per key. ``results`` gets it as a struct, or null if there is none.
     """
     found = unused_name()
-    packed = findings.select(F.struct(*findings.columns).alias(found))
-    joined = docs.join(packed, [own == F.col(found)[name] for name, own in zip(KEY, _key_columns())], "left")
+    joined = _join(docs, findings.select(*KEY, F.struct(*findings.columns).alias(found)), "left")
     return joined.withColumns(results(F.col(found))).drop(found)
 
 
 def matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """The rows of ``docs`` whose key is (``left_semi``) or is not (``left_anti``) in ``keys``."""
-    names = [unused_name() for _ in KEY]
-    same_key = [own == F.col(name) for name, own in zip(names, _key_columns())]
-    return docs.join(keys.select(*KEY).toDF(*names), same_key, how)
+    return _join(docs, keys.select(*KEY), how)
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
@@ -63,6 +60,13 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def _join(docs: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    """The key is computed before the join, so a text that nobody reads afterwards is not shuffled."""
+    names = [unused_name() for _ in KEY]
+    addressed = docs.withColumns(dict(zip(names, _key_columns())))
+    return addressed.join(other.withColumnsRenamed(dict(zip(KEY, names))), names, how).drop(*names)
+
+
 def _key_columns() -> list[Column]:
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
     variant = F.shiftrightunsigned(F.xxhash64(whole_text()), 64 - VARIANT_BITS)
