@@ -4,7 +4,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The elements that running text is made of, those that hold it, and those that surround an article.
@@ -32,19 +32,22 @@ _MARKUP = re.compile(
 _END_OF_UNSEEN = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _UNSEEN}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_STATE_NAME = re.compile(r"\b(?:has|with|without|no)[-_]\w+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _BEYOND_UNICODE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """The way from the root to an element, by the tags and names of its block-level ancestors.
+    """The way from the root to an element, by the tags, classes and names of its block-level ancestors.
 
     ``names`` are the words of an element's class, id and role, and ``hidden`` if it is not displayed.
+    The element around a headline has a path of its own, so that it is not confused with others that look alike.
     """
 
     parent: "TagPath | None" = field(default=None, repr=False)
     tag: str = "body"
+    classes: str = ""
     names: frozenset[str] = frozenset()
 
     @property
@@ -99,7 +102,9 @@ def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
             end_block()
             while stack[-1].tag == "p" or stack[-1].tag in _ENDS.get(tag, ()):
                 close()
-            if (step := (stack[-1], tag, _names(attributes))) not in paths:
+            if tag == "h1" and len(stack) > 1:
+                paths[len(paths)] = stack[-1] = replace(stack[-1])
+            if (step := (stack[-1], tag, *_classes_and_names(attributes))) not in paths:
                 paths[step] = TagPath(*step)
             stack.append(paths[step])
             open_tags[tag] += 1
@@ -123,12 +128,11 @@ def _decode(text: str) -> str:
     return html.unescape(_BEYOND_UNICODE.sub("�", text)) if "&" in text else text
 
 
-def _names(attributes: str) -> frozenset[str]:
-    names = set()
-    for attribute, value in _ATTRIBUTE.findall(attributes):
-        attribute = attribute.lower()
-        if attribute in ("class", "id", "role"):
-            names.update(part.lower() for part in _NAME_PART.findall(value))
-        elif attribute == "hidden" or (attribute == "style" and _HIDING_STYLE.search(value)):
-            names.add("hidden")
-    return frozenset(names)
+def _classes_and_names(attributes: str) -> tuple[str, frozenset[str]]:
+    """Names have no digits, so elements whose ids are numbered share a path."""
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    naming = _STATE_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names = {part.lower() for part in _NAME_PART.findall(naming)}
+    if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
+        names.add("hidden")
+    return values.get("class", ""), frozenset(names)

@@ -20,14 +20,17 @@ _PUNCTUATION = ".,;:!?。，、！？"
 # Words in a class, id or role by which authors mark the top of a page, and other parts that are no article.
 _PAGE_HEAD = frozenset("banner header logo masthead topbar".split())
 _NO_ARTICLE = frozenset(
-    """ad ads advert advertisement breadcrumb breadcrumbs comment comments complementary consent contentinfo
-    cookie cookies dialog footer hidden menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising aside breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies copyright dialog foot footer gdpr hidden login menu modal nav navbar navigation
+    newsletter notice pagination popup promo recommended related replies reply responses share sidebar signup social
+    sponsor sponsored subscribe toolbar trending widget""".split()
 )
 
 # The share of a ratio that passes to a parent path, to each further ancestor, and down to a child path.
 _TO_PARENT, _TO_ANCESTOR = 0.95, 0.65
 _TO_PROSE, _TO_WRAPPER = 0.97, 0.4
+# The share of a score that counts outside the article element, or else outside the element around the headline.
+_OUTSIDE_ARTICLE, _AWAY_FROM_HEADLINE = 0.03, 0.2
 
 
 def main_text(page: Column | str, threshold: float = 0.5) -> Column:
@@ -48,13 +51,15 @@ def extract(page: str, threshold: float = 0.5) -> str:
 
     Character references are decoded and white space within a block becomes one space. Text in links
     counts for nothing, and neither does text that the markup itself calls navigation, advert, comment
-    or the like. A page without any other text gives the empty string.
+    or the like. Text away from the headline counts for less. A page without any other text gives
+    the empty string.
     """
     paths, blocks = read_blocks(page)
     excluded = _marked_as_no_article(paths)
     blocks = [block for block in blocks if block.path not in excluded]
-    length, punctuation = (_smooth(paths, ratios) for ratios in path_ratios(blocks))
-    fused = {path: math.sqrt(length[path] * punctuation[path]) for path in length}
+    home, away = _home([path for path in paths if path not in excluded])
+    length, punctuation = (_smooth(paths, ratios, home) for ratios in path_ratios(blocks))
+    fused = {path: math.sqrt(length[path] * punctuation[path]) * (1 if path in home else away) for path in length}
     least = threshold * max(fused.values(), default=0)
     return "\n\n".join(block.text for block in blocks if block.path in fused and fused[block.path] >= least)
 
@@ -78,7 +83,7 @@ def path_ratios(blocks: list[Block]) -> tuple[dict[TagPath, float], dict[TagPath
     )
 
 
-def _smooth(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath, float]:
+def _smooth(paths: list[TagPath], ratios: dict[TagPath, float], home: set[TagPath]) -> dict[TagPath, float]:
     """Raise each ratio to what nearby paths lend it, so headings and lists follow the paragraphs around them.
 
     The root is near everything, so only the text directly in it lends to it.
@@ -89,13 +94,28 @@ def _smooth(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath,
         own = ratios.get(path, 0) * (_TO_PARENT if path.tag in PROSE else onward)
         smoothed[path.parent] = max(smoothed[path.parent], own, onward * smoothed[path])
     for path in paths[1:]:
-        share = _TO_PROSE if path.tag in PROSE or _is_head(path) else _TO_WRAPPER
+        is_prose = path.tag in PROSE or _is_head(path) or (path.parent in home and not path.names)
+        share = _TO_PROSE if is_prose else _TO_WRAPPER
         smoothed[path] = max(smoothed[path], share * smoothed[path.parent])
     return {path: smoothed[path] for path in ratios}
 
 
+def _home(paths: list[TagPath]) -> tuple[set[TagPath], float]:
+    """The paths where the article is to be expected, if the page gives a sign, and the weight of all others."""
+    headlines = [path for path in paths if path.tag == "h1"]
+    around = [headlines[0].parent] if len(headlines) == 1 else []
+    while around and around[-1].parent:
+        around.append(around[-1].parent)
+    articles = [path for path in around or paths if path.tag == "article"]
+    home = set(articles[:1] if len(articles) == 1 else around[:1]) - {paths[0]}
+    for path in paths:
+        if path.parent in home:
+            home.add(path)
+    return home, _OUTSIDE_ARTICLE if around and len(articles) == 1 else _AWAY_FROM_HEADLINE
+
+
 def _marked_as_no_article(paths: list[TagPath]) -> set[TagPath]:
-    """The paths in and below marked elements. A name such as ``has-sidebar`` does not mark what holds the headline."""
+    """The paths in and below marked elements. A name alone does not mark what holds the headline."""
     holds_headline, in_article, marked = set(), set(), set()
     for path in reversed(paths):
         if path.tag in ("h1", "main") or path in holds_headline:
