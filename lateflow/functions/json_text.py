@@ -5,9 +5,11 @@ garbage. Here a text is placed inside an envelope object whose last field is onl
 the text is well formed to its very end.
 """
 
+import operator
 import re
 import secrets
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,17 +25,8 @@ _END = f"end_{secrets.token_hex(6)}"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_STARTING_WITH_BRACE = r'"(\{|\\u007[bB])'
 _INEXACT_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0"
-
-
-def quote_numbers(text: Column, schema: StructType) -> Column:
-    """JSON ``text`` in which a number that a string field of ``schema`` holds keeps its spelling when it is read.
-
-    ``from_json`` takes a fraction through a double, which turns ``1.50`` into ``1.5`` and makes
-    long ids fall together. Such numbers are put in quotes; nearly all texts have none and are not copied.
-    """
-    names = "|".join(re.escape(field.name) for field in schema if field.dataType == StringType())
-    member = rf'("(?:{names})"\s*+:\s*+)({_INEXACT_NUMBER})(?=\s*+[,}}])'
-    return F.when(text.rlike(member), F.regexp_replace(text, member, '$1"$2"')).otherwise(text) if names else text
+# What ``from_json`` makes of such a number in a string field.
+_RESPELLED_NUMBER = r'^(?:-?\d++\.\d++(?:E-?\d++)?|0|"?-?Infinity"?)\z'
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -41,12 +34,18 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
     A string field takes any JSON value as its text. A numeric field takes only a number and a
     boolean field only true or false; another value makes that field alone null. Of two equal
-    names the last counts. Clean text is parsed once; only text with an error is parsed again,
-    to tell a wrongly typed field from broken syntax.
+    names the last counts. Clean text is parsed once. Only text with an error is parsed again, to tell
+    a wrongly typed field from broken syntax, and text with a fraction in a string field, to keep its spelling.
     """
     typed = {field.name: field.dataType for field in schema if field.dataType != StringType()}
+
+    def unless_respelled(parsed: Column) -> Column:
+        doubts = (parsed[name].rlike(_RESPELLED_NUMBER) for name in schema.names if name not in typed)
+        return F.when(reduce(operator.or_, doubts, F.lit(False)), None).otherwise(parsed)
+
+    clean, quoted = _bind(_parse_value(text, schema), unless_respelled), _quote_numbers(text, schema)
     if not typed:
-        return _parse_value(text, schema)
+        return F.coalesce(clean, _parse_value(quoted, schema))
 
     def field_by_field(readings: Column) -> Column:
         plain, tagged = readings["plain"], readings["tagged"]
@@ -55,10 +54,10 @@ def parse_object(text: Column, schema: StructType) -> Column:
         return F.when(plain.isNotNull(), F.struct(*(value.alias(name) for name, value in values.items())))
 
     as_texts = F.struct(
-        _parse_value(text, _text_fields(schema.names)).alias("plain"),
+        _parse_value(quoted, _text_fields(schema.names)).alias("plain"),
         _parse_value(_tag_strings(text), _text_fields(f"s{name}" for name in typed)).alias("tagged"),
     )
-    return F.coalesce(_parse_value(text, schema), _bind(as_texts, field_by_field))
+    return F.coalesce(clean, _bind(as_texts, field_by_field))
 
 
 def opens_object(text: Column) -> Column:
@@ -66,15 +65,21 @@ def opens_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{")
 
 
-def object_texts(document: Column) -> Column:
-    """The JSON text of each object in a document that is one object or an array; otherwise null."""
-    single = _bind(_parse_value(document, StringType()), lambda v: F.when(v.isNotNull(), F.array(v)))
-    return F.when(opens_object(document), single).otherwise(objects_in_array(document))
+def object_texts(document: Column, schema: StructType = StructType()) -> Column:
+    """The JSON text of each object in a document that is one object or an array; otherwise null.
 
+    Numbers in the string fields of ``schema`` keep their spelling for :func:`parse_object`.
+    """
+    single = F.when(_parse_value(document, StringType()).isNotNull(), F.array(document))
+    return F.when(opens_object(document), single).otherwise(objects_in_array(document, schema))
+
+
+def objects_in_array(document: Column, schema: StructType = StructType()) -> Column:
+    """The :func:`object_texts` of an array, without its other elements; null for any other text."""
+    return _bind(_quote_numbers(document, schema), _objects_in_array)
 
-def objects_in_array(document: Column) -> Column:
-    """The JSON text of each object in an array, without its other elements; null for any other text."""
 
+def _objects_in_array(document: Column) -> Column:
     def elements(text: Column) -> Column:
         return _parse_array(text, StringType())
 
@@ -163,6 +168,13 @@ def _typed_value(tagged: Column, data_type: DataType) -> Column:
     return F.when(tagged.isin("true", "false") == (data_type == BooleanType()), tagged.try_cast(data_type))
 
 
+def _quote_numbers(text: Column, schema: StructType) -> Column:
+    """Put in quotes the numbers in string fields that a double would respell, such as ``1.50`` or a long id."""
+    names = "|".join(re.escape(field.name) for field in schema if field.dataType == StringType())
+    member = rf'"({names})"(\s*+:\s*+)({_INEXACT_NUMBER})(?=\s*+[,}}])'
+    return F.regexp_replace(text, member, '"$1"$2"$3"') if names else text
+
+
 def _tag_strings(text: Column) -> Column:
     """Begin every JSON string, names too, with ``s``, a letter that no other value begins with."""
     return F.regexp_replace(text, _JSON_STRING, '"s$1"')

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lateflow.functions.json_text import object_texts, parse_object, quote_numbers, utf8_text
+from lateflow.functions.json_text import object_texts, parse_object, utf8_text
 from lateflow.operators.codec import decode_messages
 from lateflow.operators.skew import lookup_join
 from lateflow.schema import ORDER_COLUMNS, ORDER_SCHEMA, TIME_TEXT_OF
@@ -42,7 +42,7 @@ def repair_messages(messages: DataFrame) -> DataFrame:
     without any record gives one ``unreadable`` row with the number 0.
     """
     carried = [name for name in messages.columns if name != "payload"]
-    objects = object_texts(quote_numbers(utf8_text("payload"), ORDER_SCHEMA))
+    objects = object_texts(utf8_text("payload"), ORDER_SCHEMA)
     records = decode_messages(messages.select(*carried, F.posexplode_outer(objects).alias("record_no", "payload")))
     amount_text = parse_object(F.col("payload"), StructType().add("amount", "string"))["amount"]
     mended = {"amount": F.regexp_extract(amount_text, r"^-?[0-9]+(\.[0-9]+)?\z", 0).try_cast("double")}

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lateflow.functions.json_text import objects_in_array, opens_object, parse_object, quote_numbers, utf8_text
+from lateflow.functions.json_text import objects_in_array, opens_object, parse_object, utf8_text
 from lateflow.functions.times import format_time_text, parse_time_text
 from lateflow.operators.layout import having
 from lateflow.schema import ORDER_FIELDS, ORDER_SCHEMA, TIME_TEXT_OF
@@ -18,7 +18,8 @@ def decode_messages(messages: DataFrame, schema: StructType = ORDER_SCHEMA) -> D
 
     No payload raises an error: one that is not a JSON object gives a row of nulls.
     """
-    return _decode(messages.withColumn("_text", _exact_text("payload", schema)), schema)
+    parsed, decoded = _decoder(schema)
+    return messages.withColumn("_order", parsed).select("*", decoded).drop("_order")
 
 
 def decode_documents(files: DataFrame, schema: StructType = ORDER_SCHEMA, *, keep_empty: bool = False) -> DataFrame:
@@ -26,12 +27,11 @@ def decode_documents(files: DataFrame, schema: StructType = ORDER_SCHEMA, *, kee
 
     An unreadable or empty file gives no row, or with ``keep_empty`` one whose number is null.
     """
-    texts = files.withColumn("content", _exact_text("content", schema))
-    texts = texts.withColumn("_single", opens_object(F.col("content")))
+    texts = files.withColumn("content", utf8_text("content")).withColumn("_single", opens_object(F.col("content")))
     # Splitting an array also validates it. A single object is parsed only once, as it is decoded.
     number = F.when(~F.col("_single") | F.col("is_object"), F.col("record_no") + 1)
-    records = _decode(texts.select("*", _splitter()), schema).withColumn("record_no", number)
-    return (records if keep_empty else having(records, "record_no")).drop("content", "_single", "is_object")
+    records = decode_messages(texts.select("*", _splitter(schema)), schema).withColumn("record_no", number)
+    return (records if keep_empty else having(records, "record_no")).drop("content", "_single", "payload", "is_object")
 
 
 def order_json(fields: Sequence[str] = ORDER_FIELDS) -> Column:
@@ -45,30 +45,20 @@ def encode_orders(orders: DataFrame) -> DataFrame:
     return canonical.select(order_json().cast("binary").alias("payload"))
 
 
-def _decode(texts: DataFrame, schema: StructType) -> DataFrame:
-    parsed, decoded = _decoder(schema)
-    return texts.withColumn("_order", parsed).select("*", decoded).drop("_text", "_order")
-
-
-# These expressions take thousands of calls into the JVM to build, so each is built only once.
-@cache
-def _exact_text(column: str, schema: StructType) -> Column:
-    return quote_numbers(utf8_text(column), schema)
-
-
+# These two expressions take thousands of calls into the JVM to build, so each is built only once.
 @cache
-def _splitter() -> Column:
-    payloads = F.when(F.col("_single"), F.array("content")).otherwise(objects_in_array(F.col("content")))
-    return F.posexplode_outer(payloads).alias("record_no", "_text")
+def _splitter(schema: StructType) -> Column:
+    payloads = F.when(F.col("_single"), F.array("content")).otherwise(objects_in_array(F.col("content"), schema))
+    return F.posexplode_outer(payloads).alias("record_no", "payload")
 
 
 @cache
 def _decoder(schema: StructType) -> tuple[Column, Column]:
-    """The parse of ``_text``, and a generator of columns from its result ``_order``.
+    """The parse of ``payload``, and a generator of columns from its result ``_order``.
 
     Filters are not pushed through a generator. Through a projection they would be, and each
     would parse the JSON once more.
     """
     times = [parse_time_text(f"_order.{text}").alias(ts) for ts, text in TIME_TEXT_OF.items() if text in schema.names]
     decoded = F.struct("_order.*", *times, F.col("_order").isNotNull().alias("is_object"))
-    return parse_object(F.col("_text"), schema), F.inline(F.array(decoded))
+    return parse_object(utf8_text("payload"), schema), F.inline(F.array(decoded))
