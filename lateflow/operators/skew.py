@@ -97,12 +97,13 @@ def sparse_lookup_join(rows: DataFrame, lookup: DataFrame, key: str, may_match:
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose text ``key`` is one of the non-null ones in ``wanted``. This thins a table for a batch.
 
-    The distinct keys are broadcast if they really fit. Otherwise this is a shuffled semi-join, before
-    which Spark's runtime filter sheds most rows of a large table.
+    The keys are broadcast if they really fit, as they are or else without their repeats. Otherwise this
+    is a shuffled semi-join, before which Spark's runtime filter sheds most rows of a large table.
     """
-    keys = wanted.select(key).where(F.col(key).isNotNull()).distinct()
-    if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys.toDF("_wanted")), F.col(key) == F.col("_wanted"), "left_semi")
+    with_repeats = wanted.select(key).where(F.col(key).isNotNull())
+    for keys in (with_repeats, with_repeats.distinct()):
+        if fits_broadcast(keys):
+            return rows.join(F.broadcast(keys.toDF("_wanted")), F.col(key) == F.col("_wanted"), "left_semi")
     # Spark builds a runtime filter only from a plain scan with a comparison, which this one always passes.
     return _salted_join(rows, materialize(keys).where(F.col(key) >= ""), [key], "left_semi")
 

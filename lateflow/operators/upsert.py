@@ -15,6 +15,7 @@ from lateflow.operators.layout import having
 from lateflow.operators.skew import prefilter, sparse_lookup_join
 from lateflow.schema import CORRECTED_COLUMNS, FIXED_COLUMNS, ORDER_COLUMNS
 from lateflow.sources.scratch import materialize
+from lateflow.sources.sizes import fits_broadcast
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -75,21 +76,23 @@ def merge_images(stored: DataFrame, records: DataFrame, carry: Sequence[str] = (
     structs: ``old`` (null for an inserted row) and ``new``. ``carry`` names further columns of
     the applied record to pass along; they are null in kept rows.
     """
-    records = materialize(records)
+    is_small = fits_broadcast(records)
+    records = records if is_small else materialize(records)
     image = F.struct(*CORRECTED_COLUMNS)
+    before = stored.select("order_id", *FIXED_COLUMNS, image.alias("old"))
     corrections = having(records, "order_id").select("order_id", image.alias("new"), *carry)
-    existing = sparse_lookup_join(
-        stored.select("order_id", *FIXED_COLUMNS, image.alias("old")), corrections, "order_id"
-    ).withColumns(
-        {
-            "merge_action": F.when(F.col("new").isNull(), KEPT).otherwise(UPDATED),
-            "new": F.coalesce("new", "old"),
-        }
+    if is_small:
+        joined = before.join(F.broadcast(corrections), "order_id", "left")
+        matched = before.join(F.broadcast(corrections), "order_id", "left_semi").select("order_id").distinct()
+        unmatched = records.join(F.broadcast(matched), "order_id", "left_anti")
+    else:
+        joined = sparse_lookup_join(before, corrections, "order_id")
+        unmatched = with_stored_rows(records, stored).where(F.col("stored_rows") == 0)
+    existing = joined.withColumns(
+        {"merge_action": F.when(F.col("new").isNull(), KEPT).otherwise(UPDATED), "new": F.coalesce("new", "old")}
     )
-    inserted = (
-        with_stored_rows(records, stored)
-        .where(F.col("stored_rows") == 0)
-        .select("order_id", *FIXED_COLUMNS, image.alias("new"), *carry, F.lit(INSERTED).alias("merge_action"))
+    inserted = unmatched.select(
+        "order_id", *FIXED_COLUMNS, image.alias("new"), *carry, F.lit(INSERTED).alias("merge_action")
     )
     return existing.unionByName(inserted, allowMissingColumns=True)
 

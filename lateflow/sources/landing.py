@@ -1,7 +1,7 @@
 """The landing folder, where late orders wait as JSON files until the backfill takes them."""
 
 import logging
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ def is_input_file() -> Column:
     return F.col("file_path").endswith(_INPUT_SUFFIX) & ~in_subfolder()
 
 
+@cache
 def is_restorable() -> Column:
     """Whether a ``file_path`` names a file of its own inside the folder, unlike ``../x``, ``./x`` or ``a//x``."""
 
