@@ -24,7 +24,7 @@ LAYOUTS = {
         <section id="comments">{f"<div><p>{THREE}</p></div>" * 9}</section></div>""",
     "unnamed": f"""<div class="c1"><ul>{LINKS}</ul></div><div class="c2">We use biscuits, to serve you.</div>
         <div class="c3"><div class="c4">{BODY}<div class="c5">Buy one, now!</div></div>
-        <div class="c6"><h3>Also</h3><p>A short teaser.</p><p>Another one.</p></div></div><p>All rights reserved.</p>""",
+        <div class="c6"><h3>Also</h3><p>A short teaser.</p><p>Another one.</p></div></div><p>Rights reserved.</p>""",
     "table": f"<table><tr><td class=l><ul>{LINKS}</ul><td class=m>{BODY}</table><div>Last changed on Monday.</div>",
     "within a form": f"<form action=/><div class=x><ul>{LINKS}</ul></div><div class=y>{BODY}</div></form>",
     "headline apart": f"<article><header><h1>Title</h1></header><div>{BODY.partition('</h1>')[2]}</div></article>",
