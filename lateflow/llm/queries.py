@@ -32,6 +32,7 @@ CONVERSATION_LIMITS = packing.Limits(tokens=4096, segments=16, loss_tokens=3072)
 
 _LANGUAGE_FOLDS, _HELD_OUT_FOLD = 4, 2
 _REPORTED_ON_SIGHT = (secret_scan.ASSIGNMENT, secret_scan.ACCESS_KEY, secret_scan.HEX_KEY)
+_LEAST_DOCUMENTS_PER_PACKER = 1000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,8 +54,11 @@ def fit_toxicity_chain(spark: SparkSession, docs: DataFrame, data_dir: str) -> t
     return toxicity.fit_chain(docs, labels.withColumn("junk", F.col("quality") == 0), ["junk", "toxic"])
 
 
-def document_pieces(pieces: DataFrame) -> DataFrame:
-    """Packed pieces in the terms of documents, with a checksum of their ``ids``."""
+def pack_stored_documents(docs: DataFrame) -> DataFrame:
+    """The packed pieces of documents that are cheap to count, with their ``ids`` and a checksum of those."""
+    # Every task ends with one part-filled sequence, which only matters if it has few others.
+    tasks = max(1, docs.count() // _LEAST_DOCUMENTS_PER_PACKER)
+    pieces = packing.pack_documents(docs.coalesce(tasks), tokenizer_file(), END_ID)
     return pieces.select(
         F.col("example_id").alias("doc_id"),
         "start",
@@ -69,8 +73,7 @@ def document_pieces(pieces: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(), END_ID)
-    return document_pieces(pieces).drop("ids")
+    return pack_stored_documents(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
