@@ -12,7 +12,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateflow.llm import decontamination, line_dedup, packing, queries, simhash, toxicity
+from lateflow.llm import decontamination, line_dedup, queries, simhash, toxicity
 from lateflow.llm.documents import unused_name
 from lateflow.session import build_session
 from lateflow.sources.datasets import input_path
@@ -43,7 +43,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a sequence of 4096."""
-    return queries.document_pieces(packing.pack_documents(docs, queries.tokenizer_file(), queries.END_ID))
+    return queries.pack_stored_documents(docs)
 
 
 STAGES = [
