@@ -18,6 +18,7 @@ HOT_KEY_ROWS_SETTING = "spark.lateflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 _SAMPLED_ROWS_OF_A_HOT_KEY = 50
+# Any further key has less than a two-thousandth of all rows.
 _MOST_HOT_KEYS = 2_000
 _LEAST_SALTS = 256
 
