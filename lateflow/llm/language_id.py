@@ -30,7 +30,7 @@ UNDETERMINED = "und"
 _LONGEST_GRAM = 4
 # A text's row in its block and an n-gram's bucket share one 32-bit sort key.
 _MOST_HASH_BITS = 32 - (BLOCK_ROWS - 1).bit_length()
-_SCORED_AT_ONCE = 64 << 10
+_SCORED_AT_ONCE, _LONGEST_STRETCH = 64 << 10, 256 << 10
 _TRAINING_TASKS = 16
 _MOST_LANGUAGES = 1000
 
@@ -116,18 +116,28 @@ def presence(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """
     data, bounds = utf8_bytes(pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string())), " ", ""))
     row_keys = np.arange(len(texts), dtype=np.uint32) << hash_bits
-    rows = np.repeat(row_keys, np.diff(bounds))
-    keys, grams = np.empty((_LONGEST_GRAM, len(data)), np.uint32), np.zeros(len(data), np.uint32)
+    keys = np.empty(0, np.uint32)
+    # A very long text is taken in overlapping stretches, so its n-grams are never all held at once.
+    for start in range(0, len(data), _LONGEST_STRETCH):
+        stretch = data[start : start + _LONGEST_STRETCH + _LONGEST_GRAM - 1]
+        lengths = np.diff(np.clip(bounds - start, 0, len(stretch)))
+        keys = np.append(keys, np.repeat(row_keys, lengths) | _gram_buckets(stretch, lengths[lengths > 0], hash_bits))
+        keys.sort()
+        keys = keys[np.flatnonzero(run_heads(keys))]
+    return (keys & ((1 << hash_bits) - 1)).view(np.int32), np.append(np.searchsorted(keys, row_keys), len(keys))
+
+
+def _gram_buckets(data: np.ndarray, text_lengths: np.ndarray, hash_bits: int) -> np.ndarray:
+    """For each length of n-gram, the bucket of the one that starts at each byte."""
+    buckets, grams = np.empty((_LONGEST_GRAM, len(data)), np.uint32), np.zeros(len(data), np.uint32)
     for extra in range(_LONGEST_GRAM):
         grams = grams << 8 | np.roll(data, -extra)
-        keys[extra] = rows | (grams * np.uint32(0x9E3779B1)) >> (32 - hash_bits)
+        buckets[extra] = (grams * np.uint32(0x9E3779B1)) >> (32 - hash_bits)
         # An n-gram that would run past the end of its text is replaced by one that the text has anyway.
         for short_by in range(1, extra + 1):
-            overrun = np.maximum(bounds[1:] - short_by, bounds[:-1])
-            keys[extra, overrun] = keys[0, overrun]
-    keys = np.sort(keys, axis=None)
-    keys = keys[np.flatnonzero(run_heads(keys))]
-    return (keys & ((1 << hash_bits) - 1)).view(np.int32), np.append(np.searchsorted(keys, row_keys), len(keys))
+            overrun = np.cumsum(text_lengths) - np.minimum(short_by, text_lengths)
+            buckets[extra, overrun] = buckets[0, overrun]
+    return buckets
 
 
 def _balanced_sample(labelled: DataFrame, size: int) -> DataFrame:

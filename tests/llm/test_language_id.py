@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lateflow.llm import queries
+from lateflow.llm import language_id, queries
 from lateflow.llm.language_id import fit_language_model, identify_languages, presence
 from tests.llm.corpus import assert_further_columns_unchanged, documents, in_any_order, prose, table_rows
 
@@ -26,7 +26,9 @@ def labelled(spark, rows: list[tuple]):
     return docs.withColumn("lang", F.get(languages, F.col("doc_id").cast("int")))
 
 
-def test_presence_counts_the_distinct_byte_grams_of_each_text_alone():
+@pytest.mark.parametrize("stretch", [5, 100_000])
+def test_presence_counts_the_distinct_byte_grams_of_each_text_alone(monkeypatch, stretch):
+    monkeypatch.setattr(language_id, "_LONGEST_STRETCH", stretch)
     texts = ["", "A", "abab", "Été 🏙", "ab" * 400, prose(1, 12)]
     padded = [f" {text.lower()} ".encode() for text in texts]
     plain = [{text[at : at + n] for n in range(1, 5) for at in range(len(text) - n + 1)} for text in padded]
