@@ -22,6 +22,7 @@ from lateflow.llm import (
     toxicity,
 )
 from lateflow.llm.documents import WHITE_SPACE
+from lateflow.llm.words import BLOCK_BYTES
 from lateflow.sources.datasets import input_bytes, input_path
 from lateflow.sources.sizes import spread_small_input
 
@@ -30,13 +31,20 @@ END_ID = 2
 TOXIC_ABOVE = 0.5
 CONVERSATION_LIMITS = packing.Limits(tokens=4096, segments=16, loss_tokens=3072)
 
+# By default a batch has up to 64 MB, of which every task holds several copies outside the heap.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LANGUAGE_FOLDS, _HELD_OUT_FOLD = 4, 2
 _REPORTED_ON_SIGHT = (secret_scan.ASSIGNMENT, secret_scan.ACCESS_KEY, secret_scan.HEX_KEY)
 _LEAST_DOCUMENTS_PER_PACKER = 1000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the corpus folder, spread over all cores even if it is one small file."""
+    """One table of the corpus folder, spread over all cores even if it is one small file.
+
+    Unless the session limits the bytes of an Arrow batch itself, that limit is lowered to suit long texts.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 2 * BLOCK_BYTES)
     rows = spark.read.parquet(input_path(data_dir, name))
     spread = spread_small_input(rows, input_bytes(spark, data_dir, name))
     # A shuffle delivers rows in any order, and packing must see the same order when a task is run again.
@@ -50,7 +58,7 @@ def tokenizer_file() -> Path:
 
 def fit_toxicity_chain(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityChain:
     """The chain over the two things that ``labels`` judges: whether a text is junk, and then whether it is toxic."""
-    labels = spark.read.parquet(input_path(data_dir, "labels"))
+    labels = read_table(spark, data_dir, "labels")
     return toxicity.fit_chain(docs, labels.withColumn("junk", F.col("quality") == 0), ["junk", "toxic"])
 
 
@@ -133,8 +141,7 @@ def removed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that holds a copy of a benchmark item, verbatim or edited, with that item."""
-    items = spark.read.parquet(input_path(data_dir, "benchmark"))
-    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), items)
+    return decontamination.find_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ _STEM_LETTERS = 5
 _SIGNIFICANT = 10.83
 _LEAST_DOCUMENTS = 3
 _TYPICAL_TERMS = 250
+_DENSE_FEATURES = 2
 # How far weights are expected to be from 0: those of the intercept, the text's length and an earlier category.
 _INTERCEPT_SPREAD, _LENGTH_SPREAD, _CATEGORY_SPREAD = 10.0, 1.0, 3.0
 
@@ -67,17 +68,9 @@ def fit_chain(
     sample = materialize(_labelled_sample(docs, labels, categories, sample_size))
     selected = _telling_features(sample, len(categories), features_per_category)
     vocabulary = np.unique(np.concatenate(selected))
-    layout = "draw long, truths array<int>, columns array<int>, values array<float>, dense array<double>"
-    table = sample.mapInArrow(partial(_training_rows, vocabulary), layout).toArrow().sort_by("draw")
-
-    def flat(name: str) -> np.ndarray:
-        return pc.list_flatten(table[name]).to_numpy()
-
-    rows = pc.list_parent_indices(table["columns"].combine_chunks()).to_numpy()
-    columns, dense = flat("columns").astype(np.int64), flat("dense").reshape(-1, 2)
-    features = Features(rows, columns, flat("values"), len(vocabulary), dense)
-    fold_of, weights = table["draw"].to_numpy() % folds, []
-    for own, truth in zip(selected, flat("truths").reshape(-1, len(categories)).T):
+    features, truths, draws = _collect_sample(sample, vocabulary, len(categories))
+    fold_of, weights = draws % folds, []
+    for own, truth in zip(selected, truths.T):
         link = features.only(np.isin(vocabulary, own)[features.columns])
         weights.append(_fit_link(link, truth, truth >= 0))
         if len(weights) < len(categories):
@@ -162,6 +155,20 @@ def _telling_features(sample: DataFrame, categories: int, most: int) -> list[np.
     return selected
 
 
+def _collect_sample(
+    sample: DataFrame, vocabulary: np.ndarray, categories: int
+) -> tuple[Features, np.ndarray, np.ndarray]:
+    """The sample's features, truths and draws, in an order that does not depend on its partitions."""
+    layout = "draw long, truths array<int>, columns array<int>, values array<float>, dense array<double>"
+    table = sample.mapInArrow(partial(_training_rows, vocabulary), layout).toArrow().sort_by("draw")
+    columns, values, dense, truths = (
+        pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values", "dense", "truths")
+    )
+    rows = np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(table["columns"]).to_numpy())
+    features = Features(rows, columns, values, len(vocabulary), dense.reshape(-1, _DENSE_FEATURES))
+    return features, truths.reshape(-1, categories), table["draw"].to_numpy()
+
+
 def _fit_link(features: Features, truth: np.ndarray, counted: np.ndarray) -> np.ndarray:
     """A weight may be as large as its feature is one-sided (Wang and Manning, ACL 2012), so one slur can decide."""
     features = features.only(counted[features.rows])
@@ -171,7 +178,7 @@ def _fit_link(features: Features, truth: np.ndarray, counted: np.ndarray) -> np.
         holders = np.bincount(features.columns, is_on_side[features.rows], features.width)
         return np.log(holders / max(1, is_on_side.sum()) + 1 / (1 + counted.sum()))
 
-    earlier = [_CATEGORY_SPREAD] * (features.dense.shape[1] - 2)
+    earlier = [_CATEGORY_SPREAD] * (features.dense.shape[1] - _DENSE_FEATURES)
     spreads = np.append(np.abs(log_share(1) - log_share(0)), [_INTERCEPT_SPREAD, _LENGTH_SPREAD, *earlier])
     return fit_logistic(features, truth, counted, spreads)
 
