@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lateflow.llm import decontamination, line_dedup, queries, simhash, toxicity
 from lateflow.llm.documents import unused_name
 from lateflow.session import build_session
-from lateflow.sources.datasets import input_path
 from lateflow.sources.scratch import materialize
 
 
@@ -38,7 +37,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of a benchmark item."""
-    return decontamination.drop_leaks(docs, spark.read.parquet(input_path(sf_dir, "benchmark")))
+    return decontamination.drop_leaks(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
