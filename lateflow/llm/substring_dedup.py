@@ -30,7 +30,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, group_suffixes: int = 1
     No rows in give no rows out.
 
     A task builds the subtrees of about ``group_suffixes`` suffixes, at some 100 bytes of memory each.
-    A suffix takes about 16 bytes of shuffle space; ``passes`` divides that need by as many scans.
+    A suffix takes 20 bytes of shuffle space, and up to twice that once there are about as many groups as a
+    block has words. ``passes`` divides that need by as many scans.
     """
     if min(min_words, group_suffixes, passes) < 1:
         raise ValueError("min_words, group_suffixes and passes must be at least 1")

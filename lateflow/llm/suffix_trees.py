@@ -18,31 +18,34 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateflow.llm.arrays import RunHasher, bounds_of, is_among, run_heads, scramble, windows
 from lateflow.llm.documents import VARIANT_BITS
-from lateflow.llm.words import hash_words, split_words, text_blocks
+from lateflow.llm.words import hash_words, split_words, text_blocks, utf8_bytes
 from lateflow.sources.scratch import materialize
 
 # The labels of the edges that end at a quarter, at half and at all of the depth.
 _PATH = np.dtype([("upper", "<u4"), ("middle", "<u2"), ("lower", "<u8")])
 _DEPTH_SHARES = (0.25, 0.5, 1)
+_KEY = np.dtype([("doc", "<i8"), ("variant", "<i4")])
+_PARCEL = {"keys": _KEY, "starts": np.dtype("<i4"), "paths": _PATH}
 
 _PROBES_PER_GROUP = 512
 _LEAST_PREFIXES_PER_GROUP = 32
 _LEAST_SUFFIXES_WORTH_A_TASK = 100_000
 _MOST_CROWDED_PREFIXES = 4_000_000
+# Beyond this, a task builds several groups one after another.
+_MOST_TASKS = 100_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Suffixes(NamedTuple):
-    """Suffixes as parallel arrays. A place is the start, in words, followed by the bits of the key's variant."""
+    """Suffixes as parallel arrays: the key of the document, the start in words, and the edge labels."""
 
-    docs: np.ndarray
-    places: np.ndarray
+    keys: np.ndarray
+    starts: np.ndarray
     paths: np.ndarray
 
     def take(self, chosen: np.ndarray) -> "Suffixes":
@@ -77,12 +80,12 @@ def later_leaves(rows: DataFrame, depth: int, group_suffixes: int, passes: int)
     spark = rows.sparkSession
     partition = partition_by_prefix(rows, depth, group_suffixes)
     passes = min(passes, math.ceil(partition.groups / spark.sparkContext.defaultParallelism))
-    found = []
+    tasks, found = min(math.ceil(partition.groups / passes), _MOST_TASKS), []
     for turn in range(passes):
         parcels = rows.mapInArrow(
-            partial(_deal, partition, turn, passes), "group int, docs binary, places binary, paths binary"
+            partial(_deal, partition, turn, passes), "group int, keys binary, starts binary, paths binary"
         )
-        groups = parcels.repartitionById(math.ceil(partition.groups / passes), "group").groupBy("group")
+        groups = parcels.repartitionById(tasks, "group").groupBy("group")
         with _shuffles_freed(spark):
             found.append(materialize(groups.applyInArrow(_build_group, "doc long, variant long, start int")))
     return reduce(DataFrame.unionByName, found)
@@ -137,7 +140,8 @@ def _later(suffixes: Suffixes) -> np.ndarray:
     """The suffixes that are not the earliest below their deep node."""
     below, nodes = deep_nodes(suffixes.paths)
     firsts = np.flatnonzero(run_heads(nodes))
-    docs, places = suffixes.docs[below], suffixes.places[below]
+    docs = suffixes.keys["doc"][below]
+    places = suffixes.starts[below].astype(np.int64) << VARIANT_BITS | suffixes.keys["variant"][below]
     in_first_doc = docs == np.minimum.reduceat(docs, firsts)[nodes]
     places = np.where(in_first_doc, places, np.iinfo(np.int64).max)
     return below[places != np.minimum.reduceat(places, firsts)[nodes]]
@@ -164,14 +168,14 @@ def _deal(
         words = split_words(block["text"])
         bounds, hasher = bounds_of(words), RunHasher(hash_words(words.values))
         rows, starts = windows(bounds, partition.depth)
+        keys = np.asarray(np.rec.fromarrays([block[name].to_numpy() for name in _KEY.names], _KEY))
 
         def suffixes_at(chosen: np.ndarray) -> Suffixes:
             own_rows, own_starts = rows[chosen], starts[chosen]
             paths = np.empty(len(chosen), _PATH)
             for edge, share in zip(_PATH.names, _DEPTH_SHARES):
                 paths[edge] = hasher.hash(own_starts, math.ceil(share * partition.depth))
-            places = (own_starts - bounds[own_rows]) << VARIANT_BITS | block["variant"].to_numpy()[own_rows]
-            return Suffixes(block["doc"].to_numpy()[own_rows], places, paths)
+            return Suffixes(keys.take(own_rows), (own_starts - bounds[own_rows]).astype(_PARCEL["starts"]), paths)
 
         # No prefix can split the copies of one passage. A block's copies meet in a group chosen by the
         # block, and only the earliest of them also goes to the passage's own group.
@@ -189,35 +193,20 @@ def _deal(
 
 
 def _parcels(groups: np.ndarray, suffixes: Suffixes) -> pa.RecordBatch:
-    firsts = np.flatnonzero(run_heads(groups))
-    docs, places, paths = (np.split(column, firsts[1:]) for column in suffixes)
-    deflate = partial(_deflate, zstandard.ZstdCompressor(level=1))
-    return pa.record_batch(
-        {
-            "group": groups[firsts].astype(np.int32),
-            "docs": list(map(deflate, docs)),
-            "places": list(map(deflate, places)),
-            "paths": [part.tobytes() for part in paths],
-        }
-    )
-
+    """One row per run of equal ``groups``, whose binary values are slices of the arrays. Nothing is done per row."""
+    bounds = np.append(np.flatnonzero(run_heads(groups)), len(groups))
 
-def _build_group(parcels: pa.Table) -> pa.Table:
-    docs, places = (np.concatenate([_inflate(part.as_py()) for part in parcels[name]]) for name in ("docs", "places"))
-    paths = np.frombuffer(b"".join(part.as_buffer() for part in parcels["paths"]), _PATH)
-    later = np.sort(_later(Suffixes(docs, places, paths)))
-    starts, variants = np.divmod(places[later], 1 << VARIANT_BITS)
-    return pa.table({"doc": docs[later], "variant": variants, "start": starts.astype(np.int32)})
+    def sliced(values: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.view(np.uint8))]
+        return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
+    return pa.record_batch([groups[bounds[:-1]].astype(np.int32), *map(sliced, suffixes)], ["group", *_PARCEL])
 
-def _deflate(compressor: zstandard.ZstdCompressor, values: np.ndarray) -> bytes:
-    """Neighbouring suffixes stand close together, so their differences shrink to a byte or two each."""
-    return compressor.compress(np.diff(values, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes())
 
-
-def _inflate(deflated: bytes) -> np.ndarray:
-    byte_planes = np.frombuffer(zstandard.decompress(deflated), np.uint8).reshape(8, -1)
-    return np.cumsum(byte_planes.T.copy().view(np.int64))
+def _build_group(parcels: pa.Table) -> pa.Table:
+    suffixes = Suffixes(*(utf8_bytes(parcels[name].combine_chunks())[0].view(kind) for name, kind in _PARCEL.items()))
+    later = suffixes.take(np.sort(_later(suffixes)))
+    return pa.table({**{name: later.keys[name].astype(np.int64) for name in _KEY.names}, "start": later.starts})
 
 
 @contextmanager
