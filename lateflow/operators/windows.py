@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateflow.functions.measures import MEASURE_COLUMNS, order_measures
@@ -13,14 +13,14 @@ from lateflow.schema import WINDOW
 WINDOW_KEYS = ("window_start", "city", "product")
 
 
-def window_revenue(orders: DataFrame, *extra_measures: Column, length: timedelta = WINDOW) -> DataFrame:
+def window_revenue(orders: DataFrame, *, length: timedelta = WINDOW) -> DataFrame:
     """Revenue, orders and late orders per tumbling ``event_ts`` window, city and product.
 
     Windows are aligned to the epoch and exclude their end. Orders without an event time belong
     to no window; a null city or product is a group like any other.
     """
     grouped = orders.groupBy(F.window("event_ts", interval_text(length)), "city", "product")
-    return flatten_window(grouped.agg(*order_measures(), *extra_measures))
+    return flatten_window(grouped.agg(*order_measures()))
 
 
 def watermarked_window_revenue(orders: DataFrame, delay: timedelta, length: timedelta = WINDOW) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -16,21 +17,26 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: Location):
         self.spark = spark
         if isinstance(path, SharedPath):
-            self._fs, self._path, self._uri = path._fs, path._path, path._uri
+            self._fs, self._anchor, self._below, self._uri = path._fs, path._anchor, path._below, path._uri
         else:
             unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
             self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
-            self._path = self._fs.makeQualified(unqualified)
-            self._uri = self._path.toString()
+            self._anchor, self._below = self._fs.makeQualified(unqualified), ""
+            self._uri = self._anchor.toString()
 
     def __str__(self) -> str:
         return self._uri
 
     def __truediv__(self, name: str) -> SharedPath:
         child = SharedPath(self.spark, self)
-        child._path, child._uri = self._path.suffix(f"/{name}"), f"{self._uri.rstrip('/')}/{name}"
+        child._below, child._uri = f"{self._below}/{name}", f"{self._uri.rstrip('/')}/{name}"
         return child
 
+    @cached_property
+    def _path(self):
+        """Hadoop's own path. Making one is a call into the JVM, and most paths are only ever used as text."""
+        return self._anchor.suffix(self._below) if self._below else self._anchor
+
     @property
     def name(self) -> str:
         return self._uri.rpartition("/")[2]

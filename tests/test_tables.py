@@ -224,3 +224,11 @@ def test_an_order_from_the_year_one_is_corrected_and_restated_like_any_other(spa
     table.merge(late_records(spark, order("a", amount=4.0)), TIE_BREAK)
     refresh_aggregate(table, aggregate)
     assert tuples(table.read_date(date(1, 1, 2)), "amount") == tuples(aggregate.read(), "total_revenue") == [(4.0,)]
+
+
+def test_dates_beyond_four_digit_years_keep_their_folders_apart(spark, tmp_path):
+    table, times = OrderTable(spark, tmp_path), ["0001-01-01T00:00:00+05:30", "9999-12-31T23:00:00-05:00"]
+    for _ in range(2):
+        table.append(frame(spark, ({"event_time": time} for time in times), "event_time string"))
+        table.compact()
+    assert tuples(table.read().where("event_ts IS NOT NULL").select("event_time")) == sorted(zip(times * 2))
