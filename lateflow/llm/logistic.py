@@ -1,8 +1,7 @@
-"""Logistic regression for a bounded training sample with sparse features."""
+"""Logistic regression for a bounded training sample."""
 
 from collections import deque
 from collections.abc import Callable
-from typing import NamedTuple
 
 import numpy as np
 
@@ -11,41 +10,19 @@ _REMEMBERED_STEPS = 10
 _LEAST_GAIN = 1e-4
 
 
-class Features(NamedTuple):
-    """A matrix of ``width`` sparse columns, given by their non-zero cells, followed by ``dense`` ones."""
-
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    width: int
-    dense: np.ndarray
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        sparse = np.bincount(self.rows, self.values * weights[self.columns], len(self.dense))
-        return sparse + self.dense @ weights[self.width :]
-
-    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(self.columns, self.values * per_row[self.rows], self.width), per_row @ self.dense)
-
-    def with_column(self, column: np.ndarray) -> "Features":
-        return self._replace(dense=np.column_stack([self.dense, column]))
-
-    def only(self, cells: np.ndarray) -> "Features":
-        return self._replace(rows=self.rows[cells], columns=self.columns[cells], values=self.values[cells])
-
-
 def probability(margins: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def fit_logistic(features: Features, truth: np.ndarray, counted: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+def fit_logistic(features: np.ndarray, truth: np.ndarray, counted: np.ndarray, spreads: np.ndarray) -> np.ndarray:
     """The most probable weights, given the ``counted`` rows and a normal prior of these ``spreads`` around 0."""
 
     def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = features.times(scaled * spreads)
+        margins = (features @ (scaled * spreads).astype(features.dtype)).astype(float)
         loss = (np.logaddexp(0, margins) - truth * margins)[counted].sum() + scaled @ scaled / 2
-        return loss, features.transposed_times((probability(margins) - truth) * counted) * spreads + scaled
+        errors = (probability(margins) - truth) * counted
+        return loss, errors.astype(features.dtype) @ features * spreads + scaled
 
     return _minimise(objective, np.zeros(len(spreads))) * spreads
 

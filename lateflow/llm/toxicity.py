@@ -11,6 +11,7 @@ models are fitted to that small matrix. Scoring reads each whole text once and s
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lateflow.llm.arrays import as_lists, bounds_of, rows_of, run_heads, running_total
 from lateflow.llm.documents import unused_name, whole_text
-from lateflow.llm.logistic import Features, fit_logistic, probability
+from lateflow.llm.logistic import fit_logistic, probability
 from lateflow.llm.words import by_block, expand_words, hash_strings, split_terms, text_blocks
 from lateflow.sources.scratch import materialize
 
@@ -30,6 +31,7 @@ _SIGNIFICANT = 10.83
 _LEAST_DOCUMENTS = 3
 _TYPICAL_TERMS = 250
 _DENSE_FEATURES = 2
+_CELLS_AT_ONCE = 1 << 18
 # How far weights are expected to be from 0: those of the intercept, the text's length and an earlier category.
 _INTERCEPT_SPREAD, _LENGTH_SPREAD, _CATEGORY_SPREAD = 10.0, 1.0, 3.0
 
@@ -44,10 +46,30 @@ class ToxicityChain:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probabilities of a block of texts, with a column per category."""
-        features = _features(texts, self.vocabulary)
+        cells = _count_features(texts, self.vocabulary)
+        features = cells.matrix(np.ones(len(self.vocabulary), bool), np.zeros((len(texts), len(self.weights))))
         for weights in self.weights:
-            features = features.with_column(probability(features.times(weights)))
-        return features.dense[:, -len(self.weights) :]
+            features[:, len(weights)] = probability(features[:, : len(weights)] @ weights)
+        return features[:, -len(self.weights) :].astype(float)
+
+
+class _Cells(NamedTuple):
+    """The non-zero feature values of some texts, and the logarithm of each text's length."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    lengths: np.ndarray
+
+    def matrix(self, is_used: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """A row per text: the used features of the vocabulary, a constant, the length and the ``earlier`` columns."""
+        width, places = is_used.sum(), np.cumsum(is_used) - 1
+        features = np.zeros((len(self.lengths), width + _DENSE_FEATURES + earlier.shape[1]), np.float32)
+        for start in range(0, len(self.rows), _CELLS_AT_ONCE):
+            used = start + np.flatnonzero(is_used[self.columns[start : start + _CELLS_AT_ONCE]])
+            features[self.rows[used], places[self.columns[used]]] = self.values[used]
+        features[:, width:] = np.column_stack([np.ones(len(features)), self.lengths, earlier])
+        return features
 
 
 def fit_chain(
@@ -68,22 +90,29 @@ def fit_chain(
     sample = materialize(_labelled_sample(docs, labels, categories, sample_size))
     selected = _telling_features(sample, len(categories), features_per_category)
     vocabulary = np.unique(np.concatenate(selected))
-    features, truths, draws = _collect_sample(sample, vocabulary, len(categories))
-    fold_of, weights = draws % folds, []
+    cells, truths, draws = _collect_sample(sample, vocabulary, len(categories), sample_size)
+    earlier, weights = np.zeros((len(draws), 0)), []
     for own, truth in zip(selected, truths.T):
-        link = features.only(np.isin(vocabulary, own)[features.columns])
-        weights.append(_fit_link(link, truth, truth >= 0))
+        is_used = np.isin(vocabulary, own)
+        features = cells.matrix(is_used, earlier)
+        has_weight = np.append(is_used, [True] * (_DENSE_FEATURES + len(weights)))
+        weights.append(np.zeros(len(has_weight), np.float32))
+        weights[-1][has_weight] = _fit_link(features, len(own), truth, truth >= 0)
         if len(weights) < len(categories):
-            features = features.with_column(out_of_fold(link, truth, fold_of))
+            earlier = np.column_stack([earlier, out_of_fold(features, len(own), truth, draws % folds)])
+        del features
     return ToxicityChain(tuple(categories), vocabulary, tuple(weights))
 
 
-def out_of_fold(features: Features, truth: np.ndarray, fold_of: np.ndarray) -> np.ndarray:
-    """Each row's probability by a model that was fitted to the other folds. A ``truth`` of -1 is unknown."""
+def out_of_fold(features: np.ndarray, terms: int, truth: np.ndarray, fold_of: np.ndarray) -> np.ndarray:
+    """Each row's probability by a model that was fitted to the other folds.
+
+    The first ``terms`` columns are features of the vocabulary. A ``truth`` of -1 is unknown.
+    """
     margins = np.zeros(len(truth))
     for fold in np.unique(fold_of):
         held_out = fold_of == fold
-        margins[held_out] = features.times(_fit_link(features, truth, (truth >= 0) & ~held_out))[held_out]
+        margins[held_out] = (features @ _fit_link(features, terms, truth, (truth >= 0) & ~held_out))[held_out]
     return probability(margins)
 
 
@@ -156,31 +185,29 @@ def _telling_features(sample: DataFrame, categories: int, most: int) -> list[np.
 
 
 def _collect_sample(
-    sample: DataFrame, vocabulary: np.ndarray, categories: int
-) -> tuple[Features, np.ndarray, np.ndarray]:
-    """The sample's features, truths and draws, in an order that does not depend on its partitions."""
-    layout = "draw long, truths array<int>, columns array<int>, values array<float>, dense array<double>"
-    table = sample.mapInArrow(partial(_training_rows, vocabulary), layout).toArrow().sort_by("draw")
-    columns, values, dense, truths = (
-        pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values", "dense", "truths")
-    )
+    sample: DataFrame, vocabulary: np.ndarray, categories: int, size: int
+) -> tuple[_Cells, np.ndarray, np.ndarray]:
+    """The sample's features, truths and draws. The limit is for ids that several texts share."""
+    layout = "draw long, truths array<int>, length double, columns array<int>, values array<float>"
+    table = sample.mapInArrow(partial(_training_rows, vocabulary), layout).orderBy("draw").limit(size).toArrow()
+    columns, values, truths = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values", "truths"))
     rows = np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(table["columns"]).to_numpy())
-    features = Features(rows, columns, values, len(vocabulary), dense.reshape(-1, _DENSE_FEATURES))
-    return features, truths.reshape(-1, categories), table["draw"].to_numpy()
+    cells = _Cells(rows, columns, values, table["length"].to_numpy())
+    return cells, truths.reshape(-1, categories), table["draw"].to_numpy()
 
 
-def _fit_link(features: Features, truth: np.ndarray, counted: np.ndarray) -> np.ndarray:
+def _fit_link(features: np.ndarray, terms: int, truth: np.ndarray, counted: np.ndarray) -> np.ndarray:
     """A weight may be as large as its feature is one-sided (Wang and Manning, ACL 2012), so one slur can decide."""
-    features = features.only(counted[features.rows])
+    is_present = features[:, :terms] > 0
 
     def log_share(side: int) -> np.ndarray:
         is_on_side = counted & (truth == side)
-        holders = np.bincount(features.columns, is_on_side[features.rows], features.width)
+        holders = is_present.sum(axis=0, where=is_on_side[:, None])
         return np.log(holders / max(1, is_on_side.sum()) + 1 / (1 + counted.sum()))
 
-    earlier = [_CATEGORY_SPREAD] * (features.dense.shape[1] - _DENSE_FEATURES)
+    earlier = [_CATEGORY_SPREAD] * (features.shape[1] - terms - _DENSE_FEATURES)
     spreads = np.append(np.abs(log_share(1) - log_share(0)), [_INTERCEPT_SPREAD, _LENGTH_SPREAD, *earlier])
-    return fit_logistic(features, truth, counted, spreads)
+    return fit_logistic(features, truth, counted, spreads).astype(np.float32)
 
 
 def _hashed_features(texts: pa.Array) -> pa.ListArray:
@@ -195,16 +222,15 @@ def _hashed_features(texts: pa.Array) -> pa.ListArray:
     return expand_words(texts, of_words)
 
 
-def _features(texts: pa.Array, vocabulary: np.ndarray) -> Features:
-    """The logarithms of each feature's count, then a constant and the logarithm of the text's length."""
+def _count_features(texts: pa.Array, vocabulary: np.ndarray) -> _Cells:
+    """A feature's value grows with the logarithm of its count."""
     hashed = _hashed_features(texts)
     bounds, width = bounds_of(hashed), max(1, len(vocabulary))
     columns = pc.index_in(hashed.values, pa.array(vocabulary)).fill_null(-1).to_numpy()
     known = np.flatnonzero(columns >= 0)
     rows = np.searchsorted(bounds, known, "right") - 1
     cells, counts = np.unique(rows * width + columns[known], return_counts=True)
-    dense = np.column_stack([np.ones(len(texts)), np.log1p(np.diff(bounds) / (2 * _TYPICAL_TERMS))])
-    return Features(*np.divmod(cells, width), np.log2(1 + counts), len(vocabulary), dense)
+    return _Cells(*np.divmod(cells, width), np.log2(1 + counts), np.log1p(np.diff(bounds) / (2 * _TYPICAL_TERMS)))
 
 
 def _count_holders(sides: dict[str, tuple[int, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,14 +251,14 @@ def _count_holders(sides: dict[str, tuple[int, int]], batches: Iterator[pa.Recor
 
 def _training_rows(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        features = _features(block["text"], vocabulary)
-        bounds = running_total(np.bincount(features.rows, minlength=len(block)))
+        cells = _count_features(block["text"], vocabulary)
+        bounds = running_total(np.bincount(cells.rows, minlength=len(block)))
         yield pa.record_batch(
             {
                 "draw": block["draw"],
                 "truths": block["truths"],
-                "columns": as_lists(features.columns.astype(np.int32), bounds),
-                "values": as_lists(features.values.astype(np.float32), bounds),
-                "dense": as_lists(features.dense.ravel(), 2 * np.arange(len(block) + 1)),
+                "length": cells.lengths,
+                "columns": as_lists(cells.columns.astype(np.int32), bounds),
+                "values": as_lists(cells.values.astype(np.float32), bounds),
             }
         )

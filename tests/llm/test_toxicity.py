@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lateflow.llm import queries
-from lateflow.llm.logistic import Features, fit_logistic, probability
+from lateflow.llm.logistic import fit_logistic, probability
 from lateflow.llm.toxicity import drop_toxic, fit_chain, out_of_fold, score_toxicity
 from tests.builders import frame
 from tests.llm.corpus import assert_further_columns_unchanged, documents, in_any_order, prose, table_rows
@@ -63,8 +63,8 @@ def test_without_labels_nothing_is_rejected(spark):
 
 def test_a_rows_out_of_fold_probability_does_not_depend_on_its_own_label():
     rows = np.arange(60)
-    features, truth = Features(rows, rows // 2, np.ones(60), 30, np.ones((60, 2))), rows // 2 % 2
-    before, after = (out_of_fold(features, np.append(first, truth[1:]), rows % 3) for first in (0, 1))
+    features, truth = np.hstack([np.eye(30)[rows // 2], np.ones((60, 2))]), rows // 2 % 2
+    before, after = (out_of_fold(features, 30, np.append(first, truth[1:]), rows % 3) for first in (0, 1))
     assert before[0] == after[0] and before[1] < after[1]
 
 
@@ -75,9 +75,7 @@ def test_the_fitted_weights_are_those_of_newtons_method():
     for _ in range(20):
         p = probability(matrix @ exact)
         exact -= np.linalg.solve(matrix.T * (p * (1 - p)) @ matrix + np.eye(5) / 4, matrix.T @ (p - truth) + exact / 4)
-    cells = matrix[:, :3].nonzero()
-    features = Features(*cells, matrix[cells], 3, matrix[:, 3:])
-    assert fit_logistic(features, truth, np.ones(300, bool), np.full(5, 2.0)) == pytest.approx(exact, abs=0.05)
+    assert fit_logistic(matrix, truth, np.ones(300, bool), np.full(5, 2.0)) == pytest.approx(exact, abs=0.05)
 
 
 def test_held_out_sample_documents_are_classified_well(spark, large_data):
