@@ -11,6 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lateflow.sources.sizes import fits_broadcast
+
 KEY = ("doc", "variant")
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 VARIANT_BITS = 31
@@ -37,6 +39,7 @@ def annotate(docs: DataFrame, findings: DataFrame, results: Callable[[Column], d
     """``docs`` with the columns that ``results`` derives from each document's row in ``findings``.
 
     ``findings`` has at most one row per key. ``results`` gets it as a struct, or null if there is none.
+    The findings are measured before they are joined, so they should be stored ones.
     """
     found = unused_name()
     joined = _join(docs, findings.select(*KEY, F.struct(*findings.columns).alias(found)), "left")
@@ -61,10 +64,14 @@ def unused_name() -> str:
 
 
 def _join(docs: DataFrame, other: DataFrame, how: str) -> DataFrame:
-    """The key is computed before the join, so a text that nobody reads afterwards is not shuffled."""
+    """The key is computed before the join, so a text that nobody reads afterwards is not shuffled.
+
+    Findings on copies compress so well that Spark, going by their files, would broadcast far too many.
+    """
     names = [unused_name() for _ in KEY]
     addressed = docs.withColumns(dict(zip(names, _key_columns())))
-    return addressed.join(other.withColumnsRenamed(dict(zip(KEY, names))), names, how).drop(*names)
+    strategy = "broadcast" if fits_broadcast(other) else "merge"
+    return addressed.join(other.withColumnsRenamed(dict(zip(KEY, names))).hint(strategy), names, how).drop(*names)
 
 
 def _key_columns() -> list[Column]:

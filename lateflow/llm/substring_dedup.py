@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from lateflow.llm.documents import KEY, WHITE_SPACE, annotate, keyed, unused_name, whole_text, with_fields
 from lateflow.llm.suffix_trees import later_leaves
 from lateflow.llm.words import blocks
+from lateflow.sources.scratch import materialize
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RESULT = pa.struct(
@@ -45,7 +46,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, group_suffixes: int = 1
         return pa.concat_arrays([cut_block(block) for block in blocks(texts)])
 
     leaves = later_leaves(keyed(docs), min_words, group_suffixes, passes)
-    findings = leaves.groupBy(*KEY).agg(F.collect_list("start").alias("starts"))
+    findings = materialize(leaves.groupBy(*KEY).agg(F.collect_list("start").alias("starts")))
     starts = unused_name()
     marked = annotate(docs, findings, lambda found: {starts: found.starts})
     return with_fields(marked, cut(whole_text(), starts)).drop(starts)
