@@ -12,6 +12,8 @@ PROSE = HEADINGS | frozenset(
     "blockquote caption dd details dl dt figcaption figure hgroup li ol p pre section summary".split()
     + "table tbody td tfoot th thead tr ul".split()
 )
+_SUBHEADINGS = HEADINGS - {"h1"}
+_WITHIN_PROSE = PROSE - {"section"}
 _WRAPPERS = frozenset("address article center div fieldset form header main".split())
 _SURROUNDINGS = frozenset("aside dialog footer menu nav".split())
 _BLOCKS = PROSE | _WRAPPERS | _SURROUNDINGS
@@ -34,6 +36,14 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"\b(?:has|with|without|no)[-_]\w+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Elements within a block, the names for which they are left out, and a quick test for attributes that may give one.
+_INLINE = frozenset("a b em font i ins label small span strong sub sup u".split())
+_NO_INLINE_TEXT = frozenset("ad ads advert advertisement hidden".split())
+_MAY_HIDE = re.compile(r"ad|hidden|none", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? |user )?comments(?: \(\d+\))?:?|\d+ (?:comment|replies|responses)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _BEYOND_UNICODE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -42,13 +52,20 @@ class TagPath:
     """The way from the root to an element, by the tags, classes and names of its block-level ancestors.
 
     ``names`` are the words of an element's class, id and role, and ``hidden`` if it is not displayed.
-    The element around a headline has a path of its own, so that it is not confused with others that look alike.
+    ``role`` is the one that it declares, or else its tag. The element around a headline has a path of its
+    own, so that it is not confused with others that look alike. So has one that opens with a heading such
+    as "3 comments", and it is named ``comments``.
     """
 
     parent: "TagPath | None" = field(default=None, repr=False)
     tag: str = "body"
     classes: str = ""
     names: frozenset[str] = frozenset()
+    role: str = "body"
+
+    @property
+    def is_landmark(self) -> bool:
+        return self.role in ("article", "main")
 
     @property
     def is_surrounding(self) -> bool:
@@ -68,16 +85,25 @@ def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
     """The page's distinct tag paths, each after its parent, and its non-empty blocks in order."""
     stack, open_tags, paths, blocks = [TagPath()], Counter(), {}, []
     pieces, link_length, in_link, after_break = [], 0, False, False
+    blocks_before = [0]
+
+    def set_apart(depth: int, **changes) -> None:
+        paths[len(paths)] = stack[depth] = replace(stack[depth], **changes)
 
     def end_block() -> None:
         nonlocal link_length
         if text := " ".join("".join(pieces).split()):
+            opens_element = stack[-1].tag in _SUBHEADINGS and len(stack) > 2 and blocks_before[-2] == len(blocks)
+            if opens_element and _COMMENTS_HEADING.fullmatch(text):
+                set_apart(-2, names=frozenset(["comments"]))
+                set_apart(-1, parent=stack[-2])
             blocks.append(Block(stack[-1], text, min(link_length, len(text))))
         pieces.clear()
         link_length = 0
 
     def close() -> str:
         tag = stack.pop().tag
+        blocks_before.pop()
         open_tags[tag] -= 1
         return tag
 
@@ -93,20 +119,21 @@ def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
             after_break = True
         elif tag in ("br", "hr"):
             end_block()
-        elif tag in _BLOCKS and is_end:
+        elif is_end and (tag in _BLOCKS or open_tags[tag]):
             end_block()
             in_link = False
             while open_tags[tag] and close() != tag:
                 continue
-        elif tag in _BLOCKS:
+        elif tag in _BLOCKS or (_is_custom(tag) and not is_end and stack[-1].tag not in _WITHIN_PROSE):
             end_block()
             while stack[-1].tag == "p" or stack[-1].tag in _ENDS.get(tag, ()):
                 close()
             if tag == "h1" and len(stack) > 1:
-                paths[len(paths)] = stack[-1] = replace(stack[-1])
-            if (step := (stack[-1], tag, *_classes_and_names(attributes))) not in paths:
+                set_apart(-1)
+            if (step := (stack[-1], tag, *_describe(tag, attributes))) not in paths:
                 paths[step] = TagPath(*step)
             stack.append(paths[step])
+            blocks_before.append(len(blocks))
             open_tags[tag] += 1
     end_block()
     return [stack[0], *paths.values()], blocks
@@ -114,25 +141,52 @@ def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
 
 def _tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
     """Decoded text, then the tag after it: its name, whether it is an end tag, and its attributes."""
-    at = 0
+    at, never_closed = 0, set()
     while markup := _MARKUP.search(page, at):
         is_end, tag, attributes = markup.groups("")
         text, tag, at = page[at : markup.start()], tag.lower(), markup.end()
         yield _decode(text), tag, bool(is_end), attributes
         if tag in _END_OF_UNSEEN and not is_end and not attributes.endswith("/"):
             at = _END_OF_UNSEEN[tag].search(page, at).end()
+        elif attributes and tag not in never_closed and not is_end and _is_unseen_inline(tag, attributes):
+            if (end := _end_tag(page, tag, at)) is None:
+                never_closed.add(tag)
+            else:
+                at = end
     yield _decode(page[at:]), "", False, ""
 
 
+def _is_unseen_inline(tag: str, attributes: str) -> bool:
+    if tag not in _INLINE or not _MAY_HIDE.search(attributes):
+        return False
+    _, names, _ = _describe(tag, attributes)
+    return not _NO_INLINE_TEXT.isdisjoint(names)
+
+
+def _end_tag(page: str, tag: str, at: int) -> int | None:
+    """Where the end tag begins that matches a start tag ending at ``at``."""
+    depth = 1
+    for markup in _MARKUP.finditer(page, at):
+        if (markup[2] or "").lower() == tag:
+            depth += -1 if markup[1] else 1
+            if not depth:
+                return markup.start()
+    return None
+
+
+def _is_custom(tag: str) -> bool:
+    return "-" in tag
+
+
 def _decode(text: str) -> str:
     return html.unescape(_BEYOND_UNICODE.sub("�", text)) if "&" in text else text
 
 
-def _classes_and_names(attributes: str) -> tuple[str, frozenset[str]]:
-    """Names have no digits, so elements whose ids are numbered share a path."""
+def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], str]:
+    """An element's classes, names and role. Names have no digits, so elements whose ids are numbered share a path."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     naming = _STATE_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    names = {part.lower() for part in _NAME_PART.findall(naming)}
+    names = {part.lower() for part in _NAME_PART.findall(f"{naming} {tag}" if _is_custom(tag) else naming)}
     if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         names.add("hidden")
-    return values.get("class", ""), frozenset(names)
+    return values.get("class", ""), frozenset(names), values.get("role", "").strip("\"'").lower() or tag

@@ -8,16 +8,18 @@ Each page is handled on its own, so nothing is shuffled.
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lateflow.llm.html_blocks import PROSE, Block, TagPath, read_blocks
+from lateflow.llm.html_blocks import HEADINGS, PROSE, Block, TagPath, read_blocks
 
 _PUNCTUATION = ".,;:!?。，、！？"
 
-# Words in a class, id or role by which authors mark the top of a page, and other parts that are no article.
+# Words in a class, id or role by which authors mark an article, the top of a page, and other parts that are no article.
+_ARTICLE = frozenset("article entry post story".split())
 _PAGE_HEAD = frozenset("banner header logo masthead topbar".split())
 _NO_ARTICLE = frozenset(
     """ad ads advert advertisement advertising aside breadcrumb breadcrumbs comment comments complementary consent
@@ -29,7 +31,7 @@ _NO_ARTICLE = frozenset(
 # The share of a ratio that passes to a parent path, to each further ancestor, and down to a child path.
 _TO_PARENT, _TO_ANCESTOR = 0.95, 0.65
 _TO_PROSE, _TO_WRAPPER = 0.97, 0.4
-# The share of a score that counts outside the article element, or else outside the element around the headline.
+# The share of a score that counts outside an article or main element, or else outside the one around the headline.
 _OUTSIDE_ARTICLE, _AWAY_FROM_HEADLINE = 0.03, 0.2
 
 
@@ -51,17 +53,20 @@ def extract(page: str, threshold: float = 0.5) -> str:
 
     Character references are decoded and white space within a block becomes one space. Text in links
     counts for nothing, and neither does text that the markup itself calls navigation, advert, comment
-    or the like. Text away from the headline counts for less. A page without any other text gives
-    the empty string.
+    or the like. Text away from the headline counts for less, and the headline stays with its article. A
+    page without any other text gives the empty string.
     """
     paths, blocks = read_blocks(page)
     excluded = _marked_as_no_article(paths)
     blocks = [block for block in blocks if block.path not in excluded]
-    home, away = _home([path for path in paths if path not in excluded])
+    home, away = _home(paths, blocks)
     length, punctuation = (_smooth(paths, ratios, home) for ratios in path_ratios(blocks))
     fused = {path: math.sqrt(length[path] * punctuation[path]) * (1 if path in home else away) for path in length}
     least = threshold * max(fused.values(), default=0)
-    return "\n\n".join(block.text for block in blocks if block.path in fused and fused[block.path] >= least)
+    kept = {path for path, score in fused.items() if score >= least}
+    if not kept.isdisjoint(home):
+        kept.update(path for path in home if path.tag == "h1")
+    return "\n\n".join(block.text for block in blocks if block.path in kept)
 
 
 def path_ratios(blocks: list[Block]) -> tuple[dict[TagPath, float], dict[TagPath, float]]:
@@ -100,39 +105,99 @@ def _smooth(paths: list[TagPath], ratios: dict[TagPath, float], home: set[TagPat
     return {path: smoothed[path] for path in ratios}
 
 
-def _home(paths: list[TagPath]) -> tuple[set[TagPath], float]:
+def _home(paths: list[TagPath], blocks: list[Block]) -> tuple[set[TagPath], float]:
     """The paths where the article is to be expected, if the page gives a sign, and the weight of all others."""
-    headlines = [path for path in paths if path.tag == "h1"]
-    around = [headlines[0].parent] if len(headlines) == 1 else []
-    while around and around[-1].parent:
-        around.append(around[-1].parent)
-    articles = [path for path in around or paths if path.tag == "article"]
-    home = set(articles[:1] if len(articles) == 1 else around[:1]) - {paths[0]}
-    for path in paths:
-        if path.parent in home:
-            home.add(path)
-    return home, _OUTSIDE_ARTICLE if around and len(articles) == 1 else _AWAY_FROM_HEADLINE
+    unlinked = [block for block in blocks if block.link_length < len(block.text)]
+    running = {block.path for block in unlinked if block.path.tag not in HEADINGS}
+    beside_prose = {path.parent if path.tag in PROSE else path for path in running}
+    headlines = {block.path for block in blocks if block.path.tag == "h1"}
+    top = _around_headlines(paths, headlines, _holders(paths, running), beside_prose)
+
+    enclosing = _holders(paths, [top])
+    if articles := [path for path in paths if path in enclosing and path.tag == "article"]:
+        return _below(paths, articles[-1]), _OUTSIDE_ARTICLE
+    if top not in beside_prose or not headlines:
+        # What looks like the headline may be the site's name, above a landmark with a heading of its own.
+        candidates = _below(paths, top) & _holders(paths, running)
+        for role in ("article", "main"):
+            if len(landmarks := [path for path in candidates if path.role == role]) == 1:
+                home = _below(paths, landmarks[0])
+                if next(block for block in unlinked if block.path in home).path.tag in HEADINGS:
+                    return home, _OUTSIDE_ARTICLE
+                if not headlines:
+                    return home, _AWAY_FROM_HEADLINE
+    if top is paths[0]:
+        return set(), _AWAY_FROM_HEADLINE
+    return _below(paths, top), _OUTSIDE_ARTICLE if top.is_landmark else _AWAY_FROM_HEADLINE
+
+
+def _around_headlines(
+    paths: list[TagPath], headlines: set[TagPath], with_text: set[TagPath], beside_prose: set[TagPath]
+) -> TagPath:
+    """The innermost element that holds the headline and running text; the root if there is none.
+
+    Of several headlines, those that stand closest to running text count.
+    """
+    around = {paths[0]: paths[0]}
+    for path in paths[1:]:
+        is_enough = path.is_landmark or (path in with_text and not _is_head(path))
+        around[path] = path if is_enough else around[path.parent]
+
+    def remoteness(headline: TagPath) -> tuple[bool, bool]:
+        return around[headline] not in beside_prose, around[headline] is not headline.parent
+
+    least = min(map(remoteness, headlines), default=None)
+    held = Counter(around[headline] for headline in headlines if remoteness(headline) == least)
+    total = held.total()
+    for path in reversed(paths[1:]):
+        if held[path] == total > 0:
+            return path
+        held[path.parent] += held[path]
+    return paths[0]
 
 
 def _marked_as_no_article(paths: list[TagPath]) -> set[TagPath]:
-    """The paths in and below marked elements. A name alone does not mark what holds the headline."""
-    holds_headline, in_article, marked = set(), set(), set()
-    for path in reversed(paths):
-        if path.tag in ("h1", "main") or path in holds_headline:
-            holds_headline.update((path, path.parent))
+    """The paths in and below marked elements. A name alone does not mark what holds the headline.
+
+    An article within one that has paragraphs of its own is a comment on it, as the HTML standard has it.
+    """
+    holds_headline = _holders(paths, (path for path in paths if path.tag == "h1" or path.role == "main"))
+    article_of, in_article, marked = {paths[0]: None}, set(), set()
     for path in paths[1:]:
-        if path.tag in ("article", "main") or path.parent in in_article:
+        article_of[path] = path if path.tag == "article" else article_of[path.parent]
+    commented = {article_of[path] for path in paths if path.tag == "p" and not _is_head(path.parent)} & holds_headline
+    for path in paths[1:]:
+        if path.is_landmark or path.parent in in_article or not _ARTICLE.isdisjoint(path.names):
             in_article.add(path)
-        is_named = path.tag == "form" or not _NO_ARTICLE.isdisjoint(path.names)
+        is_comment = path.tag == "article" and article_of[path.parent] in commented
+        is_named = is_comment or path.tag == "form" or not _NO_ARTICLE.isdisjoint(path.names)
         if (
             path.parent in marked
             or path.is_surrounding
             or (is_named and path not in holds_headline)
-            or (_is_head(path) and path not in in_article)
+            or (_is_head(path) and path.tag != "hgroup" and path not in in_article)
         ):
             marked.add(path)
     return marked
 
 
 def _is_head(path: TagPath) -> bool:
-    return path.tag == "header" or not _PAGE_HEAD.isdisjoint(path.names)
+    return path.tag in ("header", "hgroup") or not _PAGE_HEAD.isdisjoint(path.names)
+
+
+def _holders(paths: list[TagPath], held: Iterable[TagPath]) -> set[TagPath]:
+    """The ``held`` paths and all their ancestors."""
+    holders = set(held)
+    for path in reversed(paths[1:]):
+        if path in holders:
+            holders.add(path.parent)
+    return holders
+
+
+def _below(paths: list[TagPath], top: TagPath) -> set[TagPath]:
+    """``top`` and all paths that lead through it."""
+    below = {top}
+    for path in paths:
+        if path.parent in below:
+            below.add(path)
+    return below

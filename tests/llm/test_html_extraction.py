@@ -15,6 +15,9 @@ ONE, TWO, THREE = (prose(n, 60).replace("a ", "a, ").replace("o ", "o. ") for n
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>No.</p><h2>More</h2><ul><li>an item<li>another</ul><p>{TWO}</p>"
 ARTICLE = "\n\n".join(["Title", ONE, "No.", "More", "an item", "another", TWO])
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 4)}</a></li>' for n in range(30))
+REST = BODY.partition("</h1>")[2]
+UNTITLED = BODY.replace("h1", "h2")
+COMMENT = f"<div><b>ann</b><p>{THREE}</p></div>"
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><p>{THREE}</p></header><nav><ul>{LINKS}</ul></nav>
@@ -27,10 +30,26 @@ LAYOUTS = {
         <div class="c6"><h3>Also</h3><p>A short teaser.</p><p>Another one.</p></div></div><p>Rights reserved.</p>""",
     "table": f"<table><tr><td class=l><ul>{LINKS}</ul><td class=m>{BODY}</table><div>Last changed on Monday.</div>",
     "within a form": f"<form action=/><div class=x><ul>{LINKS}</ul></div><div class=y>{BODY}</div></form>",
-    "headline apart": f"<article><header><h1>Title</h1></header><div>{BODY.partition('</h1>')[2]}</div></article>",
+    "headline apart": f"<article><header><h1>Title</h1></header><div>{REST}</div></article>",
     "look-alikes": f"<div><p>{THREE}</p></div><div>{BODY}</div><div>{f'<div><p>{THREE}</p></div>' * 4}</div>",
     "wrapped blocks": f"<article>{BODY.replace('<p>No.</p>', '<div>No.</div>')}</article><p>{THREE * 9}</p>",
     "bare": BODY,
+    "header in main": f"<main><header><h1>Title</h1></header><div class=text>{REST}</div></main>{COMMENT * 9}",
+    "header in a role": f"<div role=main><header><h1>Title</h1></header><div>{REST}</div></div>{COMMENT * 9}",
+    "header in a post": f"<header><a href=/>Site</a></header><div class=post><header><h1>Title</h1></header>{REST}",
+    "named header": f"<div><div class=entry-header><h1>Title</h1></div><div class=entry-content>{REST}</div></div>",
+    "heading group": f"<div class=a><hgroup><h1>Title</h1></hgroup>{REST}</div>",
+    "headline in a section": f"<div class=a><section><h1>Title</h1></section><section>{REST}</section></div>",
+    "wrapped headline": f"<div class=a><div class=t><h1>Title</h1></div><div class=b>{REST}</div></div>{COMMENT * 5}",
+    "linked headline": f"<article><h1><a href=/own>Title</a></h1>{REST}</article>",
+    "two headlines": f"<div class=a><h1>Site</h1></div><div class=b>{BODY}</div><div class=c>{COMMENT * 5}</div>",
+    "headline of the site only": f"<h1>Site</h1><article>{UNTITLED}</article><div>{COMMENT * 30}</div>",
+    "no headline": f"<main>{UNTITLED}</main><div>{COMMENT * 9}</div>",
+    "sibling articles": f"<main><article>{BODY}</article>{f'<article><h2>Next</h2><p>{THREE}</article>' * 5}</main>",
+    "nested articles": f"<article>{BODY}<section>{f'<article><p>{THREE}</p></article>' * 5}</section></article>",
+    "body in a nested article": f"<article><h1>Title</h1><article>{REST}</article></article>",
+    "announced comments": f"<article>{BODY}<section><h2>5 Comments</h2>{COMMENT * 5}</section></article>",
+    "custom elements": f"<x-page>{BODY}<cookie-notice><p>{THREE}</cookie-notice><site-footer>{THREE}</x-page>",
 }
 
 
@@ -48,6 +67,10 @@ def test_the_whole_article_and_nothing_else_is_extracted(layout):
         ("<p><b>open.<br><p>next.</i></div><p hidden>unseen.<p>cut off <a href=", "open.\n\nnext.\n\ncut off"),
         (f"<p>{ONE}<p><a href=/>All link</a>", f"{ONE}\n\nAll link"),
         (f"<nav>{ONE}</nav><ul>{LINKS}</ul>", ""),
+        ('<p>a<span style="display:none">x <span>y</span> z</span>b<ins class=ad>Buy!</ins> <i class=lead>c', "ab c"),
+        ("<p>one <span hidden>never closed, <img class=ad>two", "one never closed, two"),
+        ("<p>Sent <local-time>today</local-time>, twice.", "Sent today, twice."),
+        (f"<div><p>{ONE}<h2>Comments</h2><p>{TWO}</div>", f"{ONE}\n\nComments\n\n{TWO}"),
         ("no markup at all", "no markup at all"),
         (f"&#{'9' * 5000};", "�"),
     ],
@@ -63,6 +86,10 @@ def test_any_tag_soup_gives_trimmed_blocks(splinters):
     assert text == "\n\n".join(" ".join(block.split()) for block in text.split("\n\n") if block)
 
 
+def test_hidden_elements_that_never_close_take_linear_time():
+    assert extract("".join(f"<x{n} hidden><span hidden>a" for n in range(50_000))) == "a" * 50_000
+
+
 def test_null_repeated_huge_and_deeply_nested_pages_all_get_their_row(spark):
     pages = [(1, None), (None, ""), *[(2, "<p>Twice.")] * 2, (3, f"<p>{ONE}" * 5000), (4, "<div>" * 50_000 + "Deep.")]
     expected = [(1, ""), (None, ""), *[(2, "Twice.")] * 2, (3, "\n\n".join([ONE] * 5000)), (4, "Deep.")]
