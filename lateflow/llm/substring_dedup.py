@@ -1,14 +1,15 @@
-"""Remove every later occurrence of a long passage, within and across documents."""
+"""Find and remove every later occurrence of a long passage, within and across documents."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lateflow.llm.documents import KEY, WHITE_SPACE, annotate, keyed, unused_name, whole_text, with_fields
+from lateflow.llm.documents import KEY, WHITE_SPACE, annotate, keyed, original_id, unused_name, whole_text, with_fields
 from lateflow.llm.suffix_trees import later_leaves
 from lateflow.llm.words import blocks
+from lateflow.operators.skew import lookup_join
 from lateflow.sources.scratch import materialize
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -34,8 +35,6 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, group_suffixes: int = 1
     A suffix takes 20 bytes of shuffle space, and up to twice that once there are about as many groups as a
     block has words. ``passes`` divides that need by as many scans.
     """
-    if min(min_words, group_suffixes, passes) < 1:
-        raise ValueError("min_words, group_suffixes and passes must be at least 1")
 
     @F.arrow_udf(from_arrow_type(_RESULT))
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
@@ -52,6 +51,40 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, group_suffixes: int = 1
     return with_fields(marked, cut(whole_text(), starts)).drop(starts)
 
 
+def find_repeats(docs: DataFrame, min_words: int = 20, group_suffixes: int = 1_500_000, passes: int = 2) -> DataFrame:
+    """What :func:`remove_repeats` would take out, and where each passage first occurs.
+
+    A row says that the words of ``doc_id`` from ``start`` to the exclusive ``end`` are those of ``source_id``
+    from ``source_start``. It is a longest run of windows of ``min_words`` whose first occurrences also follow
+    one another, so a passage pieced together from two sources gives two rows, which may overlap. Repeated
+    rows count once, further columns are ignored, and null texts or an empty table give no rows.
+    """
+    place = [*KEY, "start"]
+    leaves = later_leaves(keyed(docs), min_words, group_suffixes, passes, sources=True)
+    source = F.struct(*(F.col(f"source_{name}").alias(name) for name in ("doc", "start", "variant")))
+    links = materialize(leaves.groupBy(*place).agg(F.min(source).alias("source")))
+
+    # The copies of a frequent passage meet in several groups, so their source may have a source itself.
+    relays = links.join(links.select("source.*").distinct(), place, "left_semi")
+    onward = relays.select(F.struct("doc", "start", "variant").alias("source"), F.col("source").alias("first"))
+    traced = lookup_join(links, materialize(onward), ["source"]).withColumn("first", F.coalesce("first", "source"))
+
+    alignment = [*KEY, "first.doc", "first.variant", F.col("first.start") - F.col("start")]
+    run = F.col("start") - F.row_number().over(Window.partitionBy(*alignment).orderBy("start"))
+    return (
+        traced.withColumn("run", run)
+        .groupBy(*alignment, "run")
+        .agg(
+            F.min(original_id()).alias("doc_id"),
+            F.min("start").cast("long").alias("start"),
+            (F.max("start").cast("long") + min_words).alias("end"),
+            F.min(original_id("first.doc")).alias("source_id"),
+            F.min("first.start").cast("long").alias("source_start"),
+        )
+        .select("doc_id", "start", "end", "source_id", "source_start")
+    )
+
+
 def _cut(text: bytes, starts: np.ndarray | None, min_words: int) -> tuple:
     """One document's result. Repeats that overlap or touch are one maximal span."""
     in_word = np.frombuffer((b" " + text).translate(_IS_WORD_BYTE), bool)

@@ -71,12 +71,19 @@ class PrefixPartition:
         return ((prefixes >> np.uint64(32)) % np.uint64(self.groups)).astype(np.int64), growing
 
 
-def later_leaves(rows: DataFrame, depth: int, group_suffixes: int, passes: int) -> DataFrame:
+def later_leaves(rows: DataFrame, depth: int, group_suffixes: int, passes: int, sources: bool = False) -> DataFrame:
     """Key and ``start`` of each suffix of keyed documents that shares ``depth`` words with an earlier one.
 
     These are the leaves, but for the earliest, below each internal node that is at least so deep. A leaf
     may be listed twice. The groups are built in up to ``passes`` turns, each with its own scan and shuffle.
+
+    With ``sources``, a leaf also has the key and start of an earlier one of its node, as ``source_doc`` and so
+    on. The earliest source of a leaf is the node's earliest leaf, or has that as its own earliest source.
     """
+    if min(depth, group_suffixes, passes) < 1:
+        raise ValueError("the words of a repeat, group_suffixes and passes must be at least 1")
+    layout = "doc long, variant long, start int"
+    layout += ", source_doc long, source_variant long, source_start int" if sources else ""
     spark = rows.sparkSession
     partition = partition_by_prefix(rows, depth, group_suffixes)
     passes = min(passes, math.ceil(partition.groups / spark.sparkContext.defaultParallelism))
@@ -87,7 +94,7 @@ def later_leaves(rows: DataFrame, depth: int, group_suffixes: int, passes: int)
         )
         groups = parcels.repartitionById(tasks, "group").groupBy("group")
         with _shuffles_freed(spark):
-            found.append(materialize(groups.applyInArrow(_build_group, "doc long, variant long, start int")))
+            found.append(materialize(groups.applyInArrow(lambda group: _build_group(group, sources), layout)))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -136,15 +143,17 @@ def deep_nodes(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return below, nodes
 
 
-def _later(suffixes: Suffixes) -> np.ndarray:
-    """The suffixes that are not the earliest below their deep node."""
+def _later(suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes that are not the earliest below their deep node, and for each the one that is."""
     below, nodes = deep_nodes(suffixes.paths)
     firsts = np.flatnonzero(run_heads(nodes))
     docs = suffixes.keys["doc"][below]
     places = suffixes.starts[below].astype(np.int64) << VARIANT_BITS | suffixes.keys["variant"][below]
     in_first_doc = docs == np.minimum.reduceat(docs, firsts)[nodes]
     places = np.where(in_first_doc, places, np.iinfo(np.int64).max)
-    return below[places != np.minimum.reduceat(places, firsts)[nodes]]
+    is_later = places != np.minimum.reduceat(places, firsts)[nodes]
+    earliest = below[~is_later][run_heads(nodes[~is_later])]
+    return below[is_later], earliest[nodes[is_later]]
 
 
 def _probe(depth: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +189,7 @@ def _deal(
         # No prefix can split the copies of one passage. A block's copies meet in a group chosen by the
         # block, and only the earliest of them also goes to the passage's own group.
         groups, copies = partition.assign(hasher, starts)
-        earliest = np.delete(copies, _later(suffixes_at(copies)))
+        earliest = np.delete(copies, _later(suffixes_at(copies))[0])
         chosen, groups = np.append(np.arange(len(starts)), earliest), np.append(groups, groups[earliest])
         salt = int(scramble(block["doc"].to_numpy()[:1])[0]) % partition.groups
         groups[copies] = (groups[copies] + salt) % partition.groups
@@ -203,10 +212,16 @@ def _parcels(groups: np.ndarray, suffixes: Suffixes) -> pa.RecordBatch:
     return pa.record_batch([groups[bounds[:-1]].astype(np.int32), *map(sliced, suffixes)], ["group", *_PARCEL])
 
 
-def _build_group(parcels: pa.Table) -> pa.Table:
+def _build_group(parcels: pa.Table, sources: bool) -> pa.Table:
     suffixes = Suffixes(*(utf8_bytes(parcels[name].combine_chunks())[0].view(kind) for name, kind in _PARCEL.items()))
-    later = suffixes.take(np.sort(_later(suffixes)))
-    return pa.table({**{name: later.keys[name].astype(np.int64) for name in _KEY.names}, "start": later.starts})
+    later, earliest = _later(suffixes)
+    order = later.argsort()
+
+    def places(chosen: np.ndarray, prefix: str = "") -> dict[str, np.ndarray]:
+        keys, starts = suffixes.keys.take(chosen[order]), suffixes.starts.take(chosen[order])
+        return {**{prefix + name: keys[name].astype(np.int64) for name in _KEY.names}, prefix + "start": starts}
+
+    return pa.table(places(later) | (places(earliest, "source_") if sources else {}))
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from lateflow.llm import queries
 from lateflow.llm.arrays import RunHasher, bounds_of, windows
 from lateflow.llm.documents import keyed
 from lateflow.llm.expected import REMOVED_REPEATS_SQL
-from lateflow.llm.substring_dedup import remove_repeats
+from lateflow.llm.substring_dedup import find_repeats, remove_repeats
 from lateflow.llm.suffix_trees import partition_by_prefix
 from lateflow.llm.words import hash_words, split_words
 from tests.comparing import assert_same_rows
@@ -37,6 +37,21 @@ def brute_force(rows: Rows, width: int) -> list[tuple]:
     return [kept[row] for row in rows]
 
 
+def brute_force_sources(rows: Rows, width: int) -> list[tuple]:
+    first, repeats = {}, []
+    for row in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
+        words, continuation = words_of(row[1]), None
+        for start in range(len(words) - width + 1):
+            source, at = first.setdefault(tuple(words[start : start + width]), (row, start))
+            if (source, at) == (row, start):
+                continuation = None
+                continue
+            if (source, at) != continuation:
+                repeats.append([row[0], start, None, source[0], at])
+            repeats[-1][2], continuation = start + width, (source, at + 1)
+    return repeats
+
+
 def awkward_rows() -> Rows:
     rng, hot = random.Random(5), prose(0, 12)
     texts = [" ".join(rng.choices(["a", "b", "A", "é\xa0"], k=rng.randrange(30))) for _ in range(60)]
@@ -54,6 +69,17 @@ def test_the_result_is_that_of_brute_force_however_the_tree_is_split(spark, widt
     assert in_any_order(found) == in_any_order(brute_force(awkward_rows(), width))
 
 
+@pytest.mark.parametrize("group_suffixes", [1_000_000, 1500])
+def test_each_repeat_is_traced_to_its_first_occurrence_even_among_many_copies(spark, either_size, group_suffixes):
+    rows = [*awkward_rows(), *((1000 + n, prose(7, 9)) for n in range(300))]
+    found = find_repeats(documents(spark, rows), 5, group_suffixes).collect()
+    assert in_any_order(found) == in_any_order(brute_force_sources(rows, 5))
+
+
+def test_an_empty_table_has_no_repeats(spark):
+    assert find_repeats(documents(spark, [])).collect() == []
+
+
 def test_repeats_are_reported_as_maximal_spans_and_the_layout_stays(spark):
     cut = remove_repeats(documents(spark, [(1, "a b c d e"), (2, " new\n\na b\tc d e old\n b c d")]), 3)
     row = cut.where("doc_id = 2").first()
