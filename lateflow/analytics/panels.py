@@ -214,28 +214,23 @@ def most_recent(orders: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
     The event times alone tell how far back the list reaches. The other columns are then read
     with that time as a filter, which skips nearly all of a table that is stored in time order.
     """
-    rows = conform(orders).select(*_LISTED_COLUMNS, "event_ts", "ingest_ts", "is_late")
-    newest = having(rows, "event_ts").select(F.unix_micros("event_ts").alias("at")).orderBy(F.desc("at")).take(count)
-    if newest and len(newest) == count:
-        rows = rows.where(F.col("event_ts") >= F.timestamp_micros(F.lit(newest[-1].at)))
-    ranking = [F.desc_nulls_last("event_ts"), *map(F.asc_nulls_last, (*_LISTED_COLUMNS, "ingest_ts", "is_late"))]
-    return (
-        rows.orderBy(*ranking)
-        .limit(count)
-        .withColumn("latency_min", fractional_latency())
-        .select(F.row_number().over(Window.orderBy(*ranking)).alias("row_no"), *recent_columns(orders.columns))
-    )
+    times = having(conform(orders), "event_ts").select(F.unix_micros("event_ts").alias("at"))
+    newest = times.orderBy(F.desc("at")).take(count)
+    return _newest_since(orders, count, newest[-1].at if newest and len(newest) == count else None)
 
 
 def all_panels(orders: DataFrame) -> DataFrame:
     """The headline figures and every panel as rows of ``(panel, label, figure)``.
 
-    One pass gives the headline figures and the range of latencies, and one more all three charts.
+    One pass gives the headline figures, the range of latencies and how far back the newest orders reach,
+    and one more all three charts. The newest orders are read with that time as a filter.
     Revenue is null if there is no column of amounts.
     """
     columns, orders = orders.columns, conform(orders)
-    headline = headline_figures(orders, *_latency_range()).withColumnRenamed("avg_latency_min", "avg_latency")
-    figures = headline.first().asDict() | ({} if "amount" in columns else {"total_revenue": None})
+    headline = headline_figures(orders, *_latency_range(), _reached_by(RECENT_ROWS).alias("recent_since"))
+    figures = headline.withColumnRenamed("avg_latency_min", "avg_latency").first().asDict()
+    figures |= {} if "amount" in columns else {"total_revenue": None}
+    recent_since = figures.pop("recent_since")
     scale = _LatencyScale.spanning(figures.pop("least_latency"), figures.pop("greatest_latency"), HISTOGRAM_BINS)
     kpis = (
         orders.sparkSession.range(1, numPartitions=1)
@@ -258,9 +253,33 @@ def all_panels(orders: DataFrame) -> DataFrame:
     if "recent" not in available_panels(columns):
         return kpis.union(charts)
     # This view of the newest orders shows only amounts, so no other column breaks its ties.
-    newest = most_recent(orders.select("event_ts", "order_id", "amount"))
+    newest = _newest_since(orders.select("event_ts", "order_id", "amount"), RECENT_ROWS, recent_since)
     return kpis.union(charts).union(newest.select(F.lit("recent"), F.col("row_no").cast("string"), "amount"))
 
 
+def _newest_since(orders: DataFrame, count: int, since_micros: int | None) -> DataFrame:
+    """:func:`most_recent`, given an event time that ``count`` orders are known to reach, if there is one."""
+    rows = conform(orders).select(*_LISTED_COLUMNS, "event_ts", "ingest_ts", "is_late")
+    if since_micros is not None:
+        rows = rows.where(F.col("event_ts") >= F.timestamp_micros(F.lit(since_micros)))
+    ranking = [F.desc_nulls_last("event_ts"), *map(F.asc_nulls_last, (*_LISTED_COLUMNS, "ingest_ts", "is_late"))]
+    return (
+        rows.orderBy(*ranking)
+        .limit(count)
+        .withColumn("latency_min", fractional_latency())
+        .select(F.row_number().over(Window.orderBy(*ranking)).alias("row_no"), *recent_columns(orders.columns))
+    )
+
+
+def _reached_by(count: int) -> Column:
+    """An aggregate: an event time, in microseconds, that at least ``count`` orders reach; null if none is found.
+
+    The times are hashed into ``count`` lots. Each lot's newest is another order, so the least of them will do.
+    """
+    lots = ", ".join(f"max(if(pmod(hash(event_ts), {count}) = {lot}, event_ts, NULL))" for lot in range(count))
+    # An empty lot gives null, which sorts first.
+    return F.unix_micros(F.sort_array(F.expr(f"array({lots})"))[0])
+
+
 def _latency_range() -> list[Column]:
     return [F.min(latency_micros()).alias("least_latency"), F.max(latency_micros()).alias("greatest_latency")]

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pytest
+
 from lateflow.analytics import panels
 from lateflow.jobs.monitor import full_panels, refresh_monitor
 from lateflow.sources.order_table import OrderTable
@@ -45,6 +47,14 @@ def test_the_newest_orders_break_ties_by_value_and_list_untimed_ones_last(spark)
     assert tuples(panels.most_recent(orders), "row_no", "order_id")[3:] == [(4, None), (5, "z")]
 
 
+@pytest.mark.parametrize("minutes", [3, 25, 600])
+def test_a_refresh_lists_the_newest_orders_however_few_times_there_are(spark, minutes):
+    timed = (order("a", f"{n // 60:02}:{n % 60:02}", amount=float(n)) for n in range(minutes))
+    listed = panels.all_panels(stored_orders(spark, *timed, order("z", None, amount=-1.0))).where("panel = 'recent'")
+    amounts = [amount for _, amount in sorted((int(row.label), row.figure) for row in listed.collect())]
+    assert amounts == list(range(minutes - 1, -2, -1))[: panels.RECENT_ROWS]
+
+
 def test_a_refresh_waits_for_data_and_never_counts_superseded_rows(spark, tmp_path, caplog):
     table = OrderTable(spark, tmp_path / "orders")
     assert refresh_monitor(spark, table.root).count() == 0 and "Waiting for data" in caplog.text

@@ -59,6 +59,11 @@ def test_the_newest_orders_are_found_by_a_pushed_filter_and_without_a_shuffle(sp
     assert "GreaterThanOrEqual(event_ts" in plan and "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
+def test_a_refresh_reads_its_newest_orders_through_a_pushed_filter(spark, small_data, explain):
+    plan = explain(PLANS["monitor_refresh_job"](spark, small_data))
+    assert plan.count("FileScan") == 2 and "GreaterThanOrEqual(event_ts" in plan
+
+
 def test_the_pickup_of_files_never_reads_their_content(spark, small_data, explain):
     assert "content" not in columns_read(explain(PLANS["landing_pickup_delay"](spark, small_data)))
 
