@@ -99,18 +99,21 @@ def start_deduplication(
     """Append each version of an order once, however much later it is delivered again.
 
     Messages with an order id are one version if all nine fields are equal; those without an id are
-    all kept. ``dropDuplicates`` would send every copy of a version to the same task. An aggregate
-    combines the copies first, and a version is new if it has been seen in just one batch.
+    all kept, and are led past the state at the price of reading each batch twice. ``dropDuplicates``
+    would send every copy of a version to the same task. An aggregate combines the copies first, and a
+    version is new if it has been seen in just one batch.
     """
+    orders = decode_messages(messages).select(*ORDER_FIELDS)
     # In a stream the current time is that of the batch, and stays the same when the batch is replayed.
     versions = (
-        decode_messages(messages)
+        having(orders, "order_id")
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*ORDER_FIELDS, F.when(F.col("order_id").isNull(), F.col("message_id")))
+        .groupBy(*ORDER_FIELDS)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
+    unseen = versions.where("is_new").drop("is_new").union(orders.where("order_id IS NULL"))
     table = distinct_versions_table(messages.sparkSession, table_dir)
-    return _commit_updates(versions.where("is_new").select(*ORDER_FIELDS), table.append, checkpoint_dir, catch_up)
+    return _commit_updates(unseen, table.append, checkpoint_dir, catch_up)
 
 
 def _commit_updates(

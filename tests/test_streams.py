@@ -102,6 +102,16 @@ def test_a_failing_output_stops_the_others_and_raises(spark, tmp_path, topic, mo
     assert spark.streams.active == []
 
 
+def test_messages_without_an_id_are_all_stored_and_leave_no_state(spark, tmp_path, topic):
+    table_dir, saved = tmp_path / "distinct", tmp_path / "saved"
+    for _ in ("first delivery", "redelivery"):
+        publish(topic, order("a"), order("a"), order(None), order(None), "not json")
+        current_state.start_deduplication(topic.stream(), table_dir, saved, catch_up=True).awaitTermination()
+    stored = current_state.distinct_versions_table(spark, table_dir).read()
+    assert Counter(row.order_id for row in stored.collect()) == {"a": 1, None: 6}
+    assert spark.read.format("statestore").load(str(saved)).count() == 1
+
+
 # How to start each job that writes by batch, and how to read a figure that a doubled batch would change.
 REPLAYED_JOBS = {
     "raw": (consumer.start_raw_ingest, lambda spark, path: OrderTable(spark, path).read().count(), 6),
