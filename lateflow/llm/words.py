@@ -17,6 +17,8 @@ from lateflow.llm.arrays import as_lists, bounds_of, running_total
 BLOCK_BYTES = 4 << 20
 BLOCK_ROWS = 4096
 
+_EXPANDED_AT_ONCE = 1 << 20
+
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``block_bytes``, which bounds a task's working memory."""
@@ -27,12 +29,15 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
 
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of a partition in non-empty :func:`blocks` of their ``text`` column."""
-    return (batch[block] for batch in batches if len(batch) for block in blocks(batch["text"]))
+    yield from (batch[block] for batch in batches if len(batch) for block in blocks(batch["text"]))
+    _hand_back_memory()
 
 
 def by_block(convert: Callable[[pa.Array], pa.Array], texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> pa.Array:
     """``convert(texts)``, computed one block at a time."""
-    return pa.concat_arrays([convert(texts[block]) for block in blocks(texts, block_bytes)])
+    converted = pa.concat_arrays([convert(texts[block]) for block in blocks(texts, block_bytes)])
+    _hand_back_memory()
+    return converted
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,11 +75,15 @@ def hash_words(words: pa.Array) -> np.ndarray:
 
 
 def expand_words(texts: pa.Array, expand: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """Replace each word by the values that ``expand`` gives for it. ``expand`` sees each distinct word once."""
-    words = split_words(texts)
-    coded = words.values.dictionary_encode()
-    per_word = expand(coded.dictionary).take(coded.indices)
-    return as_lists(per_word.flatten(), bounds_of(per_word)[bounds_of(words)])
+    """Replace each word by the values that ``expand`` gives for it. ``expand`` sees a block's distinct words."""
+
+    def of_block(block: pa.Array) -> pa.ListArray:
+        words = split_words(block)
+        coded = words.values.dictionary_encode()
+        per_word = expand(coded.dictionary).take(coded.indices)
+        return as_lists(per_word.flatten(), bounds_of(per_word)[bounds_of(words)])
+
+    return pa.concat_arrays([of_block(texts[block]) for block in blocks(texts, _EXPANDED_AT_ONCE)])
 
 
 def hash_terms(texts: pa.Array) -> pa.ListArray:
@@ -85,3 +94,8 @@ def hash_terms(texts: pa.Array) -> pa.ListArray:
         return as_lists(hash_strings(terms.values).view(np.int64), bounds_of(terms))
 
     return expand_words(texts, hashed)
+
+
+def _hand_back_memory() -> None:
+    """Arrow keeps the memory that it has freed, and Spark keeps idle workers, so their peaks would add up."""
+    pa.default_memory_pool().release_unused()
