@@ -101,7 +101,7 @@ def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document. Its source is the owner, and the document itself the repository.
 
-    ``spans`` has the matches of the three known formats and, as kind ``owned``, each place that holds a
+    ``spans`` has the whole matches of the three known formats and, as kind ``owned``, each place that holds a
     random-looking value of one owner, whatever its format.
     """
     scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), owner="source", repository="doc_id")
@@ -110,17 +110,17 @@ def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
-    def ranked(secrets: Column, rank: int, kind: str) -> Column:
+    def ranked(secrets: Column, rank: int, kind: str, start: str = "start") -> Column:
         def span(secret: Column) -> Column:
-            text = F.concat_ws(":", F.lit(kind), secret.start, secret.end)
-            return F.struct(secret.start.alias("start"), F.lit(rank).alias("rank"), text.alias("text"))
+            text = F.concat_ws(":", F.lit(kind), secret[start], secret.end)
+            return F.struct(secret[start].alias("start"), F.lit(rank).alias("rank"), text.alias("text"))
 
         return F.array_distinct(F.transform(secrets, span))
 
     def listed(*spans: Column) -> Column:
         return F.array_join(F.sort_array(F.concat(*spans))["text"], ",")
 
-    known = [ranked(having("kind", kind), rank, kind) for rank, kind in enumerate(kinds)]
+    known = [ranked(having("kind", kind), rank, kind, "match_start") for rank, kind in enumerate(kinds)]
     owned = ranked(having("verdict", secret_scan.LIVE), len(kinds), "owned")
     examples = ranked(having("verdict", secret_scan.EXAMPLE), len(kinds), "example")
     return scanned.select(

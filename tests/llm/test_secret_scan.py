@@ -22,9 +22,9 @@ def made_up_key(seed: int) -> str:
     return hashlib.sha1(bytes([seed])).hexdigest()
 
 
-def brute_force(text: str | None) -> list[tuple[str, int, int]]:
+def brute_force(text: str | None, group: int = 1) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -78,9 +78,20 @@ def test_no_rows_give_no_rows_and_no_python_runs(spark, capsys):
 def test_the_plan_reports_every_known_format_and_adds_the_owned_places(spark, sample_data):
     found = {row.doc_id: row for row in queries.found_secrets(spark, sample_data).collect()}
     for document in table_rows(sample_data, "documents"):
-        row, spans = found[document["doc_id"]], brute_force(document["text"])
+        row, spans = found[document["doc_id"]], brute_force(document["text"], group=0)
         listed = [":".join(map(str, span)) for span in spans]
         assert [row[f"n_{kind}"] for kind in PATTERNS] == [sum(span[0] == kind for span in spans) for kind in PATTERNS]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("owned:")] == listed
     assert sum(row.spans.count("owned:") for row in found.values()) == sum(row.n_owned for row in found.values()) > 0
+
+
+def test_the_plan_reports_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    text = f'🏙 Token = "{made_up_key(1)}" secret=short apikey:AKIAMADEUP424242'
+    rows = [(1, text, "ann"), (2, "AKIAMADEUP424242", "bo")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    row = queries.found_secrets(spark, str(tmp_path)).where("doc_id = 1").first()
+    assert (row.n_assign, row.n_access, row.n_hex) == (2, 1, 1)
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:51,hex:11:51,assign:66:89,access:73:89").hexdigest()
+    assert row.spans == "assign:2:51,hex:11:51,owned:11:51,assign:66:89,access:73:89"
