@@ -17,7 +17,7 @@ from lateflow.functions.times import SECOND, micros, micros_between, utc_date
 from lateflow.operators.asof import join_next_event
 from lateflow.operators.codec import decode_documents, decode_messages
 from lateflow.operators.layout import having
-from lateflow.operators.skew import lookup_join
+from lateflow.operators.skew import lookup_join, prefilter
 from lateflow.operators.upsert import INSERTED, KEPT, fold_runs, with_stored_rows
 from lateflow.schema import CORRECTED_COLUMNS, order_fields
 from lateflow.sources.landing import in_subfolder, is_input_file
@@ -118,7 +118,7 @@ def account_for_corrections(orders: DataFrame, stored: DataFrame, files: DataFra
     last = materialize(fold_runs(records, "cycle", ["file_path", "record_no"]).select("order_id", values.alias("last")))
     shows_last = values.eqNullSafe(F.col("last"))
     shown = (
-        lookup_join(orders, last, ["order_id"], "inner")
+        lookup_join(prefilter(orders, last, "order_id", exact=False), last, ["order_id"], "inner")
         .where(shows_last)
         .groupBy("order_id")
         .agg(F.count_if(F.col("message_id").isNull()).alias("unstreamed"))

@@ -5,14 +5,14 @@ key, which is the usual shape here. So hot keys are found and salted explicitly.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateflow.sources.scratch import materialize
-from lateflow.sources.sizes import fits_broadcast
+from lateflow.sources.sizes import broadcast_limit, fits_broadcast, measure
 
 HOT_KEY_ROWS_SETTING = "spark.lateflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -22,6 +22,11 @@ _SAMPLED_ROWS_OF_A_HOT_KEY = 50
 _MOST_HOT_KEYS = 2_000
 _LEAST_SALTS = 256
 
+# A bucket is its number and one long per mark. With 16 keys in it 0.3 % of other keys pass, and with 128 over half.
+_MARKS = 4
+_BYTES_PER_BUCKET = 8 * (1 + _MARKS)
+_KEYS_PER_BUCKET, _MOST_KEYS_PER_BUCKET = 16, 128
+
 
 def hot_values(rows: DataFrame, value: Column) -> list:
     """The most frequent of the values that too many rows share for one task.
@@ -51,9 +56,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str | Column]) -> Column | None
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named ``keys`` in which null matches null."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    return _join(left, right, keys, how, null_keys=True)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -78,41 +81,96 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return ordinary.unionByName(_salted_join(right.where(is_hot), left.where(is_hot), keys, "inner"))
 
 
-def sparse_lookup_join(rows: DataFrame, lookup: DataFrame, key: str, may_match: Column | None = None) -> DataFrame:
+def sparse_lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, may_match: Column | None = None, source: DataFrame | None = None
+) -> DataFrame:
     """A left :func:`lookup_join` for a ``lookup``, without a null key, that matches few of the rows.
 
     If the lookup is too large to broadcast, the rows that cannot have a match are led past the shuffle:
-    those that fail ``may_match``, or, if the keys alone can be broadcast, those without one of them.
+    those without one of its keys, if the keys or their hash marks can be broadcast, or else those that fail
+    ``may_match``. If the lookup is an aggregate, its ``source`` rows can be measured in its place, without a shuffle.
     """
-    if fits_broadcast(lookup):
+    source, limit = lookup if source is None else source, broadcast_limit(rows.sparkSession)
+    count, size = measure(source)
+    if size <= limit:
         return null_safe_join(rows, F.broadcast(lookup), [key], "left")
-    if fits_broadcast(keys := lookup.select(key)):
+    if fits_broadcast(keys := source.select(key)):
         candidates, others = (null_safe_join(rows, F.broadcast(keys), [key], how) for how in ("left_semi", "left_anti"))
+    elif sift := _sifter(keys, count):
+        candidates, others = sift(rows, "left_semi"), sift(rows, "left_anti")
     elif may_match is not None:
         candidates, others = rows.where(may_match), rows.where(~may_match)
     else:
-        return _salted_join(rows, lookup, [key], "left")
-    return others.unionByName(_salted_join(candidates, lookup, [key], "left"), allowMissingColumns=True)
+        return _salted_join(rows, lookup, [key], "left", null_keys=False)
+    joined = _salted_join(candidates, lookup, [key], "left", null_keys=False)
+    return others.unionByName(joined, allowMissingColumns=True)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, *, exact: bool = True) -> DataFrame:
     """The rows whose text ``key`` is one of the non-null ones in ``wanted``. This thins a table for a batch.
 
     The keys are broadcast if they really fit, as they are or else without their repeats. Otherwise this
-    is a shuffled semi-join, before which Spark's runtime filter sheds most rows of a large table.
+    is a shuffled semi-join, before which the keys' hash marks or Spark's runtime filter shed most rows.
+    A caller that goes on to join by the key need not be ``exact``: it gets a few more rows and saves that shuffle.
     """
+
+    def among(keys: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(keys.toDF("_wanted")), F.col(key) == F.col("_wanted"), "left_semi")
+
     with_repeats = wanted.select(key).where(F.col(key).isNotNull())
-    for keys in (with_repeats, with_repeats.distinct()):
-        if fits_broadcast(keys):
-            return rows.join(F.broadcast(keys.toDF("_wanted")), F.col(key) == F.col("_wanted"), "left_semi")
+    count, size = measure(with_repeats)
+    if size <= broadcast_limit(rows.sparkSession):
+        return among(with_repeats)
+    sift = _sifter(with_repeats, count)
+    candidates = sift(rows, "left_semi") if sift else rows
+    if sift and not exact:
+        return candidates
+    if fits_broadcast(keys := with_repeats.distinct()):
+        return among(keys)
     # Spark builds a runtime filter only from a plain scan with a comparison, which this one always passes.
-    return _salted_join(rows, materialize(keys).where(F.col(key) >= ""), [key], "left_semi")
+    return _salted_join(candidates, materialize(keys).where(F.col(key) >= ""), [key], "left_semi")
+
+
+def _sifter(keys: DataFrame, count: int) -> Callable[[DataFrame, str], DataFrame] | None:
+    """A broadcast semi or anti join to the hash marks of ``count`` non-null keys; None if even those are too large.
+
+    A key marks a few bits of its bucket, which takes about two bytes in place of the key itself. Every row
+    with one of the keys finds its bits marked, and few others do. Unlike Spark's runtime filter, this
+    can also give the rows that do not match, which an outer join has to keep.
+    """
+    most_buckets = broadcast_limit(keys.sparkSession) // _BYTES_PER_BUCKET
+    if count >= most_buckets * _MOST_KEYS_PER_BUCKET:
+        return None
+    (key,) = keys.schema
+    digest = F.xxhash64(F.col(key.name).cast(key.dataType))
+    bucket = F.shiftrightunsigned(digest, 6 * _MARKS) % min(count // _KEYS_PER_BUCKET + 1, most_buckets)
+    marks = {
+        f"_marks_{n}": F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(digest, n)) for n in range(_MARKS)
+    }
+    marked = keys.groupBy(bucket.alias("_bucket")).agg(*(F.bit_or(mark).alias(name) for name, mark in marks.items()))
+    found = (F.col(name).bitwiseAND(mark) != 0 for name, mark in marks.items())
+    is_marked = reduce(operator.and_, found, (bucket == F.col("_bucket")) & F.col(key.name).isNotNull())
+    return lambda rows, how: rows.join(F.broadcast(marked), is_marked, how)
+
+
+def _six_bits(number: Column, place: int) -> Column:
+    return F.shiftrightunsigned(number, 6 * place).bitwiseAND(63).cast("int")
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_keys: bool) -> DataFrame:
+    renamed = {key: f"_right_{key}" for key in keys}
+    pairs = ((F.col(key), F.col(other)) for key, other in renamed.items())
+    equal = reduce(operator.and_, (own.eqNullSafe(other) if null_keys else own == other for own, other in pairs))
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, null_keys: bool = True
+) -> DataFrame:
+    """Without ``null_keys`` in it, a lookup that is grouped by the keys need not be shuffled again."""
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
-        return null_safe_join(rows, lookup, keys, how)
+        return _join(rows, lookup, keys, how, null_keys)
     salts = max(_LEAST_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # The input partition separates even identical rows, and is the same when a task is rerun.
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)

@@ -158,10 +158,14 @@ def archived_unread_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refreshes(work: Workspace, writers: list[Future]) -> Iterator[bool]:
-    """Refresh the monitor while the writers run, and say each time whether whole commits explain its total."""
+    """Refresh the monitor while the writers run, and say each time whether whole commits explain its total.
+
+    A version never changes, so it is read once, however long the writers take over the next.
+    """
+    shown = None
     while not all(writer.done() for writer in writers):
-        version = work.table.latest_version()
-        figures = refresh_monitor(work.spark, work.table_dir, version)
-        total = figures.where((F.col("panel") == "kpi") & (F.col("label") == "total_orders")).first()
-        yield (total.figure if total else 0) == sum(c.metrics["rows_inserted"] for c in work.table.history(version))
+        if (version := work.table.latest_version()) != shown:
+            figures, shown = refresh_monitor(work.spark, work.table_dir, version), version
+            total = figures.where((F.col("panel") == "kpi") & (F.col("label") == "total_orders")).first()
+            yield (total.figure if total else 0) == sum(c.metrics["rows_inserted"] for c in work.table.history(version))
         wait(writers, _MONITOR_PAUSE_SECONDS)

@@ -42,6 +42,8 @@ ANNOTATIONS = ("event_date", "data_file", "merge_action")
 
 # Kept with each merged record: how many rows it matched, and the last version that it saw.
 _MERGE_FIELDS = (StructField("stored_rows", LongType()), StructField("applies_through", LongType()))
+# The names that a correction's columns have beside those of the stored row.
+_CORRECTION = {name: f"_correction_{name}" for name in ("applies_through", *CORRECTED_COLUMNS)}
 # What Spark calls the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -188,12 +190,14 @@ class OrderTable(VersionedTable):
         merges = [commit for commit in self.live_commits(version) if commit.metrics.get("rows_updated")]
         if not merges:
             return rows.drop(VERSION)
-        correction = F.struct("applies_through", *CORRECTED_COLUMNS).alias("_correction")
-        corrections = self.merged_records(merges).where("stored_rows > 0").select("order_id", correction)
+        values = (F.col(name).alias(alias) for name, alias in _CORRECTION.items())
+        corrections = updates = self.merged_records(merges).where("stored_rows > 0").select("order_id", *values)
         if len(merges) > 1:
-            corrections = corrections.groupBy("order_id").agg(F.max("_correction").alias("_correction"))
-        joined = sparse_lookup_join(rows, corrections, "order_id", may_match=_is_updated_date(merges))
-        return joined.withColumns(_corrected()).drop(VERSION, "_correction")
+            # A merge has one record per id, so there are no ties. Taken one by one, unread columns are not shuffled.
+            last = (F.max_by(name, _CORRECTION["applies_through"]).alias(name) for name in _CORRECTION.values())
+            corrections = updates.groupBy("order_id").agg(*last)
+        joined = sparse_lookup_join(rows, corrections, "order_id", may_match=_is_updated_date(merges), source=updates)
+        return joined.withColumns(_corrected()).drop(VERSION, *_CORRECTION.values())
 
     def read_uncorrected(self, version: int | None = None) -> DataFrame:
         """All rows, annotated, as they were first stored and with the ``table_version`` that stored them.
@@ -329,8 +333,8 @@ def _is_updated_date(merges: Sequence[Commit]) -> Column:
 
 @cache
 def _corrected() -> dict[str, Column]:
-    """A stored row's values under its order's last ``_correction``, unless the row is newer than that."""
-    correction = F.col("_correction")
+    """A stored row's values under its order's last correction, unless the row is newer than that."""
+    correction = {name: F.col(alias) for name, alias in _CORRECTION.items()}
     applies = correction["applies_through"] >= F.col(VERSION)
     values = {
         **{name: correction[name] for name in CORRECTED_COLUMNS},

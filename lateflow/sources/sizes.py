@@ -24,8 +24,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Their real size counts. Spark's estimate goes by compressed files, which may hold fifty times as much.
     """
     limit = broadcast_limit(rows.sparkSession)
+    return limit >= 0 and measure(rows)[1] <= limit
+
+
+def measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of ``rows`` and their uncompressed bytes, from one pass."""
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return limit >= 0 and (rows.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0) <= limit
+    count, size = rows.selectExpr("count(*)", f"sum({row_bytes})").collect()[0]
+    return count, size or 0
 
 
 def spread_small_input(rows: DataFrame, file_bytes: int) -> DataFrame:

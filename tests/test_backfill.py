@@ -1,6 +1,7 @@
 """The backfill on real folders: what it takes, what it archives, and how it survives failures."""
 
 import os
+from concurrent.futures import Future
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from lateflow.jobs import backfill
 from lateflow.plans.backfill import queries
 from lateflow.plans.backfill.queries import concurrent_stream_and_backfill, post_run_validation
 from lateflow.plans.expected import expand
+from lateflow.plans.workspace import Workspace
 from lateflow.sources.landing import LandingFolder
 from lateflow.sources.order_table import DuplicateRecordsError, OrderTable
 from lateflow.sources.paths import SharedPath
@@ -196,3 +198,17 @@ def test_the_audit_of_a_shared_table_notices_lost_corrections_and_an_idle_monito
     checks = records(concurrent_stream_and_backfill(spark, awkward_data))
     failed = {row["check_name"] for row in checks if row["found"] != row["expected"]}
     assert failed == {"corrected_rows", "ids_with_last_values", "monitor_ran"}
+
+
+def test_the_monitor_reads_each_version_once_however_slow_the_writers_are(spark, tmp_path, monkeypatch):
+    work, writer = Workspace(spark, str(tmp_path)), Future()
+
+    def slow_writer():
+        yield from range(2)
+        yield work.table.append(stored_orders(spark, order("a")))
+        yield from range(2)
+        yield writer.set_result(None)
+
+    steps = slow_writer()
+    monkeypatch.setattr(queries, "wait", lambda *_: next(steps))
+    assert list(queries._refreshes(work, [writer])) == [True, True]

@@ -69,6 +69,20 @@ def test_a_sparse_lookup_join_equals_a_dictionary_whatever_is_broadcast(spark, l
     assert sorted(found, key=repr) == sorted(((key, values.get(key), None) for key in keys), key=repr)
 
 
+def test_keys_too_large_to_broadcast_still_lead_other_rows_past_the_shuffle(spark):
+    key = F.when(F.col("id") % 7 > 0, F.sha1(F.col("id").cast("string"))).alias("key")
+    rows = spark.range(20_000, numPartitions=1).select("id", key)
+    lookup = spark.range(0, 20_000, 10).select(key, F.col("id").alias("value")).dropna()
+    matching = {n for n in range(0, 20_000, 10) if n % 7}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        joined = sparse_lookup_join(rows, lookup, "key").withColumn("task", F.spark_partition_id()).collect()
+        exact, loose = ({row.id for row in prefilter(rows, lookup, "key", exact=e).collect()} for e in (True, False))
+    assert sorted((row.id, row.value) for row in joined) == [(n, n if n in matching else None) for n in range(20_000)]
+    assert exact == matching <= loose and len(loose) < len(matching) + 200
+    joining_tasks = {row.task for row in joined if row.value is not None}
+    assert sum(row.task in joining_tasks for row in joined) < len(matching) + 200
+
+
 @pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("700", 700), ("700b", 700), ("2k", 2048), ("3GB", 3 << 30)])
 def test_the_broadcast_limit_is_read_in_any_unit(spark, setting, size):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
