@@ -114,12 +114,12 @@ def move_files(source_folder: str, target_folder: str, batches: Batches) -> Iter
     system, source_root = _open(source_folder)
     _, target_root = _open(target_folder)
 
-    def move(file: dict) -> bool:
-        source, target = f"{source_root}/{file['file_path']}", f"{target_root}/{file['target_name']}"
+    def move(path: str, size: int, modified_ns: int, target_name: str) -> bool:
+        source, target = f"{source_root}/{path}", f"{target_root}/{target_name}"
         found, present = system.get_file_info([source, target])
         if present.is_file:
             return True
-        if not found.is_file or (found.size, found.mtime_ns) != (file["file_bytes"], file["modified_ns"]):
+        if not found.is_file or (found.size, found.mtime_ns) != (size, modified_ns):
             return False
         try:
             system.move(source, target)
@@ -129,7 +129,8 @@ def move_files(source_folder: str, target_folder: str, batches: Batches) -> Iter
 
     for batch in batches:
         system.create_dir(target_root)
-        yield batch.append_column("moved", pa.array(map(move, batch.to_pylist()), pa.bool_()))
+        columns = (batch[name].to_pylist() for name in (*FILE_IDENTITY.names, "target_name"))
+        yield batch.append_column("moved", pa.array(map(move, *columns), pa.bool_()))
 
 
 def pack_documents(batches: Batches) -> Iterator[pa.RecordBatch]:

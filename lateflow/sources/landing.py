@@ -24,6 +24,7 @@ _LONGEST_NAME_BYTES = 255
 _LEAST_FILES_PER_TASK, _MOST_FILES_PER_TASK = 250, 10_000
 _NAME_BYTES_PER_LISTER = 256 << 10
 _MOST_LISTERS = 64
+_LEAST_MOVERS, _CORES_PER_MOVER = 2, 4
 
 
 def in_subfolder() -> Column:
@@ -71,7 +72,13 @@ class LandingFolder:
         return decode_documents(self.read_files(self.waiting_files()).select("file_path", "content"), schema)
 
     def move_files(self, files: DataFrame, target: SharedPath) -> DataFrame:
-        """When evaluated, each task moves its ``files`` to ``target`` under their names and adds ``moved``."""
+        """When evaluated, each task moves its ``files`` to ``target`` under their names and adds ``moved``.
+
+        A machine renames the files of a mounted folder one at a time, and tasks that vie for that lock slow
+        the one that holds it. There, only a part of the cores move files.
+        """
+        if self.root.scheme == "file":
+            files = files.coalesce(max(_LEAST_MOVERS, self.spark.sparkContext.defaultParallelism // _CORES_PER_MOVER))
         return _move(files, F.col("file_path"), self.root, target)
 
     def land(self, orders: DataFrame, batch: BatchKey) -> None:

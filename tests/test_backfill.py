@@ -133,6 +133,17 @@ def test_the_tasks_that_share_a_large_listing_name_each_file_once(spark, landing
     assert tuples(folder.all_files(), "file_path") == [(name,) for name in (*names, "archived/old/a.json")]
 
 
+def test_few_tasks_vie_for_a_mounted_folder_and_still_move_every_file(spark, tmp_path, landing):
+    names = [f"{n:03d}.json" for n in range(200)]
+    for name in names:
+        land(landing, name)
+    folder, tasks = LandingFolder(spark, landing), max(8, spark.sparkContext.defaultParallelism)
+    receipts = folder.move_files(folder.waiting_files().repartition(tasks), SharedPath(spark, tmp_path / "archive"))
+    assert 1 < receipts.rdd.getNumPartitions() <= tasks // 4
+    assert tuples(receipts, "file_path", "moved") == [(name, True) for name in names]
+    assert names_below(tmp_path / "archive") == names and not names_below(landing)
+
+
 def test_a_badly_named_or_vanished_file_stops_no_cycle_and_is_not_archived(spark, landing, table, monkeypatch, caplog):
     bad_names = [os.fsdecode(name) for name in (b"\xff.json", b"\xff.txt")]
     for name in ("good.json", "away.json", *bad_names):
