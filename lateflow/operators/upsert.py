@@ -63,7 +63,7 @@ def with_stored_rows(
     Apart from null, an id must not be frequent in ``records``. ``ids`` may name a DataFrame that
     holds the same order ids and is cheaper to compute.
     """
-    candidates = prefilter(having(stored, "order_id"), records if ids is None else ids, "order_id")
+    candidates = prefilter(having(stored, "order_id"), records if ids is None else ids, "order_id", exact=False)
     counts = candidates.groupBy("order_id").agg(F.count("*").alias("stored_rows"), *summaries)
     counted = having(records, "order_id").join(counts, "order_id", "left")
     return counted.unionByName(keyless(records), allowMissingColumns=True).fillna({"stored_rows": 0})

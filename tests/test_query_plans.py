@@ -12,6 +12,7 @@ from lateflow.jobs import recovery
 from lateflow.operators.codec import decode_messages
 from lateflow.operators.layout import conform
 from lateflow.operators.skew import prefilter
+from lateflow.operators.upsert import with_stored_rows
 from lateflow.plans.catalog import all_plans
 from lateflow.plans.workspace import Workspace
 from lateflow.sources.datasets import load
@@ -116,6 +117,16 @@ def test_too_many_keys_to_broadcast_thin_the_table_by_sparks_runtime_filter(spar
         assert "might_contain" in explain(thinned)
 
 
+def test_a_batch_too_large_to_broadcast_meets_the_stored_ids_before_they_are_shuffled(spark, explain):
+    ids = F.sha1(F.col("id").cast("string")).alias("order_id")
+    stored, late = spark.range(20_000).select(ids), spark.range(0, 30_000, 15).select(ids)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        counted = with_stored_rows(late, stored)
+        thinning = re.search(r"BroadcastHashJoin[^\n]*LeftSemi(.*?)Range \(0, 20000", explain(counted), re.DOTALL)
+        assert thinning and "Exchange" not in thinning[1]
+        assert dict(counted.groupBy("stored_rows").count().collect()) == {1: 1334, 0: 666}
+
+
 def test_each_days_landing_files_are_read_from_a_folder_of_their_own(spark, small_data):
     days = list(Workspace(spark, small_data).file_deliveries(slot("modified_ts", DAY)))
     files = [file for day in days for file in day.inputFiles()]
